@@ -1,0 +1,62 @@
+"""Scoring images and lesions with the deployed models as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lentigo.features import Repairs, build_features, with_repair_flag
+from lentigo.models.catalog import deployed_image_models
+from lentigo.models.image_scoring import score_images
+from lentigo.models.two_stage import TwoStageModel, load_image_ensembles
+from lentigo.operators.skew import HotGroups
+from lentigo.session import concurrently
+from lentigo.sources.batch_table import AppendTable, UpsertTable
+from lentigo.sources.outputs import OutputFolder
+from lentigo.sources.tables import read_images
+from lentigo.streaming.runner import for_each_batch, read_stream, work_off
+
+_SCORE_FIELDS = "image_id string, patient_id string, count_per_patient long, target double"
+
+
+def stream_image_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Append every arriving test image's mean probability per pattern to ``scores``. There is no state."""
+    out = OutputFolder.for_job(spark, output_dir, "stream_image_scoring")
+    images = read_stream(spark, data_dir, "test_images", files_per_batch).select("image_id", "content")
+    scores = score_images(images, load_image_ensembles(deployed_image_models(spark, data_dir)))
+    work_off(scores.writeStream.format("parquet").option("path", out.location("scores")), out)
+    return out.read("scores", scores.schema)
+
+
+def stream_two_stage_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Keep ``scores`` equal to what ``two_stage_predict`` gives for all test lesions so far.
+
+    A batch changes the z-scores and counts of its patients, and may move the medians that stand in for
+    NaN and infinity. Its patients, and those with a lesion that needs a median, are scored again; no
+    other score can have changed. The images are fixed and are scored once.
+    """
+    out = OutputFolder.for_job(spark, output_dir, "stream_two_stage_predict")
+    model = TwoStageModel.load(spark, data_dir, model_dir or data_dir)
+    if not out.has("image_scores"):
+        out.write("image_scores", model.first_stage(read_images(spark, data_dir, "test")))
+    image_scores = out.read("image_scores")
+    arrivals = with_repair_flag(read_stream(spark, data_dir, "test_metadata", files_per_batch))
+    log = AppendTable(out.subfolder("lesions"), arrivals.schema)
+    scores = UpsertTable(out.subfolder("scores"), StructType.fromDDL(_SCORE_FIELDS), ["image_id"])
+
+    def rescore(batch: DataFrame, number: int) -> None:
+        log.append(batch, number)
+        lesions = log.read_batches(range(number + 1))
+        repairs, hot = concurrently(spark, lambda: Repairs.for_scoring(lesions), lambda: HotGroups.of_rows(lesions))
+        patients = lesions.where(f"batch_no = {number} OR needs_repair").select("patient_id").distinct()
+        features = build_features(hot.join(lesions, patients), model.vocabulary, repairs, hot)
+        scores.upsert(model.second_stage(features, image_scores, ["patient_id", "count_per_patient"]), number)
+
+    for_each_batch(arrivals, rescore, out)
+    return scores.read()
