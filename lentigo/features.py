@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.functions import ieee, sql
-from lentigo.functions.formulas import FORMULAS, PATTERN_1_ONLY, formula_sql
+from lentigo.functions.formulas import FORMULAS, PATTERN_1_ONLY
 from lentigo.operators.cleaning import Fills, fill_cells, infinity_medians, is_nan, nan_medians
 from lentigo.operators.encoding import Vocabulary, cross_category
 from lentigo.operators.frames import small_frame, spread
@@ -106,13 +106,13 @@ def active_indicators(vocabulary: Vocabulary) -> Column:
 
 def with_derived_features(lesions: DataFrame) -> DataFrame:
     """Add all derived features, with null where the formula gives NaN."""
-    return sql.with_expressions(lesions, {name: ieee.nan_as_null(text) for name, text in formula_sql().items()})
+    return sql.with_expressions(lesions, {name: ieee.nan_as_null(text) for name, text in FORMULAS.items()})
 
 
 def with_repair_flag(lesions: DataFrame) -> DataFrame:
     """Add ``needs_repair``: whether any of a lesion's features depends on its table's ``Repairs``."""
     has_nan = f"exists({sql.double_array(FORMULA_INPUTS)}, value -> {is_nan('value')})"
-    row_features = sql.array([*MEASUREMENTS, *formula_sql().values()])
+    row_features = sql.array([*MEASUREMENTS, *FORMULAS.values()])
     has_infinity = f"exists({row_features}, value -> {ieee.is_infinite('value')})"
     return lesions.selectExpr("*", f"({has_nan} OR {has_infinity}) IS TRUE AS needs_repair")
 

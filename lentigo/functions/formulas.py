@@ -1,7 +1,4 @@
-"""The features that follow from one lesion's own measurements."""
-
-from enum import Enum, auto
-from typing import NamedTuple
+"""The features that follow from one lesion's own measurements, as SQL by feature name."""
 
 from lentigo.functions.ieee import atan2, cube_root, divide, ln
 from lentigo.functions.sql import double
@@ -10,38 +7,6 @@ from lentigo.functions.sql import double
 EPSILON = 1e-5
 
 
-class Theme(Enum):
-    """What a derived feature describes."""
-
-    SHAPE = auto()
-    COLOR = auto()
-    TEXTURE = auto()
-    AGE_POSITION = auto()
-
-
-class Formula(NamedTuple):
-    """A derived feature as an SQL expression over the measurement columns."""
-
-    theme: Theme
-    sql: str
-
-
-def _shape(sql: str) -> Formula:
-    return Formula(Theme.SHAPE, sql)
-
-
-def _color(sql: str) -> Formula:
-    return Formula(Theme.COLOR, sql)
-
-
-def _texture(sql: str) -> Formula:
-    return Formula(Theme.TEXTURE, sql)
-
-
-def _age_position(sql: str) -> Formula:
-    return Formula(Theme.AGE_POSITION, sql)
-
-
 def _squares(*values: str) -> str:
     return "(" + " + ".join(f"({value}) * ({value})" for value in values) + ")"
 
@@ -83,68 +48,129 @@ _COMPACTNESS = divide(_AREA, _squares(_PERIMETER))
 _CIRCLE_TO_AREA = divide(f"pi() * {_squares(f'{_DIAMETER} / 2')}", _AREA)
 _TOTAL_SPREAD = f"tbp_lv_stdl + {_COLOR_SPREAD}"
 
-# The derived features under the names that stored models use, in model order.
-FORMULAS = {
-    "lesion_size_ratio": _shape(divide("tbp_lv_minoraxismm", _DIAMETER)),
-    "lesion_shape_index": _shape(_COMPACTNESS),
-    "hue_contrast": _color(_contrast("h")),
-    "luminance_contrast": _color(_contrast("l")),
-    "lesion_color_difference": _color(_length(*_DELTAS)),
-    "border_complexity": _shape(f"{_BORDER} + {_ASYMMETRY}"),
-    "color_uniformity": _texture(divide(_COLOR_SPREAD, f"{_RADIAL_SPREAD} + {_EPS}")),
-    "position_distance_3d": _age_position(_DISTANCE),
-    "perimeter_to_area_ratio": _shape(divide(_PERIMETER, _AREA)),
-    "area_to_perimeter_ratio": _shape(divide(_AREA, _PERIMETER)),
-    "lesion_visibility_score": _color(f"{_CONTRAST} + {_COLOR_VARIATION}"),
-    "symmetry_border_consistency": _shape(f"{_ASYMMETRY} * {_BORDER}"),
-    "consistency_symmetry_border": _shape(_product_over_sum(_ASYMMETRY, _BORDER)),
-    "color_consistency": _color(divide("tbp_lv_stdl", "tbp_lv_lext")),
-    "consistency_color": _color(_product_over_sum("tbp_lv_stdl", "tbp_lv_lext")),
-    "size_age_interaction": _age_position(f"{_DIAMETER} * {_AGE}"),
-    "hue_color_std_interaction": _texture(f"tbp_lv_h * {_COLOR_SPREAD}"),
-    "lesion_severity_index": _texture(_mean(_BORDER, _COLOR_VARIATION, _ECCENTRICITY)),
-    "shape_complexity_index": _shape(f"{_BORDER} + {_ASYMMETRY} + {_COMPACTNESS}"),
-    "color_contrast_index": _color(" + ".join((*_DELTAS, _CONTRAST))),
-    "log_lesion_area": _shape(ln(f"{_AREA} + 1")),
-    "normalized_lesion_size": _age_position(divide(_DIAMETER, _AGE)),
-    "mean_hue_difference": _color(_mean("tbp_lv_h", "tbp_lv_hext")),
-    "std_dev_contrast": _color(f"sqrt({_squares(*_DELTAS)} / 3)"),
-    "color_shape_composite_index": _texture(_mean(_COLOR_SPREAD, _JAGGEDNESS, _ASYMMETRY)),
-    "lesion_orientation_3d": _age_position(atan2("tbp_lv_y", "tbp_lv_x")),
-    "overall_color_difference": _color(_mean(*_DELTAS)),
-    "symmetry_perimeter_interaction": _shape(f"{_ASYMMETRY} * {_PERIMETER}"),
-    "comprehensive_lesion_index": _texture(_mean(_JAGGEDNESS, _ECCENTRICITY, _COLOR_VARIATION, _ASYMMETRY)),
-    "color_variance_ratio": _texture(divide(_COLOR_SPREAD, "tbp_lv_stdlext")),
-    "border_color_interaction": _texture(f"{_BORDER} * {_COLOR_VARIATION}"),
-    "border_color_interaction_2": _texture(_product_over_sum(_BORDER, _COLOR_VARIATION)),
-    "size_color_contrast_ratio": _color(divide(_DIAMETER, _CONTRAST)),
-    "age_normalized_nevi_confidence_2": _age_position(_length(_DIAMETER, _AGE)),
-    "color_asymmetry_index": _texture(f"{_RADIAL_SPREAD} * {_ASYMMETRY}"),
-    "volume_approximation_3d": _age_position(f"{_AREA} * {_DISTANCE}"),
-    "color_range": _color(" + ".join(map(_contrast, "lab"))),
-    "shape_color_consistency": _texture(f"{_ECCENTRICITY} * {_COLOR_SPREAD}"),
-    "border_length_ratio": _shape(divide(_PERIMETER, f"2 * pi() * sqrt({_AREA} / pi())")),
-    "age_size_symmetry_index": _age_position(f"{_AGE} * {_DIAMETER} * {_ASYMMETRY}"),
-    "index_age_size_symmetry": _age_position(f"{_AGE} * {_AREA} * {_ASYMMETRY}"),
-    "area_age_ratio": _age_position(divide(_AREA, _AGE)),
-    "symmetry_eccentricity_interaction": _shape(f"{_ASYMMETRY} * {_ECCENTRICITY}"),
-    "border_complexity_normalized": _shape(divide(_BORDER, f"sqrt({_AREA}) + {_EPS}")),
-    "color_variation_index": _texture(f"{_COLOR_SPREAD} * {_RADIAL_SPREAD}"),
-    "lesion_flatness": _age_position(divide(_length("tbp_lv_x", "tbp_lv_y"), f"tbp_lv_z + {_EPS}")),
-    "relative_hue_difference": _color(divide(_contrast("h"), f"tbp_lv_h + tbp_lv_hext + {_EPS}")),
-    "area_diameter_ratio": _shape(divide(_AREA, f"{_squares(_DIAMETER)} + {_EPS}")),
-    "color_geometric_mean": _color(cube_root("tbp_lv_l * tbp_lv_a * tbp_lv_b")),
-    "tbp_lv_norm_color_per_long_diam": _texture(divide(_COLOR_VARIATION, ln(f"1 + {_DIAMETER}"))),
-    "norm_l": _texture(divide(_TOTAL_SPREAD, "tbp_lv_l")),
-    "norm_a": _texture(divide(_TOTAL_SPREAD, f"abs(tbp_lv_a + {_EPS})")),
-    "norm_b": _texture(divide(_TOTAL_SPREAD, f"abs(tbp_lv_b + {_EPS})")),
-    "area_ratio": _shape(_CIRCLE_TO_AREA),
-    "weighted_area_ratio": _shape(ln(f"1 + {_CIRCLE_TO_AREA} * {_AREA}")),
-    "clin_size_long_diam_mm_per_age": _age_position(divide(_DIAMETER, _AGE)),
+# Size, outline and symmetry.
+SHAPE_FORMULAS = {
+    "lesion_size_ratio": divide("tbp_lv_minoraxismm", _DIAMETER),
+    "lesion_shape_index": _COMPACTNESS,
+    "border_complexity": f"{_BORDER} + {_ASYMMETRY}",
+    "shape_complexity_index": f"{_BORDER} + {_ASYMMETRY} + {_COMPACTNESS}",
+    "perimeter_to_area_ratio": divide(_PERIMETER, _AREA),
+    "area_to_perimeter_ratio": divide(_AREA, _PERIMETER),
+    "symmetry_border_consistency": f"{_ASYMMETRY} * {_BORDER}",
+    "consistency_symmetry_border": _product_over_sum(_ASYMMETRY, _BORDER),
+    "log_lesion_area": ln(f"{_AREA} + 1"),
+    "symmetry_perimeter_interaction": f"{_ASYMMETRY} * {_PERIMETER}",
+    "border_length_ratio": divide(_PERIMETER, f"2 * pi() * sqrt({_AREA} / pi())"),
+    "symmetry_eccentricity_interaction": f"{_ASYMMETRY} * {_ECCENTRICITY}",
+    "border_complexity_normalized": divide(_BORDER, f"sqrt({_AREA}) + {_EPS}"),
+    "area_diameter_ratio": divide(_AREA, f"{_squares(_DIAMETER)} + {_EPS}"),
+    "area_ratio": _CIRCLE_TO_AREA,
+    "weighted_area_ratio": ln(f"1 + {_CIRCLE_TO_AREA} * {_AREA}"),
 }
 
-# The derived features that the models of pattern 2 do without.
-PATTERN_1_ONLY = (
+# Hue, lightness and contrast against the skin around the lesion.
+COLOR_FORMULAS = {
+    "hue_contrast": _contrast("h"),
+    "luminance_contrast": _contrast("l"),
+    "lesion_color_difference": _length(*_DELTAS),
+    "lesion_visibility_score": f"{_CONTRAST} + {_COLOR_VARIATION}",
+    "color_consistency": divide("tbp_lv_stdl", "tbp_lv_lext"),
+    "consistency_color": _product_over_sum("tbp_lv_stdl", "tbp_lv_lext"),
+    "color_contrast_index": " + ".join((*_DELTAS, _CONTRAST)),
+    "mean_hue_difference": _mean("tbp_lv_h", "tbp_lv_hext"),
+    "std_dev_contrast": f"sqrt({_squares(*_DELTAS)} / 3)",
+    "overall_color_difference": _mean(*_DELTAS),
+    "color_range": " + ".join(map(_contrast, "lab")),
+    "relative_hue_difference": divide(_contrast("h"), f"tbp_lv_h + tbp_lv_hext + {_EPS}"),
+    "color_geometric_mean": cube_root("tbp_lv_l * tbp_lv_a * tbp_lv_b"),
+    "size_color_contrast_ratio": divide(_DIAMETER, _CONTRAST),
+}
+
+# Colour spread within the lesion, alone and combined with its shape.
+TEXTURE_FORMULAS = {
+    "color_uniformity": divide(_COLOR_SPREAD, f"{_RADIAL_SPREAD} + {_EPS}"),
+    "hue_color_std_interaction": f"tbp_lv_h * {_COLOR_SPREAD}",
+    "lesion_severity_index": _mean(_BORDER, _COLOR_VARIATION, _ECCENTRICITY),
+    "color_shape_composite_index": _mean(_COLOR_SPREAD, _JAGGEDNESS, _ASYMMETRY),
+    "comprehensive_lesion_index": _mean(_JAGGEDNESS, _ECCENTRICITY, _COLOR_VARIATION, _ASYMMETRY),
+    "color_variance_ratio": divide(_COLOR_SPREAD, "tbp_lv_stdlext"),
+    "border_color_interaction": f"{_BORDER} * {_COLOR_VARIATION}",
+    "border_color_interaction_2": _product_over_sum(_BORDER, _COLOR_VARIATION),
+    "color_asymmetry_index": f"{_RADIAL_SPREAD} * {_ASYMMETRY}",
+    "shape_color_consistency": f"{_ECCENTRICITY} * {_COLOR_SPREAD}",
+    "color_variation_index": f"{_COLOR_SPREAD} * {_RADIAL_SPREAD}",
+    "tbp_lv_norm_color_per_long_diam": divide(_COLOR_VARIATION, ln(f"1 + {_DIAMETER}")),
+    "norm_l": divide(_TOTAL_SPREAD, "tbp_lv_l"),
+    "norm_a": divide(_TOTAL_SPREAD, f"abs(tbp_lv_a + {_EPS})"),
+    "norm_b": divide(_TOTAL_SPREAD, f"abs(tbp_lv_b + {_EPS})"),
+}
+
+# The lesion's place on the body, and its size for the patient's age.
+AGE_POSITION_FORMULAS = {
+    "position_distance_3d": _DISTANCE,
+    "lesion_orientation_3d": atan2("tbp_lv_y", "tbp_lv_x"),
+    "volume_approximation_3d": f"{_AREA} * {_DISTANCE}",
+    "lesion_flatness": divide(_length("tbp_lv_x", "tbp_lv_y"), f"tbp_lv_z + {_EPS}"),
+    "size_age_interaction": f"{_DIAMETER} * {_AGE}",
+    "normalized_lesion_size": divide(_DIAMETER, _AGE),
+    "clin_size_long_diam_mm_per_age": divide(_DIAMETER, _AGE),
+    "age_normalized_nevi_confidence_2": _length(_DIAMETER, _AGE),
+    "age_size_symmetry_index": f"{_AGE} * {_DIAMETER} * {_ASYMMETRY}",
+    "index_age_size_symmetry": f"{_AGE} * {_AREA} * {_ASYMMETRY}",
+    "area_age_ratio": divide(_AREA, _AGE),
+}
+
+# The derived features in the order in which the models read them.
+_MODEL_ORDER = (
+    "lesion_size_ratio",
+    "lesion_shape_index",
+    "hue_contrast",
+    "luminance_contrast",
+    "lesion_color_difference",
+    "border_complexity",
+    "color_uniformity",
+    "position_distance_3d",
+    "perimeter_to_area_ratio",
+    "area_to_perimeter_ratio",
+    "lesion_visibility_score",
+    "symmetry_border_consistency",
+    "consistency_symmetry_border",
+    "color_consistency",
+    "consistency_color",
+    "size_age_interaction",
+    "hue_color_std_interaction",
+    "lesion_severity_index",
+    "shape_complexity_index",
+    "color_contrast_index",
+    "log_lesion_area",
+    "normalized_lesion_size",
+    "mean_hue_difference",
+    "std_dev_contrast",
+    "color_shape_composite_index",
+    "lesion_orientation_3d",
+    "overall_color_difference",
+    "symmetry_perimeter_interaction",
+    "comprehensive_lesion_index",
+    "color_variance_ratio",
+    "border_color_interaction",
+    "border_color_interaction_2",
+    "size_color_contrast_ratio",
+    "age_normalized_nevi_confidence_2",
+    "color_asymmetry_index",
+    "volume_approximation_3d",
+    "color_range",
+    "shape_color_consistency",
+    "border_length_ratio",
+    "age_size_symmetry_index",
+    "index_age_size_symmetry",
+    "area_age_ratio",
+    "symmetry_eccentricity_interaction",
+    "border_complexity_normalized",
+    "color_variation_index",
+    "lesion_flatness",
+    "relative_hue_difference",
+    "area_diameter_ratio",
+    "color_geometric_mean",
     "tbp_lv_norm_color_per_long_diam",
     "norm_l",
     "norm_a",
@@ -154,7 +180,16 @@ PATTERN_1_ONLY = (
     "clin_size_long_diam_mm_per_age",
 )
 
+_BY_THEME = SHAPE_FORMULAS | COLOR_FORMULAS | TEXTURE_FORMULAS | AGE_POSITION_FORMULAS
+FORMULAS = {name: _BY_THEME[name] for name in _MODEL_ORDER}
 
-def formula_sql(theme: Theme | None = None) -> dict[str, str]:
-    """The SQL of every derived feature, or of one theme's, by feature name."""
-    return {name: formula.sql for name, formula in FORMULAS.items() if theme in (None, formula.theme)}
+# The derived features that the models of pattern 2 do without.
+PATTERN_1_ONLY = (
+    "tbp_lv_norm_color_per_long_diam",
+    "norm_l",
+    "norm_a",
+    "norm_b",
+    "area_ratio",
+    "weighted_area_ratio",
+    "clin_size_long_diam_mm_per_age",
+)

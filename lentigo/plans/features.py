@@ -13,8 +13,7 @@ from lentigo.features import (
     training_features,
     with_combined_site,
 )
-from lentigo.functions import ieee, sql
-from lentigo.functions.formulas import Theme, formula_sql
+from lentigo.functions import formulas, ieee, sql
 from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import Scopes, count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
@@ -25,27 +24,27 @@ from lentigo.sources.tables import for_both_datasets, read_lesions, read_table
 
 def derive_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, outline and symmetry features of every training lesion."""
-    return _derive(read_lesions(spark, data_dir, "train"), Theme.SHAPE)
+    return _derive(read_lesions(spark, data_dir, "train"), formulas.SHAPE_FORMULAS)
 
 
 def derive_color_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hue, lightness and contrast of every training lesion against the skin around it."""
-    return _derive(read_lesions(spark, data_dir, "train"), Theme.COLOR)
+    return _derive(read_lesions(spark, data_dir, "train"), formulas.COLOR_FORMULAS)
 
 
 def derive_texture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour spread within every training lesion, alone and combined with its shape."""
-    return _derive(read_lesions(spark, data_dir, "train"), Theme.TEXTURE)
+    return _derive(read_lesions(spark, data_dir, "train"), formulas.TEXTURE_FORMULAS)
 
 
 def derive_age_position_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features that relate every training lesion to the patient's age and its place on the body."""
-    return _derive(read_lesions(spark, data_dir, "train"), Theme.AGE_POSITION)
+    return _derive(read_lesions(spark, data_dir, "train"), formulas.AGE_POSITION_FORMULAS)
 
 
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined body site and all derived features of every training lesion, in model order."""
-    return _derive(with_combined_site(read_lesions(spark, data_dir, "train")), None, COMBINED_SITE)
+    return _derive(with_combined_site(read_lesions(spark, data_dir, "train")), formulas.FORMULAS, COMBINED_SITE)
 
 
 def group_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +161,9 @@ def select_features(
     )
 
 
-def _derive(lesions: DataFrame, theme: Theme | None, *keep: str) -> DataFrame:
+def _derive(lesions: DataFrame, features: dict[str, str], *keep: str) -> DataFrame:
     """Apply formulas to the values as stored, so that NaN and infinity show where they arise."""
-    return lesions.selectExpr("image_id", *keep, *(f"{text} AS {name}" for name, text in formula_sql(theme).items()))
+    return lesions.selectExpr("image_id", *keep, *(f"{text} AS {name}" for name, text in features.items()))
 
 
 def _compare_within(spark: SparkSession, data_dir: str, columns: tuple[str, ...], scopes: Scopes) -> DataFrame:
