@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from lentigo.imaging import png
 from lentigo.imaging.views import TENSOR, Holes, View
-from lentigo.operators.arrow import append_columns, from_matrix
+from lentigo.operators.arrow import append_columns, from_matrix, pack_rows
 
 # Turns a decoded stack into (rows of the batch, images, holes), in as many pieces as it likes.
 Editor = Callable[[png.Stack, pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, Holes | None]]]
@@ -56,7 +56,10 @@ def preprocess_images(
 
     def preprocess(batch: pa.RecordBatch) -> list[pa.Array]:
         shapes, rendered = render_batch(batch, views, edit)
-        return [*_shape_columns(shapes), *(from_matrix(values, shapes[:, 0] > 0) for values in rendered)]
+        return _shape_columns(shapes) + [
+            pack_rows(values) if view.packed else from_matrix(values, present=shapes[:, 0] > 0)
+            for view, values in zip(views, rendered, strict=True)
+        ]
 
     fields = ", ".join([_SHAPE_FIELDS, *(view.field for view in views)])
     return append_columns(images, preprocess, fields, ["content", *drop], min(view.max_rows for view in views))

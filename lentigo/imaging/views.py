@@ -12,8 +12,8 @@ import numpy as np
 SIZE = 128
 CELL = 16
 # The mean and standard deviation of red, green and blue in ImageNet, on a scale of 0 to 1.
-CHANNEL_MEANS = (0.485, 0.456, 0.406)
-CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
+CHANNEL_MEANS = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
+CHANNEL_DEVIATIONS = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
 
 _BYTES_PER_BATCH = 16 * 2**20
 
@@ -30,12 +30,16 @@ def resize_matrix(n_in: int, n_out: int) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class View:
-    """An array column that holds ``rows @ tensor @ columns.T`` for each channel in turn."""
+    """An array column that holds ``rows @ tensor @ columns.T`` for each channel in turn.
+
+    A ``packed`` view is raw bytes instead, for tables that only other tasks read.
+    """
 
     name: str
     rows: np.ndarray
     columns: np.ndarray
     dtype: type = np.float64
+    packed: bool = False
 
     @property
     def size(self) -> int:
@@ -45,7 +49,8 @@ class View:
     @property
     def field(self) -> str:
         """The column's name and type."""
-        return f"{self.name} array<{'float' if self.dtype == np.float32 else 'double'}>"
+        element = "float" if self.dtype == np.float32 else "double"
+        return f"{self.name} binary" if self.packed else f"{self.name} array<{element}>"
 
     @property
     def max_rows(self) -> int:
@@ -55,16 +60,18 @@ class View:
     def render(self, images: np.ndarray, holes: Holes | None = None) -> np.ndarray:
         """Resize and normalise a stack of images with values from 0 to 255; one row per image."""
         precision = np.float32 if images.dtype == np.float32 else np.float64
-        down, across = (resize_matrix(n, SIZE) for n in images.shape[2:])
+        height, width = images.shape[2:]
+
+        def through_resize(matrix: np.ndarray, n: int) -> np.ndarray:
+            return (matrix if n == SIZE else matrix @ resize_matrix(n, SIZE)).astype(precision)
 
         def project(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            return (rows @ down).astype(precision) @ images @ (columns @ across).astype(precision).mT
+            return through_resize(rows, height) @ images @ through_resize(columns, width).mT
 
         values = project(self.rows, self.columns)
         if holes is not None:
             values -= project(self.rows * holes[0][:, None, None], self.columns * holes[1][:, None, None])
-        means, deviations = (np.array(values)[:, None, None] for values in (CHANNEL_MEANS, CHANNEL_DEVIATIONS))
-        return ((values / 255 - means) / deviations).reshape(len(images), -1)
+        return ((values / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).reshape(len(images), -1)
 
 
 _EVERY_PIXEL = np.eye(SIZE)
@@ -72,4 +79,5 @@ _CELL_AVERAGES = np.repeat(np.eye(SIZE // CELL), CELL, axis=1) / CELL
 
 TENSOR = View("tensor", _EVERY_PIXEL, _EVERY_PIXEL, np.float32)
 CELL_MEANS = View("cell_means", _CELL_AVERAGES, _CELL_AVERAGES)
+PACKED_CELL_MEANS = View("inputs", _CELL_AVERAGES, _CELL_AVERAGES, np.float32, packed=True)
 MIDDLE_ROW = View("middle_row", _EVERY_PIXEL[[SIZE // 2]], _EVERY_PIXEL)

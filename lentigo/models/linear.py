@@ -4,8 +4,8 @@ In a pass every task sums the loss, gradient and curvature of its rows, and Spar
 Newton's method needs about ten such passes where a quasi-Newton solver needs hundreds, because
 neighbouring image cells are almost collinear.
 
-Training rows have ``inputs`` (an array), ``target``, ``weight`` and ``folds``, in which bit k is set
-if fold k's model learns from the row. A model is its weights followed by its bias.
+Training rows have ``inputs`` (packed float32), ``target``, ``weight`` and ``folds``, in which bit k is
+set if fold k's model learns from the row. A model is its weights followed by its bias.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lentigo.operators.arrow import add_up, combine_partial_sums, to_matrix, to_numpy
+from lentigo.operators.arrow import add_up, combine_partial_sums, to_numpy, unpack_rows
 from lentigo.session import shuffle_partitions
 from lentigo.workspace import ship_package
 
@@ -52,6 +52,11 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margins, 700)))
 
 
+def inputs_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``inputs`` of training rows as a matrix."""
+    return unpack_rows(batch["inputs"], np.float32)
+
+
 def margins_of(inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
     """Each row's logit difference under each model. Unlike BLAS, this rounds alike in every batch."""
     return np.einsum("ri,mi->rm", inputs.astype(np.float64, copy=False), models[:, :-1]) + models[:, -1]
@@ -136,7 +141,7 @@ def _no_sums(models: np.ndarray) -> np.ndarray:
 
 def _batch_sums(batch: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
     """Per fold, side by side: the rows' total weight, loss, gradient and flattened curvature."""
-    inputs = np.column_stack([to_matrix(batch["inputs"]), np.ones(batch.num_rows)])
+    inputs = np.column_stack([inputs_of(batch), np.ones(batch.num_rows)])
     targets, weights, folds = (to_numpy(batch[name]) for name in ("target", "weight", "folds"))
     sums = _no_sums(models)
     for fold, model in enumerate(models):

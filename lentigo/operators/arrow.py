@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lentigo.workspace import ship_package
@@ -37,6 +38,11 @@ def append_columns(
     return df.mapInArrow(extend, result)
 
 
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow form of a Spark schema, for tasks that build their results from Python values."""
+    return to_arrow_schema(StructType.fromDDL(fields))
+
+
 def to_numpy(column: pa.Array) -> np.ndarray:
     """A flat column as an array, with NaN for null numbers."""
     return column.to_numpy(zero_copy_only=False)
@@ -53,6 +59,17 @@ def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if present is None else pa.array(~present))
 
 
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes, which Spark moves and stores far faster than lists."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix behind a non-empty column of ``pack_rows``."""
+    return np.frombuffer(b"".join(to_numpy(column)), dtype).reshape(len(column), -1)
+
+
 def add_up(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The sum of a column of equally long arrays that are stored as raw bytes."""
     return sum(np.frombuffer(cell.as_buffer(), dtype) for cell in column)

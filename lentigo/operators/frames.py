@@ -39,12 +39,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scanned or checkpointed table before costly work per row.
 
-    A table that already lies in as many pieces as there are cores is not shuffled.
+    A table that already lies in enough pieces for half the cores is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = df.rdd.getNumPartitions()
     pieces = min(partitions, len(df.inputFiles()) or partitions)
-    return df if pieces >= cores else df.repartition(max(cores, partitions))
+    return df if 2 * pieces >= cores else df.repartition(max(cores, partitions))
 
 
 def join_spread(scanned: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -42,7 +42,7 @@ def with_group_features(df: DataFrame, columns: Sequence[str], scopes: Scopes, h
     ]
     statistics = hot.summarize(df, lambda rows: _statistics(rows, hot.keys.group, columns, scope_keys))
     own = {f"_{scope}": f"_statistics[{key}]" for scope, key in zip(scopes, scope_keys, strict=True)}
-    placed = sql.with_expressions(hot.join(df, statistics), own, drop=["_statistics"])
+    placed = sql.with_expressions(hot.join(df, statistics, may_broadcast=False), own, drop=["_statistics"])
     zscores = [
         ieee.nan_as_null(f"({sql.quoted(name)} - {scope}.mean[{i}]) / {scope}.scale[{i}]")
         for scope in map(sql.quoted, own)

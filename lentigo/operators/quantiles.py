@@ -2,22 +2,27 @@
 
 Spark's own ``median`` holds every distinct value of a column in one task. Here values are counted
 into a bounded number of bins, and only the bin that holds the middle is looked at again. Each pass
-is a map-side aggregation; two passes settle millions of rows, and no column needs more than a few.
+is a map-side aggregation; two passes settle a million rows, and no column needs more than a few.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.functions import sql
 from lentigo.functions.ieee import is_finite
 
-_SIGNIFICANT_BITS = 8
+# These bound the bins per column, and so what is collected: 32 for each power of two that its values
+# span in the first pass, and this many in a later one.
+_SIGNIFICANT_BITS = 6
 _BINS_PER_REFINEMENT = 65_536
-# Spark keeps this many sketches per task in a hash table; with more it falls back to sorting.
+_SIGNIFICANT_BITS_OF_CUTS = 7
+# Spark keeps about this many sketches per task in a hash table; with more it falls back to sorting.
 _SKETCH_GROUPS = 100
 
 
@@ -46,14 +51,27 @@ def profile_columns(
 
     The median is None without values and between opposite infinities.
     """
-    coarse = _histogram(_cells(df, sql.double_array(columns)), _rounded("value"))
-    holds_middle = "below <= total DIV 2 AND below + n > (total - 1) DIV 2"
-    bins = _by_column(coarse.where(f"bin IS NULL OR NOT {is_finite('bin')} OR ({holds_middle})"), columns)
+    cells = _cells(df, sql.double_array(columns))
+    bins = _collect_bins(_histogram(cells, _coarse_bin("value", _SIGNIFICANT_BITS)), columns)
     profiles = {name: _count_kinds(bins[name]) for name in columns}
     ranks = {name: p.middle_ranks for name, p in profiles.items() if p.n_values and needs_median(p)}
-    for name, (lower, upper) in _values_at(df, ranks, bins).items():
-        median = lower if lower == upper else lower / 2 + upper / 2
-        profiles[name] = replace(profiles[name], median=None if math.isnan(median) else median)
+    while ranks:
+        intervals = {}
+        for name, wanted in ranks.items():
+            counts, lows, highs = (bins[name].dropna()[field].to_numpy() for field in ("n", "low", "high"))
+            lower, upper = np.searchsorted(counts.cumsum(), wanted, side="right")
+            skipped = counts[:lower].sum()
+            if lower < upper:
+                middle = highs[lower], lows[upper]
+            elif lows[lower] == highs[lower] or counts[lower] == 2:
+                middle = [highs[lower] if rank > skipped else lows[lower] for rank in wanted]
+            else:
+                intervals[name] = lows[lower], highs[lower]
+                ranks[name] = wanted - skipped
+                continue
+            profiles[name] = replace(profiles[name], median=_midpoint(*map(float, middle)))
+        ranks = {name: ranks[name] for name in intervals}
+        bins = _refine(df, intervals) if intervals else {}
     return profiles
 
 
@@ -64,9 +82,8 @@ def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.
     """
     n_lanes = math.ceil(len(columns) / _SKETCH_GROUPS)
     lanes = [f"lane_{lane}" for lane in range(n_lanes)]
-    values = ", ".join(f"CAST({sql.quoted(name)} AS DOUBLE)" for name in columns)
     accuracy = math.ceil(2 / rank_error)
-    stacked = df.selectExpr(f"array({values}) AS cells").selectExpr(
+    stacked = df.selectExpr(f"{sql.double_array(columns)} AS cells").selectExpr(
         "cells", f"explode(sequence(0, {len(columns) - 1}, {n_lanes})) AS start"
     )
     sketches = (
@@ -86,12 +103,14 @@ def quantile_cuts(df: DataFrame, vector: str, size: int, n_cuts: int) -> list[li
     """For each entry of an array column, up to ``n_cuts`` of its values that cut it into even parts.
 
     All rows count, and the cuts depend on neither their order nor their partitioning. Values that
-    agree to within about 0.5% are never told apart.
+    agree to within about 1% are never told apart.
     """
-    bins = _histogram(_cells(df, sql.quoted(vector)).where(is_finite("value")), _rounded("value"))
-    starts = bins.where("below > 0").groupBy("position", F.expr(f"ceil(below * {n_cuts} / total)"))
-    cuts = starts.agg(F.min("low").alias("cut")).groupBy("position").agg(F.sort_array(F.collect_list("cut")))
-    found = dict(cuts.collect())
+    cells = _cells(df, sql.quoted(vector))
+    bins = _histogram(cells, _coarse_bin("value", _SIGNIFICANT_BITS_OF_CUTS)).where(is_finite("low"))
+    below = "sum(n) OVER (PARTITION BY position ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    parts = bins.selectExpr("*", f"ceil({below} * {n_cuts} / sum(n) OVER (PARTITION BY position)) AS part")
+    starts = parts.where("part > 0").groupBy("position", "part").agg(F.min("low").alias("cut"))
+    found = dict(starts.groupBy("position").agg(F.sort_array(F.collect_list("cut"))).collect())
     return [found.get(position, []) for position in range(size)]
 
 
@@ -99,79 +118,43 @@ def _cells(df: DataFrame, array_sql: str) -> DataFrame:
     return df.selectExpr(f"posexplode({array_sql}) AS (position, value)")
 
 
-def _rounded(value: str) -> str:
-    """Round to a few significant bits by Veltkamp's splitting, which keeps the order of values."""
+def _coarse_bin(value: str, bits: int) -> str:
+    """The value rounded to a few significant bits by Veltkamp's splitting, which keeps values in order.
+
+    Dividing by pi refills the low bits, which are all that Spark's fast hash table looks at.
+    """
     clamped = f"least(greatest({value}, -1e290D), 1e290D)"
-    scaled = f"{clamped} * {sql.double(2 ** (53 - _SIGNIFICANT_BITS) + 1)}"
-    return f"IF({is_finite(value)}, {scaled} - ({scaled} - {clamped}), {value})"
+    scaled = f"{clamped} * {sql.double(2 ** (53 - bits) + 1)}"
+    return f"IF({is_finite(value)}, ({scaled} - ({scaled} - {clamped})) / pi(), {value})"
 
 
 def _histogram(cells: DataFrame, bin_sql: str) -> DataFrame:
-    """Per position and bin: ``n`` cells from ``low`` to ``high``, with ``below`` of ``total`` before."""
-    counted = "IF(bin IS NULL OR isnan(bin), 0, n)"
+    """Per position and bin, its ``n`` cells from ``low`` to ``high``. Null and NaN have their own bins."""
     bins = cells.groupBy("position", F.expr(bin_sql).alias("bin"))
-    return bins.agg(*map(F.expr, ["count(*) AS n", "min(value) AS low", "max(value) AS high"])).selectExpr(
-        "*",
-        f"sum({counted}) OVER (PARTITION BY position ORDER BY bin) - {counted} AS below",
-        f"sum({counted}) OVER (PARTITION BY position) AS total",
-    )
+    return bins.agg(*map(F.expr, ["count(*) AS n", "min(value) AS low", "max(value) AS high"])).drop("bin")
 
 
-def _by_column(bins: DataFrame, columns: Sequence[str]) -> dict[str, list[Row]]:
-    """Collect the handful of bins that were picked for each column."""
-    picked = {name: [] for name in columns}
-    for row in bins.collect():
-        picked[columns[row.position]].append(row)
-    return picked
+def _collect_bins(histogram: DataFrame, columns: Sequence[str]) -> dict[str, pd.DataFrame]:
+    """Each column's bins in ascending order."""
+    table = histogram.toArrow().sort_by("low")
+    bins = table.append_column("is_null", table["low"].is_null()).to_pandas()
+    return {name: bins[bins["position"] == position] for position, name in enumerate(columns)}
 
 
-def _count_kinds(bins: list[Row]) -> ColumnProfile:
-    numbers = [row for row in bins if row.bin is not None]
-    return ColumnProfile(
-        n_values=bins[0].total if bins else 0,
-        n_null=sum(row.n for row in bins if row.bin is None),
-        n_nan=sum(row.n for row in numbers if math.isnan(row.bin)),
-        n_infinite=sum(row.n for row in numbers if math.isinf(row.bin)),
-    )
+def _count_kinds(bins: pd.DataFrame) -> ColumnProfile:
+    n, low, is_null = (bins[field].to_numpy() for field in ("n", "low", "is_null"))
+    kinds = (~np.isnan(low), is_null, np.isnan(low) & ~is_null, np.isinf(low))
+    return ColumnProfile(*(int(n[kind].sum()) for kind in kinds))
 
 
-def _values_at(
-    df: DataFrame, ranks: dict[str, tuple[int, int]], bins: dict[str, list[Row]]
-) -> dict[str, tuple[float, float]]:
-    """Narrow the bins until each rank is at an end of its bin, or in a bin of equal values.
+def _refine(df: DataFrame, intervals: dict[str, tuple[float, float]]) -> dict[str, pd.DataFrame]:
+    """Count each column's values within an interval into bins of equal width."""
+    low, high = (f"{sql.array(map(sql.double, ends))}[position]" for ends in zip(*intervals.values(), strict=True))
+    inside = _cells(df, sql.double_array(intervals)).where(f"value BETWEEN {low} AND {high}")
+    histogram = _histogram(inside, f"floor((value - {low}) / ({high} - {low}) * {_BINS_PER_REFINEMENT})")
+    return _collect_bins(histogram, list(intervals))
 
-    Neighbouring ranks in different bins are both at an end, so a column has one open bin at most.
-    """
-    found = {}
-    wanted = {(name, rank) for name, pair in ranks.items() for rank in pair}
-    while wanted:
-        open_bins = {}
-        for name, rank in wanted:
-            holder = next(row for row in bins[name] if row.bin is not None and 0 <= rank - row.below < row.n)
-            if rank == holder.below or holder.low == holder.high:
-                found[name, rank] = holder.low
-            elif rank == holder.below + holder.n - 1:
-                found[name, rank] = holder.high
-            else:
-                open_bins[name] = holder
-        wanted -= found.keys()
-        if open_bins:
-            bins = _refine(df, open_bins, ranks)
-    return {name: (found[name, lower], found[name, upper]) for name, (lower, upper) in ranks.items()}
-
-
-def _refine(df: DataFrame, open_bins: dict[str, Row], ranks: dict[str, tuple[int, int]]) -> dict[str, list[Row]]:
-    """Cut each column's open bin into equal parts and return the parts that hold its ranks."""
-    columns = sorted(open_bins)
-
-    def per_column(literal: Callable[[str], str]) -> str:
-        return f"{sql.array(map(literal, columns))}[position]"
-
-    low = per_column(lambda name: sql.double(open_bins[name].low))
-    high = per_column(lambda name: sql.double(open_bins[name].high))
-    skipped = per_column(lambda name: f"{open_bins[name].below}L")
-    first_rank = per_column(lambda name: f"{ranks[name][0]}L")
-    inside = _cells(df, sql.double_array(columns)).where(f"value BETWEEN {low} AND {high}")
-    parts = _histogram(inside, f"rint((value - {low}) / ({high} - {low}) * {_BINS_PER_REFINEMENT})")
-    placed = sql.with_expressions(parts, {"below": f"below + {skipped}"})
-    return _by_column(placed.where(f"below <= {first_rank} + 1 AND below + n > {first_rank}"), columns)
+
+def _midpoint(lower: float, upper: float) -> float | None:
+    middle = lower if lower == upper else lower / 2 + upper / 2
+    return None if math.isnan(middle) else middle

@@ -11,11 +11,12 @@ from lentigo.operators.frames import small_frame
 from lentigo.schema import LESION_KEYS, Keys
 from lentigo.session import shuffle_partitions
 
-ROWS_PER_SLICE = 10_000
+HOT_GROUP_ROWS = 10_000
+ROWS_PER_SLICE = 1_000
 # Bounds the broadcast list. A group that is not among this many largest holds under 0.01% of the
 # rows, and goes through the ordinary shuffle whole.
 MAX_HOT_GROUPS = 10_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,25 @@ class HotGroups:
     def of_sizes(cls, groups: DataFrame, size: str, keys: Keys = LESION_KEYS) -> "HotGroups":
         """Find them in a table with one row per group, whose column ``size`` counts its rows."""
         most_slices = _SLICES_PER_PARTITION * shuffle_partitions(groups.sparkSession)
-        large = groups.select(keys.group, size).where(F.col(size) > ROWS_PER_SLICE)
+        large = groups.select(keys.group, size).where(F.col(size) > HOT_GROUP_ROWS)
         largest = large.orderBy(F.desc(size)).take(MAX_HOT_GROUPS)
         return cls({group: min(math.ceil(n / ROWS_PER_SLICE), most_slices) for group, n in largest}, keys)
 
-    def join(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, groups: DataFrame, may_broadcast: bool = True) -> DataFrame:
         """Attach each group's single row of ``groups`` to its ``rows``.
 
         The rows of a hot group are salted over its slices, and its row of ``groups`` is repeated
-        for each slice.
+        for each slice. Spark takes any array or map for a few bytes, so ``groups`` that hold large ones
+        should not be left to its choice of a broadcast.
         """
-        key = self.keys.group
-        if not self.slices:
-            return rows.join(groups, key)
-        hot = self._table(rows)
-        n_slices = F.coalesce("_slices", F.lit(1))
-        salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(self.keys.row), n_slices))
-        repeated = groups.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return salted.drop("_slices").join(repeated.drop("_slices"), [key, "_salt"]).drop("_salt")
+        on = [self.keys.group]
+        if self.slices:
+            hot = self._table(rows)
+            n_slices = F.coalesce("_slices", F.lit(1))
+            rows = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(self.keys.row), n_slices))
+            groups = groups.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+            on = [*on, "_salt"]
+        return rows.join(groups if may_broadcast else groups.hint("merge"), on).drop("_slices", "_salt")
 
     def summarize(self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply an aggregation by group whose partial results are much wider than the rows.

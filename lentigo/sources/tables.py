@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lentigo.operators.cleaning import parse_number
 from lentigo.operators.frames import union_all
 from lentigo.schema import NUMBER_COLUMNS
-from lentigo.session import concurrently
+from lentigo.session import apply_job_defaults, concurrently
 
 DATASETS = ("train", "test")
 
@@ -20,6 +20,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as it is stored."""
+    apply_job_defaults(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
