@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from lentigo.functions import sql
 from lentigo.operators.blending import MEMBERS, blend_families, blend_members, count_models, member_means
 from lentigo.operators.frames import fail_on_any
-from lentigo.operators.records import current_scores
 from lentigo.operators.skew import HotGroups
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.submission import write_submission
-from lentigo.sources.tables import read_labels, read_table
+from lentigo.sources.tables import read_labels, read_scores
 from lentigo.workspace import materialize
 
 
-def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current score of every lesion and model."""
-    return current_scores(read_table(spark, data_dir, "model_scores"))
-
-
 def model_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lesion's mean probability over the models of one pattern and family."""
     per_family = read_scores(spark, data_dir).groupBy("image_id", "pattern", "family")

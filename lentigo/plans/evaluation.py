@@ -11,9 +11,8 @@ from lentigo.operators.blending import blend_families, blend_members, member_mea
 from lentigo.operators.encoding import category_cells
 from lentigo.operators.frames import small_frame
 from lentigo.operators.records import MODEL_KEY
-from lentigo.plans.blending import read_scores
 from lentigo.schema import CLINIC, FAMILIES, N_SETS, PATTERNS
-from lentigo.sources.tables import read_labels, read_table
+from lentigo.sources.tables import read_labels, read_scores, read_table
 from lentigo.workspace import materialize
 
 _AUDITED_CATEGORIES = (CLINIC, "tbp_tile_type", "tbp_lv_location_simple")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lentigo.functions.sql import with_expressions
+from lentigo.operators.alignment import align_types
 from lentigo.operators.frames import fail_on_any
-from lentigo.schema import AGE, LESION_SCHEMA, MISSING_TEXT
+from lentigo.schema import AGE, LESION_SCHEMA, MISSING_TEXT, NUMBER_COLUMNS
 
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Spark reads a quoted empty field as null unless the null marker is some other, unused text.
@@ -26,12 +27,11 @@ def read_metadata_csv(spark: SparkSession, path: str, id_column: str = "image_id
     Known columns get their lesion types, and a value that does not fit fails the read. The age and
     unknown columns stay text. Names are put in lower case, and ``id_column`` becomes ``image_id``.
     """
-    options = READ_OPTIONS | {"header": True, "enforceSchema": False, "positiveInf": "inf", "negativeInf": "-inf"}
-    header = spark.read.options(**options).csv(path).columns
-    types = {field.name: field.dataType for field in LESION_SCHEMA if field.name != AGE}
-    schema = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
-    rows = spark.read.schema(schema).options(mode="FAILFAST", **options).csv(path)
-    return rows.toDF(*("image_id" if name == id_column else name.lower() for name in header))
+    text = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **READ_OPTIONS).csv(path)
+    named = text.toDF(*("image_id" if name == id_column else name.lower() for name in text.columns))
+    numbers = [name for name in named.columns if name in (*NUMBER_COLUMNS, "target") and name != AGE]
+    filled = with_expressions(named, {name: f"nullif({name}, '')" for name in numbers})
+    return align_types(filled, StructType([LESION_SCHEMA[name] for name in numbers]))
 
 
 def check_headers(lines: DataFrame) -> None:
@@ -54,12 +54,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     text = {name: f"_fields.{name}" for name in as_text.names}
     text[AGE] = f"nullif({text[AGE]}, '{MISSING_TEXT}')"
-    numbers = [field.name for field in LESION_SCHEMA if isinstance(field.dataType, DoubleType)]
+    not_a_number = " OR ".join(f"{text[name]} NOT RLIKE r'{_NUMBER}'" for name in NUMBER_COLUMNS)
     status = f"""CASE
         WHEN _fields IS NULL THEN 'bad_shape'
         WHEN coalesce(_fields.image_id, '') = '' OR coalesce(_fields.patient_id, '') = '' THEN 'missing_key'
         WHEN coalesce(_fields.target, '') NOT IN ('0', '1') THEN 'bad_target'
-        WHEN {" OR ".join(f"{text[name]} NOT RLIKE r'{_NUMBER}'" for name in numbers)} THEN 'bad_number'
+        WHEN {not_a_number} THEN 'bad_number'
         ELSE 'ok' END"""
     typed = {
         field.name: f"IF(status = 'ok', try_cast({text[field.name]} AS {field.dataType.simpleString()}), NULL)"

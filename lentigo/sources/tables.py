@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lentigo.operators.cleaning import parse_number
 from lentigo.operators.frames import union_all
+from lentigo.operators.records import current_scores
 from lentigo.schema import NUMBER_COLUMNS
 from lentigo.session import apply_job_defaults, concurrently
 
@@ -41,6 +42,11 @@ def read_images(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return read_table(spark, data_dir, f"{dataset}_images").select("image_id", "content")
 
 
+def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current score of every lesion and logged tree model."""
+    return current_scores(read_table(spark, data_dir, "model_scores"))
+
+
 def for_both_datasets(spark: SparkSession, job: Callable[[str], DataFrame]) -> DataFrame:
     """Run ``job`` for train and test side by side and stack the results under a ``dataset`` column."""
 
