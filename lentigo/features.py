@@ -17,9 +17,10 @@ from lentigo.functions import ieee, sql
 from lentigo.functions.formulas import FORMULAS, PATTERN_1_ONLY
 from lentigo.operators.cleaning import Fills, fill_cells, infinity_medians, is_nan, nan_medians
 from lentigo.operators.encoding import Vocabulary, cross_category
-from lentigo.operators.frames import small_frame, spread
+from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
+from lentigo.operators.vectors import Vectors
 from lentigo.schema import (
     ALL_SCOPES,
     CATEGORY_COLUMNS,
@@ -31,7 +32,6 @@ from lentigo.schema import (
 )
 from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
-from lentigo.workspace import materialize
 
 ROW_FEATURES = (*MEASUREMENTS, *FORMULAS)
 NUMERIC_FEATURES = (*ROW_FEATURES, *zscore_names(MEASUREMENTS, ALL_SCOPES), *count_names(ALL_SCOPES))
@@ -59,21 +59,53 @@ class Repairs:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Lesions with their ``NUMERIC_FEATURES`` and the indicators of a vocabulary."""
+    """Lesions together with all that had to be measured before their features can be declared."""
 
-    rows: DataFrame
+    lesions: DataFrame
     vocabulary: Vocabulary
+    repairs: Repairs
+    hot: HotGroups
 
-    def inputs(self, pattern: int = 1, more: Sequence[str] = ()) -> dict[str, str]:
-        """A pattern's features in model order, followed by ``more``, each with the column that holds it."""
+    @classmethod
+    def for_training(cls, train: DataFrame) -> "FeatureTable":
+        """The training lesions, under their own vocabulary."""
+        return cls._measure(train, lambda: fit_vocabulary(train), Repairs.for_training)
+
+    @classmethod
+    def for_scoring(cls, lesions: DataFrame, vocabulary: Callable[[], Vocabulary]) -> "FeatureTable":
+        """Lesions to be scored. ``vocabulary`` fits or loads that of training while they are measured."""
+        return cls._measure(lesions, vocabulary, Repairs.for_scoring)
+
+    @classmethod
+    def _measure(
+        cls, lesions: DataFrame, vocabulary: Callable[[], Vocabulary], repairs: Callable[[DataFrame], Repairs]
+    ) -> "FeatureTable":
+        measurements = (vocabulary, lambda: repairs(lesions), lambda: HotGroups.of_rows(lesions))
+        return cls(lesions, *concurrently(lesions.sparkSession, *measurements))
+
+    def inputs(self, pattern: int = 1) -> dict[str, str]:
+        """A pattern's feature names in model order, each with its column."""
         left_out = PATTERN_1_ONLY if check_pattern(pattern) == 2 else ()
-        numeric = {name: name for name in NUMERIC_FEATURES if name not in left_out}
-        indicators = dict(zip(self.vocabulary.feature_names, self.vocabulary.column_names, strict=True))
-        return numeric | indicators | {name: name for name in more}
+        return {name: name for name in NUMERIC_FEATURES if name not in left_out} | self.vocabulary.inputs
 
-    def materialized(self) -> "FeatureTable":
-        """The same table, checkpointed and spread over the cores, ready for fitting or scoring."""
-        return FeatureTable(spread(materialize(self.rows)), self.vocabulary)
+    def columns(self, extras: DataFrame | None = None) -> DataFrame:
+        """The ids, any label, and a column per feature.
+
+        ``extras`` are further columns by ``image_id``. They are joined first, so that rows are widened
+        only after their last shuffle.
+        """
+        keys = [name for name in ("image_id", "patient_id", "target") if name in self.lesions.columns]
+        narrow = sql.select_names(with_combined_site(self.lesions), [*keys, *FORMULA_INPUTS, *CATEGORY_COLUMNS])
+        clean = fill_cells(narrow, is_nan, self.repairs.nan)
+        extended = clean if extras is None else clean.join(extras, "image_id", "left")
+        compared = with_group_features(extended, MEASUREMENTS, ALL_SCOPES, self.hot, measured_on=clean)
+        repaired = fill_cells(with_derived_features(compared), ieee.is_infinite, self.repairs.infinity)
+        return self.vocabulary.encode(repaired)
+
+    def vectors(self, keep: Sequence[str], extras: DataFrame | None = None, more: Sequence[str] = ()) -> Vectors:
+        """Checkpointed vectors of all features, followed by ``more`` from among the ``extras``."""
+        inputs = self.inputs() | {name: name for name in more}
+        return Vectors.assemble(self.columns(extras), inputs, keep).materialized()
 
 
 def with_combined_site(lesions: DataFrame) -> DataFrame:
@@ -97,11 +129,10 @@ def load_vocabulary(folder: OutputFolder) -> Vocabulary:
     return Vocabulary.of_table(folder.read("vocabulary"), CATEGORY_COLUMNS)
 
 
-def active_indicators(vocabulary: Vocabulary) -> Column:
-    """The names of an encoded row's indicators that are 1, in vocabulary order."""
+def active_indicators(vocabulary: Vocabulary, bits: str) -> Column:
+    """The names of the indicators that are 1 in an array column of all of them."""
     names = F.lit([entry.indicator for entry in vocabulary.categories]).cast("array<string>")
-    places = sql.array(f"IF({sql.quoted(name)} = 1, {i}, NULL)" for i, name in enumerate(vocabulary.column_names))
-    return F.transform(F.array_compact(F.expr(places).cast("array<int>")), lambda place: names[place])
+    return F.filter(names, lambda _, place: F.col(bits)[place] == 1)
 
 
 def with_derived_features(lesions: DataFrame) -> DataFrame:
@@ -115,35 +146,3 @@ def with_repair_flag(lesions: DataFrame) -> DataFrame:
     row_features = sql.array([*MEASUREMENTS, *FORMULAS.values()])
     has_infinity = f"exists({row_features}, value -> {ieee.is_infinite('value')})"
     return lesions.selectExpr("*", f"({has_nan} OR {has_infinity}) IS TRUE AS needs_repair")
-
-
-def build_features(lesions: DataFrame, vocabulary: Vocabulary, repairs: Repairs, hot: HotGroups) -> FeatureTable:
-    """Apply a fitted vocabulary and repairs. Rows are widened only after their one shuffle."""
-    keys = [name for name in ("image_id", "patient_id", "target") if name in lesions.columns]
-    narrow = sql.select_names(with_combined_site(lesions), [*keys, *FORMULA_INPUTS, *CATEGORY_COLUMNS])
-    compared = with_group_features(fill_cells(narrow, is_nan, repairs.nan), MEASUREMENTS, ALL_SCOPES, hot)
-    repaired = fill_cells(with_derived_features(compared), ieee.is_infinite, repairs.infinity)
-    ordered = sql.select_names(repaired, [*keys, *NUMERIC_FEATURES, *CATEGORY_COLUMNS])
-    return FeatureTable(vocabulary.encode(ordered), vocabulary)
-
-
-def training_features(train: DataFrame) -> FeatureTable:
-    """The features of the training lesions, under their own vocabulary."""
-    fitted = concurrently(
-        train.sparkSession,
-        lambda: fit_vocabulary(train),
-        lambda: Repairs.for_training(train),
-        lambda: HotGroups.of_rows(train),
-    )
-    return build_features(train, *fitted)
-
-
-def scoring_features(lesions: DataFrame, vocabulary: Callable[[], Vocabulary]) -> FeatureTable:
-    """The features of lesions to be scored. ``vocabulary`` fits or loads that of training meanwhile."""
-    fitted = concurrently(
-        lesions.sparkSession,
-        vocabulary,
-        lambda: Repairs.for_scoring(lesions),
-        lambda: HotGroups.of_rows(lesions),
-    )
-    return build_features(lesions, *fitted)

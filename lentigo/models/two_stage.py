@@ -18,7 +18,7 @@ from lentigo.schema import FAMILIES, IMAGE_SCORE, PATTERNS
 from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_table, table_path
-from lentigo.workspace import exists, materialize
+from lentigo.workspace import exists
 
 
 def load_image_ensembles(models: DataFrame) -> dict[str, LinearEnsemble]:
@@ -91,7 +91,6 @@ class TwoStageModel:
 
     def second_stage(self, features: FeatureTable, image_scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per lesion: ``keep``, ``has_image``, each pattern's blend and ``target``, their mean."""
-        stacked = features.rows.join(image_scores, "image_id", "left")
-        rows = spread(materialize(stacked.selectExpr("*", "readable IS TRUE AS has_image")))
-        members = self.trees.score(rows, features.inputs(more=PATTERN_SCORES), ["image_id", *keep, "has_image"])
-        return blend_members(members.drop("n_models"))
+        vectors = features.vectors(["image_id", *keep, "readable"], image_scores, more=PATTERN_SCORES)
+        blends = blend_members(self.trees.score(vectors))
+        return blends.selectExpr("image_id", *keep, "readable IS TRUE AS has_image", *PATTERN_SCORES, "target")

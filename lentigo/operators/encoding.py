@@ -100,32 +100,25 @@ class Vocabulary:
         return cls(tuple(columns), tuple(Category(*row) for row in rows))
 
     @cached_property
-    def feature_names(self) -> list[str]:
-        """The indicators as models name them, where case matters."""
-        return unique_names(entry.indicator for entry in self.categories)
+    def inputs(self) -> dict[str, str]:
+        """Each indicator's feature name and its column. They differ only if a name repeats in another case."""
+        names = unique_names(entry.indicator for entry in self.categories)
+        return dict(zip(names, unique_names(names, key=str.lower), strict=True))
 
-    @cached_property
-    def column_names(self) -> list[str]:
-        """The indicators as columns. They differ from ``feature_names`` only where case is all that does."""
-        return unique_names(self.feature_names, key=str.lower)
+    def values_of(self, column_name: str) -> list[str]:
+        """One column's categories, in order."""
+        return [entry.category for entry in self.categories if entry.column_name == column_name]
+
+    def place_of(self, column_name: str) -> Column:
+        """A row's place among the column's categories, from 1; 0 if unknown and null if missing."""
+        return F.array_position(F.lit(self.values_of(column_name)).cast("array<string>"), F.col(column_name))
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace the category columns by one 0/1 column per known category."""
-        places, tests = {}, []
-        for name in self.columns:
-            values = [entry.category for entry in self.categories if entry.column_name == name]
-            places[name] = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            tests += [f"CAST({quoted(name)} <=> {place}L AS INT)" for place in range(1, len(values) + 1)]
-        indicators = dict(zip(self.column_names, tests, strict=True))
-        return with_expressions(df.withColumns(places), indicators, drop=self.columns)
-
-
-def mask_columns(df: DataFrame, prefix: str, where: str = "true") -> DataFrame:
-    """Zero every column whose name starts with ``prefix``, as if its category were unknown."""
-    names = [name for name in df.columns if name.startswith(prefix)]
-    return with_expressions(df, {name: f"IF({where}, 0, {quoted(name)})" for name in names})
-
-
-def with_masked_copies(df: DataFrame, prefix: str) -> DataFrame:
-    """Every row twice, from one scan: as it is, and ``masked`` as by ``mask_columns``."""
-    return mask_columns(df.selectExpr("*", "explode(array(false, true)) AS masked"), prefix, where="masked")
+        tests = (
+            f"CAST({quoted(name)} <=> {place}L AS INT)"
+            for name in self.columns
+            for place in range(1, len(self.values_of(name)) + 1)
+        )
+        placed = df.withColumns({name: self.place_of(name) for name in self.columns})
+        return with_expressions(placed, dict(zip(self.inputs.values(), tests, strict=True)), drop=self.columns)

@@ -25,7 +25,9 @@ def count_names(scopes: Scopes) -> list[str]:
     return [f"count_per_{scope}" for scope in scopes]
 
 
-def with_group_features(df: DataFrame, columns: Sequence[str], scopes: Scopes, hot: HotGroups) -> DataFrame:
+def with_group_features(
+    df: DataFrame, columns: Sequence[str], scopes: Scopes, hot: HotGroups, measured_on: DataFrame | None = None
+) -> DataFrame:
     """Add, for every scope, the z-scores of ``columns`` and the number of rows in the scope.
 
     ``scopes`` maps a name to the category column that narrows the group, or to None for the whole
@@ -34,13 +36,15 @@ def with_group_features(df: DataFrame, columns: Sequence[str], scopes: Scopes, h
     infinity, and 0 if it is constant.
 
     The statistics of all scopes travel as one row per group, with an entry per category rather than
-    per row, so the table is joined once and no task ever needs a whole hot group.
+    per row, so the table is joined once and no task ever needs a whole hot group. They come from
+    ``measured_on`` if that is given: the same rows before some costly join, say.
     """
     scope_keys = [
         f"struct({number} AS scope, CAST({sql.quoted(category) if category else 'NULL'} AS STRING) AS category)"
         for number, category in enumerate(scopes.values())
     ]
-    statistics = hot.summarize(df, lambda rows: _statistics(rows, hot.keys.group, columns, scope_keys))
+    population = df if measured_on is None else measured_on
+    statistics = hot.summarize(population, lambda rows: _statistics(rows, hot.keys.group, columns, scope_keys))
     own = {f"_{scope}": f"_statistics[{key}]" for scope, key in zip(scopes, scope_keys, strict=True)}
     placed = sql.with_expressions(hot.join(df, statistics, may_broadcast=False), own, drop=["_statistics"])
     zscores = [

@@ -32,7 +32,7 @@ def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     """Write ``train`` and ``test`` with indicator columns in place of their categories; return the bits."""
     out = OutputFolder.for_job(spark, output_dir, "one_hot")
     vocabulary = fit_vocabulary(read_table(spark, data_dir, "train_metadata"))
-    bits = f"CAST({sql.array(map(sql.quoted, vocabulary.column_names))} AS ARRAY<INT>) AS bits"
+    bits = f"CAST({sql.array(map(sql.quoted, vocabulary.inputs.values()))} AS ARRAY<INT>) AS bits"
 
     def encoded(dataset: str) -> DataFrame:
         table = out.store(dataset, vocabulary.encode(_read_categories(spark, data_dir, dataset)))

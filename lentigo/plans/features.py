@@ -9,14 +9,13 @@ from lentigo.features import (
     active_indicators,
     fit_vocabulary,
     save_vocabulary,
-    scoring_features,
-    training_features,
     with_combined_site,
 )
 from lentigo.functions import formulas, ieee, sql
 from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import Scopes, count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
+from lentigo.operators.vectors import Vectors
 from lentigo.schema import ALL_SCOPES, COMBINED_SITE, MEASUREMENTS, PATIENT_SCOPE, PATTERNS, SUBGROUP_SCOPES
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import for_both_datasets, read_lesions, read_table
@@ -92,8 +91,8 @@ def read_features(spark: SparkSession, data_dir: str, dataset: str) -> FeatureTa
     """The feature table of the ``train`` or ``test`` lesions."""
     lesions = read_lesions(spark, data_dir, dataset)
     if dataset == "train":
-        return training_features(lesions)
-    return scoring_features(lesions, lambda: fit_vocabulary(read_table(spark, data_dir, "train_metadata")))
+        return FeatureTable.for_training(lesions)
+    return FeatureTable.for_scoring(lesions, lambda: fit_vocabulary(read_table(spark, data_dir, "train_metadata")))
 
 
 def feature_generation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,9 +108,10 @@ def feature_generation(spark: SparkSession, data_dir: str, output_dir: str | Non
             save_vocabulary(table.vocabulary, out)
         label = "target" if dataset == "train" else "0 AS target"
         columns = map(sql.quoted, table.inputs().values())
-        stored = out.store(dataset, table.rows.selectExpr("image_id", "patient_id", label, *columns))
-        listed = stored.select("*", active_indicators(table.vocabulary).alias("indicators"))
-        return sql.with_expressions(listed, {}, drop=table.vocabulary.column_names)
+        stored = out.store(dataset, table.columns().selectExpr("image_id", "patient_id", label, *columns))
+        keep = ["image_id", "patient_id", "target", *NUMERIC_FEATURES]
+        bits = Vectors.assemble(stored, table.vocabulary.inputs, keep).rows
+        return bits.withColumn("indicators", active_indicators(table.vocabulary, "values")).drop("values")
 
     return for_both_datasets(spark, generate)
 
@@ -120,7 +120,7 @@ def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, infinities, range, mean and deviation of every numeric feature, in train and in test."""
 
     def profile(dataset: str) -> DataFrame:
-        features = read_features(spark, data_dir, dataset).rows
+        features = read_features(spark, data_dir, dataset).columns()
         cells = features.selectExpr(f"posexplode({sql.double_array(NUMERIC_FEATURES)}) AS (position, value)")
         summary = (
             cells.withColumn("finite", F.expr(ieee.finite_or_null("value")))
@@ -152,7 +152,7 @@ def select_features(
     out.write("feature_names", small_frame(spark, names, "pattern int, position int, feature string").coalesce(1))
 
     vectors = sql.array(f"({pattern}, {sql.double_array(inputs[pattern].values())})" for pattern in patterns)
-    return table.rows.selectExpr("image_id", f"inline({vectors}) AS (pattern, features)").selectExpr(
+    return table.columns().selectExpr("image_id", f"inline({vectors}) AS (pattern, features)").selectExpr(
         "image_id",
         "pattern",
         "size(features) AS n_features",

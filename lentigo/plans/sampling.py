@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lentigo.features import CLINIC_PREFIX, active_indicators, fit_vocabulary, with_combined_site
 from lentigo.operators import sampling
-from lentigo.operators.encoding import with_masked_copies
 from lentigo.operators.folds import (
     attach_groups,
     count_classes,
@@ -17,6 +16,7 @@ from lentigo.operators.folds import (
 )
 from lentigo.operators.group_stats import with_group_features
 from lentigo.operators.skew import HotGroups
+from lentigo.operators.vectors import Vectors
 from lentigo.schema import CLINIC, N_EPOCHS, N_FOLDS, N_SETS, NEGATIVE_CAP, SEED, SPLIT_SEEDS
 from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
@@ -113,9 +113,10 @@ def masked_copy_union(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     train = read_table(spark, data_dir, "train_metadata")
     vocabulary, patients = concurrently(spark, lambda: fit_vocabulary(train), lambda: deal_folds(count_classes(train)))
     hot = HotGroups.of_sizes(patients, "n_rows")
-    counted = with_group_features(with_combined_site(train), (), {"patient_attr": CLINIC}, hot)
-    copies = with_masked_copies(vocabulary.encode(hot.join(counted, patients)), CLINIC_PREFIX)
-    listed = copies.withColumn("indicators", active_indicators(vocabulary))
+    lesions = hot.join(with_combined_site(train), patients)
+    encoded = vocabulary.encode(with_group_features(lesions, (), {"patient_attr": CLINIC}, hot, measured_on=train))
+    bits = Vectors.assemble(encoded, vocabulary.inputs, ["image_id", "target", "fold", "count_per_patient_attr"])
+    listed = bits.with_masked_copies(CLINIC_PREFIX).rows.withColumn("indicators", active_indicators(vocabulary, "values"))
     return sampling.balance_sets(listed, seed=seed).select(
         "fold", "image_id", "copy_no", "masked", "set_no", "target", "indicators", "count_per_patient_attr"
     )

@@ -1,22 +1,23 @@
 """Scoring lesions with stored models."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lentigo.features import CLINIC_PREFIX, FeatureTable, scoring_features
+from lentigo.features import CLINIC_PREFIX, FeatureTable
 from lentigo.functions import sql
 from lentigo.models.catalog import checkpoint_path, deployed_image_models, deployed_trees
 from lentigo.models.image_scoring import ImageEnsemble, load_linear_ensembles, score_images
 from lentigo.models.tree_scoring import TreeEnsemble
 from lentigo.models.two_stage import TwoStageModel, load_image_ensembles, load_tree_ensemble
 from lentigo.operators.blending import PATTERN_SCORES, blend_members, member_name
-from lentigo.operators.encoding import with_masked_copies
 from lentigo.operators.folds import with_dealt_folds
 from lentigo.operators.frames import spread
 from lentigo.operators.metrics import compare_scores
+from lentigo.operators.vectors import Vectors
 from lentigo.plans.features import read_features
 from lentigo.schema import BEST_IMAGE_SCORE, FAMILIES, IMAGE_SCORE, N_FOLDS, PATTERNS, check_pattern
 from lentigo.session import concurrently
@@ -69,23 +70,22 @@ def stage1_ensemble_score(
 
 def gbt_ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test lesion's mean probability per deployed pattern and family, from its metadata alone."""
-    features, trees = _test_features_and_trees(spark, data_dir)
+    vectors, trees = _test_vectors_and_trees(spark, data_dir)
     members = {member_name(pattern, family): (pattern, family) for pattern in PATTERNS for family in FAMILIES}
     per_member = sql.array(
         f"({pattern} AS pattern, '{family}' AS family, {trees.n_models(name)} AS n_models, `{name}` AS score)"
         for name, (pattern, family) in members.items()
     )
-    scored = trees.score(features.rows, features.inputs(), ["image_id"])
+    scored = trees.score(vectors)
     return scored.selectExpr("image_id", f"inline({per_member})").where("n_models > 0")
 
 
 def masked_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test lesion's tree blend per pattern, with and without its clinic indicators."""
-    features, trees = _test_features_and_trees(spark, data_dir)
-    clinics = [sql.quoted(name) for name in features.vocabulary.column_names if name.startswith(CLINIC_PREFIX)]
-    flagged = features.rows.selectExpr("*", f"array_contains({sql.array(['0', *clinics])}, 1) AS known_clinic")
-    copies = with_masked_copies(flagged, CLINIC_PREFIX).where("known_clinic OR NOT masked")
-    blends = blend_members(trees.score(copies, features.inputs(), ["image_id", "known_clinic", "masked"]))
+    vectors, trees = _test_vectors_and_trees(spark, data_dir)
+    clinics = [f"values[{place}]" for place, name in enumerate(vectors.names) if name.startswith(CLINIC_PREFIX)]
+    flagged = replace(vectors, rows=vectors.rows.selectExpr("*", f"1 IN ({', '.join(['0', *clinics])}) AS known_clinic"))
+    blends = blend_members(trees.score(flagged.with_masked_copies(CLINIC_PREFIX).where("known_clinic OR NOT masked")))
     per_pattern = sql.array(f"({pattern} AS pattern, pattern_{pattern} AS blend)" for pattern in PATTERNS)
     return (
         blends.selectExpr("*", f"inline({per_pattern})")
@@ -108,7 +108,7 @@ def two_stage_predict(
     """
     out = OutputFolder.for_job(spark, output_dir, "two_stage_predict")
     model = cache(lambda: TwoStageModel.load(spark, data_dir, model_dir or data_dir))
-    features = scoring_features(read_lesions(spark, data_dir, "test"), lambda: model().vocabulary)
+    features = FeatureTable.for_scoring(read_lesions(spark, data_dir, "test"), lambda: model().vocabulary)
     image_scores = model().first_stage(read_images(spark, data_dir, "test"))
     scores = materialize(model().second_stage(features, image_scores))
     concurrently(
@@ -120,9 +120,9 @@ def two_stage_predict(
     return scores
 
 
-def _test_features_and_trees(spark: SparkSession, data_dir: str) -> tuple[FeatureTable, TreeEnsemble]:
+def _test_vectors_and_trees(spark: SparkSession, data_dir: str) -> tuple[Vectors, TreeEnsemble]:
     return concurrently(
         spark,
-        lambda: read_features(spark, data_dir, "test").materialized(),
+        lambda: read_features(spark, data_dir, "test").vectors(["image_id"]),
         lambda: load_tree_ensemble(deployed_trees(spark, data_dir)),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lentigo.features import Repairs, build_features, with_repair_flag
+from lentigo.features import FeatureTable, Repairs, with_repair_flag
 from lentigo.models.catalog import deployed_image_models
 from lentigo.models.image_scoring import score_images
 from lentigo.models.two_stage import TwoStageModel, load_image_ensembles
@@ -55,7 +55,7 @@ def stream_two_stage_predict(
         lesions = log.read_batches(range(number + 1))
         repairs, hot = concurrently(spark, lambda: Repairs.for_scoring(lesions), lambda: HotGroups.of_rows(lesions))
         patients = lesions.where(f"batch_no = {number} OR needs_repair").select("patient_id").distinct()
-        features = build_features(hot.join(lesions, patients), model.vocabulary, repairs, hot)
+        features = FeatureTable(hot.join(lesions, patients), model.vocabulary, repairs, hot)
         scores.upsert(model.second_stage(features, image_scores, ["patient_id", "count_per_patient"]), number)
 
     for_each_batch(arrivals, rescore, out)

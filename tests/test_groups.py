@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lentigo.features import NUMERIC_FEATURES, load_vocabulary
-from lentigo.operators.encoding import Vocabulary, cross_category, mask_columns, with_masked_copies
+from lentigo.operators.encoding import Vocabulary, cross_category
 from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import with_group_features
 from lentigo.operators.ordering import first_rows, with_position, with_running_totals
 from lentigo.operators.skew import HotGroups
+from lentigo.operators.vectors import Vectors
 from lentigo.plans.categories import category_vocabulary, one_hot
 from lentigo.plans.features import feature_generation, select_features
 from lentigo.schema import CATEGORY_COLUMNS, Keys
@@ -80,22 +81,22 @@ def test_crossed_categories_keep_empty_text_and_spread_null(spark):
 def test_unknown_and_null_categories_have_no_indicator(spark):
     vocabulary = Vocabulary.fit(small_frame(spark, [("b",), ("a",), ("A",), (None,)], "site string"), ["site"])
     encoded = vocabulary.encode(small_frame(spark, [("a",), ("c",), (None,)], "site string"))
-    assert vocabulary.feature_names == ["site_A", "site_a", "site_b"]
+    assert list(vocabulary.inputs) == ["site_A", "site_a", "site_b"]
     assert encoded.columns == ["site_A", "site_a__2", "site_b"]
     assert [tuple(row) for row in encoded.collect()] == [(0, 1, 0), (0, 0, 0), (0, 0, 0)]
 
 
 def test_masking_touches_the_prefix_only(spark):
-    frame = small_frame(spark, [(1, 1)], "clinic_a int, count_by_clinic int")
-    assert tuple(mask_columns(frame, "clinic_").first()) == (0, 1)
-    assert [tuple(row) for row in with_masked_copies(frame, "clinic_").collect()] == [(1, 1, False), (0, 1, True)]
+    frame = small_frame(spark, [(1, 2, None, 1)], "clinic_a int, count_by_clinic int, age int, clinic_b int")
+    vectors = Vectors.assemble(frame, {name: name for name in frame.columns}, keep=[])
+    assert vectors.with_masked_copies("clinic_").rows.collect() == [([1, 2, None, 1], False), ([0, 2, None, 0], True)]
 
 
 def test_saved_vocabulary_names_the_columns_of_both_encoded_tables(spark, odd_dir, tmp_path):
     category_vocabulary(spark, odd_dir, tmp_path)
     one_hot(spark, odd_dir, tmp_path)
     out = OutputFolder(spark, str(tmp_path))
-    names = load_vocabulary(out).column_names
+    names = list(load_vocabulary(out).inputs.values())
     for dataset in ("train", "test"):
         columns = out.read(dataset).columns
         assert columns[-len(names) :] == names
@@ -106,7 +107,7 @@ def test_feature_tables_share_one_schema(spark, data_dir, tmp_path):
     feature_generation(spark, data_dir, tmp_path)
     out = OutputFolder(spark, str(tmp_path))
     assert out.read("train").dtypes == out.read("test").dtypes
-    assert out.read("train").columns[3:] == [*NUMERIC_FEATURES, *load_vocabulary(out).column_names]
+    assert out.read("train").columns[3:] == [*NUMERIC_FEATURES, *load_vocabulary(out).inputs.values()]
 
 
 def test_patterns_have_300_and_293_features_and_there_are_no_others(spark, data_dir, tmp_path):
