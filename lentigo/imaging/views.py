@@ -10,7 +10,6 @@ from functools import lru_cache
 import numpy as np
 
 SIZE = 128
-CELL = 16
 # The mean and standard deviation of red, green and blue in ImageNet, on a scale of 0 to 1.
 CHANNEL_MEANS = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
 CHANNEL_DEVIATIONS = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
@@ -74,10 +73,15 @@ class View:
         return ((values / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).reshape(len(images), -1)
 
 
+def _block_averages(side: int) -> np.ndarray:
+    return np.repeat(np.eye(SIZE // side), side, axis=1) / side
+
+
 _EVERY_PIXEL = np.eye(SIZE)
-_CELL_AVERAGES = np.repeat(np.eye(SIZE // CELL), CELL, axis=1) / CELL
+_CELL_AVERAGES = _block_averages(16)
 
 TENSOR = View("tensor", _EVERY_PIXEL, _EVERY_PIXEL, np.float32)
 CELL_MEANS = View("cell_means", _CELL_AVERAGES, _CELL_AVERAGES)
 PACKED_CELL_MEANS = View("inputs", _CELL_AVERAGES, _CELL_AVERAGES, np.float32, packed=True)
+PACKED_THUMBNAIL = View("inputs", _block_averages(8), _block_averages(8), np.float16, packed=True)
 MIDDLE_ROW = View("middle_row", _EVERY_PIXEL[[SIZE // 2]], _EVERY_PIXEL)

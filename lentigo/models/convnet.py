@@ -1,0 +1,168 @@
+"""Fine-tuning a small convolutional network per fold, data-parallel.
+
+Each epoch, Spark shuffles the samples into shards of bounded size. Every task runs mini-batch AdamW
+over its shard from the same starting point, and Spark averages the results (McMahan et al.,
+"Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017).
+
+The backbone is three 2 by 2 convolutions of stride 2 with ReLU over an image's thumbnail; their mean
+feeds a linear head. A model is all its weights in one flat array. Training rows are those of
+``lentigo.models.linear``, with random bits in ``lot``.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lentigo.imaging.preprocess import preprocess_images
+from lentigo.imaging.views import PACKED_THUMBNAIL, View
+from lentigo.models.linear import logistic
+from lentigo.operators.arrow import sum_over_rows, to_numpy, total_of, unpack_rows
+from lentigo.operators.frames import small_frame, spread
+from lentigo.schema import N_FOLDS
+from lentigo.session import shuffle_partitions
+from lentigo.workspace import materialize
+
+CHANNELS = (3, 12, 24, 48)
+BATCH_SIZE = 64
+PEAK_LEARNING_RATE = 0.01
+WARM_UP_SHARE = 0.1
+WEIGHT_DECAY = 0.0005
+MAX_ROWS_PER_SHARD = 50_000
+
+# A small epoch still gets up to this many shards, as long as each has a few batches.
+_FEW_SHARDS = 8
+_MIN_ROWS_PER_SHARD = 1_000
+_MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.999
+# Each layer is a matrix whose last row is its bias. The head comes last.
+_SHAPES = [*((4 * n_in + 1, n_out) for n_in, n_out in pairwise(CHANNELS)), (CHANNELS[-1] + 1, 1)]
+_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES])
+N_WEIGHTS = int(_ENDS[-1])
+
+
+def pretrain_backbone(images: DataFrame) -> DataFrame:
+    """Learn one row of starting ``weights`` from images without their labels, in one pass per layer.
+
+    A layer's filters are the principal components of the patches it sees, in both signs so that ReLU
+    loses nothing (after Chan et al., "PCANet", 2015).
+    """
+    rows = materialize(preprocess_images(spread(images), [PACKED_THUMBNAIL]).where("readable").select("inputs"))
+    model = np.zeros(N_WEIGHTS, np.float32)
+    for depth, layer in enumerate(_layers(model)[:-1]):
+
+        def second_moments(batch: pa.RecordBatch, depth: int = depth) -> np.ndarray:
+            patches = _forward(model, unpack_rows(batch["inputs"], PACKED_THUMBNAIL.dtype))[0][depth]
+            extended = np.column_stack([patches, np.ones(len(patches))])
+            return extended.T @ extended
+
+        sums = sum_over_rows(rows, second_moments, (len(layer), len(layer)))
+        moments = sums / max(sums[-1, -1], 1)
+        mean = moments[-1, :-1]
+        directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))[1][:, -layer.shape[1] // 2 :]
+        directions *= np.where(directions[0] < 0, -1, 1)
+        layer[:-1] = np.hstack([directions, -directions]) / 2
+        layer[-1] = -mean @ layer[:-1]
+    return small_frame(images.sparkSession, [(model.tolist(),)], ConvNetLearner.model_fields)
+
+
+@dataclass(frozen=True)
+class ConvNetLearner:
+    """Trains all layers of a ``pretrained`` model, on a one-cycle schedule."""
+
+    pretrained: Sequence[float]
+    view: ClassVar[View] = PACKED_THUMBNAIL
+    model_fields: ClassVar[str] = "weights array<float>"
+
+    def fit(self, epochs: Sequence[DataFrame]) -> np.ndarray:
+        """The models by fold and epoch."""
+        n_rows = epochs[0].count()
+        n_shards = max(1, min(_FEW_SHARDS, n_rows // _MIN_ROWS_PER_SHARD), math.ceil(n_rows / MAX_ROWS_PER_SHARD))
+        history = [np.tile(np.float32(self.pretrained), (N_FOLDS, 1))]
+        for epoch, rows in enumerate(epochs):
+            history.append(_train_epoch(rows, history[-1], n_shards, (epoch / len(epochs), (epoch + 1) / len(epochs))))
+        return np.stack(history[1:], axis=1)
+
+    def margins(self, inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """Each row's logit difference under each model."""
+        return np.column_stack([_forward(model, inputs)[1][-1] for model in models])
+
+    def stored_form(self, model: np.ndarray) -> tuple:
+        """A model as the values of ``model_fields``."""
+        return (model.tolist(),)
+
+
+def _train_epoch(rows: DataFrame, models: np.ndarray, n_shards: int, progress: tuple[float, float]) -> np.ndarray:
+    """Move each fold's model by the mean, over rows, of how far their shard moved it."""
+
+    def train_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        inputs = unpack_rows(shard["inputs"], PACKED_THUMBNAIL.dtype)
+        targets, folds = to_numpy(shard["target"]), to_numpy(shard["folds"])
+        sums = np.zeros((len(models), N_WEIGHTS + 1))
+        for fold, model in enumerate(models):
+            members = np.flatnonzero(folds >> fold & 1)
+            move = _descend(model, inputs[members], targets[members], progress) - model
+            sums[fold] = len(members) * np.append(move, 1)
+        return pa.table({"part": shard["part"][:1], "sums": [sums.tobytes()]})
+
+    dealt = rows.select("inputs", "target", "folds", "lot", F.pmod("lot", n_shards).cast("int").alias("part"))
+    shards = dealt.repartitionById(min(n_shards, shuffle_partitions(rows.sparkSession)), "part").groupBy("part")
+    sums = total_of(shards.applyInArrow(train_shard, "part int, sums binary"), n_shards, (len(models), N_WEIGHTS + 1))
+    return (models + sums[:, :-1] / np.maximum(sums[:, -1:], 1)).astype(np.float32)
+
+
+def _descend(model: np.ndarray, inputs: np.ndarray, targets: np.ndarray, progress: tuple[float, float]) -> np.ndarray:
+    """One pass of AdamW, while the run goes through an interval of its ``progress`` from 0 to 1."""
+    starts = range(0, len(inputs), BATCH_SIZE)
+    mean = square = 0
+    for step, (start, at) in enumerate(zip(starts, np.linspace(*progress, len(starts) + 2)[1:-1], strict=True), 1):
+        gradient = loss_gradient(model, inputs[start : start + BATCH_SIZE], targets[start : start + BATCH_SIZE])
+        mean = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient
+        square = _SCALE_MOMENTUM * square + (1 - _SCALE_MOMENTUM) * gradient**2
+        direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _SCALE_MOMENTUM**step)) + 1e-6)
+        height = min(at / WARM_UP_SHARE, (1 - at) / (1 - WARM_UP_SHARE))
+        model = model - PEAK_LEARNING_RATE * (1 - math.cos(math.pi * height)) / 2 * (direction + WEIGHT_DECAY * model)
+    return model
+
+
+def _layers(model: np.ndarray) -> list[np.ndarray]:
+    return [weights.reshape(shape) for weights, shape in zip(np.split(model, _ENDS[:-1]), _SHAPES, strict=True)]
+
+
+def _forward(model: np.ndarray, inputs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """What goes into and comes out of each layer; the last output is the margins.
+
+    Pixels are put in Z order, in which every 2 by 2 patch of every layer is four consecutive rows.
+    """
+    *backbone, head = _layers(model)
+    by_bits = inputs.reshape(len(inputs), 3, *[2] * 8)
+    values = by_bits.transpose(0, 2, 6, 3, 7, 4, 8, 5, 9, 1).astype(model.dtype, order="C")
+    seen, made = [], []
+    for layer in backbone:
+        seen.append(values.reshape(-1, len(layer) - 1))
+        values = np.maximum(seen[-1] @ layer[:-1] + layer[-1], 0)
+        made.append(values)
+    pooled = values.reshape(len(inputs), -1, CHANNELS[-1]).mean(axis=1)
+    return [*seen, pooled], [*made, pooled @ head[:-1] + head[-1]]
+
+
+def loss_gradient(model: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of the mean cross-entropy."""
+    seen, made = _forward(model, inputs)
+    gradient = np.empty_like(model)
+    layers, slopes = _layers(model), _layers(gradient)
+    error = ((logistic(made[-1].astype(np.float64)) - targets[:, None]) / len(inputs)).astype(model.dtype)
+    for depth in reversed(range(len(layers))):
+        slopes[depth][:-1], slopes[depth][-1] = seen[depth].T @ error, error.sum(axis=0)
+        if depth:
+            below = made[depth - 1]
+            n_pooled = below.size // seen[depth].size
+            passed_back = (error @ layers[depth][:-1].T / n_pooled).repeat(n_pooled, axis=0)
+            error = passed_back.reshape(below.shape) * (below > 0)
+    return gradient

@@ -19,8 +19,6 @@ from lentigo.operators.frames import collect_bounded
 # A linear model takes 1.5 KB, so this keeps an ensemble within 15 MB of the task that applies it.
 MAX_IMAGE_MODELS = 10_000
 
-IMAGE_MODEL_FIELDS = "weights_0 array<double>, weights_1 array<double>, bias_0 double, bias_1 double"
-
 
 class ImageEnsemble(Protocol):
     """Models that read one view of an image and whose probabilities are averaged."""
@@ -62,11 +60,6 @@ class TensorEnsemble:
         return logistic(logits[..., 1] - logits[..., 0]).T
 
 
-def stored_form(model: np.ndarray) -> tuple:
-    """A fitted linear head as the values of ``IMAGE_MODEL_FIELDS``."""
-    return [0.0] * (len(model) - 1), model[:-1].tolist(), 0.0, float(model[-1])
-
-
 def load_linear_ensembles(models: DataFrame, member: Column, members: Sequence[str]) -> dict[str, LinearEnsemble]:
     """Group stored image models into one ensemble for each of ``members``, which may be empty."""
     difference = "CAST(malignant AS DOUBLE) - CAST(benign AS DOUBLE)"

@@ -8,17 +8,16 @@ Training rows have ``inputs`` (packed float32), ``target``, ``weight`` and ``fol
 set if fold k's model learns from the row. A model is its weights followed by its bias.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lentigo.operators.arrow import add_up, combine_partial_sums, to_numpy, unpack_rows
-from lentigo.session import shuffle_partitions
-from lentigo.workspace import ship_package
+from lentigo.imaging.views import PACKED_CELL_MEANS
+from lentigo.operators.arrow import sum_over_rows, to_numpy, unpack_rows
+from lentigo.schema import N_FOLDS
 
 WEIGHT_DECAY = 0.0005
 MAX_PASSES = 60
@@ -52,11 +51,6 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margins, 700)))
 
 
-def inputs_of(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``inputs`` of training rows as a matrix."""
-    return unpack_rows(batch["inputs"], np.float32)
-
-
 def margins_of(inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
     """Each row's logit difference under each model. Unlike BLAS, this rounds alike in every batch."""
     return np.einsum("ri,mi->rm", inputs.astype(np.float64, copy=False), models[:, :-1]) + models[:, -1]
@@ -83,20 +77,34 @@ def fit_to_convergence(rows: DataFrame, n_inputs: int, n_folds: int, decay: floa
     return LinearFit(models, has_both_classes, converged, n_passes)
 
 
-def fit_by_epoch(epochs: Sequence[DataFrame], n_inputs: int, n_folds: int, decay: float = WEIGHT_DECAY) -> np.ndarray:
-    """Take one online Newton step on each epoch's rows; return the models by fold and epoch.
+class LinearLearner:
+    """Trains a linear head on an image's cell means, the form in which image models are deployed."""
 
-    Curvature accumulates over the epochs, so later steps are shorter and average over their draws.
-    """
-    models, has_both_classes = _start(epochs[0], n_inputs, n_folds)
-    curvature, history = 0, []
-    for rows in epochs:
-        objective = _evaluate(rows, models, decay)
-        curvature = _MEMORY * curvature + objective.curvature
-        steps = np.linalg.solve(curvature, objective.gradient[..., None])[..., 0]
-        models = models - steps * has_both_classes[:, None]
-        history.append(models)
-    return np.stack(history, axis=1)
+    view = PACKED_CELL_MEANS
+    model_fields = "weights_0 array<double>, weights_1 array<double>, bias_0 double, bias_1 double"
+
+    def fit(self, epochs: Sequence[DataFrame]) -> np.ndarray:
+        """Take one online Newton step on each epoch's rows; return the models by fold and epoch.
+
+        Curvature accumulates over the epochs, so later steps are shorter and average over their draws.
+        """
+        models, has_both_classes = _start(epochs[0], self.view.size, N_FOLDS)
+        curvature, history = 0, []
+        for rows in epochs:
+            objective = _evaluate(rows, models, WEIGHT_DECAY)
+            curvature = _MEMORY * curvature + objective.curvature
+            steps = np.linalg.solve(curvature, objective.gradient[..., None])[..., 0]
+            models = models - steps * has_both_classes[:, None]
+            history.append(models)
+        return np.stack(history, axis=1)
+
+    def margins(self, inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """Each row's logit difference under each model."""
+        return margins_of(inputs, models)
+
+    def stored_form(self, model: np.ndarray) -> tuple:
+        """A model as the values of ``model_fields``: the benign logit is always 0."""
+        return [0.0] * (len(model) - 1), model[:-1].tolist(), 0.0, float(model[-1])
 
 
 def _start(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,18 +120,9 @@ def _start(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np
 def _evaluate(rows: DataFrame, models: np.ndarray, decay: float) -> Objective:
     """One pass over the rows."""
     n_folds, width = models.shape
-    spark = rows.sparkSession
-    ship_package(spark)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((_batch_sums(batch, models) for batch in batches if batch.num_rows), _no_sums(models))
-        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
-
-    n_parts = shuffle_partitions(spark)
-    needed = rows.select("inputs", "target", "weight", "folds").coalesce(n_parts)
-    partials = combine_partial_sums(needed.mapInArrow(sum_partition, "part long, sums binary"), n_parts, np.float64)
-    sums = _no_sums(models).ravel() + add_up(partials.toArrow().sort_by("part")["sums"], np.float64)
-    weight, loss, gradient, curvature = np.split(sums.reshape(n_folds, -1), [1, 2, 2 + width], axis=1)
+    needed = rows.selectExpr("inputs", "target", "weight", "folds")
+    sums = sum_over_rows(needed, lambda batch: _batch_sums(batch, models), (n_folds, 2 + width + width**2))
+    weight, loss, gradient, curvature = np.split(sums, [1, 2, 2 + width], axis=1)
     weight = np.where(weight > 0, weight, 1)
     # The bias is not penalised; its token share only keeps the curvature of an empty fold invertible.
     penalty = np.append(np.full(width - 1, decay), 1e-12)
@@ -134,16 +133,11 @@ def _evaluate(rows: DataFrame, models: np.ndarray, decay: float) -> Objective:
     )
 
 
-def _no_sums(models: np.ndarray) -> np.ndarray:
-    n_folds, width = models.shape
-    return np.zeros((n_folds, 2 + width + width**2))
-
-
 def _batch_sums(batch: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
     """Per fold, side by side: the rows' total weight, loss, gradient and flattened curvature."""
-    inputs = np.column_stack([inputs_of(batch), np.ones(batch.num_rows)])
+    inputs = np.column_stack([unpack_rows(batch["inputs"], np.float32), np.ones(batch.num_rows)])
     targets, weights, folds = (to_numpy(batch[name]) for name in ("target", "weight", "folds"))
-    sums = _no_sums(models)
+    sums = []
     for fold, model in enumerate(models):
         members = np.flatnonzero(folds >> fold & 1)
         x, y, w = inputs[members], targets[members], weights[members]
@@ -151,5 +145,5 @@ def _batch_sums(batch: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
         probability = logistic(margin)
         scaled = x * np.sqrt(w * probability * (1 - probability))[:, None]
         loss = w @ np.logaddexp(0, np.where(y == 1, -margin, margin))
-        sums[fold] = np.concatenate([[w.sum(), loss], (w * (probability - y)) @ x, (scaled.T @ scaled).ravel()])
-    return sums
+        sums.append(np.concatenate([[w.sum(), loss], (w * (probability - y)) @ x, (scaled.T @ scaled).ravel()]))
+    return np.array(sums)

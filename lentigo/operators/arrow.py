@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lentigo.session import shuffle_partitions
 from lentigo.workspace import ship_package
 
 # How many partial arrays one task, or the caller, adds up at most.
@@ -91,3 +93,21 @@ def combine_partial_sums(partials: DataFrame, n_parts: int, dtype: type) -> Data
         partials = merged.groupBy(key).applyInArrow(combine, merged.schema)
         n_parts = math.ceil(n_parts / FAN_IN)
     return partials
+
+
+def total_of(partials: DataFrame, n_parts: int, shape: tuple[int, ...]) -> np.ndarray:
+    """The one sum of a table of ``part`` and ``sums``, the raw bytes of arrays of doubles."""
+    few = combine_partial_sums(partials, n_parts, np.float64).toArrow().sort_by("part")
+    return add_up(few["sums"], np.float64).reshape(shape) if few.num_rows else np.zeros(shape)
+
+
+def sum_over_rows(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of ``measure`` over all batches of a table. Only sums leave the tasks."""
+    ship_package(df.sparkSession)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape))
+        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
+
+    n_parts = shuffle_partitions(df.sparkSession)
+    return total_of(df.coalesce(n_parts).mapInArrow(sum_partition, "part long, sums binary"), n_parts, shape)

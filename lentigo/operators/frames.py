@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lentigo.workspace import materialize
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows, passed through Arrow so that Spark knows its size."""
@@ -18,12 +20,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that must be small; fails rather than fetch more than ``limit``."""
-    rows = df.coalesce(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return rows
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Checkpoint one side of a join and count it; it is broadcast up to ``max_rows`` and shuffled beyond."""
+    pinned = materialize(df)
+    return pinned.hint("broadcast" if pinned.count() <= max_rows else "merge")
+
+
 def fail_on_any(offenders: DataFrame, problem: str) -> None:
     """Raise ``ValueError`` with an example if there are any offending rows."""
     example = offenders.first()

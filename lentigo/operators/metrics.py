@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lentigo.functions import sql
 from lentigo.functions.scores import softplus
+from lentigo.operators.frames import broadcast_if_small
 from lentigo.operators.ordering import with_running_totals
 
 MIN_SENSITIVITY = 0.8
@@ -20,6 +21,7 @@ POOLED_FOLD = -1
 # Areas this close count as equal, so that rounding never decides between two epochs.
 TIE_TOLERANCE = 1e-9
 
+_MAX_BROADCAST_CUTS = 4_000_000
 _CLASSES = ("positives", "negatives")
 
 
@@ -63,7 +65,8 @@ def approx_partial_auc(
     shares = [min(1.0, step * i) for i in range(1, math.ceil((1 - min_sensitivity) / step) + 2)]
     sketch = f"percentile_approx({sql.quoted(score)}, {sql.array(map(sql.double, shares))}, {math.ceil(8 / max_error)})"
     cuts = rows.where(F.col(label) == 1).groupBy(*by).agg(F.expr(sketch).alias("_cuts"))
-    placed = _with_strip(rows.join(cuts, list(by), "left"), sql.quoted(score), len(shares))
+    with_cuts = rows.join(broadcast_if_small(cuts, _MAX_BROADCAST_CUTS // len(shares)), list(by), "left")
+    placed = _with_strip(with_cuts, sql.quoted(score), len(shares))
     strips = _count_classes(placed, [*by, "_strip"], label)
     group = Window.partitionBy(*by)
     before = {f"{name}_before": F.sum(name).over(group.orderBy("_strip")) - F.col(name) for name in _CLASSES}

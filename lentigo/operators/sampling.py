@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lentigo.functions.draws import random_fraction, random_index
 from lentigo.operators.folds import training_folds
+from lentigo.operators.frames import spread
 from lentigo.operators.ordering import with_position, with_random_position
 from lentigo.schema import LESION_KEYS, N_EPOCHS, N_FOLDS, N_SETS, NEGATIVE_CAP, SEED, Keys
+from lentigo.workspace import materialize
 
 
 def shuffle(rows: DataFrame, seed: int = SEED, keys: Keys = LESION_KEYS) -> DataFrame:
@@ -82,10 +84,8 @@ def plan_epochs(
     placed = with_position(rows.where(certain), [keys.group, keys.label], [keys.row])
     numbered = placed.select(*rows.columns, (F.col("position") + 1).alias("slot"))
     by_id = Window.partitionBy("fold", "epoch", keys.group).orderBy(keys.row)
-    redrawn = _redraw(rows.where(~certain), n_epochs, cap, n_folds, keys)
-    drawn = _for_every_epoch(numbered, n_epochs, n_folds).unionByName(
-        redrawn.withColumn("slot", F.row_number().over(by_id))
-    )
+    redrawn = _redraw(rows.where(~certain), n_epochs, cap, n_folds, keys).withColumn("slot", F.row_number().over(by_id))
+    drawn = _for_every_epoch(spread(materialize(numbered)), n_epochs, n_folds).unionByName(materialize(redrawn))
     order = random_fraction("epoch order", _epoch_seed(), keys.row)
     shuffled = with_random_position(drawn, ["fold", "epoch"], order, keys.row)
     return shuffled.withColumnRenamed("group_size", "epoch_size")

@@ -38,7 +38,8 @@ OOF_UNION = f"""
         GROUP BY lesions.patient_id HAVING count(DISTINCT fold) > 1
     )
     SELECT image_id, patient_id, target, coalesce(n_scores, 0) AS n_scores, coalesce(n_folds, 0)::INT AS n_folds, fold,
-        CASE WHEN target IS NULL THEN 'unknown_lesion' WHEN fold IS NULL THEN 'unscored' WHEN n_folds > 1 THEN 'repeated'
+        CASE WHEN target IS NULL THEN 'unknown_lesion' WHEN fold IS NULL THEN 'unscored'
+            WHEN n_folds > 1 THEN 'repeated'
             WHEN patient_id IN (FROM split) THEN 'patient_split' ELSE 'ok' END AS status
     FROM train_metadata FULL JOIN scored USING (image_id)
 """

@@ -28,7 +28,8 @@ def sentinel_to_null(spark: SparkSession, data_dir: str, strict: bool = False) -
 
     def ages(dataset: str) -> DataFrame:
         lesions = read_table(spark, data_dir, f"{dataset}_metadata")
-        return lesions.select("image_id", parse_number(lesions, AGE).alias(AGE), parse_status(lesions, AGE).alias("status"))
+        age, status = parse_number(lesions, AGE), parse_status(lesions, AGE)
+        return lesions.select("image_id", age.alias(AGE), status.alias("status"))
 
     parsed = for_both_datasets(spark, ages)
     if strict:

@@ -88,6 +88,7 @@ def _non_empty_subsets(items: tuple) -> list[tuple]:
 def _compare_blends(lesions: DataFrame, blends: list[str], labels: list[tuple], label_fields: str) -> DataFrame:
     """The area of each SQL blend under its label; a blend that scores no lesion still gets its row."""
     stacked = lesions.selectExpr("target", f"posexplode({sql.array(blends)}) AS (blend, score)")
-    named = small_frame(lesions.sparkSession, [(i, *label) for i, label in enumerate(labels)], f"blend int, {label_fields}")
+    numbered = [(blend, *label) for blend, label in enumerate(labels)]
+    named = small_frame(lesions.sparkSession, numbered, f"blend int, {label_fields}")
     areas = named.join(metrics.partial_auc(stacked, ["blend"]), "blend", "left").drop("blend")
     return areas.fillna(0, ["n_rows", "n_positives"]).withColumnRenamed("n_rows", "n_lesions")

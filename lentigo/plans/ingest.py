@@ -8,6 +8,7 @@ from lentigo.operators.frames import fail_on_any, spread
 from lentigo.operators.ordering import first_rows
 from lentigo.schema import DEBUG_ROWS, LESION_SCHEMA, UNLABELLED
 from lentigo.session import concurrently
+from lentigo.sources.batch_table import UpsertTable
 from lentigo.sources.csv_files import accepted_rows, check_headers, parse_lines, read_metadata_csv, rejected_lines
 from lentigo.sources.image_files import read_image_files, read_transcoded_files
 from lentigo.sources.lesion_store import LesionStore
@@ -37,20 +38,22 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 def metadata_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered corrections and new lesions into the stored training table, and return it.
 
-    The first run stores ``train_metadata`` as ``lesions``; later runs with the same ``output_dir`` add
-    only what their deliveries change. Bad lines go to ``quarantine``.
+    The first run stores ``train_metadata`` as ``lesion_store``; later runs with the same ``output_dir``
+    add only what their deliveries change. Bad lines collect in ``quarantined_lines``.
     """
     out = OutputFolder.for_job(spark, output_dir, "metadata_upsert")
-    store = LesionStore(out.subfolder("lesions"))
+    store = LesionStore(out.subfolder("lesion_store"))
     parsed, _ = concurrently(
         spark,
         lambda: _parse_deliveries(spark, data_dir),
         lambda: store.initialize(read_lesions(spark, data_dir, "train")),
     )
+    rejected = rejected_lines(parsed)
+    quarantine = UpsertTable(out.subfolder("quarantined_lines"), rejected.schema, ["line_id"])
     concurrently(
         spark,
         lambda: store.merge(accepted_rows(parsed)),
-        lambda: out.write("quarantine", rejected_lines(parsed)),
+        lambda: quarantine.upsert(rejected, quarantine.next_batch()),
     )
     return store.read().drop("sent_at")
 
@@ -80,7 +83,7 @@ def image_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
         )
 
     out = OutputFolder.for_job(spark, output_dir, "image_load")
-    sorted_out = for_both_datasets(spark, checked).withColumn("part", F.expr("IF(status = 'ok', 'images', 'quarantine')"))
+    sorted_out = for_both_datasets(spark, checked).selectExpr("*", "IF(status = 'ok', 'images', 'quarantine') AS part")
     loaded = out.store("lesion_images", sorted_out, partition_by=["part"])
     if strict:
         fail_on_any(loaded.where("part = 'quarantine'").select("image_id", "status"), "lesions lack a readable image")

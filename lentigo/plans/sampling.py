@@ -14,6 +14,7 @@ from lentigo.operators.folds import (
     training_folds,
     with_dealt_folds,
 )
+from lentigo.operators.frames import spread
 from lentigo.operators.group_stats import with_group_features
 from lentigo.operators.skew import HotGroups
 from lentigo.operators.vectors import Vectors
@@ -75,7 +76,8 @@ def cap_per_group(spark: SparkSession, data_dir: str, seed: int = SEED, cap: int
 
 def epoch_samples(spark: SparkSession, data_dir: str, n_epochs: int = N_EPOCHS) -> DataFrame:
     """Each fold's training epochs: a fresh capped draw of negatives plus all positives, shuffled."""
-    plan = sampling.plan_epochs(materialize(with_dealt_folds(read_labels(spark, data_dir))), n_epochs)
+    lesions = with_dealt_folds(read_labels(spark, data_dir)).drop("n_rows", "n_positives")
+    plan = sampling.plan_epochs(spread(materialize(lesions)), n_epochs)
     return plan.select("fold", "epoch", "patient_id", "target", "slot", "image_id", "position", "epoch_size")
 
 
@@ -116,7 +118,8 @@ def masked_copy_union(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     lesions = hot.join(with_combined_site(train), patients)
     encoded = vocabulary.encode(with_group_features(lesions, (), {"patient_attr": CLINIC}, hot, measured_on=train))
     bits = Vectors.assemble(encoded, vocabulary.inputs, ["image_id", "target", "fold", "count_per_patient_attr"])
-    listed = bits.with_masked_copies(CLINIC_PREFIX).rows.withColumn("indicators", active_indicators(vocabulary, "values"))
+    copies = bits.with_masked_copies(CLINIC_PREFIX).rows
+    listed = copies.withColumn("indicators", active_indicators(vocabulary, "values"))
     return sampling.balance_sets(listed, seed=seed).select(
         "fold", "image_id", "copy_no", "masked", "set_no", "target", "indicators", "count_per_patient_attr"
     )

@@ -84,7 +84,8 @@ def masked_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test lesion's tree blend per pattern, with and without its clinic indicators."""
     vectors, trees = _test_vectors_and_trees(spark, data_dir)
     clinics = [f"values[{place}]" for place, name in enumerate(vectors.names) if name.startswith(CLINIC_PREFIX)]
-    flagged = replace(vectors, rows=vectors.rows.selectExpr("*", f"1 IN ({', '.join(['0', *clinics])}) AS known_clinic"))
+    known_clinic = F.expr(f"array_contains({sql.array(['0', *clinics])}, 1)")
+    flagged = replace(vectors, rows=vectors.rows.withColumn("known_clinic", known_clinic))
     blends = blend_members(trees.score(flagged.with_masked_copies(CLINIC_PREFIX).where("known_clinic OR NOT masked")))
     per_pattern = sql.array(f"({pattern} AS pattern, pattern_{pattern} AS blend)" for pattern in PATTERNS)
     return (

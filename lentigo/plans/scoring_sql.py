@@ -18,7 +18,7 @@ def _family_scores(masks: str) -> str:
             FROM (SELECT image_id, unnest({masks}) AS masked FROM test_metadata)
             UNION ALL
             SELECT image_id, masked, file_id, tree, 2 * node + IF(
-                coalesce(IF(masked AND starts_with(feature, 'attribution_'), 0 * value, value) < threshold, missing_left),
+                coalesce(IF(masked AND feature ^@ 'attribution_', 0 * value, value) < threshold, missing_left),
                 0, 1)
             FROM walk JOIN nodes USING (file_id, tree, node) LEFT JOIN inputs USING (image_id, feature)
             WHERE feature IS NOT NULL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.functions import ieee, sql
+from lentigo.operators.frames import union_all
 from lentigo.schema import MEASUREMENTS
 from lentigo.session import concurrently
 from lentigo.sources.batch_table import AppendTable, UpsertTable
@@ -20,7 +21,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append delivered lines to ``lesions`` or ``quarantine``, each once; return a tally per file.
 
-    A repeat may come at any time, so the stream's state keeps the id of every line it has seen.
+    A repeat may come at any time and any number of times. Copies within a batch are merged before they
+    are shuffled, and the ids already stored are the stream's memory, so it has no growing state.
     """
     out = OutputFolder.for_job(spark, output_dir, "stream_csv_ingest")
     lines = read_stream(spark, data_dir, "metadata_csv", files_per_batch, LINE_SCHEMA)
@@ -29,12 +31,13 @@ def stream_csv_ingest(
     tables = {name: AppendTable(out.subfolder(name), pick(parsed_lines).schema) for name, pick in extracts.items()}
 
     def ingest(batch: DataFrame, number: int) -> None:
-        new_lines = materialize(batch)
-        check_headers(new_lines)
-        parsed = materialize(parse_lines(new_lines))
+        check_headers(batch)
+        stored = (tables[name].read_batches(range(number)) for name in ("lesions", "quarantine"))
+        seen = union_all(rows.select("line_id") for rows in stored)
+        parsed = materialize(parse_lines(materialize(batch.distinct()).join(seen, "line_id", "left_anti")))
         concurrently(spark, *(partial(tables[name].append, pick(parsed), number) for name, pick in extracts.items()))
 
-    for_each_batch(lines.dropDuplicates(["line_id"]), ingest, out)
+    for_each_batch(lines, ingest, out)
     tallies = tables["tallies"].read()
     return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
@@ -56,7 +59,7 @@ def stream_patient_stats(
     )
     statistics = (
         finite.groupBy("patient_id")
-        .agg(F.count("*").alias("n_lesions"), F.max("received_at").alias("last_received_at"), F.expr(moments).alias("m"))
+        .agg(*map(F.expr, ["count(*) AS n_lesions", "max(received_at) AS last_received_at", f"{moments} AS m"]))
         .selectExpr("*", "inline(m)")
         .select("patient_id", "column_name", "n_lesions", "n_values", "mean_value", "std_value", "last_received_at")
     )

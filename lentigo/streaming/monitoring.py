@@ -19,7 +19,9 @@ from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.outputs import OutputFolder
 from lentigo.streaming.runner import for_each_batch, read_stream
 
-_METRIC_FIELDS = "pattern int, fold int, epoch int, phase string, n_rows long, n_positives long, loss double, pauc double"
+_METRIC_FIELDS = (
+    "pattern int, fold int, epoch int, phase string, n_rows long, n_positives long, loss double, pauc double"
+)
 
 
 def stream_epoch_metrics(

@@ -46,7 +46,8 @@ def write_png(samples, filters):
     lines, filtered = samples.reshape(height, -1).tolist(), bytearray()
     for y, kind in enumerate(filters):
         filtered.append(kind)
-        filtered += bytes((v - _prediction(kind, *_neighbours(lines, y, i, channels))) % 256 for i, v in enumerate(lines[y]))
+        for i, value in enumerate(lines[y]):
+            filtered.append((value - _prediction(kind, *_neighbours(lines, y, i, channels))) % 256)
     data = zlib.compress(filtered)
     header = struct.pack(">IIBBBBB", width, height, 8, COLOUR_TYPES[channels], 0, 0, 0)
     chunks = [(b"IHDR", header), (b"tEXt", b"a\0b"), (b"IDAT", data[:5]), (b"IDAT", data[5:]), (b"IEND", b"")]

@@ -57,6 +57,7 @@ def sql_settings(spark):
 @pytest.fixture
 def as_if_large(sql_settings, monkeypatch):
     """Make small tables take the paths of large ones: many partitions, no automatic broadcasts, hot groups."""
-    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("lentigo.operators.skew.HOT_GROUP_ROWS", 10)
     monkeypatch.setattr("lentigo.operators.skew.ROWS_PER_SLICE", 4)

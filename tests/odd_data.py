@@ -8,7 +8,8 @@ from lentigo.schema import NUMBER_COLUMNS, TEXT_COLUMNS
 from tests.support import copy_tables
 
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -2.5)
-ODD_TEXTS = (None, "", " ", "Back", "BACK", "a'b", 'a"b', "a`b", "${x}", "a\\b", "\u00e9", "e\u0301", "\U0001f600", "\uff5e")
+ODD_LETTERS = ("é", "é", "\U0001f600", "～")
+ODD_TEXTS = (None, "", " ", "Back", "BACK", "a'b", 'a"b', "a`b", "${x}", "a\\b", *ODD_LETTERS)
 ODD_AGES = (None, "NA", "na", " 55", "55 ", "55\n", "", "5e1", "-5", ".5", "5.", "\u0665\u0665", "0", "007.50")
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import repeat
 from operator import itemgetter
 from pathlib import Path
 
@@ -76,7 +77,7 @@ def by_key(table: DataFrame | pa.Table | list[dict], *key: str) -> dict:
 def close(actual, expected, tolerance: float = 1e-9) -> bool:
     """Equality that tells null, NaN and the infinities apart and allows for rounding."""
     if isinstance(actual, list) and isinstance(expected, list):
-        return len(actual) == len(expected) and all(close(a, e, tolerance) for a, e in zip(actual, expected, strict=True))
+        return len(actual) == len(expected) and all(map(close, actual, expected, repeat(tolerance)))
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
@@ -100,7 +101,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """``assert_same_rows``, and the same columns in the same order with the same types."""
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    fields = from_arrow_schema(expected.schema)
+    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]
     assert_same_rows(actual, expected, tolerance)
 
 

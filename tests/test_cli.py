@@ -10,7 +10,8 @@ from tests.support import assert_same_rows
 
 
 def test_a_job_runs_with_options_and_writes_its_outputs_and_result(spark, tiny_dir, tmp_path):
-    cli.main(["run", "stratified_group_folds", f"--data-dir={tiny_dir}", f"--output-dir={tmp_path}", '--options={"seed": 7}'])
+    folders = [f"--data-dir={tiny_dir}", f"--output-dir={tmp_path}"]
+    cli.main(["run", "stratified_group_folds", *folders, '--options={"seed": 7}'])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), stratified_group_folds(spark, tiny_dir, seed=7))
     assert (tmp_path / "fold_sizes" / "_SUCCESS").exists()
 

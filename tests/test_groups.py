@@ -65,7 +65,8 @@ def test_running_totals_match_a_plain_loop(spark, sql_settings, coalesce):
         _, ats, amounts = zip(*members, strict=True)
         assert [totals[at]["amount_before"] for at in ats] == list(accumulate(amounts[:-1], initial=0))
         assert {totals[at]["amount_total"] for at in ats} == {sum(amounts)}
-        assert [(places[at]["position"], places[at]["group_size"]) for at in ats] == [(i, len(ats)) for i in range(len(ats))]
+        assert [places[at]["position"] for at in ats] == list(range(len(ats)))
+        assert {places[at]["group_size"] for at in ats} == {len(ats)}
 
 
 def test_first_rows_are_in_code_point_order(spark):

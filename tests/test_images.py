@@ -34,7 +34,7 @@ def assert_share(count, total, chance):
 
 
 def test_every_filter_and_colour_type_round_trips():
-    originals = [CHANCE.integers(0, 256, (*shape, n), np.uint8) for shape in SHAPES for n in (1, 3, 4) for _ in range(3)]
+    originals = [CHANCE.integers(0, 256, (*shape, n), np.uint8) for shape in SHAPES * 3 for n in (1, 3, 4)]
     files = [brute_force.write_png(samples, CHANCE.integers(0, 5, len(samples))) for samples in originals]
     stacks = png.decode(files + files)
     decoded = {row: pixels for stack in stacks for row, pixels in zip(stack.rows, stack.pixels, strict=True)}
@@ -178,7 +178,7 @@ def plain_recipe_2(image, draw):
         mean = (image @ [0.299, 0.587, 0.114]).mean()
         image = np.clip(mean + (image - mean) * draw["contrast"], 0, 255)
     if draw["sigma"] is not None:
-        weights = {(y, x): math.exp(-math.dist((y, x), (1, 1)) ** 2 / 2 / draw["sigma"] ** 2) for y, x in np.ndindex(3, 3)}
+        weights = {at: math.exp(-((math.dist(at, (1, 1)) / draw["sigma"]) ** 2) / 2) for at in np.ndindex(3, 3)}
         padded = np.pad(image, ((1, 1), (1, 1), (0, 0)), mode="reflect")
         image = sum(w * padded[y : y + 128, x : x + 128] for (y, x), w in weights.items()) / sum(weights.values())
     return brute_force.tensor_of(image)
@@ -189,7 +189,8 @@ def test_recipe_2_does_what_its_draws_say(spark, odd_dir):
     rows = by_key(jobs.image_augment_recipe2(spark, odd_dir), "image_id")
     assert rows.keys() == originals.keys()
     for key, row in rows.items():
-        np.testing.assert_allclose(row["cell_means"], brute_force.cell_means(plain_recipe_2(originals[key], row)), atol=0.02)
+        expected = brute_force.cell_means(plain_recipe_2(originals[key], row))
+        np.testing.assert_allclose(row["cell_means"], expected, atol=0.02)
 
 
 def test_recipe_2_draws_cover_their_ranges(spark, data_dir):
@@ -202,7 +203,8 @@ def test_recipe_2_draws_cover_their_ranges(spark, data_dir):
         assert (row["brightness"] is None) == (row["contrast"] is None)
     for name in ("hflip", "vflip"):
         assert_share(sum(row[name] for row in rows), len(rows), 0.5)
-    ranges = {"angle": (0.5, -45, 45), "brightness": (0.5, 0.5, 1.5), "contrast": (0.5, 0.5, 1.5), "sigma": (0.3, 0.1, 2)}
+    light = (0.5, 0.5, 1.5)
+    ranges = {"angle": (0.5, -45, 45), "brightness": light, "contrast": light, "sigma": (0.3, 0.1, 2)}
     for name, (chance, low, high) in ranges.items():
         values = [row[name] for row in rows if row[name] is not None]
         assert_share(len(values), len(rows), chance)

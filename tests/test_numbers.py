@@ -138,7 +138,8 @@ def test_estimated_feature_medians_lie_in_the_middle(spark, odd_dir):
 
 def test_cuts_are_even_finite_and_find_rare_values(spark):
     rows = [([float(i), float(i == 0), float(i > 0), 7.0, INF if i % 2 else None],) for i in range(1000)]
-    even, rare_one, rare_zero, constant, unusable = quantile_cuts(small_frame(spark, rows, "v array<double>"), "v", 5, 10)
+    vectors = small_frame(spark, rows, "v array<double>")
+    even, rare_one, rare_zero, constant, unusable = quantile_cuts(vectors, "v", 5, 10)
     assert even[1:] == pytest.approx(range(100, 1000, 100), abs=12)
     assert (rare_one, rare_zero, constant, unusable) == ([1.0], [1.0], [], [])
 

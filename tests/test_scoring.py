@@ -77,7 +77,8 @@ def test_a_callers_models_get_whole_tensors(spark, odd_dir, heads):
         return lambda batch: batch.reshape(-1, 24, 16, 8, 16).mean(axis=(2, 4)).reshape(-1, 192) @ weights.T + biases
 
     own = {2: TensorEnsemble([network(head) for head in heads[2]])}
-    assert_same_rows(scoring.stage1_ensemble_score(spark, odd_dir, own), scoring.stage1_ensemble_score(spark, odd_dir), 1e-5)
+    deployed = scoring.stage1_ensemble_score(spark, odd_dir)
+    assert_same_rows(scoring.stage1_ensemble_score(spark, odd_dir, own), deployed, tolerance=1e-5)
 
 
 def test_training_images_are_scored_by_their_own_fold_only(spark, odd_dir, tmp_path):
@@ -116,7 +117,8 @@ def test_both_stages_end_in_an_ordered_submission(spark, odd_dir, cells, heads,
     (file,) = (tmp_path / "submission").glob("*.csv")
     header, *lines = csv.reader(file.read_text().splitlines())
     assert header == ["image_id", "target"]
-    assert [(key, float(value)) for key, value in lines] == [(r["image_id"], pytest.approx(r["target"])) for r in expected]
+    assert [key for key, _ in lines] == [row["image_id"] for row in expected]
+    assert [float(value) for _, value in lines] == pytest.approx([row["target"] for row in expected])
     counts = by_key(spark.read.parquet(str(tmp_path / "model_counts")), "pattern", "family")
     assert (counts[1, "pt"]["n_models"], counts[2, "xgb"]["n_models"]) == (len(heads[1]), len(trees[2, "xgb"]))
     assert spark.read.parquet(str(tmp_path / "without_image")).count() == sum(not r["has_image"] for r in expected)
