@@ -17,7 +17,6 @@ from lentigo.functions import ieee, sql
 from lentigo.functions.formulas import FORMULAS, PATTERN_1_ONLY
 from lentigo.operators.cleaning import Fills, fill_cells, infinity_medians, is_nan, nan_medians
 from lentigo.operators.encoding import Vocabulary, cross_category
-from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
 from lentigo.operators.vectors import Vectors
@@ -120,8 +119,7 @@ def fit_vocabulary(train: DataFrame) -> Vocabulary:
 
 def save_vocabulary(vocabulary: Vocabulary, out: OutputFolder) -> None:
     """Keep a vocabulary for later scoring."""
-    fields = "column_name string, category string, indicator string"
-    out.write("vocabulary", small_frame(out.spark, vocabulary.categories, fields).coalesce(1))
+    out.write_rows("vocabulary", vocabulary.categories, "column_name string, category string, indicator string")
 
 
 def load_vocabulary(folder: OutputFolder) -> Vocabulary:

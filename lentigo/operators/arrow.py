@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lentigo.session import shuffle_partitions
 from lentigo.workspace import ship_package
 
 # How many partial arrays one task, or the caller, adds up at most.
 FAN_IN = 32
+_TASKS_PER_CORE = 4
 
 
 def append_columns(
@@ -109,5 +109,5 @@ def sum_over_rows(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
         sums = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape))
         yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
 
-    n_parts = shuffle_partitions(df.sparkSession)
+    n_parts = _TASKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     return total_of(df.coalesce(n_parts).mapInArrow(sum_partition, "part long, sums binary"), n_parts, shape)

@@ -54,12 +54,12 @@ def with_random_position(df: DataFrame, by: Sequence[str], fraction: Column, row
 def first_rows(df: DataFrame, row_id: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest unique ``row_id``, numbered from 0 in ``position``.
 
-    Only ids compete, one list of ``n`` per core; the wide rows are fetched for the winners alone.
+    Only ids compete, one list of ``n`` per core. The last winner then becomes a filter on the scan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    smallest = df.select(row_id).coalesce(cores).orderBy(row_id).limit(n)
-    numbered = smallest.withColumn("position", F.row_number().over(Window.orderBy(row_id)) - 1)
-    return df.join(numbered, row_id).select("position", *df.columns)
+    (last_id,) = df.select(row_id).coalesce(cores).orderBy(row_id).limit(n).agg(F.max(row_id)).first()
+    position = F.row_number().over(Window.orderBy(row_id)) - 1
+    return df.where(F.col(row_id) <= last_id).select(position.alias("position"), "*")
 
 
 def _as_position(counted: DataFrame) -> DataFrame:

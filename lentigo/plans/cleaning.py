@@ -84,8 +84,9 @@ def impute_with_train_medians(spark: SparkSession, data_dir: str, output_dir: st
     """Fill every null, NaN and infinite test number from ``medians`` that are fitted on train and saved."""
     fitted = finite_medians(_read_numbers(spark, data_dir, "train"), NUMBER_COLUMNS)
     out = OutputFolder.for_job(spark, output_dir, "impute_with_train_medians")
-    saved = out.store("medians", small_frame(spark, fitted.items(), "column_name string, median double").coalesce(1))
-    return fill_cells(_read_numbers(spark, data_dir, "test"), is_unusable, dict(saved.collect()), count_as="n_filled")
+    out.write_rows("medians", fitted.items(), "column_name string, median double")
+    reloaded = dict(out.read("medians").collect())
+    return fill_cells(_read_numbers(spark, data_dir, "test"), is_unusable, reloaded, count_as="n_filled")
 
 
 def align_test_schema(spark: SparkSession, data_dir: str) -> DataFrame:

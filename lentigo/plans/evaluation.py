@@ -51,15 +51,12 @@ def blend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def bagging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled area of each pattern's blend as its first 1, 2, ... under-sampled sets are added."""
     sizes = range(1, N_SETS + 1)
-
-    def blend(n_sets: int) -> str:
-        means = (f"avg(IF(set_no < {n_sets} AND family = '{family}', score, NULL))" for family in FAMILIES)
-        return f"({' + '.join(means)}) / {len(FAMILIES)}"
-
-    per_pattern = read_scores(spark, data_dir).groupBy("image_id", "pattern")
-    curves = per_pattern.agg(F.expr(sql.array(map(blend, sizes))).alias("curve"))
+    prefix_means = sql.array(f"avg(IF(set_no < {n_sets}, score, NULL))" for n_sets in sizes)
+    families = read_scores(spark, data_dir).groupBy("image_id", "pattern", "family").agg(F.expr(f"{prefix_means} AS m"))
+    curves = families.groupBy("image_id", "pattern").pivot("family", list(FAMILIES)).agg(F.first("m"))
     points = [(pattern, n_sets) for pattern in PATTERNS for n_sets in sizes]
-    blends = [f"IF(pattern = {pattern}, curve[{n_sets - 1}], NULL)" for pattern, n_sets in points]
+    totals = {n_sets: " + ".join(f"{family}[{n_sets - 1}]" for family in FAMILIES) for n_sets in sizes}
+    blends = [f"IF(pattern = {pattern}, ({totals[n_sets]}) / {len(FAMILIES)}, NULL)" for pattern, n_sets in points]
     return _compare_blends(_labelled(curves, data_dir), blends, points, "pattern int, n_sets int")
 
 

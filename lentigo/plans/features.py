@@ -12,7 +12,6 @@ from lentigo.features import (
     with_combined_site,
 )
 from lentigo.functions import formulas, ieee, sql
-from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import Scopes, count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
 from lentigo.operators.vectors import Vectors
@@ -149,7 +148,7 @@ def select_features(
     inputs = {pattern: table.inputs(pattern) for pattern in patterns}
     names = [(pattern, place, name) for pattern in patterns for place, name in enumerate(inputs[pattern])]
     out = OutputFolder.for_job(spark, output_dir, "select_features")
-    out.write("feature_names", small_frame(spark, names, "pattern int, position int, feature string").coalesce(1))
+    out.write_rows("feature_names", names, "pattern int, position int, feature string")
 
     vectors = sql.array(f"({pattern}, {sql.double_array(inputs[pattern].values())})" for pattern in patterns)
     return table.columns().selectExpr("image_id", f"inline({vectors}) AS (pattern, features)").selectExpr(

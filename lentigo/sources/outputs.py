@@ -1,13 +1,14 @@
 """The folder in which a job keeps its tables, CSV files and reports."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lentigo.functions.sql import select_names
+from lentigo.operators.frames import small_frame
 from lentigo.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from lentigo.workspace import exists, list_names, new_folder
 
@@ -53,6 +54,10 @@ class OutputFolder:
         """Write a Parquet table. Without ``replace``, fail if there is one of that name."""
         df.write.parquet(self.location(name), "overwrite" if replace else "error", list(partition_by))
 
+    def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
+        """Write a few local rows, such as fitted parameters, as a table of one file."""
+        self.write(name, small_frame(self.spark, rows, schema).coalesce(1))
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a Parquet table; with a ``schema``, in its column order and even if it has no rows."""
         if schema is None:

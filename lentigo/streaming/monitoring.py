@@ -18,6 +18,7 @@ from lentigo.operators.records import EPOCH_KEY, current_logits, current_scores,
 from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.outputs import OutputFolder
 from lentigo.streaming.runner import for_each_batch, read_stream
+from lentigo.workspace import materialize
 
 _METRIC_FIELDS = (
     "pattern int, fold int, epoch int, phase string, n_rows long, n_positives long, loss double, pauc double"
@@ -65,8 +66,12 @@ def _log_and_merge(
     new = log.read_batches([number])
     if number == 0:
         return new
-    earlier = log.read_batches(range(number)).join(new.select(*key).distinct(), list(key), "left_semi")
-    return current(new.unionByName(earlier))
+    touched = materialize(new.select(*key).distinct())
+    earlier = log.read_batches(range(number))
+    # The range of the touched keys lets the scan skip whole files, such as those of other epochs.
+    for name, ends in zip(key, touched.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first(), strict=True):
+        earlier = earlier.where(F.col(name).between(*ends))
+    return current(new.unionByName(earlier.join(touched, list(key), "left_semi")))
 
 
 def _blend(scores: DataFrame) -> DataFrame:
