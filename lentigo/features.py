@@ -130,7 +130,7 @@ def load_vocabulary(folder: OutputFolder) -> Vocabulary:
 def active_indicators(vocabulary: Vocabulary, bits: str) -> Column:
     """The names of the indicators that are 1 in an array column of all of them."""
     names = F.lit([entry.indicator for entry in vocabulary.categories]).cast("array<string>")
-    return F.filter(names, lambda _, place: F.col(bits)[place] == 1)
+    return F.array_compact(F.zip_with(names, bits, lambda name, bit: F.when(bit == 1, name)))
 
 
 def with_derived_features(lesions: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative fits revisit more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # One application runs one job, so its sessions need no separate class loaders.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The JVM only interprets methods of more than 8,000 bytes, and whole-stage code for a hundred features
