@@ -15,11 +15,13 @@ from lentigo.plans import (
     epochs,
     evaluation,
     features,
+    first_stage,
     images,
     ingest,
     registry,
     sampling,
     scoring,
+    second_stage,
     training,
 )
 from lentigo.schema import N_EPOCHS, PATTERNS, SEED, SPLIT_SEEDS
@@ -28,8 +30,8 @@ from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import DATASETS
 from lentigo.streaming import intake, live_scoring, monitoring
 
-_BATCH_MODULES = (ingest, cleaning, categories, features, sampling, images, epochs, blending, evaluation, registry)
-_JOB_MODULES = (*_BATCH_MODULES, scoring, training, intake, monitoring, live_scoring)
+_DATA_MODULES = (ingest, cleaning, categories, features, sampling, images, epochs, blending, evaluation, registry)
+_JOB_MODULES = (*_DATA_MODULES, first_stage, second_stage, training, scoring, intake, monitoring, live_scoring)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

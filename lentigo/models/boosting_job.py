@@ -1,0 +1,64 @@
+"""What the tasks of one grid fit share: its settings, and the forms of its rows and models."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from lentigo.models import tree_growth
+from lentigo.models.presets import Preset
+from lentigo.models.tree_growth import Block, Growth, Tree
+from lentigo.models.tree_scoring import TREE_FIELDS
+from lentigo.operators.arrow import to_numpy, unpack_rows
+
+MODEL_FIELDS = f"set_id int, family string, model_seed int, {TREE_FIELDS}"
+
+
+@dataclass(frozen=True)
+class BoostingJob:
+    """What every task needs to know about a fit. ``classes`` holds each set's negatives and positives."""
+
+    features: list[str]
+    cuts: np.ndarray
+    classes: np.ndarray
+    presets: tuple[Preset, ...]
+    seeds: tuple[int, ...]
+    model_schema: pa.Schema
+
+    def n_cells(self, set_id: int) -> int:
+        """A set's rows times its features."""
+        return int(self.classes[set_id].sum()) * len(self.features)
+
+    def start(self, set_id: int) -> list[Growth]:
+        """The models of one set, before their first tree."""
+        shape = (*self.classes[set_id], len(self.features))
+        return [Growth(set_id, preset, seed, *shape) for preset in self.presets for seed in self.seeds]
+
+    def export(self, grown: Iterable[tuple[Growth, list[Tree]]]) -> pa.Table:
+        """Each model with its latest trees in stored form, where names and thresholds replace bins."""
+        records = [
+            {
+                "set_id": growth.set_id,
+                "family": growth.preset.family,
+                "model_seed": growth.seed,
+                "base_margin": growth.base_margin,
+                "nodes": list(self._nodes(trees, growth.n_trees - len(trees))),
+            }
+            for growth, trees in grown
+        ]
+        return pa.Table.from_pylist(records, self.model_schema)
+
+    def _nodes(self, trees: list[Tree], first_number: int) -> Iterator[tuple]:
+        for number, tree in enumerate(trees, first_number):
+            leaves = [(number, node, None, None, None, value) for node, value in tree_growth.leaves_of(tree).items()]
+            splits = [
+                (number, node, self.features[feature], self.cuts[feature, cut], missing_left, None)
+                for node, (feature, cut, missing_left, _, _) in tree.items()
+            ]
+            yield from sorted(leaves + splits)
+
+
+def gather_block(rows: pa.Table) -> Block:
+    """Binned rows, as a task receives them, in the form that trees grow on."""
+    return Block(unpack_rows(rows["bins"], np.uint8), to_numpy(rows["positive"]), to_numpy(rows["lot"]).view(np.uint64))

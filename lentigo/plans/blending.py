@@ -65,8 +65,8 @@ def oof_union(spark: SparkSession, data_dir: str) -> DataFrame:
     lesions = materialize(read_labels(spark, data_dir).join(scored, "image_id", "full"))
     known = lesions.where("patient_id IS NOT NULL")
     patients = known.groupBy("patient_id").agg(F.expr("min(fold) < max(highest_fold) AS is_split"))
-    judged = HotGroups.of_rows(known).join(known, patients)
-    return judged.unionByName(lesions.where("patient_id IS NULL"), allowMissingColumns=True).selectExpr(
+    checked = HotGroups.of_rows(known).join(known, patients)
+    return checked.unionByName(lesions.where("patient_id IS NULL"), allowMissingColumns=True).selectExpr(
         "image_id",
         "patient_id",
         "target",

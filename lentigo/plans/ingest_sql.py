@@ -21,7 +21,7 @@ CSV_SCAN = f"""
         FROM (SELECT DISTINCT * FROM metadata_csv WHERE line_no <> 1)
     ), named AS (
         SELECT * REPLACE (nullif(age_approx, 'NA') AS age_approx) FROM (SELECT *, {_NAMED_FIELDS} FROM split)
-    ), judged AS (
+    ), checked AS (
         SELECT *, CASE
             WHEN NOT well_formed THEN 'bad_shape'
             WHEN coalesce(image_id, '') = '' OR coalesce(patient_id, '') = '' THEN 'missing_key'
@@ -30,7 +30,7 @@ CSV_SCAN = f"""
             ELSE 'ok' END AS status
         FROM named
     )
-    SELECT line_id, file_name, line_no, status, {_TYPED_FIELDS} FROM judged
+    SELECT line_id, file_name, line_no, status, {_TYPED_FIELDS} FROM checked
 """
 
 METADATA_UPSERT = f"""

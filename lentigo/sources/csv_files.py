@@ -65,8 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         field.name: f"IF(status = 'ok', try_cast({text[field.name]} AS {field.dataType.simpleString()}), NULL)"
         for field in LESION_SCHEMA
     }
-    judged = lines.where("line_no != 1").withColumn("_fields", fields).withColumn("status", F.expr(status))
-    return with_expressions(judged, typed, drop=["_fields"])
+    checked = lines.where("line_no != 1").withColumn("_fields", fields).withColumn("status", F.expr(status))
+    return with_expressions(checked, typed, drop=["_fields"])
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

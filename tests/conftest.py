@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from lentigo.session import build_session
 from tests.odd_data import write_odd_tables
+from tests.support import changed_settings, paths_of_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Queries this short never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -42,22 +46,11 @@ def odd_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def sql_settings(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(sql_settings, monkeypatch):
-    """Make small tables take the paths of large ones: many partitions, no automatic broadcasts, hot groups."""
-    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("lentigo.operators.skew.HOT_GROUP_ROWS", 10)
-    monkeypatch.setattr("lentigo.operators.skew.ROWS_PER_SLICE", 4)
+def as_if_large(spark):
+    with paths_of_large_tables(spark):
+        yield

@@ -1,16 +1,19 @@
-"""Comparing tables, and reading and rewriting data folders without Spark."""
+"""Comparing tables, rewriting data folders and steering the session."""
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import repeat
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 TABLES = (
@@ -99,12 +102,38 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert not wrong, f"{identity(got)[:6]}: {str(wrong)[:500]}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """``assert_same_rows``, and the same columns in the same order with the same types."""
-    fields = from_arrow_schema(expected.schema)
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, expected, tolerance)
 
 
+def run_all(run: Callable, jobs: Iterable) -> dict[Callable, Future]:
+    """Run jobs side by side, since one small job leaves most cores idle. Each keeps its own failure."""
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    original = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many partitions, no automatic broadcasts, hot groups."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    small_groups_are_hot = patch.multiple("lentigo.operators.skew", HOT_GROUP_ROWS=10, ROWS_PER_SLICE=4)
+    with changed_settings(spark, settings), small_groups_are_hot:
+        yield
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
