@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lentigo.imaging import png
 from lentigo.operators.arrow import append_columns
 
+_PARTITIONS_PER_TASK = 200
+
 
 def read_image_files(spark: SparkSession, folder: str, extension: str = "png") -> DataFrame:
     """``image_id``, ``patient_id`` and the unchanged ``content`` of every non-empty file."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    return files.select(*_ids(F.col("path")), "content")
+    return _scan(spark, folder, "binaryFile", extension).select(*_ids(F.col("path")), "content")
 
 
 def read_transcoded_files(spark: SparkSession, folder: str, extension: str = "jpg") -> DataFrame:
@@ -27,11 +28,17 @@ def read_transcoded_files(spark: SparkSession, folder: str, extension: str = "jp
     def transcode(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(map(_as_png, batch["image"].to_pylist()), pa.binary())]
 
-    files = spark.read.load(folder, "image", recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
-    named = files.select(*_ids(_unescape(F.col("image.origin"))), "image")
+    named = _scan(spark, folder, "image", extension).select(*_ids(_unescape(F.col("image.origin"))), "image")
     return append_columns(named, transcode, "content binary", drop=["image"], max_rows=256)
 
 
+def _scan(spark: SparkSession, folder: str, source: str, extension: str) -> DataFrame:
+    """Spark reckons 4 MB for opening a file, which would leave 32 tiles per task and per file written."""
+    files = spark.read.load(folder, source, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}")
+    n_tasks = files.rdd.getNumPartitions() // _PARTITIONS_PER_TASK
+    return files.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
+
+
 def _ids(path: Column) -> list[Column]:
     layout = r"([^/]*)/([^/]*)\.[^./]*\z"
     return [
