@@ -2,23 +2,22 @@
 
 Spark's own ``median`` holds every distinct value of a column in one task. Here values are counted
 into a bounded number of bins, and only the bin that holds the middle is looked at again. Each pass
-is a map-side aggregation; two passes settle a million rows, and no column needs more than a few.
+is a map-side aggregation; two or three settle millions of rows, and no column needs many more.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.functions import sql
 from lentigo.functions.ieee import is_finite
 
-# These bound the bins per column, and so what is collected: 32 for each power of two that its values
-# span in the first pass, and this many in a later one.
+# The first pass has 32 bins for each power of two that a column spans, which bounds what it collects.
 _SIGNIFICANT_BITS = 6
 _BINS_PER_REFINEMENT = 65_536
 _SIGNIFICANT_BITS_OF_CUTS = 7
@@ -42,6 +41,21 @@ class ColumnProfile:
         return (self.n_values - 1) // 2, self.n_values // 2
 
 
+class _Bin(NamedTuple):
+    """``n`` cells from ``low`` to ``high``, with ``below`` smaller values in their column."""
+
+    n: int
+    low: float | None
+    high: float | None
+    below: int = 0
+
+    def value_at(self, rank: int) -> float | None:
+        """The value at one of the bin's ranks, if its ends tell."""
+        if rank == self.below or self.low == self.high:
+            return self.low
+        return self.high if rank == self.below + self.n - 1 else None
+
+
 def profile_columns(
     df: DataFrame,
     columns: Sequence[str],
@@ -54,24 +68,18 @@ def profile_columns(
     cells = _cells(df, sql.double_array(columns))
     bins = _collect_bins(_histogram(cells, _coarse_bin("value", _SIGNIFICANT_BITS)), columns)
     profiles = {name: _count_kinds(bins[name]) for name in columns}
-    ranks = {name: p.middle_ranks for name, p in profiles.items() if p.n_values and needs_median(p)}
-    while ranks:
-        intervals = {}
-        for name, wanted in ranks.items():
-            counts, lows, highs = (bins[name].dropna()[field].to_numpy() for field in ("n", "low", "high"))
-            lower, upper = np.searchsorted(counts.cumsum(), wanted, side="right")
-            skipped = counts[:lower].sum()
-            if lower < upper:
-                middle = highs[lower], lows[upper]
-            elif lows[lower] == highs[lower] or counts[lower] == 2:
-                middle = [highs[lower] if rank > skipped else lows[lower] for rank in wanted]
+    searches = {name: _ranked(bins[name]) for name, p in profiles.items() if p.n_values and needs_median(p)}
+    while searches:
+        # Neighbouring ranks in different bins are both at an end, so a column has one open bin at most.
+        open_bins = {}
+        for name, candidates in searches.items():
+            holders = [(r, b) for r in profiles[name].middle_ranks for b in candidates if 0 <= r - b.below < b.n]
+            middle = [holder.value_at(rank) for rank, holder in holders]
+            if None in middle:
+                open_bins[name] = holders[0]
             else:
-                intervals[name] = lows[lower], highs[lower]
-                ranks[name] = wanted - skipped
-                continue
-            profiles[name] = replace(profiles[name], median=_midpoint(*map(float, middle)))
-        ranks = {name: ranks[name] for name in intervals}
-        bins = _refine(df, intervals) if intervals else {}
+                profiles[name] = replace(profiles[name], median=_midpoint(*middle))
+        searches = _refine(df, open_bins) if open_bins else {}
     return profiles
 
 
@@ -134,25 +142,36 @@ def _histogram(cells: DataFrame, bin_sql: str) -> DataFrame:
     return bins.agg(*map(F.expr, ["count(*) AS n", "min(value) AS low", "max(value) AS high"])).drop("bin")
 
 
-def _collect_bins(histogram: DataFrame, columns: Sequence[str]) -> dict[str, pd.DataFrame]:
-    """Each column's bins in ascending order."""
-    table = histogram.toArrow().sort_by("low")
-    bins = table.append_column("is_null", table["low"].is_null()).to_pandas()
-    return {name: bins[bins["position"] == position] for position, name in enumerate(columns)}
+def _collect_bins(histogram: DataFrame, columns: Sequence[str]) -> dict[str, list[_Bin]]:
+    bins = {name: [] for name in columns}
+    for position, *fields in zip(*histogram.toArrow().to_pydict().values(), strict=True):
+        bins[columns[position]].append(_Bin(*fields))
+    return bins
+
+
+def _count_kinds(bins: list[_Bin]) -> ColumnProfile:
+    numbers = [b for b in bins if b.low is not None]
+    return ColumnProfile(
+        n_values=sum(b.n for b in numbers if not math.isnan(b.low)),
+        n_null=sum(b.n for b in bins if b.low is None),
+        n_nan=sum(b.n for b in numbers if math.isnan(b.low)),
+        n_infinite=sum(b.n for b in numbers if math.isinf(b.low)),
+    )
 
 
-def _count_kinds(bins: pd.DataFrame) -> ColumnProfile:
-    n, low, is_null = (bins[field].to_numpy() for field in ("n", "low", "is_null"))
-    kinds = (~np.isnan(low), is_null, np.isnan(low) & ~is_null, np.isinf(low))
-    return ColumnProfile(*(int(n[kind].sum()) for kind in kinds))
+def _ranked(bins: list[_Bin]) -> list[_Bin]:
+    ordered = sorted((b for b in bins if b.low is not None and not math.isnan(b.low)), key=lambda b: b.low)
+    return [b._replace(below=end - b.n) for b, end in zip(ordered, accumulate(b.n for b in ordered), strict=True)]
 
 
-def _refine(df: DataFrame, intervals: dict[str, tuple[float, float]]) -> dict[str, pd.DataFrame]:
-    """Count each column's values within an interval into bins of equal width."""
-    low, high = (f"{sql.array(map(sql.double, ends))}[position]" for ends in zip(*intervals.values(), strict=True))
-    inside = _cells(df, sql.double_array(intervals)).where(f"value BETWEEN {low} AND {high}")
-    histogram = _histogram(inside, f"floor((value - {low}) / ({high} - {low}) * {_BINS_PER_REFINEMENT})")
-    return _collect_bins(histogram, list(intervals))
+def _refine(df: DataFrame, open_bins: dict[str, tuple[int, _Bin]]) -> dict[str, list[_Bin]]:
+    """Cut each column's open bin into equal parts; fetch only those that hold a rank or the next."""
+    literals = [(f"{rank}L", f"{b.below}L", sql.double(b.low), sql.double(b.high)) for rank, b in open_bins.values()]
+    rank, skipped, low, high = (f"{sql.array(per_column)}[position]" for per_column in zip(*literals, strict=True))
+    inside = _cells(df, sql.double_array(open_bins)).where(f"value >= {low} AND value <= {high}")
+    parts = _histogram(inside, f"floor((value - {low}) / ({high} - {low}) * {_BINS_PER_REFINEMENT})")
+    ranked = parts.selectExpr("*", f"{skipped} + sum(n) OVER (PARTITION BY position ORDER BY low) - n AS below")
+    return _collect_bins(ranked.where(f"below <= {rank} + 1 AND below + n > {rank}"), list(open_bins))
 
 
 def _midpoint(lower: float, upper: float) -> float | None:

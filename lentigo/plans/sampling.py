@@ -1,4 +1,8 @@
-"""Patient-wise folds, and the samples and sets that are drawn within them."""
+"""Patient-wise folds, and the samples and sets that are drawn within them.
+
+Sizes per fold come from the table of patients, not from the lesions. They are twenty rows at most,
+and are broadcast.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -13,10 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _setup_lock = threading.RLock()
+_applied_settings = weakref.WeakKeyDictionary()
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -26,12 +29,15 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+        if configured and _applied_settings.get(context) != configured:
+            context.setCheckpointDir(configured)
+            _applied_settings[context] = configured
+        elif context.getCheckpointDir() is None:
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lentigo-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="lentigo-"))
     return context.getCheckpointDir()
 
 
@@ -80,7 +86,8 @@ def ship_package(spark: SparkSession) -> None:
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as bundle:
             _add_sources(bundle, resources.files(__package__), __package__)
-        location = new_folder(spark, __package__) + ".zip"
+        folder = Path(SparkFiles.getRootDirectory(), "packages").as_uri() if _is_local(spark) else shared_root(spark)
+        location = f"{folder}/{__package__}-{uuid.uuid4().hex}.zip"
         file_system, path = _hadoop_path(spark, location)
         stream = file_system.create(path)
         try:
@@ -91,6 +98,10 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(context)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _add_sources(bundle: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():
@@ -99,6 +110,7 @@ def _add_sources(bundle: zipfile.ZipFile, folder: Traversable, prefix: str) -> N
             bundle.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
-def _hadoop_path(spark: SparkSession, location: str):
+def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The JVM's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
