@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from functools import lru_cache
+from typing import Any, ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from lentigo.operators.frames import collect_bounded
 
 # A linear model takes 1.5 KB, so this keeps an ensemble within 15 MB of the task that applies it.
 MAX_IMAGE_MODELS = 10_000
+_OPEN_NETWORKS = 64
 
 
 class ImageEnsemble(Protocol):
@@ -44,7 +46,7 @@ class LinearEnsemble:
 
 @dataclass(frozen=True)
 class TensorEnsemble:
-    """A caller's own models, such as exported networks.
+    """A caller's own models, such as ``OnnxNetwork``s.
 
     Each maps float32 tensors of shape (n, 3, 128, 128) to logits of shape (n, 2). It must be picklable
     and in inference mode, so that no image affects another.
@@ -60,6 +62,27 @@ class TensorEnsemble:
         return logistic(logits[..., 1] - logits[..., 0]).T
 
 
+@dataclass(frozen=True)
+class OnnxNetwork:
+    """A member of a ``TensorEnsemble`` from the bytes of an ONNX file. Executors need ``onnxruntime``."""
+
+    serialized: bytes
+
+    def __call__(self, tensors: np.ndarray) -> np.ndarray:
+        session = _onnx_session(self.serialized)
+        return session.run(None, {session.get_inputs()[0].name: tensors})[0]
+
+
+@lru_cache(maxsize=_OPEN_NETWORKS)
+def _onnx_session(serialized: bytes) -> Any:
+    """One single-threaded session per worker and network, since Spark already runs a task per core."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(serialized, options)
+
+
 def load_linear_ensembles(models: DataFrame, member: Column, members: Sequence[str]) -> dict[str, LinearEnsemble]:
     """Group stored image models into one ensemble for each of ``members``, which may be empty."""
     difference = "CAST(malignant AS DOUBLE) - CAST(benign AS DOUBLE)"

@@ -1,31 +1,36 @@
 """Scoring lesions with both stages and both patterns."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.features import FeatureTable, fit_vocabulary, load_vocabulary
 from lentigo.models.catalog import IMAGE_FAMILY, deployed_image_models, deployed_trees
-from lentigo.models.image_scoring import LinearEnsemble, load_linear_ensembles, score_images
+from lentigo.models.image_scoring import ImageEnsemble, load_linear_ensembles, score_images
 from lentigo.models.training_run import finished_runs
 from lentigo.models.tree_scoring import TreeEnsemble
 from lentigo.operators.blending import MEMBERS, PATTERN_SCORES, blend_members, member_name
 from lentigo.operators.encoding import Vocabulary
 from lentigo.operators.frames import small_frame, spread, union_all
-from lentigo.schema import FAMILIES, IMAGE_SCORE, PATTERNS
+from lentigo.schema import FAMILIES, IMAGE_SCORE, PATTERNS, check_pattern
 from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_table, table_path
 from lentigo.workspace import exists
 
 
-def load_image_ensembles(models: DataFrame) -> dict[str, LinearEnsemble]:
+def load_image_ensembles(models: DataFrame) -> dict[str, ImageEnsemble]:
     """One ensemble per pattern, named as in ``PATTERN_SCORES``."""
     return load_linear_ensembles(models, F.concat(F.lit("pattern_"), "pattern"), PATTERN_SCORES)
 
 
+def name_by_pattern(ensembles: Mapping[int, ImageEnsemble] | None) -> dict[str, ImageEnsemble]:
+    """A caller's ensembles under the names that ``load_image_ensembles`` gives."""
+    return {f"pattern_{check_pattern(pattern)}": ensemble for pattern, ensemble in (ensembles or {}).items()}
+
+
 def load_tree_ensemble(models: DataFrame) -> TreeEnsemble:
     """One member per pattern and family.
 
@@ -44,7 +49,7 @@ class TwoStageModel:
     """All that scoring needs: the training vocabulary and both patterns' image and tree ensembles."""
 
     vocabulary: Vocabulary
-    image_ensembles: dict[str, LinearEnsemble]
+    image_ensembles: dict[str, ImageEnsemble]
     trees: TreeEnsemble
 
     @classmethod
@@ -77,6 +82,10 @@ class TwoStageModel:
         )
         return cls(*parts)
 
+    def with_image_models(self, own_models: Mapping[int, ImageEnsemble] | None) -> "TwoStageModel":
+        """The same model with some patterns' first stage replaced."""
+        return replace(self, image_ensembles=self.image_ensembles | name_by_pattern(own_models))
+
     def model_counts(self, spark: SparkSession) -> DataFrame:
         """How many models each pattern and family has."""
         counts = []

@@ -63,7 +63,8 @@ def profile_columns(
 ) -> dict[str, ColumnProfile]:
     """Count each column's cells by kind and find the exact median of those that need one.
 
-    The median is None without values and between opposite infinities.
+    The median is None without values and between opposite infinities. ``df`` is read several times and
+    must give the same values each time.
     """
     cells = _cells(df, sql.double_array(columns))
     bins = _collect_bins(_histogram(cells, _coarse_bin("value", _SIGNIFICANT_BITS)), columns)

@@ -122,6 +122,13 @@ def balance_sets(
     return members.withColumns(columns).drop("_set")
 
 
+def shard_epochs(
+    rows: DataFrame, n_epochs: int = N_EPOCHS, seed: int = SEED, n_folds: int = N_FOLDS, keys: Keys = LESION_KEYS
+) -> DataFrame:
+    """The uncapped alternative to ``draw_epochs``: all positives, and every negative in exactly one epoch."""
+    return balance_sets(rows, n_epochs, seed, n_folds, keys).drop("copy_no").withColumnRenamed("set_no", "epoch")
+
+
 def _lot(seed: int | Column, keys: Keys) -> Column:
     """A group keeps the negatives with the lowest lots."""
     return random_fraction("cap", seed, keys.row)

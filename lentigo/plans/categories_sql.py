@@ -35,8 +35,9 @@ CATEGORY_CODES = f"""
 """
 
 ONE_HOT = f"""
-    SELECT dataset, image_id, list(bit ORDER BY position) AS bits, sum(bit)::INT AS n_set
-    FROM {INDICATOR_CELLS} GROUP BY ALL
+    SELECT dataset, image_id, coalesce(list(bit ORDER BY position) FILTER (bit IS NOT NULL), []) AS bits,
+        coalesce(sum(bit), 0)::INT AS n_set
+    FROM {LESIONS} LEFT JOIN {INDICATOR_CELLS} USING (dataset, image_id) GROUP BY ALL
 """
 
 UNSEEN_CATEGORY_REPORT = f"""

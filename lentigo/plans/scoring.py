@@ -12,7 +12,7 @@ from lentigo.functions import sql
 from lentigo.models.catalog import checkpoint_path, deployed_image_models, deployed_trees
 from lentigo.models.image_scoring import ImageEnsemble, load_linear_ensembles, score_images
 from lentigo.models.tree_scoring import TreeEnsemble
-from lentigo.models.two_stage import TwoStageModel, load_image_ensembles, load_tree_ensemble
+from lentigo.models.two_stage import TwoStageModel, load_image_ensembles, load_tree_ensemble, name_by_pattern
 from lentigo.operators.blending import PATTERN_SCORES, blend_members, member_name
 from lentigo.operators.folds import with_dealt_folds
 from lentigo.operators.frames import spread
@@ -57,8 +57,7 @@ def stage1_ensemble_score(
 
     ``own_models`` replaces a pattern's deployed models, for example by a ``TensorEnsemble``.
     """
-    ensembles = load_image_ensembles(deployed_image_models(spark, data_dir))
-    ensembles |= {f"pattern_{check_pattern(pattern)}": models for pattern, models in (own_models or {}).items()}
+    ensembles = load_image_ensembles(deployed_image_models(spark, data_dir)) | name_by_pattern(own_models)
     scores = score_images(spread(read_images(spark, data_dir, "test")), ensembles)
     per_pattern = sql.array(
         f"({pattern} AS pattern, {len(ensembles[name].models)} AS n_models, {name} AS {IMAGE_SCORE})"
@@ -101,14 +100,17 @@ def two_stage_predict(
     output_dir: str | None = None,
     model_dir: str | None = None,
     single_file: bool = False,
+    own_models: Mapping[int, ImageEnsemble] | None = None,
 ) -> DataFrame:
     """Score every test lesion with both stages and both patterns, and write the ``submission``.
 
     ``model_dir`` is a deployed model store, by default that in ``data_dir``, or the output folder of a
-    training job. Reports ``model_counts`` and the lesions ``without_image``.
+    training job; ``own_models`` replaces a pattern's image models. Reports ``model_counts`` and the
+    lesions ``without_image``.
     """
     out = OutputFolder.for_job(spark, output_dir, "two_stage_predict")
-    model = cache(lambda: TwoStageModel.load(spark, data_dir, model_dir or data_dir))
+    # The models load while the lesions are being measured.
+    model = cache(lambda: TwoStageModel.load(spark, data_dir, model_dir or data_dir).with_image_models(own_models))
     features = FeatureTable.for_scoring(read_lesions(spark, data_dir, "test"), lambda: model().vocabulary)
     image_scores = model().first_stage(read_images(spark, data_dir, "test"))
     scores = materialize(model().second_stage(features, image_scores))

@@ -37,9 +37,9 @@ GBT_ENSEMBLE_SCORE = f"SELECT * EXCLUDE (masked) FROM {_family_scores('[false]')
 MASKED_ATTRIBUTION_SHIFT = f"""
     SELECT image_id, pattern, coalesce(attribution IN (SELECT attribution FROM train_metadata), false) AS known_clinic,
         score, masked_score
-    FROM test_metadata JOIN (
+    FROM (SELECT *, unnest([1, 2]) AS pattern FROM test_metadata) LEFT JOIN (
         SELECT image_id, pattern, IF(count(*) = 6, avg(score) FILTER (NOT masked), NULL) AS score,
             IF(count(*) = 6, avg(score) FILTER (masked), NULL) AS masked_score
         FROM {_family_scores("[false, true]")} GROUP BY ALL
-    ) USING (image_id)
+    ) USING (image_id, pattern)
 """

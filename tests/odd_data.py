@@ -67,3 +67,15 @@ def write_odd_tables(source: str, target: Path) -> str:
         model_scores=log("score"),
         tree_models=lambda rows: chance.sample(rows, len(rows) // 10),
     )
+
+
+def write_bare_tables(source: str, target: Path) -> str:
+    """Copy a data folder down to one row per table; the lesions keep only what may not be null."""
+    required = {"image_id", "patient_id", "target", "received_at"}
+
+    def emptied(rows: list[dict]) -> list[dict]:
+        return [{name: value for name, value in rows[0].items() if name in required}]
+
+    edits = dict.fromkeys(["epoch_logits", "model_scores", "tree_models", "image_models"], lambda rows: rows[:1])
+    edits |= dict.fromkeys(["train_metadata", "test_metadata", "train_images", "test_images"], emptied)
+    return copy_tables(source, target, metadata_csv=lambda rows: [row for row in rows if row["line_no"] == 1], **edits)

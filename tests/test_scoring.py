@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lentigo.models.catalog import catalog_files
-from lentigo.models.image_scoring import TensorEnsemble
+from lentigo.models.image_scoring import OnnxNetwork, TensorEnsemble
 from lentigo.operators.frames import small_frame
 from lentigo.plans import scoring
 from lentigo.plans.categories_sql import CATEGORY_VOCABULARY
@@ -81,6 +81,45 @@ def test_a_callers_models_get_whole_tensors(spark, odd_dir, heads):
     assert_same_rows(scoring.stage1_ensemble_score(spark, odd_dir, own), deployed, tolerance=1e-5)
 
 
+def onnx_channel_mixer(weights):
+    """An ONNX file, encoded by hand, whose logits are the three channel means times ``weights``."""
+
+    def varint(number):
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+    def message(*fields):
+        return b"".join(
+            varint(8 * tag) + varint(body) if isinstance(body, int) else varint(8 * tag + 2) + varint(len(body)) + body
+            for tag, body in fields
+        )
+
+    def node(operation, output, *inputs):
+        return 1, message(*((1, name) for name in inputs), (2, output), (4, operation))
+
+    floats = message((1, message((1, 1))))
+    graph = message(
+        node(b"GlobalAveragePool", b"pooled", b"x"),
+        node(b"Flatten", b"means", b"pooled"),
+        node(b"MatMul", b"logits", b"means", b"w"),
+        (2, b"mixer"),
+        (5, message((1, 3), (1, 2), (2, 1), (8, b"w"), (9, weights.tobytes()))),
+        (11, message((1, b"x"), (2, floats))),
+        (12, message((1, b"logits"), (2, floats))),
+    )
+    return message((1, 8), (7, graph), (8, message((2, 13))))
+
+
+def test_an_exported_network_can_be_the_first_stage(spark, odd_dir):
+    pytest.importorskip("onnxruntime")
+    weights = np.float32([[1, -2], [0, -1], [-1, 2]])
+    members = [OnnxNetwork(onnx_channel_mixer(weights)), lambda tensors: tensors.mean(axis=(2, 3)) @ weights]
+    exported, plain = (scoring.two_stage_predict(spark, odd_dir, own_models={1: TensorEnsemble([m])}) for m in members)
+    deployed = scoring.two_stage_predict(spark, odd_dir)
+    assert_same_rows(exported, plain, tolerance=1e-5)
+    assert_same_rows(exported.select("image_id", "pattern_2"), deployed.select("image_id", "pattern_2"))
+    assert exported.exceptAll(deployed).count() > 0
+
+
 def test_training_images_are_scored_by_their_own_fold_only(spark, odd_dir, tmp_path):
     absent = "model_exp101/pt/best_img_model_3.pt"
     folder = copy_tables(odd_dir, tmp_path / "data", model_files=lambda rows: [r for r in rows if r["path"] != absent])
