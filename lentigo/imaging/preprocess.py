@@ -52,7 +52,10 @@ def decode_images(images: DataFrame) -> DataFrame:
 def preprocess_images(
     images: DataFrame, views: Sequence[View] = (TENSOR,), edit: Editor | None = None, drop: Sequence[str] = ()
 ) -> DataFrame:
-    """``probe_images``, with the content replaced by ``views`` of the model input; null if unreadable."""
+    """``probe_images``, with the content replaced by ``views`` of the model input.
+
+    An unreadable image has null arrays, and zeros in a packed view.
+    """
 
     def preprocess(batch: pa.RecordBatch) -> list[pa.Array]:
         shapes, rendered = render_batch(batch, views, edit)

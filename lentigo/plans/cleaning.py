@@ -72,7 +72,7 @@ def fill_inf_median(spark: SparkSession, data_dir: str, output_dir: str | None =
     derived = with_derived_features(fill_cells(test, is_nan, repairs.nan))
     features = sql.select_names(derived, ["image_id", *ROW_FEATURES])
     out = OutputFolder.for_job(spark, output_dir, "fill_inf_median")
-    out.write("repaired", fill_cells(features, ieee.is_infinite, repairs.infinity))
+    out.write("repaired", fill_cells(features, ieee.is_infinite, repairs.infinity), dictionary=False)
 
     cells = sql.array(f"('{name}', {name} AS value, {sql.double(new)})" for name, new in repairs.infinity.items())
     typed_cells = f"CAST({cells} AS ARRAY<STRUCT<feature: STRING, value: DOUBLE, new_value: DOUBLE>>)"

@@ -107,7 +107,8 @@ def feature_generation(spark: SparkSession, data_dir: str, output_dir: str | Non
             save_vocabulary(table.vocabulary, out)
         label = "target" if dataset == "train" else "0 AS target"
         columns = map(sql.quoted, table.inputs().values())
-        stored = out.store(dataset, table.columns().selectExpr("image_id", "patient_id", label, *columns))
+        rows = table.columns().selectExpr("image_id", "patient_id", label, *columns)
+        stored = out.store(dataset, rows, dictionary=False)
         keep = ["image_id", "patient_id", "target", *NUMERIC_FEATURES]
         bits = Vectors.assemble(stored, table.vocabulary.inputs, keep).rows
         return bits.withColumn("indicators", active_indicators(table.vocabulary, "values")).drop("values")

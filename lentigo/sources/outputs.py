@@ -50,9 +50,15 @@ class OutputFolder:
         """Whether an output was written to the end."""
         return exists(self.spark, f"{self.location(name)}/_SUCCESS")
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), replace: bool = True) -> None:
-        """Write a Parquet table. Without ``replace``, fail if there is one of that name."""
-        df.write.parquet(self.location(name), "overwrite" if replace else "error", list(partition_by))
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), replace: bool = True, dictionary: bool = True
+    ) -> None:
+        """Write a Parquet table. Without ``replace``, fail if there is one of that name.
+
+        Values that hardly repeat take the same space without a ``dictionary``, and half the time.
+        """
+        writer = df.write.option("parquet.enable.dictionary", dictionary)
+        writer.parquet(self.location(name), "overwrite" if replace else "error", list(partition_by))
 
     def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
         """Write a few local rows, such as fitted parameters, as a table of one file."""
@@ -64,9 +70,9 @@ class OutputFolder:
             return self.spark.read.parquet(self.location(name))
         return select_names(self.spark.read.schema(schema).parquet(self.location(name)), schema.names)
 
-    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), dictionary: bool = True) -> DataFrame:
         """Write a Parquet table and carry on from what was written."""
-        self.write(name, df, partition_by)
+        self.write(name, df, partition_by, dictionary=dictionary)
         return self.read(name, df.schema)
 
     def write_csv(self, name: str, df: DataFrame, one_file_ordered_by: str | None = None) -> None:
