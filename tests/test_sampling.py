@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lentigo.functions.draws import random_fraction
-from lentigo.operators.folds import stratify_folds
+from lentigo.operators.folds import attach_groups, count_classes, stratify_folds
 from lentigo.operators.frames import small_frame
 from lentigo.operators.sampling import cap_negatives, with_sample_flag
 from lentigo.plans import features_sql, sampling
 from lentigo.plans.sampling_sql import DEALT_FOLDS
+from lentigo.schema import Keys
 from tests.support import assert_same_rows, by_key, copy_tables, grouped, rows_of, run_sql
 
 FOLDS = range(5)
@@ -60,6 +61,15 @@ def test_stratified_folds_are_balanced_and_differ_by_seed(spark, monkeypatch, n_
             assert max(together.values()) < 0.1 * n_patients
 
 
+def test_folds_and_caps_serve_tables_with_other_column_names(spark, as_if_large):
+    keys = Keys(row="claim_id", group="customer_id", label="fraud")
+    claims = spark.range(600).selectExpr("id AS claim_id", "id % 20 AS customer_id", "INT(id < 40) AS fraud")
+    folded = attach_groups(claims, stratify_folds(count_classes(claims, keys), seeds=[42], keys=keys), keys)
+    capped = cap_negatives(folded, cap=3, keys=keys)
+    assert Counter(row.fold for row in folded.collect()) == dict.fromkeys(FOLDS, 120)
+    assert Counter(row.customer_id for row in capped.collect()) == dict.fromkeys(range(20), 3)
+
+
 def test_first_repeated_split_is_the_single_split(spark, data_dir, lesions, tmp_path):
     single = by_key(sampling.stratified_group_folds(spark, data_dir, tmp_path), "image_id")
     splits = grouped(sampling.repeated_folds(spark, data_dir).withColumnRenamed("n_lesions", "n_rows"), "split_no")
