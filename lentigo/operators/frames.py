@@ -55,6 +55,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df if 2 * pieces >= cores else df.repartition(max(cores, partitions))
 
 
+def spread_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is smaller than one file split over all cores; a larger one is left as it lies."""
+    spark = scan.sparkSession
+    n_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if n_bytes >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return scan
+    return scan.repartition(spark.sparkContext.defaultParallelism, key)
+
+
 def join_spread(scanned: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """An inner join that is followed by costly work per row.
 

@@ -3,13 +3,15 @@
 Nothing here lives on an executor's own disk, so a job survives the loss of any executor.
 """
 
+import gc
 import io
+import itertools
 import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -18,6 +20,8 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.RLock()
 _applied_settings = weakref.WeakKeyDictionary()
 _contexts_with_package = weakref.WeakSet()
@@ -63,6 +67,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that writes a DataFrame as Parquet and reads it back. The tables last until the block ends.
+
+    Unlike a checkpoint, such a table is read by column and Spark knows its size.
+    """
+    numbers = itertools.count()
+    with scratch_folder(spark, purpose) as folder:
+
+        def store(df: DataFrame) -> DataFrame:
+            location = f"{folder}/{next(numbers)}"
+            df.write.parquet(location, compression="zstd")
+            return spark.read.schema(df.schema).parquet(location)
+
+        yield store
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark's cleaner free the shuffle files of finished steps now, instead of at its next periodic run."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can reach."""
     file_system, path = _hadoop_path(spark, location)
