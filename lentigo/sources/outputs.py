@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 from lentigo.functions.sql import select_names
 from lentigo.operators.frames import small_frame
 from lentigo.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
-from lentigo.workspace import exists, list_names, new_folder
+from lentigo.workspace import exists, list_names, new_folder, touch
 
 logger = logging.getLogger(__name__)
 
 _LOGGED_ROWS = 50
+# Hadoop's committers write this file only if the cluster lets them, so every write here makes sure of it.
+_COMMIT_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class OutputFolder:
 
     def has(self, name: str) -> bool:
         """Whether an output was written to the end."""
-        return exists(self.spark, f"{self.location(name)}/_SUCCESS")
+        return exists(self.spark, self._marker(name))
 
     def write(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), replace: bool = True, dictionary: bool = True
@@ -59,6 +61,7 @@ class OutputFolder:
         """
         writer = df.write.option("parquet.enable.dictionary", dictionary)
         writer.parquet(self.location(name), "overwrite" if replace else "error", list(partition_by))
+        touch(self.spark, self._marker(name))
 
     def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
         """Write a few local rows, such as fitted parameters, as a table of one file."""
@@ -80,6 +83,7 @@ class OutputFolder:
         if one_file_ordered_by:
             df = df.repartition(1).sortWithinPartitions(one_file_ordered_by)
         df.write.options(header=True, **WRITE_OPTIONS).csv(self.location(name), mode="overwrite")
+        touch(self.spark, self._marker(name))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read back ``write_csv``, failing on a header or a value that does not fit ``schema``."""
@@ -93,3 +97,6 @@ class OutputFolder:
             lines = "".join(f"\n  {row.asDict()}" for row in stored.sort(stored.columns).take(_LOGGED_ROWS))
             logger.info("%s:%s", self.location(name), lines or " empty")
         return stored
+
+    def _marker(self, name: str) -> str:
+        return f"{self.location(name)}/{_COMMIT_MARKER}"

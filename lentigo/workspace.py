@@ -3,25 +3,32 @@
 Nothing here lives on an executor's own disk, so a job survives the loss of any executor.
 """
 
+import atexit
 import gc
 import io
 import itertools
+import shutil
 import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
+from urllib.parse import quote
 
+from py4j.protocol import Py4JError
+from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 Store = Callable[[DataFrame], DataFrame]
 
+_HANDLE_RELEASE_SECONDS = 1.5
+
 _setup_lock = threading.RLock()
 _applied_settings = weakref.WeakKeyDictionary()
 _contexts_with_package = weakref.WeakSet()
@@ -30,7 +37,7 @@ _contexts_with_package = weakref.WeakSet()
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,7 +48,9 @@ def shared_root(spark: SparkSession) -> str:
         elif context.getCheckpointDir() is None:
             if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="lentigo-"))
+            temporary = tempfile.mkdtemp(prefix="lentigo-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -85,9 +94,21 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark's cleaner free the shuffle files of finished steps now, instead of at its next periodic run."""
+    """Let Spark's cleaner free the shuffle files of finished steps soon, instead of at its next periodic run.
+
+    The cleaner acts when the JVM collects a step's plan. Python gives up its handles on JVM objects
+    about once a second, so the collection is asked for after that, in the background.
+    """
+
+    def collect() -> None:
+        with suppress(Py4JError):
+            system.gc()
+
+    system = spark._jvm.System
     gc.collect()
-    spark._jvm.System.gc()
+    timer = threading.Timer(_HANDLE_RELEASE_SECONDS, collect)
+    timer.daemon = True
+    timer.start()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -96,6 +117,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, path = _hadoop_path(spark, location)
+    file_system.createNewFile(path)
+
+
+def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: Arrow's file system and path for a location as Hadoop spells it, without escapes."""
+    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _hadoop_path(spark, folder)
