@@ -5,10 +5,10 @@ import zlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from lentigo.workspace import file_system_of
 
 END_OF_HEADERS = END_OF_RECORD = b"\r\n\r\n"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -71,11 +71,6 @@ class ArchiveRange:
         return record._replace(successor=offset - len(inflater.unused_data))
 
 
-def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location as Hadoop writes it, that is without percent-encoding."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
-
-
 @contextmanager
 def open_range(location: str, start: int, stop: int) -> Iterator[ArchiveRange]:
     """The bytes of an archive from ``start`` up to ``stop``."""

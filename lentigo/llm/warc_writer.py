@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lentigo.llm.expressions import document_key, text_of
 from lentigo.llm.joins import join_salted
-from lentigo.llm.warc_format import END_OF_HEADERS, END_OF_RECORD, GZIP_WINDOW, PAGE_ID_HEADER, file_system_of
-from lentigo.workspace import list_names, scratch_tables, ship_package
+from lentigo.llm.warc_format import END_OF_HEADERS, END_OF_RECORD, GZIP_WINDOW, PAGE_ID_HEADER
+from lentigo.workspace import file_system_of, list_names, scratch_tables, ship_package
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
