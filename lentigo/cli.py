@@ -24,7 +24,7 @@ from lentigo.plans import (
     second_stage,
     training,
 )
-from lentigo.schema import N_EPOCHS, PATTERNS, SEED, SPLIT_SEEDS
+from lentigo.schema import N_EPOCHS, N_FOLDS, N_SETS, PATTERNS, SEED, SPLIT_SEEDS
 from lentigo.session import build_session
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import DATASETS
@@ -85,7 +85,6 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", training.two_stage_train, "train both stages for one pattern and split")
     train.add_argument("--pattern", type=int, choices=PATTERNS, default=1)
     train.add_argument("--seed", type=int, default=SEED, help="of the split and the samples")
-    train.add_argument("--model-seeds", type=int, nargs="+", default=[SEED], help="one bag of trees for each")
 
     predict = command("predict", scoring.two_stage_predict, "score the test lesions and write the submission")
     predict.add_argument("--model-dir", required=True, help="a deployed model store or a training output folder")
@@ -97,9 +96,14 @@ def build_parser() -> argparse.ArgumentParser:
     for sub in (train, submit):
         sub.add_argument("--rounds", type=int, help="boosting rounds; by default each family's own 350 or 400")
         sub.add_argument("--n-epochs", type=int, default=N_EPOCHS)
+        sub.add_argument("--n-folds", type=int, default=N_FOLDS)
+        sub.add_argument("--n-sets", type=int, default=N_SETS, help="under-sampled training sets per fold")
+        sub.add_argument("--model-seeds", type=int, nargs="+", default=[SEED], help="one bag of trees for each")
+        sub.add_argument("--tuned-dir", help="output folder of a tree_settings_search, whose choice is used")
         sub.add_argument("--debug", action="store_true", help="train on the first 10,000 lesions")
     for sub in (predict, submit):
         sub.add_argument("--single-file", action="store_true", help="write one CSV file in order of id")
+        sub.add_argument("--id-column", default="image_id", help="the header of the submission's ids")
 
     run = command("run", run_job, "run any single job", False)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="one of: %(choices)s")

@@ -55,6 +55,14 @@ class Repairs:
         nan = nan_medians(lesions, FORMULA_INPUTS)
         return cls(nan, infinity_medians(with_derived_features(fill_cells(lesions, is_nan, nan)), ROW_FEATURES))
 
+    def moved_since(self, earlier: "Repairs") -> tuple[list[str], list[str]]:
+        """The measurements whose NaN, and the features whose infinity, is now replaced by something else."""
+
+        def moved(now: Fills, before: Fills) -> list[str]:
+            return [name for name in now if name not in before or before[name] != now[name]]
+
+        return moved(self.nan, earlier.nan), moved(self.infinity, earlier.infinity)
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -66,9 +74,9 @@ class FeatureTable:
     hot: HotGroups
 
     @classmethod
-    def for_training(cls, train: DataFrame) -> "FeatureTable":
-        """The training lesions, under their own vocabulary."""
-        return cls._measure(train, lambda: fit_vocabulary(train), Repairs.for_training)
+    def for_training(cls, train: DataFrame, vocabulary: Callable[[], Vocabulary] | None = None) -> "FeatureTable":
+        """The training lesions, by default under their own vocabulary."""
+        return cls._measure(train, vocabulary or (lambda: fit_vocabulary(train)), Repairs.for_training)
 
     @classmethod
     def for_scoring(cls, lesions: DataFrame, vocabulary: Callable[[], Vocabulary]) -> "FeatureTable":
@@ -102,9 +110,9 @@ class FeatureTable:
         return self.vocabulary.encode(repaired)
 
     def vectors(self, keep: Sequence[str], extras: DataFrame | None = None, more: Sequence[str] = ()) -> Vectors:
-        """Checkpointed vectors of all features, followed by ``more`` from among the ``extras``."""
+        """Vectors of all features, followed by ``more`` from among the ``extras``."""
         inputs = self.inputs() | {name: name for name in more}
-        return Vectors.assemble(self.columns(extras), inputs, keep).materialized()
+        return Vectors.assemble(self.columns(extras), inputs, keep)
 
 
 def with_combined_site(lesions: DataFrame) -> DataFrame:
@@ -117,6 +125,11 @@ def fit_vocabulary(train: DataFrame) -> Vocabulary:
     return Vocabulary.fit(with_combined_site(train), CATEGORY_COLUMNS)
 
 
+def no_vocabulary() -> Vocabulary:
+    """For a table of the numeric features alone, which has no limit on the number of categories."""
+    return Vocabulary((), ())
+
+
 def save_vocabulary(vocabulary: Vocabulary, out: OutputFolder) -> None:
     """Keep a vocabulary for later scoring."""
     out.write_rows("vocabulary", vocabulary.categories, "column_name string, category string, indicator string")
@@ -136,11 +149,3 @@ def active_indicators(vocabulary: Vocabulary, bits: str) -> Column:
 def with_derived_features(lesions: DataFrame) -> DataFrame:
     """Add all derived features, with null where the formula gives NaN."""
     return sql.with_expressions(lesions, {name: ieee.nan_as_null(text) for name, text in FORMULAS.items()})
-
-
-def with_repair_flag(lesions: DataFrame) -> DataFrame:
-    """Add ``needs_repair``: whether any of a lesion's features depends on its table's ``Repairs``."""
-    has_nan = f"exists({sql.double_array(FORMULA_INPUTS)}, value -> {is_nan('value')})"
-    row_features = sql.array([*MEASUREMENTS, *FORMULAS.values()])
-    has_infinity = f"exists({row_features}, value -> {ieee.is_infinite('value')})"
-    return lesions.selectExpr("*", f"({has_nan} OR {has_infinity}) IS TRUE AS needs_repair")

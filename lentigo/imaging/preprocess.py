@@ -4,7 +4,8 @@ All of these are map-only: image bytes are not shuffled, no image affects anothe
 file marks its row as not ``readable`` instead of stopping the job.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,36 @@ _NO_SHAPE = png.Shape(-1, -1, -1)
 _SHAPE_FIELDS = "readable boolean, height int, width int, source_channels int"
 
 
+@dataclass(frozen=True)
+class Reader:
+    """How files become pixels. Both of a caller's functions must be picklable.
+
+    ``decoder`` replaces the PNG reading: it turns a file into RGB values from 0 to 255 by row, column and
+    channel, or into None if the file is unreadable. ``transform`` changes such pixels before resizing.
+    """
+
+    decoder: Callable[[bytes], np.ndarray | None] | None = None
+    transform: Callable[[np.ndarray], np.ndarray] | None = None
+
+    def stacks(self, contents: Sequence[bytes | None]) -> Iterator[png.Stack]:
+        """The readable images of a batch."""
+        stacks = png.decode(contents) if self.decoder is None else self._decoded(contents)
+        return stacks if self.transform is None else self._transformed(stacks)
+
+    def _decoded(self, contents: Sequence[bytes | None]) -> Iterator[png.Stack]:
+        for row, content in enumerate(contents):
+            if content and (pixels := self.decoder(content)) is not None:
+                yield _stack_of_one(row, png.Shape(*pixels.shape), pixels)
+
+    def _transformed(self, stacks: Iterable[png.Stack]) -> Iterator[png.Stack]:
+        for stack in stacks:
+            for row, image in zip(stack.rows, stack.pixels, strict=True):
+                yield _stack_of_one(row, stack.shape, self.transform(image.transpose(1, 2, 0)))
+
+
+PNG_READER = Reader()
+
+
 def probe_images(images: DataFrame) -> DataFrame:
     """Check every file and add ``readable``, ``height``, ``width`` and ``source_channels`` (else -1)."""
 
@@ -50,7 +81,11 @@ def decode_images(images: DataFrame) -> DataFrame:
 
 
 def preprocess_images(
-    images: DataFrame, views: Sequence[View] = (TENSOR,), edit: Editor | None = None, drop: Sequence[str] = ()
+    images: DataFrame,
+    views: Sequence[View] = (TENSOR,),
+    edit: Editor | None = None,
+    drop: Sequence[str] = (),
+    reader: Reader = PNG_READER,
 ) -> DataFrame:
     """``probe_images``, with the content replaced by ``views`` of the model input.
 
@@ -58,7 +93,7 @@ def preprocess_images(
     """
 
     def preprocess(batch: pa.RecordBatch) -> list[pa.Array]:
-        shapes, rendered = render_batch(batch, views, edit)
+        shapes, rendered = render_batch(batch, views, edit, reader)
         return _shape_columns(shapes) + [
             pack_rows(values) if view.packed else from_matrix(values, present=shapes[:, 0] > 0)
             for view, values in zip(views, rendered, strict=True)
@@ -69,12 +104,12 @@ def preprocess_images(
 
 
 def render_batch(
-    batch: pa.RecordBatch, views: Sequence[View], edit: Editor | None = None
+    batch: pa.RecordBatch, views: Sequence[View], edit: Editor | None = None, reader: Reader = PNG_READER
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """The stored shape of each image in a batch, -1 if unreadable, and one matrix per view."""
     shapes = _no_shapes(batch)
     rendered = [np.zeros((batch.num_rows, view.size), view.dtype) for view in views]
-    for stack in png.decode(batch["content"].to_pylist()):
+    for stack in reader.stacks(batch["content"].to_pylist()):
         shapes[stack.rows] = stack.shape
         for rows, images, holes in edit(stack, batch) if edit else [(stack.rows, stack.pixels, None)]:
             for view, values in zip(views, rendered, strict=True):
@@ -82,6 +117,10 @@ def render_batch(
     return shapes, rendered
 
 
+def _stack_of_one(row: int, shape: png.Shape, pixels: np.ndarray) -> png.Stack:
+    return png.Stack(np.array([row]), shape, pixels.transpose(2, 0, 1)[None])
+
+
 def _no_shapes(batch: pa.RecordBatch) -> np.ndarray:
     return np.full((batch.num_rows, len(_NO_SHAPE)), _NO_SHAPE, np.int32)
 

@@ -54,7 +54,7 @@ class View:
     @property
     def max_rows(self) -> int:
         """How many images' values a task should hold at once."""
-        return _BYTES_PER_BATCH // (self.size * np.dtype(self.dtype).itemsize)
+        return max(1, _BYTES_PER_BATCH // (self.size * np.dtype(self.dtype).itemsize))
 
     def render(self, images: np.ndarray, holes: Holes | None = None) -> np.ndarray:
         """Resize and normalise a stack of images with values from 0 to 255; one row per image."""
@@ -62,7 +62,8 @@ class View:
         height, width = images.shape[2:]
 
         def through_resize(matrix: np.ndarray, n: int) -> np.ndarray:
-            return (matrix if n == SIZE else matrix @ resize_matrix(n, SIZE)).astype(precision)
+            side = matrix.shape[-1]
+            return (matrix if n == side else matrix @ resize_matrix(n, side)).astype(precision)
 
         def project(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
             return through_resize(rows, height) @ images @ through_resize(columns, width).mT
@@ -73,6 +74,11 @@ class View:
         return ((values / 255 - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).reshape(len(images), -1)
 
 
+def tensor_view(size: int) -> View:
+    """The whole tensor of an image that is resized to ``size`` pixels square."""
+    return View("tensor", np.eye(size), np.eye(size), np.float32)
+
+
 def _block_averages(side: int) -> np.ndarray:
     return np.repeat(np.eye(SIZE // side), side, axis=1) / side
 
@@ -80,8 +86,7 @@ def _block_averages(side: int) -> np.ndarray:
 _EVERY_PIXEL = np.eye(SIZE)
 _CELL_AVERAGES = _block_averages(16)
 
-TENSOR = View("tensor", _EVERY_PIXEL, _EVERY_PIXEL, np.float32)
+TENSOR = tensor_view(SIZE)
 CELL_MEANS = View("cell_means", _CELL_AVERAGES, _CELL_AVERAGES)
 PACKED_CELL_MEANS = View("inputs", _CELL_AVERAGES, _CELL_AVERAGES, np.float32, packed=True)
-PACKED_THUMBNAIL = View("inputs", _block_averages(8), _block_averages(8), np.float16, packed=True)
 MIDDLE_ROW = View("middle_row", _EVERY_PIXEL[[SIZE // 2]], _EVERY_PIXEL)

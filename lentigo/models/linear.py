@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lentigo.imaging.views import PACKED_CELL_MEANS
 from lentigo.operators.arrow import sum_over_rows, to_numpy, unpack_rows
-from lentigo.schema import N_FOLDS
 
+MODEL_FIELDS = "weights_0 array<double>, weights_1 array<double>, bias_0 double, bias_1 double"
 WEIGHT_DECAY = 0.0005
 MAX_PASSES = 60
 # A fit has converged when a full Newton step promises to lower the objective by less than this.
@@ -77,34 +76,25 @@ def fit_to_convergence(rows: DataFrame, n_inputs: int, n_folds: int, decay: floa
     return LinearFit(models, has_both_classes, converged, n_passes)
 
 
-class LinearLearner:
-    """Trains a linear head on an image's cell means, the form in which image models are deployed."""
+def fit_by_epochs(epochs: Sequence[DataFrame], n_inputs: int, n_folds: int) -> np.ndarray:
+    """Take one online Newton step on each epoch's rows; return the models by fold and epoch.
 
-    view = PACKED_CELL_MEANS
-    model_fields = "weights_0 array<double>, weights_1 array<double>, bias_0 double, bias_1 double"
+    Curvature accumulates over the epochs, so later steps are shorter and average over their draws.
+    """
+    models, has_both_classes = _start(epochs[0], n_inputs, n_folds)
+    curvature, history = 0, []
+    for rows in epochs:
+        objective = _evaluate(rows, models, WEIGHT_DECAY)
+        curvature = _MEMORY * curvature + objective.curvature
+        steps = np.linalg.solve(curvature, objective.gradient[..., None])[..., 0]
+        models = models - steps * has_both_classes[:, None]
+        history.append(models)
+    return np.stack(history, axis=1)
 
-    def fit(self, epochs: Sequence[DataFrame]) -> np.ndarray:
-        """Take one online Newton step on each epoch's rows; return the models by fold and epoch.
 
-        Curvature accumulates over the epochs, so later steps are shorter and average over their draws.
-        """
-        models, has_both_classes = _start(epochs[0], self.view.size, N_FOLDS)
-        curvature, history = 0, []
-        for rows in epochs:
-            objective = _evaluate(rows, models, WEIGHT_DECAY)
-            curvature = _MEMORY * curvature + objective.curvature
-            steps = np.linalg.solve(curvature, objective.gradient[..., None])[..., 0]
-            models = models - steps * has_both_classes[:, None]
-            history.append(models)
-        return np.stack(history, axis=1)
-
-    def margins(self, inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
-        """Each row's logit difference under each model."""
-        return margins_of(inputs, models)
-
-    def stored_form(self, model: np.ndarray) -> tuple:
-        """A model as the values of ``model_fields``: the benign logit is always 0."""
-        return [0.0] * (len(model) - 1), model[:-1].tolist(), 0.0, float(model[-1])
+def stored_form(model: np.ndarray) -> tuple:
+    """A model as the values of ``MODEL_FIELDS``, the form in which heads are deployed: the benign logit is 0."""
+    return [0.0] * (len(model) - 1), model[:-1].tolist(), 0.0, float(model[-1])
 
 
 def _start(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:

@@ -98,8 +98,14 @@ class TwoStageModel:
         """``image_id``, ``readable`` and each pattern's mean image probability."""
         return score_images(spread(images), self.image_ensembles)
 
-    def second_stage(self, features: FeatureTable, image_scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Per lesion: ``keep``, ``has_image``, each pattern's blend and ``target``, their mean."""
-        vectors = features.vectors(["image_id", *keep, "readable"], image_scores, more=PATTERN_SCORES)
-        blends = blend_members(self.trees.score(vectors))
+    def second_stage(
+        self, features: FeatureTable, image_scores: DataFrame, keep: Sequence[str] = (), only: str | None = None
+    ) -> DataFrame:
+        """Per lesion: ``keep``, ``has_image``, each pattern's blend and ``target``, their mean.
+
+        ``only`` may name a column of ``image_scores`` that marks the lesions to score.
+        """
+        marks = [only] if only else []
+        vectors = features.vectors(["image_id", *keep, "readable", *marks], image_scores, more=PATTERN_SCORES)
+        blends = blend_members(self.trees.score(vectors.where(only or "true")))
         return blends.selectExpr("image_id", *keep, "readable IS TRUE AS has_image", *PATTERN_SCORES, "target")

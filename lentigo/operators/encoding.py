@@ -20,6 +20,7 @@ from lentigo.operators.ordering import with_position
 # Every category becomes a column, so a vocabulary beyond this cannot be one-hot encoded.
 # ``with_codes`` has no such limit.
 MAX_INDICATORS = 10_000
+_MAX_BROADCAST_CODES = 500_000
 
 
 def cross_category(first: str, second: str) -> Column:
@@ -62,13 +63,14 @@ def vocabulary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_codes(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``, the value's ordinal in a stored ``vocabulary_table``.
 
-    Spark broadcasts a vocabulary whose files are small; a larger one is shuffled, and adaptive
-    execution splits the partitions of frequent categories.
+    Each column's categories are counted, and broadcast if they are few. More are shuffled, and adaptive
+    execution splits the partitions of the frequent ones.
     """
+    sizes = dict(vocabulary.groupBy("column_name").count().collect())
     for name in columns:
         codes = vocabulary.where(F.col("column_name") == name)
         lookup = codes.select(F.col("category").alias(name), F.col("ordinal").alias(f"{name}_code"))
-        df = df.join(lookup, name, "left")
+        df = df.join(lookup.hint("broadcast" if sizes.get(name, 0) <= _MAX_BROADCAST_CODES else "merge"), name, "left")
     return df
 
 

@@ -47,12 +47,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of a scanned or checkpointed table before costly work per row.
 
-    A table that already lies in enough pieces for half the cores is not shuffled.
+    A table that already lies in enough partitions for half the cores is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
-    pieces = min(partitions, len(df.inputFiles()) or partitions)
-    return df if 2 * pieces >= cores else df.repartition(max(cores, partitions))
+    return df if 2 * df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def spread_scan(scan: DataFrame, key: str) -> DataFrame:
@@ -64,11 +62,14 @@ def spread_scan(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(spark.sparkContext.defaultParallelism, key)
 
 
-def join_spread(scanned: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """An inner join that is followed by costly work per row.
+def join_spread(scanned: DataFrame, other: DataFrame, key: str, max_broadcast_rows: int = 500_000) -> DataFrame:
+    """An inner join of a heavy table with narrow rows, which is followed by costly work per row.
 
-    Spark sizes partitions by bytes, which would leave that work to a few tasks. Here the join's own
-    shuffle keeps as many partitions as ``scanned`` had, and at least one per core.
+    ``other`` is counted and, if small, goes to where ``scanned`` lies. Otherwise both are shuffled into as
+    many partitions as ``scanned`` had, because sizing them by bytes would leave the work to a few tasks.
     """
+    other = materialize(other)
+    if other.count() <= max_broadcast_rows:
+        return spread(scanned).join(other.hint("broadcast"), key)
     n = max(scanned.sparkSession.sparkContext.defaultParallelism, scanned.rdd.getNumPartitions())
     return scanned.repartition(n, key).join(other.repartition(n, key), key)

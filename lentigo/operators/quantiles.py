@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lentigo.functions import sql
 from lentigo.functions.ieee import is_finite
+from lentigo.workspace import materialize
 
 # The first pass has 32 bins for each power of two that a column spans, which bounds what it collects.
 _SIGNIFICANT_BITS = 6
@@ -111,13 +112,26 @@ def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.
 def quantile_cuts(df: DataFrame, vector: str, size: int, n_cuts: int) -> list[list[float]]:
     """For each entry of an array column, up to ``n_cuts`` of its values that cut it into even parts.
 
-    All rows count, and the cuts depend on neither their order nor their partitioning. Values that
-    agree to within about 1% are never told apart.
+    All rows count, and the cuts depend on neither their order nor their partitioning. A bin that holds
+    more than one part's share of differing values is cut finer until none does, so it makes no
+    difference how closely the values crowd or how far from zero they lie.
     """
-    cells = _cells(df, sql.quoted(vector))
-    bins = _histogram(cells, _coarse_bin("value", _SIGNIFICANT_BITS_OF_CUTS)).where(is_finite("low"))
+    coarse = _coarse_bin("value", _SIGNIFICANT_BITS_OF_CUTS)
+    cells = _cells(df, sql.quoted(vector)).where(is_finite("value")).withColumn("coarse", F.expr(coarse))
+    total = "sum(n) OVER (PARTITION BY position)"
+    bins = _histogram(cells, "coarse")
+    while True:
+        bins = materialize(bins.selectExpr("*", f"low < high AND n * {n_cuts} > {total} AS is_crowded"))
+        crowded = bins.where("is_crowded")
+        if crowded.isEmpty():
+            break
+        # An entry has fewer than n_cuts crowded bins, which bounds the broadcast.
+        ranges = crowded.withColumn("coarse", F.expr(_coarse_bin("low", _SIGNIFICANT_BITS_OF_CUTS)))
+        inside = cells.join(F.broadcast(ranges), ["position", "coarse"]).where("value BETWEEN low AND high")
+        finer = _histogram(inside, f"struct(low, floor((value - low) / (high - low) * {2 * n_cuts}))")
+        bins = bins.where("NOT is_crowded").drop("is_crowded").unionByName(finer)
     below = "sum(n) OVER (PARTITION BY position ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    parts = bins.selectExpr("*", f"ceil({below} * {n_cuts} / sum(n) OVER (PARTITION BY position)) AS part")
+    parts = bins.selectExpr("*", f"ceil({below} * {n_cuts} / {total}) AS part")
     starts = parts.where("part > 0").groupBy("position", "part").agg(F.min("low").alias("cut"))
     found = dict(starts.groupBy("position").agg(F.sort_array(F.collect_list("cut"))).collect())
     return [found.get(position, []) for position in range(size)]

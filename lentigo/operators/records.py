@@ -29,9 +29,12 @@ def with_margin(logits: DataFrame) -> DataFrame:
 
 
 def current_scores(log: DataFrame) -> DataFrame:
-    """Per lesion and tree model, the latest record whose score is a probability, as a double."""
+    """Per lesion and tree model, the latest record whose score is a probability, as a double.
+
+    The log is shuffled by lesion alone, so that blends and joins by lesion need no further shuffle.
+    """
     usable = log.where("score BETWEEN 0 AND 1").withColumn("score", F.col("score").cast("double"))
-    return _latest_records(usable, ["image_id", *MODEL_KEY], ["score", "logged_at"])
+    return _latest_records(usable.repartition("image_id"), ["image_id", *MODEL_KEY], ["score", "logged_at"])
 
 
 def _latest_records(log: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

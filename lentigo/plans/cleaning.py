@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lentigo.features import NUMERIC_FEATURES, ROW_FEATURES, FeatureTable, Repairs, with_derived_features
+from lentigo.features import NUMERIC_FEATURES, ROW_FEATURES, FeatureTable, Repairs, no_vocabulary, with_derived_features
 from lentigo.functions import ieee, sql
 from lentigo.operators.alignment import align_columns, align_types, clean_names
 from lentigo.operators.cleaning import (
@@ -51,7 +51,7 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """The medians of all numeric training features from one pass, to within a rank error."""
-    features = FeatureTable.for_training(read_lesions(spark, data_dir, "train")).columns()
+    features = FeatureTable.for_training(read_lesions(spark, data_dir, "train"), no_vocabulary).columns()
     return approx_medians(features, NUMERIC_FEATURES, rank_error).withColumnRenamed("column_name", "feature")
 
 

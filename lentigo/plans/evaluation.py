@@ -2,16 +2,18 @@
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.functions import sql
 from lentigo.operators import metrics
-from lentigo.operators.blending import blend_families, blend_members, member_means, member_name
+from lentigo.operators.blending import PATTERN_SCORES, blend_families, blend_members, member_means, member_name
+from lentigo.operators.bootstrap import resampled_partial_auc
 from lentigo.operators.encoding import category_cells
 from lentigo.operators.frames import small_frame
 from lentigo.operators.records import MODEL_KEY
-from lentigo.schema import CLINIC, FAMILIES, N_SETS, PATTERNS
+from lentigo.schema import CLINIC, FAMILIES, N_SETS, PATTERNS, SEED
 from lentigo.sources.tables import read_labels, read_scores, read_table
 from lentigo.workspace import materialize
 
@@ -77,6 +79,30 @@ def pauc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.join(patients, key).selectExpr(*key, *columns)
 
 
+def pauc_confidence(
+    spark: SparkSession, data_dir: str, n_resamples: int = 1_000, confidence: float = 0.95, seed: int = SEED
+) -> DataFrame:
+    """Confidence intervals, over resampled patients, for the pooled area of each pattern and of their blend.
+
+    ``gain_1`` and ``gain_2`` are the blend's lead over each pattern; an interval that holds 0 may be luck.
+    Only lesions with all six members count, and resamples that lack a class are ignored.
+    """
+    blends = blend_members(member_means(read_scores(spark, data_dir), ["image_id"])).where("target IS NOT NULL")
+    lesions = materialize(_labelled(blends.withColumnRenamed("target", "blend"), data_dir))
+    scores = [*PATTERN_SCORES, "blend"]
+    areas = dict(zip(scores, resampled_partial_auc(lesions, scores, n_resamples, seed), strict=True))
+    areas |= {f"gain_{pattern}": areas["blend"] - areas[f"pattern_{pattern}"] for pattern in PATTERNS}
+    sizes = lesions.agg(F.count("*"), F.count_distinct("patient_id")).first()
+
+    def interval(values: np.ndarray) -> list[float | None]:
+        usable = values[1:][~np.isnan(values[1:])]
+        ends = np.quantile(usable, [(1 - confidence) / 2, (1 + confidence) / 2]) if len(usable) else [None, None]
+        return [None if np.isnan(values[0]) else values[0], *ends]
+
+    fields = "statistic string, n_lesions long, n_patients long, estimate double, low double, high double"
+    return small_frame(spark, ((name, *sizes, *interval(values)) for name, values in areas.items()), fields)
+
+
 def _labelled(scores: DataFrame, data_dir: str) -> DataFrame:
     return scores.join(read_labels(scores.sparkSession, data_dir), "image_id")
 

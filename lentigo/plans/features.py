@@ -1,5 +1,7 @@
 """Derived features, comparisons within a patient, and the finished feature tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,14 +10,18 @@ from lentigo.features import (
     FeatureTable,
     active_indicators,
     fit_vocabulary,
+    no_vocabulary,
     save_vocabulary,
     with_combined_site,
 )
 from lentigo.functions import formulas, ieee, sql
+from lentigo.operators.encoding import Vocabulary
+from lentigo.operators.frames import small_frame
 from lentigo.operators.group_stats import Scopes, count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
 from lentigo.operators.vectors import Vectors
 from lentigo.schema import ALL_SCOPES, COMBINED_SITE, MEASUREMENTS, PATIENT_SCOPE, PATTERNS, SUBGROUP_SCOPES
+from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import for_both_datasets, read_lesions, read_table
 
@@ -86,41 +92,49 @@ def unusual_lesions(spark: SparkSession, data_dir: str, top: int = 3) -> DataFra
     )
 
 
-def read_features(spark: SparkSession, data_dir: str, dataset: str) -> FeatureTable:
-    """The feature table of the ``train`` or ``test`` lesions."""
-    lesions = read_lesions(spark, data_dir, dataset)
-    if dataset == "train":
-        return FeatureTable.for_training(lesions)
-    return FeatureTable.for_scoring(lesions, lambda: fit_vocabulary(read_table(spark, data_dir, "train_metadata")))
+def read_features(
+    spark: SparkSession, data_dir: str, dataset: str, vocabulary: Callable[[], Vocabulary] | None = None
+) -> FeatureTable:
+    """The feature table of the ``train`` or ``test`` lesions, by default under the vocabulary of train."""
+    measure = FeatureTable.for_training if dataset == "train" else FeatureTable.for_scoring
+    vocabulary = vocabulary or (lambda: fit_vocabulary(read_table(spark, data_dir, "train_metadata")))
+    return measure(read_lesions(spark, data_dir, dataset), vocabulary)
 
 
 def feature_generation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ``train`` and ``test`` feature tables, with equal columns, and the ``vocabulary``.
 
     The test label is 0. In the returned rows, ``indicators`` lists the indicator columns that are 1.
+    ``column_counts`` reports how many columns the training table gained.
     """
     out = OutputFolder.for_job(spark, output_dir, "feature_generation")
+    raw = read_table(spark, data_dir, "train_metadata")
+    vocabulary = fit_vocabulary(raw)
+    keep = ["image_id", "patient_id", "target", *NUMERIC_FEATURES]
+
+    def describe() -> None:
+        save_vocabulary(vocabulary, out)
+        before, after = len(raw.columns), len(keep) + len(vocabulary.inputs)
+        counts = small_frame(spark, [(before, after, after - before)], "n_before int, n_after int, n_added int")
+        out.report("column_counts", counts)
 
     def generate(dataset: str) -> DataFrame:
-        table = read_features(spark, data_dir, dataset)
-        if dataset == "train":
-            save_vocabulary(table.vocabulary, out)
+        table = read_features(spark, data_dir, dataset, lambda: vocabulary)
         label = "target" if dataset == "train" else "0 AS target"
         columns = map(sql.quoted, table.inputs().values())
         rows = table.columns().selectExpr("image_id", "patient_id", label, *columns)
         stored = out.store(dataset, rows, dictionary=False)
-        keep = ["image_id", "patient_id", "target", *NUMERIC_FEATURES]
         bits = Vectors.assemble(stored, table.vocabulary.inputs, keep).rows
         return bits.withColumn("indicators", active_indicators(table.vocabulary, "values")).drop("values")
 
-    return for_both_datasets(spark, generate)
+    return concurrently(spark, lambda: for_both_datasets(spark, generate), describe)[0]
 
 
 def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, infinities, range, mean and deviation of every numeric feature, in train and in test."""
 
     def profile(dataset: str) -> DataFrame:
-        features = read_features(spark, data_dir, dataset).columns()
+        features = read_features(spark, data_dir, dataset, no_vocabulary).columns()
         cells = features.selectExpr(f"posexplode({sql.double_array(NUMERIC_FEATURES)}) AS (position, value)")
         summary = (
             cells.withColumn("finite", F.expr(ieee.finite_or_null("value")))

@@ -101,12 +101,13 @@ def two_stage_predict(
     model_dir: str | None = None,
     single_file: bool = False,
     own_models: Mapping[int, ImageEnsemble] | None = None,
+    id_column: str = "image_id",
 ) -> DataFrame:
     """Score every test lesion with both stages and both patterns, and write the ``submission``.
 
     ``model_dir`` is a deployed model store, by default that in ``data_dir``, or the output folder of a
-    training job; ``own_models`` replaces a pattern's image models. Reports ``model_counts`` and the
-    lesions ``without_image``.
+    training job; ``own_models`` replaces a pattern's image models. The submission has the ids under
+    ``id_column``. Reports ``model_counts`` and the lesions ``without_image``.
     """
     out = OutputFolder.for_job(spark, output_dir, "two_stage_predict")
     # The models load while the lesions are being measured.
@@ -116,7 +117,7 @@ def two_stage_predict(
     scores = materialize(model().second_stage(features, image_scores))
     concurrently(
         spark,
-        lambda: write_submission(scores, out, single_file),
+        lambda: write_submission(scores, out, single_file, id_column),
         lambda: out.report("model_counts", model().model_counts(spark)),
         lambda: out.report("without_image", scores.where("NOT has_image").select("image_id")),
     )

@@ -18,9 +18,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The JVM only interprets methods of more than 8,000 bytes, and whole-stage code for a hundred features
-# is longer. With this limit Spark splits such a stage into small methods, which run three times as fast.
-_JOB_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+_JOB_DEFAULTS = {
+    # The JVM only interprets methods of more than 8,000 bytes, and whole-stage code for a hundred features
+    # is longer. With this limit Spark splits such a stage into small methods, which run three times as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams' state grows with their keys, so it lies on disk, and a batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -30,7 +37,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def apply_job_defaults(spark: SparkSession) -> None:
-    """Tune a session for wide tables, leaving alone whatever it sets itself. No result depends on this."""
+    """Tune a session for these jobs, leaving alone whatever it sets itself. No result depends on this."""
     for name, value in _JOB_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -1,17 +1,21 @@
-"""The submission: CSV with the header ``image_id,target`` and one row per lesion."""
+"""The submission: CSV with a header, by default ``image_id,target``, and one row per lesion."""
 
 from pyspark.sql import DataFrame
 
+from lentigo.functions.sql import quoted
 from lentigo.sources.outputs import OutputFolder
 
 _NAME = "submission"
 
 
-def write_submission(scores: DataFrame, out: OutputFolder, single_file: bool = False) -> None:
-    """Write one file per task or, with ``single_file``, one file in order of id."""
-    out.write_csv(_NAME, scores.select("image_id", "target"), one_file_ordered_by="image_id" if single_file else None)
+def write_submission(
+    scores: DataFrame, out: OutputFolder, single_file: bool = False, id_column: str = "image_id"
+) -> None:
+    """Write one file per task or, with ``single_file``, one file in order of id. ``id_column`` heads the ids."""
+    rows = scores.select("image_id", "target").toDF(id_column, "target")
+    out.write_csv(_NAME, rows, one_file_ordered_by=quoted(id_column) if single_file else None)
 
 
-def read_submission(folder: OutputFolder) -> DataFrame:
+def read_submission(folder: OutputFolder, id_column: str = "image_id") -> DataFrame:
     """Read a submission back."""
-    return folder.read_csv(_NAME, "image_id string, target double")
+    return folder.read_csv(_NAME, f"{quoted(id_column)} string, target double")

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.functions import ieee, sql
-from lentigo.operators.frames import union_all
 from lentigo.schema import MEASUREMENTS
 from lentigo.session import concurrently
 from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.csv_files import LINE_SCHEMA, STATUSES, accepted_rows, check_headers, parse_lines, rejected_lines
 from lentigo.sources.outputs import OutputFolder
-from lentigo.streaming.runner import for_each_batch, read_stream
+from lentigo.streaming.runner import for_each_batch, read_stream, work_off
 from lentigo.workspace import materialize
 
 
@@ -21,8 +20,8 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append delivered lines to ``lesions`` or ``quarantine``, each once; return a tally per file.
 
-    A repeat may come at any time and any number of times. Copies within a batch are merged before they
-    are shuffled, and the ids already stored are the stream's memory, so it has no growing state.
+    A repeat may come at any time and any number of times. The ids seen so far are keyed state, in which a
+    batch looks up only its own.
     """
     out = OutputFolder.for_job(spark, output_dir, "stream_csv_ingest")
     lines = read_stream(spark, data_dir, "metadata_csv", files_per_batch, LINE_SCHEMA)
@@ -31,13 +30,12 @@ def stream_csv_ingest(
     tables = {name: AppendTable(out.subfolder(name), pick(parsed_lines).schema) for name, pick in extracts.items()}
 
     def ingest(batch: DataFrame, number: int) -> None:
-        check_headers(batch)
-        stored = (tables[name].read_batches(range(number)) for name in ("lesions", "quarantine"))
-        seen = union_all(rows.select("line_id") for rows in stored)
-        parsed = materialize(parse_lines(materialize(batch.distinct()).join(seen, "line_id", "left_anti")))
+        new_lines = materialize(batch)
+        check_headers(new_lines)
+        parsed = materialize(parse_lines(new_lines))
         concurrently(spark, *(partial(tables[name].append, pick(parsed), number) for name, pick in extracts.items()))
 
-    for_each_batch(lines, ingest, out)
+    for_each_batch(lines.dropDuplicates(["line_id"]), ingest, out)
     tallies = tables["tallies"].read()
     return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
@@ -74,32 +72,35 @@ def stream_attach_images(
 ) -> DataFrame:
     """Append lesions to ``pairs`` once their image is there too; return the pairs and what still waits.
 
-    Either side may be late by any delay, so a stream join could never release its state. Instead
-    each batch is joined with the ``waiting`` rows of the last, and only the backlog is carried on.
+    Each image's bytes are written once, to ``images``, and pairs name them by id. Either side may be late by
+    any delay, so the little that a pair needs of each is keyed state, and a batch touches only its own ids.
     """
     out = OutputFolder.for_job(spark, output_dir, "stream_attach_images")
     lesions = read_stream(spark, data_dir, "test_metadata", files_per_batch)
     images = read_stream(spark, data_dir, "test_images", files_per_batch)
+    image_sink = images.writeStream.format("parquet").option("path", out.location("images"))
+    work_off(image_sink, out, checkpoint="images_checkpoint")
+
+    image = "struct(patient_id, received_at, CAST(length(content) AS BIGINT) AS n_bytes) AS image"
     arrivals = lesions.selectExpr("image_id", "struct(patient_id, received_at) AS lesion").unionByName(
-        images.selectExpr("image_id", "struct(patient_id, received_at, content) AS image"), allowMissingColumns=True
+        images.selectExpr("image_id", image), allowMissingColumns=True
     )
-    pairs, waiting = (AppendTable(out.subfolder(name), arrivals.schema) for name in ("pairs", "waiting"))
+    known = arrivals.groupBy("image_id").agg(*(F.min(side).alias(side) for side in ("lesion", "image")))
+    pairs, singles = (AppendTable(out.subfolder(name), known.schema) for name in ("pairs", "came_alone"))
     is_pair = "lesion IS NOT NULL AND image IS NOT NULL"
 
-    def match(batch: DataFrame, number: int) -> None:
-        unmatched = batch.unionByName(waiting.read_batches([number - 1] if number else []).drop("batch_no"))
-        left, right = (unmatched.select("image_id", side).dropna() for side in ("lesion", "image"))
-        matched = materialize(left.join(right, "image_id", "full"))
-        pairs.append(matched.where(is_pair), number)
-        waiting.append(matched.where(f"NOT ({is_pair})"), number)
+    def record(batch: DataFrame, number: int) -> None:
+        changed = materialize(batch)
+        pairs.append(changed.where(is_pair), number)
+        singles.append(changed.where(f"NOT ({is_pair})"), number)
 
-    for_each_batch(arrivals, match, out)
-    backlog = waiting.read_batches(waiting.batches()[-1:]).drop("batch_no")
-    return backlog.unionByName(pairs.read()).selectExpr(
+    for_each_batch(known, record, out)
+    waiting = singles.read().join(pairs.read(), "image_id", "left_anti")
+    return waiting.unionByName(pairs.read()).selectExpr(
         "image_id",
         "coalesce(lesion.patient_id, image.patient_id) AS patient_id",
         f"IF({is_pair}, 'paired', IF(image IS NULL, 'awaiting_image', 'awaiting_metadata')) AS status",
-        "CAST(length(image.content) AS BIGINT) AS n_bytes",
+        "image.n_bytes",
         "(unix_micros(image.received_at) - unix_micros(lesion.received_at)) / 1e6 AS lag_seconds",
     )
 

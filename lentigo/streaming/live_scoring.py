@@ -1,19 +1,25 @@
 """Scoring images and lesions with the deployed models as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lentigo.features import FeatureTable, Repairs, with_repair_flag
+from lentigo.features import FeatureTable, Repairs, with_derived_features
+from lentigo.functions.ieee import is_infinite
 from lentigo.models.catalog import deployed_image_models
 from lentigo.models.image_scoring import score_images
 from lentigo.models.two_stage import TwoStageModel, load_image_ensembles
+from lentigo.operators.cleaning import fill_cells, is_nan
+from lentigo.operators.frames import small_frame
 from lentigo.operators.skew import HotGroups
 from lentigo.session import concurrently
 from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_images
 from lentigo.streaming.runner import for_each_batch, read_stream, work_off
+from lentigo.workspace import materialize
 
+_REPAIR_FIELDS = "nan map<string, double>, infinity map<string, double>"
 _SCORE_FIELDS = "image_id string, patient_id string, count_per_patient long, target double"
 
 
@@ -38,25 +44,47 @@ def stream_two_stage_predict(
     """Keep ``scores`` equal to what ``two_stage_predict`` gives for all test lesions so far.
 
     A batch changes the z-scores and counts of its patients, and may move the medians that stand in for
-    NaN and infinity. Its patients, and those with a lesion that needs a median, are scored again; no
-    other score can have changed. The images are fixed and are scored once.
+    NaN and infinity. Only the scores that can have changed are computed again: see ``_stale_lesions``. The
+    medians are exact, so measuring them still reads the number columns of all lesions so far. The images
+    are fixed and are scored once.
     """
     out = OutputFolder.for_job(spark, output_dir, "stream_two_stage_predict")
     model = TwoStageModel.load(spark, data_dir, model_dir or data_dir)
     if not out.has("image_scores"):
         out.write("image_scores", model.first_stage(read_images(spark, data_dir, "test")))
     image_scores = out.read("image_scores")
-    arrivals = with_repair_flag(read_stream(spark, data_dir, "test_metadata", files_per_batch))
+    arrivals = read_stream(spark, data_dir, "test_metadata", files_per_batch)
     log = AppendTable(out.subfolder("lesions"), arrivals.schema)
     scores = UpsertTable(out.subfolder("scores"), StructType.fromDDL(_SCORE_FIELDS), ["image_id"])
+    medians = AppendTable(out.subfolder("repairs"), StructType.fromDDL(_REPAIR_FIELDS))
 
     def rescore(batch: DataFrame, number: int) -> None:
         log.append(batch, number)
         lesions = log.read_batches(range(number + 1))
         repairs, hot = concurrently(spark, lambda: Repairs.for_scoring(lesions), lambda: HotGroups.of_rows(lesions))
-        patients = lesions.where(f"batch_no = {number} OR needs_repair").select("patient_id").distinct()
-        features = FeatureTable(hot.join(lesions, patients), model.vocabulary, repairs, hot)
-        scores.upsert(model.second_stage(features, image_scores, ["patient_id", "count_per_patient"]), number)
+        medians.append(small_frame(spark, [(repairs.nan, repairs.infinity)], medians.schema), number)
+        earlier = Repairs(*medians.read_batches([number - 1]).drop("batch_no").first()) if number else repairs
+        stale = materialize(_stale_lesions(lesions, number, repairs, earlier, hot))
+        their_patients = hot.join(lesions, stale.select("patient_id").distinct())
+        features = FeatureTable(their_patients, model.vocabulary, repairs, hot)
+        wanted = stale.select("image_id", F.lit(True).alias("is_stale")).join(image_scores, "image_id", "left")
+        scores.upsert(model.second_stage(features, wanted, ["patient_id", "count_per_patient"], "is_stale"), number)
 
     for_each_batch(arrivals, rescore, out)
     return scores.read()
+
+
+def _stale_lesions(lesions: DataFrame, batch: int, repairs: Repairs, earlier: Repairs, hot: HotGroups) -> DataFrame:
+    """The ids of the lesions whose features a batch has changed.
+
+    A new lesion, or a new stand-in for a NaN, enters its patient's statistics and so changes all that
+    patient's lesions. A new stand-in for an infinity changes only the lesion that has it.
+    """
+    nan_moved, infinity_moved = repairs.moved_since(earlier)
+    changes_patient = " OR ".join([f"batch_no = {batch}", *map(is_nan, nan_moved)])
+    ids = ["image_id", "patient_id"]
+    stale = hot.join(lesions.select(ids), lesions.where(changes_patient).select("patient_id").distinct())
+    if not infinity_moved:
+        return stale
+    derived = with_derived_features(fill_cells(lesions, is_nan, repairs.nan))
+    return stale.unionByName(derived.where(" OR ".join(map(is_infinite, infinity_moved))).select(ids)).distinct()

@@ -1,12 +1,9 @@
 """Streams of model outputs: the metrics of a running training job, and each lesion's blended score.
 
-A record may be corrected or repeated at any time, so no watermark could close a result. Each batch
-is appended to a Parquet log, and only the results that it touches are computed again, by the same
-operators as in the batch jobs.
+A record may be corrected or repeated at any time, so no watermark could close a result. Only the
+results that a batch touches are computed again, by the same operators as in the batch jobs.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +11,7 @@ from pyspark.sql.types import StructType
 from lentigo.functions.scores import mean_of
 from lentigo.operators.blending import MEMBERS, count_models, member_means
 from lentigo.operators.metrics import loss_and_auc
-from lentigo.operators.records import EPOCH_KEY, current_logits, current_scores, with_margin
+from lentigo.operators.records import EPOCH_KEY, MODEL_KEY, current_logits, current_scores, with_margin
 from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.outputs import OutputFolder
 from lentigo.streaming.runner import for_each_batch, read_stream
@@ -35,8 +32,7 @@ def stream_epoch_metrics(
     metrics = UpsertTable(out.subfolder("metrics"), StructType.fromDDL(_METRIC_FIELDS), EPOCH_KEY)
 
     def update(batch: DataFrame, number: int) -> None:
-        touched = _log_and_merge(log, batch, number, current_logits, EPOCH_KEY)
-        metrics.upsert(loss_and_auc(with_margin(touched), EPOCH_KEY), number)
+        metrics.upsert(loss_and_auc(with_margin(_touched_epochs(log, batch, number)), EPOCH_KEY), number)
 
     for_each_batch(records, update, out)
     return metrics.read()
@@ -45,33 +41,37 @@ def stream_epoch_metrics(
 def stream_score_blend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep ``scores`` current: each lesion's mean of its six members, null while one is missing."""
+    """Keep ``scores`` current: each lesion's mean of its six members, null while one is missing.
+
+    A lesion's distinct records, one per model and restart, are its keyed state. A batch reads and writes
+    the state of its own lesions only.
+    """
     out = OutputFolder.for_job(spark, output_dir, "stream_score_blend")
     records = read_stream(spark, data_dir, "model_scores", files_per_batch)
-    log = AppendTable(out.subfolder("records"), current_scores(records).schema)
+    record = F.struct(*MODEL_KEY, "record_id", "score", "logged_at")
+    per_lesion = records.groupBy("image_id").agg(F.collect_set(record).alias("records"))
     scores = UpsertTable(out.subfolder("scores"), _blend(current_scores(records)).schema, ["image_id"])
 
-    def update(batch: DataFrame, number: int) -> None:
-        scores.upsert(_blend(_log_and_merge(log, batch, number, current_scores, ["image_id"])), number)
+    def update(changed: DataFrame, number: int) -> None:
+        scores.upsert(_blend(current_scores(materialize(changed).select("image_id", F.inline("records")))), number)
 
-    for_each_batch(records, update, out)
+    for_each_batch(per_lesion, update, out)
     return scores.read()
 
 
-def _log_and_merge(
-    log: AppendTable, batch: DataFrame, number: int, current: Callable[[DataFrame], DataFrame], key: Sequence[str]
-) -> DataFrame:
-    """Log a batch, and return the ``current`` records, new and old, of every key that it touches."""
-    log.append(current(batch), number)
+def _touched_epochs(log: AppendTable, batch: DataFrame, number: int) -> DataFrame:
+    """Log a batch, and return the current records, new and old, of every epoch that it touches."""
+    log.append(current_logits(batch), number)
     new = log.read_batches([number])
     if number == 0:
         return new
-    touched = materialize(new.select(*key).distinct())
+    touched = materialize(new.select(*EPOCH_KEY).distinct())
     earlier = log.read_batches(range(number))
     # The range of the touched keys lets the scan skip whole files, such as those of other epochs.
-    for name, ends in zip(key, touched.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first(), strict=True):
+    ranges = touched.agg(*(F.array(F.min(name), F.max(name)) for name in EPOCH_KEY)).first()
+    for name, ends in zip(EPOCH_KEY, ranges, strict=True):
         earlier = earlier.where(F.col(name).between(*ends))
-    return current(new.unionByName(earlier.join(touched, list(key), "left_semi")))
+    return current_logits(new.unionByName(earlier.join(touched, list(EPOCH_KEY), "left_semi")))
 
 
 def _blend(scores: DataFrame) -> DataFrame:

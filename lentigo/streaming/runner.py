@@ -22,9 +22,9 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def work_off(writer: DataStreamWriter, out: OutputFolder) -> None:
+def work_off(writer: DataStreamWriter, out: OutputFolder, checkpoint: str = "checkpoint") -> None:
     """Process all waiting files, keeping the stream's progress and state in the output folder."""
-    query = writer.option("checkpointLocation", out.location("checkpoint")).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", out.location(checkpoint)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
