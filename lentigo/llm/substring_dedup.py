@@ -1,7 +1,7 @@
 """Removing passages that repeat an earlier document, found in a partitioned suffix array.
 
-Texts are packed into blocks, and the suffix array is partitioned into buckets by anchor (see
-``segments``). Blocks and buckets have bounded sizes and exchange packed records:
+Texts are packed into blocks, which are stored once and never shuffled, and the suffix array is
+partitioned into buckets by anchor (see ``segments``). Both have bounded sizes and exchange packed records:
 
 1. Blocks tell the buckets which anchors they hold, and learn which occur more than once. A suffix with
    a unique anchor repeats nothing, so most of the text never travels.
@@ -14,10 +14,12 @@ Texts are packed into blocks, and the suffix array is partitioned into buckets b
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +29,12 @@ from lentigo.llm.expressions import text_of
 from lentigo.llm.segments import Segmenter
 from lentigo.llm.suffix_sort import equal_suffix_classes
 from lentigo.session import shuffle_partitions
-from lentigo.workspace import materialize, release_shuffles, ship_package
+from lentigo.workspace import file_system_of, materialize, new_folder, release_shuffles, ship_package
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
 HOT_ANCHOR_COUNT = 20_000
+_BLOCKS_PER_TASK = 4
 _SEGMENTS_AT_ONCE = 1 << 14
 _TEXT_OVERHEAD = 16
 
@@ -65,16 +68,31 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    packed = texts.mapInArrow(partial(_pack_blocks, BLOCK_BYTES), _BLOCK)
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    (n_bytes,) = blocks.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    blocks = _store_blocks(texts)
+    n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     segmenter = Segmenter(min_bytes, max(shuffle_partitions(spark), n_bytes // BUCKET_BYTES))
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
+
+    def at_blocks(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+        addresses = blocks.select("block", F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        own, addressed = (side.repartition(n_tasks, "block").groupBy("block") for side in (addresses, answers))
+        return own.cogroup(addressed).applyInArrow(lambda address, received: step(_Block.at(address), received), schema)
 
     counts = blocks.mapInArrow(partial(_count_anchors, segmenter), _TO_BUCKET)
     repeated = _at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
-    segments = _at_blocks(blocks, repeated, partial(_send_segments, segmenter), f"{_TO_BUCKET}, marks binary")
+    segments = at_blocks(repeated, partial(_send_segments, segmenter), f"{_TO_BUCKET}, marks binary")
     marks = _at_buckets(segments, partial(_mark_repeats, segmenter))
-    return _at_blocks(blocks, marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
+    return at_blocks(marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
+
+
+def _store_blocks(texts: DataFrame) -> DataFrame:
+    """Write the compressed blocks to the shared workspace, each as a row group that a task can fetch alone."""
+    spark = texts.sparkSession
+    packed = texts.mapInArrow(partial(_pack_blocks, BLOCK_BYTES), _BLOCK)
+    numbered, folder = packed.withColumn("block", F.monotonically_increasing_id()), new_folder(spark, "text-blocks")
+    layout = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False, "compression": "none"}
+    numbered.write.options(**layout).parquet(folder)
+    return spark.read.schema(numbered.schema).parquet(folder)
 
 
 def _at_buckets(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
@@ -84,12 +102,6 @@ def _at_buckets(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) ->
     return answers
 
 
-def _at_blocks(blocks: DataFrame, answers: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Apply ``step`` to every block's row and the answers addressed to it."""
-    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return met.applyInArrow(lambda block, received: step(block, received), schema)
-
-
 @dataclass(frozen=True)
 class _Block:
     """Whole texts, concatenated."""
@@ -100,10 +112,19 @@ class _Block:
     data: bytes
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch, i: int = 0) -> "_Block":
+    def of(cls, rows: pa.Table | pa.RecordBatch, i: int) -> "_Block":
         data = zstandard.decompress(rows["data"][i].as_py())
         return cls(rows["block"][i].as_py(), rows["ids"][i].values, rows["lengths"][i].values.to_numpy(), data)
 
+    @classmethod
+    def at(cls, address: pa.Table) -> "_Block":
+        file_system, path = file_system_of(unquote(address["file_path"][0].as_py()))
+        row = address["row_index"][0].as_py()
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            starts = offsets_of([file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)])
+            group = np.searchsorted(starts, row, "right") - 1
+            return cls.of(file.read_row_group(group, use_threads=False), row - starts[group])
+
     def places(self, segmenter: Segmenter) -> np.ndarray:
         return segmenter.places(self.data, self.lengths, self.ids.is_valid().to_numpy(False))
 
@@ -153,7 +174,7 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         for part in slices_within(lengths + _TEXT_OVERHEAD, block_bytes):
             data, n_texts = b"".join(utf8_bytes(batch["text"][part])), [part.stop - part.start]
             listed = {"ids": list_array(batch["id"][part], n_texts), "lengths": list_array(lengths[part], n_texts)}
-            yield pa.record_batch(listed | {"n_bytes": [len(data)], "data": [zstandard.compress(data, 1)]})
+            yield pa.record_batch(listed | {"n_bytes": [len(data)], "data": [zstandard.compress(data, 2)]})
 
 
 def _count_anchors(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +199,8 @@ def _find_repeated(hot_count: int, messages: pa.Table) -> pa.Table:
     return _to_blocks(replies, messages["block"].to_numpy()[sender[repeated]])
 
 
-def _send_segments(segmenter: Segmenter, rows: pa.Table, replies: pa.Table) -> pa.Table:
+def _send_segments(segmenter: Segmenter, block: _Block, replies: pa.Table) -> pa.Table:
     """A block's distinct segments with repeated anchors, by bucket. The marks for its own copies ride along."""
-    block = _Block.of(rows)
     repeated, _ = _unpack(replies["records"], _REPEATED)
     places = block.places(segmenter)
 
@@ -264,9 +284,8 @@ def _repeated_windows(segments: np.ndarray, segmenter: Segmenter) -> tuple[np.nd
     return rivals[row[removed[starts]]], shift[removed[starts]], lengths
 
 
-def _cut(window: int, rows: pa.Table, messages: pa.Table) -> pa.Table:
+def _cut(window: int, block: _Block, messages: pa.Table) -> pa.Table:
     """Apply a block's marks and unpack it into one row per text."""
-    block = _Block.of(rows)
     marks, _ = _unpack(messages["records"], _MARK)
     removals, echoes = marks[marks["like"] == _REMOVED], marks[marks["like"] != _REMOVED]
     opens_repeat = np.zeros(len(block.data), bool)
