@@ -49,7 +49,9 @@ FROM linked
 """
 
 DECONTAMINATION = f"""
-WITH items AS (SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+WITH items AS (
+    SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
+),
 windows AS (
     SELECT item, n, unnest(list_transform(range(1, len(words) - n + 2), lambda i: words[i:i + n - 1])) AS passage
     FROM items WHERE n > 0

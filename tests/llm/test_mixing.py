@@ -20,7 +20,8 @@ def corpus(n: int = 6000) -> list[tuple]:
     for doc_id in range(n):
         source = chance.choices(["web", "books", None, "unwanted"], [6, 2, 2, 1])[0]
         lang = chance.choices(["en", "de"], [8 if source == "web" else 2, 2])[0]
-        rows.append((doc_id, source, lang, int(chance.random() < (0.3 if lang == "en" else 0.6)), chance.randint(1, 99)))
+        topic = int(chance.random() < (0.3 if lang == "en" else 0.6))
+        rows.append((doc_id, source, lang, topic, chance.randint(1, 99)))
     return rows
 
 

@@ -28,7 +28,8 @@ def judged(spark, captures: list[tuple], entries: list[tuple]):
 def replayed(entries: list[tuple], host: str, path: str, when: int | None) -> tuple:
     """Replay the log up to the fetch time, and let the most specific entry that is left decide."""
     when, state = when or 99, {}
-    for name, pattern, action, start, end in sorted(entries, key=lambda e: (e[3] or 0, STRENGTH.index(e[2]), e[4] or 100)):
+    in_order = sorted(entries, key=lambda entry: (entry[3] or 0, STRENGTH.index(entry[2]), entry[4] or 100))
+    for name, pattern, action, start, end in in_order:
         if (start or 0) <= when:
             state[name, pattern] = action if when < (end or 100) else "remove"
     covering = []
@@ -51,7 +52,8 @@ def test_matches_replaying_the_log(spark, salted, broadcast_bytes):
         + (chance.choice(days), chance.choice([None] * 12 + days))
         for _ in range(90)
     ]
-    places = [(chance.choices(hosts, [9, 3, 3, 3, 3, 1])[0], chance.choice(paths), chance.choice(days)) for _ in range(600)]
+    visited = chance.choices(hosts, [9, 3, 3, 3, 3, 1], k=600)
+    places = [(host, chance.choice(paths), chance.choice(days)) for host in visited]
     captures = [(i, f"https://{host}{path}", when) for i, (host, path, when) in enumerate(places)]
     with patch("lentigo.llm.url_filters.MAX_BROADCAST_BYTES", broadcast_bytes):
         found = judged(spark, captures, entries + entries[:20]).select("page_id", "blocked", "list_name", "pattern")
@@ -77,7 +79,7 @@ def test_spellings_of_a_url_and_odd_rows(spark):
 
 
 def test_an_interval_ends_at_the_next_entry_or_its_expiry(spark):
-    log = [("p", "a.test", action, day(start), day(end)) for action, start, end in [("block", 2, 9), ("remove", 4, None)]]
+    log = [("p", "a.test", "block", day(2), day(9)), ("p", "a.test", "remove", day(4), None)]
     log += [("p", "a.test", "block", day(6), day(8)), ("q", "a.test", "allow", None, None)]
     intervals = validity_intervals(small_frame(spark, log, ENTRY)).toArrow().to_pylist()
     expected = [("p", "block", day(2), day(4)), ("p", "block", day(6), day(8)), ("q", "allow", None, None)]

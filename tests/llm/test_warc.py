@@ -29,7 +29,8 @@ def stored_member(data: bytes) -> bytes:
 def test_round_trip_with_revisits(spark, salted, tmp_path, gzip_level):
     chance = random.Random(18)
     hot, exactly_100, just_99 = prose(chance, 50), "é" * 50, "x" * 99
-    htmls = [*[hot] * 30, *[exactly_100, just_99, *ODD_TEXTS] * 2, record(b"inner").decode() * 9, prose(chance, 200_000)]
+    htmls = [*[hot] * 30, *[exactly_100, just_99, *ODD_TEXTS] * 2]
+    htmls += [record(b"inner").decode() * 9, prose(chance, 200_000)]
     rows = [(100 - i, f"http://a.test/{i}", html) for i, html in enumerate(htmls)]
     rows += [rows[0], rows[29], (None, None, hot), (500, "http://a.test/\r\nWARC-Type: forged", "x")]
     folder = str(tmp_path / "with space%20")
@@ -65,14 +66,15 @@ def test_records_inside_payloads_are_not_reachable(spark, tmp_path, split_bytes)
         inner_archive = b"".join(wrap(record(b"inner %d" % i)) for i in range(6))
         # This one ends together with its host, so its successor is a real record.
         rejoining = b"x" + record(b"tail")[:-4]
-        blocks = [b"first", inner_archive, rejoining, b"", record(b"cut", 10**9), b"WARC/1.1\r\n\x1f\x8b\x08" * 5, b"last"]
+        bare_magic = b"WARC/1.1\r\n\x1f\x8b\x08" * 5
+        blocks = [b"first", inner_archive, rejoining, b"", record(b"cut", 10**9), bare_magic, b"last"]
         members = [wrap(record(block)) for block in blocks]
         (tmp_path / name).write_bytes(b"".join(members))
         expected += [(name, sum(map(len, members[:i])), block) for i, block in enumerate(blocks)]
     (tmp_path / "empty.warc").touch()
     (tmp_path / "notes.txt").write_bytes(record(b"not an archive"))
-    found = [(Path(r.file).name, r.offset, bytes(r.payload)) for r in read_warc(spark, str(tmp_path), split_bytes).collect()]
-    assert sorted(found) == sorted(expected)
+    found = read_warc(spark, str(tmp_path), split_bytes).collect()
+    assert sorted((Path(own.file).name, own.offset, bytes(own.payload)) for own in found) == sorted(expected)
 
 
 def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
