@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, found with banded MinHash and odd sketches.
 
 1. Documents with equal shingle sets collapse into the one with the smallest id.
-2. In every band's bucket, the smallest id is compared with the other members. That is linear work, and
-   it connects a group of near copies of any size.
-3. In buckets that still span several components, the members outside the largest are compared with
-   all others. So every pair that shares a bucket is either connected already or examined.
+2. In every band's bucket, two pivots, the smallest id and the smallest set, are compared with the other
+   members. That is linear work, and it connects a group of near copies of any size.
+3. Crowded buckets that still span several components, such as those of a common template, lose the
+   members with too many shingles of their own to be linked with anything there. That bound is exact.
+4. The remaining members outside a bucket's largest component are compared with its others. So every
+   pair that shares a bucket is connected already, ruled out by the bound, or examined.
 
 Buckets are cut into tiles of bounded size. A tile first sees only sketches. Texts then travel just
 for members with a likely partner, links are confirmed on their full sets, and only links that join
@@ -85,7 +87,12 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: Similarity, store: S
     first_links = _confirmed_links(around_pivots, contenders, similarity, store)
     components = connected_components(first_links, store)
     release_shuffles(signed.sparkSession)
-    other_links = _confirmed_links(_unsettled(members, components, store), contenders, similarity, store)
+
+    others = members.where(~F.col("is_pivot")).join(components.withColumnRenamed("node", "id"), "id", "left")
+    unsettled, crowded = _unsettled(others.withColumn("component", F.coalesce("component", "id")), store)
+    if not crowded.isEmpty():
+        unsettled, _ = _unsettled(_within_reach(unsettled, contenders, similarity), store)
+    other_links = _confirmed_links(unsettled, contenders, similarity, store)
 
     repeated = sets.where(F.col("n_copies") > 1)
     copies = join_salted(
@@ -107,26 +114,56 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
     """The members of every bucket that has several: (bucket, id, load, member_load, is_pivot)."""
     entries = sets.select(F.explode("bands").alias("bucket"), "id", (F.col("n_shingles") + _MEMBER_LOAD).alias("load"))
-    totals = [F.count("*").alias("size"), F.min("id").alias("pivot"), F.sum("load").alias("member_load")]
-    shared = store(entries.groupBy("bucket").agg(*totals).where(F.col("size") > 1))
+    # The bits of the load come first and a hash of the id breaks ties, so the aggregate stays fixed-width.
+    entries = entries.withColumn("rank", F.shiftleft("load", 32) + F.hash("id"))
+    pivots = [F.min("id").alias("least_id"), F.min("rank").alias("least_rank")]
+    totals = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("member_load"), *pivots)
+    shared = store(totals.where(F.col("size") > 1))
     members = join_salted(entries, shared.drop("size"), "bucket", shared.select("bucket", "size"), "id")
-    return store(members.withColumn("is_pivot", F.col("id") == F.col("pivot")).drop("pivot"))
+    is_pivot = (F.col("id") == F.col("least_id")) | (F.col("rank") == F.col("least_rank"))
+    return store(members.select("bucket", "id", "load", "member_load", is_pivot.alias("is_pivot")))
 
 
-def _unsettled(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The buckets that span several components without their pivots. Members outside the largest one probe."""
-    others = members.where(~F.col("is_pivot")).join(components.withColumnRenamed("node", "id"), "id", "left")
-    labelled = store(others.select("bucket", "id", "load", F.coalesce("component", "id").alias("component")))
-    parts = labelled.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
+def _unsettled(members: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that span several components, and those of these buckets that are crowded.
+
+    The members outside a bucket's largest component probe. A bucket is crowded if that takes more than a tile.
+    """
+    labelled = store(members.select("bucket", "id", "load", "component"))
+    parts = labelled.groupBy("bucket", "component").agg(
+        F.sum("load").alias("load"), F.min("load").alias("least_load"), F.count("*").alias("size")
+    )
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         F.sum("load").alias("member_load"),
         (F.sum("load") - F.max("load")).alias("probe_load"),
+        F.min("least_load").alias("least_load"),
         F.sum("size").alias("size"),
     )
-    mixed = store(buckets.where(F.col("probe_load") > 0))
+    is_crowded = F.col("probe_load") / TILE_LOAD * F.col("member_load") > TILE_LOAD
+    mixed = store(buckets.where(F.col("probe_load") > 0).withColumn("is_crowded", is_crowded))
     joined = join_salted(labelled, mixed.drop("size"), "bucket", mixed.select("bucket", "size"), "id")
-    return joined.withColumn("probes", F.col("component") != F.col("largest"))
+    return joined.withColumn("probes", F.col("component") != F.col("largest")), mixed.where("is_crowded")
+
+
+def _within_reach(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members of crowded buckets that share too few shingles for a link even with the smallest set there.
+
+    A link needs ``100 * common >= min_percent * (size + other_size - common)``, and a document has no more in
+    common with any other than the shingles that occur again in the crowded buckets at all.
+    """
+    suspects = contenders.join(members.where("is_crowded"), "id", "left_semi")
+    shingles_of = text_udf(members.sparkSession, similarity.shingle_lists, "array<long>")
+    shingles = suspects.select("id", F.explode(shingles_of("text")).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+    own = holders.where(F.col("id") == F.col("last_id")).groupBy("id").agg(F.count("*").alias("n_own"))
+    # The shingles of an id with several texts cannot be told apart here, so it is not bounded.
+    with_one_text = contenders.groupBy("id").count().where(F.col("count") == 1)
+    bounded = members.join(own.join(with_one_text, "id", "left_semi"), "id", "left")
+    size, least_size = (F.col(load) - _MEMBER_LOAD for load in ("load", "least_load"))
+    common = size - F.coalesce("n_own", F.lit(0))
+    may_link = 100 * common >= similarity.min_percent * (size + F.greatest(least_size - common, F.lit(0)))
+    return bounded.where(~F.col("is_crowded") | may_link)
 
 
 def _confirmed_links(members: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store) -> DataFrame:

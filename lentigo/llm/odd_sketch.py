@@ -54,6 +54,11 @@ class Similarity:
         sizes = np.maximum(counts - padding, counts > 0)
         return [_distinct(shingles[start : start + size]) for start, size in zip(offsets_of(counts + padding), sizes)]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """``shingle_sets`` as a column."""
+        sets = self.shingle_sets(texts)
+        return list_array(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
+
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """Per text: the size and a 128-bit fingerprint of its set, a bucket per band, and its odd sketch."""
         sets = self.shingle_sets(texts)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lentigo.llm import near_dedup
 from lentigo.llm.components import connected_components
 from lentigo.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from lentigo.llm.odd_sketch import Similarity
@@ -57,7 +58,7 @@ def hard_corpus() -> list[tuple]:
     return [*rows, rows[0], rows[0], (None, variants[0]), (None, None), (rows[1][0], chain[0])]
 
 
-@pytest.mark.parametrize("tile_load", [10_000, 500_000])
+@pytest.mark.parametrize("tile_load", [5_000, 500_000])
 def test_matches_brute_force(spark, salted, tile_load):
     rows = hard_corpus()
     with patch("lentigo.llm.near_dedup.TILE_LOAD", tile_load):
@@ -65,6 +66,22 @@ def test_matches_brute_force(spark, salted, tile_load):
     assert sorted_tuples(found) == sorted_tuples(brute_force(rows))
 
 
+def test_pages_of_one_template_are_settled_without_comparing_them_pairwise(spark):
+    chance = random.Random(19)
+    template = random_words(chance, 104)
+    rows = [(i, " ".join(template + random_words(chance, chance.randint(12, 45)))) for i in range(400)]
+    n_probes, seats = [], near_dedup._seats
+
+    def counting_probes(members):
+        n_probes.append(members.where("probes").count())
+        return seats(members)
+
+    with patch.multiple(near_dedup, TILE_LOAD=10_000, _seats=counting_probes):
+        found = near_duplicate_groups(documents(spark, rows)).collect()
+    assert sorted_tuples(found) == sorted_tuples(brute_force(rows))
+    assert sum(n_probes) < len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(2), 100)
     docs = documents(spark, [(3, text), (3, text), (5, text + " more"), (4, None), (6, None), (None, text)])
