@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.llm.decontamination import drop_contaminated
+from lentigo.llm.expressions import WORD
 from lentigo.llm.jobs import TEMPERED_MARGINS, read_documents
 from lentigo.llm.language_id import fit_language_model, keep_identified
 from lentigo.llm.line_dedup import drop_shared_lines
@@ -31,9 +32,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten documents or more share, and recount ``n_chars``. Every row stays, even if emptied."""
+    """Remove the lines that ten documents or more share, and recount ``n_chars``.
+
+    A document that had nothing else, and is left without a word, goes.
+    """
     cleaned = drop_shared_lines(docs.select(DOCUMENT_COLUMNS))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    remaining = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
+    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
