@@ -6,7 +6,7 @@ import pytest
 
 from lentigo.session import build_session
 from tests.odd_data import write_odd_tables
-from tests.support import changed_settings, paths_of_large_tables
+from tests.support import changed_settings, paths_of_large_tables, success_markers_off
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +52,12 @@ def sql_settings(spark):
         yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
+@pytest.fixture
+def no_success_markers(spark):
+    with success_markers_off(spark):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     with paths_of_large_tables(spark):

@@ -135,5 +135,16 @@ def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def success_markers_off(spark: SparkSession) -> Iterator[None]:
+    """Imitate a cluster whose output committer writes no marker files."""
+    setting, hadoop = "mapreduce.fileoutputcommitter.marksuccessfuljobs", spark._jsc.hadoopConfiguration()
+    hadoop.set(setting, "false")
+    try:
+        yield
+    finally:
+        hadoop.unset(setting)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from lentigo.imaging import effects, png
-from lentigo.imaging.augment import RECIPE_1, augment_images
+from lentigo.imaging.augment import RECIPE_1, RECIPE_1_DRAWS, augment_images, with_recipe_1_draws
 from lentigo.imaging.views import CELL_MEANS, MIDDLE_ROW, TENSOR
 from lentigo.operators.frames import small_frame
 from lentigo.plans import images as jobs
 from lentigo.plans.sampling import epoch_samples
+from lentigo.sources.tables import read_images
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
@@ -164,6 +165,58 @@ def test_recipe_1_augments_what_the_epochs_draw_as_planned(spark, odd_dir):
             assert np.isclose(tensor, black, atol=1e-4).all(axis=0).sum() >= 24 * 24
 
 
+def plain_recipe_1(image, applied, draw):
+    """One image through the steps that it drew, which are spelled out here once more in their order."""
+    steps = {
+        "transpose": (lambda x: x.transpose(0, 1, 3, 2),),
+        "vflip": (lambda x: np.flip(x, 2),),
+        "hflip": (lambda x: np.flip(x, 3),),
+        "brightness": (effects.add_brightness, "shift"),
+        "contrast": (effects.multiply, "factor"),
+        "motion_blur": (effects.motion_blur, "reach", "angle"),
+        "median_blur": (effects.median_blur, "reach"),
+        "gaussian_blur": (effects.gaussian_blur, "sigma"),
+        "noise": (effects.add_noise, "variance", "seed"),
+        "optical": (effects.distort_optically, "strength"),
+        "grid": (effects.distort_grid, "seed"),
+        "elastic": (effects.distort_elastically, "seed"),
+        "clahe": (effects.equalize_locally, "clip_limit"),
+        "hue_saturation": (effects.shift_colours, "hue", "saturation", "value"),
+        "shift_scale_rotate": (effects.shift_scale_rotate, "down", "right", "scale", "angle"),
+    }
+    stack = image.transpose(2, 0, 1)[None]
+    for name, (effect, *parameters) in steps.items():
+        if name in applied:
+            stack = effect(stack.astype(np.float32, order="C"), *(np.array([draw[name, p]]) for p in parameters))
+    resized = brute_force.resize(stack[0].transpose(1, 2, 0), 128)
+    if "cutout" in applied:
+        y, x = (round(draw["cutout", axis]) for axis in "yx")
+        resized[max(y - 24, 0) : y + 24, max(x - 24, 0) : x + 24] = 0
+    return brute_force.tensor_of(resized)
+
+
+def test_recipe_1_does_what_its_draws_say(spark, odd_dir):
+    originals = readable(odd_dir, "train_images")
+    samples = read_images(spark, odd_dir, "train").selectExpr("*", "0 AS epoch")
+    drawn = by_key(with_recipe_1_draws(samples.drop("content"), seed=42), "image_id")
+    rows = rows_of(augment_images(samples, 1, views=[CELL_MEANS, MIDDLE_ROW]).where("readable"))
+    assert {name for row in rows for name in row["applied"]} == {step.name for _, steps in RECIPE_1 for step in steps}
+    for row in rows:
+        draw = dict(zip(RECIPE_1_DRAWS, drawn[row["image_id"]]["draws"], strict=True))
+        expected = plain_recipe_1(originals[row["image_id"]], row["applied"], draw)
+        np.testing.assert_allclose(row["cell_means"], brute_force.cell_means(expected), atol=1e-3)
+        np.testing.assert_allclose(row["middle_row"], expected[:, 64].ravel(), atol=1e-3)
+
+
+@pytest.mark.parametrize("side", [8, 12, 128])
+def test_equalisation_is_local_at_every_size(side):
+    image = random_stack(side, side, n=1)
+    changed = np.concatenate([image[..., : side // 2], image[..., side // 2 :] / 4], axis=3)
+    before, after = (effects.equalize_locally(stack, np.array([4.0]))[..., : side // 4] for stack in (image, changed))
+    assert np.array_equal(before, after)
+    assert not np.allclose(before, image[..., : side // 4])
+
+
 def plain_recipe_2(image, draw):
     top, left = draw["crop_top"], draw["crop_left"]
     box = brute_force.resize(image, 144)[top : top + draw["crop_height"], left : left + draw["crop_width"]]
