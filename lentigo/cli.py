@@ -5,6 +5,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +32,13 @@ from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import DATASETS
 from lentigo.streaming import intake, live_scoring, monitoring
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _DATA_MODULES = (ingest, cleaning, categories, features, sampling, images, epochs, blending, evaluation, registry)
 _JOB_MODULES = (*_DATA_MODULES, first_stage, second_stage, training, scoring, intake, monitoring, live_scoring)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> Jobs:
     """The public functions that need only a session and a data folder, by name."""
 
     def is_job(name: str, function: Callable) -> bool:
@@ -43,15 +47,15 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and is_job(name, member)
     }
 
 
-def run_job(spark: SparkSession, job: str, data_dir: str, output_dir: str | None, options: dict) -> None:
+def run_job(jobs: Jobs, spark: SparkSession, job: str, data_dir: str, output_dir: str | None, options: dict) -> None:
     """Run a job. Its result is written to ``result`` in the output folder or, without one, shown."""
-    function = find_jobs()[job]
+    function = jobs[job]
     if "output_dir" in inspect.signature(function).parameters:
         options = options | {"output_dir": output_dir}
     result = function(spark, data_dir, **options)
@@ -61,10 +65,25 @@ def run_job(spark: SparkSession, job: str, data_dir: str, output_dir: str | None
         result.show()
 
 
+def new_parser(program: str, description: str) -> argparse.ArgumentParser:
+    """A parser for ``execute``, with the options that all commands share."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    return parser
+
+
+def add_run_options(parser: argparse.ArgumentParser, jobs: Jobs) -> None:
+    """Make a parser run any one of ``jobs``."""
+    parser.set_defaults(action=partial(run_job, jobs))
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of: %(choices)s")
+    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
+    parser.add_argument("--output-dir", help="where the job's outputs and result go; without it the result is shown")
+    parser.add_argument("--options", type=json.loads, default={}, help='keyword arguments as JSON: {"seed": 7}')
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Each command's options are the keyword arguments of its ``action``."""
-    parser = argparse.ArgumentParser(prog="lentigo", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser = new_parser(__package__, __doc__)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable, summary: str, needs_output: bool = True) -> argparse.ArgumentParser:
@@ -105,16 +124,18 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--single-file", action="store_true", help="write one CSV file in order of id")
         sub.add_argument("--id-column", default="image_id", help="the header of the submission's ids")
 
-    run = command("run", run_job, "run any single job", False)
-    run.add_argument("job", choices=find_jobs(), metavar="job", help="one of: %(choices)s")
-    run.add_argument("--output-dir", help="where the job's outputs and its result go; without it the result is shown")
-    run.add_argument("--options", type=json.loads, default={}, help='keyword arguments as JSON: {"seed": 7}')
+    add_run_options(commands.add_parser("run", help="run any single job"), find_jobs())
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, logging where it writes and what it reports."""
-    arguments = vars(build_parser().parse_args(argv))
+    """Run one command."""
+    execute(build_parser(), argv)
+
+
+def execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Call the ``action`` that the arguments choose, logging where it writes and what it reports."""
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     action, master = arguments.pop("action"), arguments.pop("master")
