@@ -72,6 +72,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def binary_array(data: bytes, lengths: np.ndarray) -> pa.BinaryArray:
+    """``data`` cut into strings of the given lengths, without copying."""
+    offsets = offsets_of(lengths).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers in which every bit depends on all others (SplitMix64's)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -66,11 +66,12 @@ class Segmenter:
         starts = ranges(places["start"], places["n_windows"])
         return _places(self._keys(_string_hashes(eight_byte_windows(data), starts, self.window)), starts, 1, 0)
 
-    def records(self, padded: np.ndarray, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """``places`` with their documents and bytes. ``padded`` is the data followed by ``reach`` zeros."""
+    def records(self, data: bytes, places: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """``places`` with their documents and bytes."""
         records = np.empty(len(places), self.record)
         records[list(PLACE.names)], records["document"] = places, documents
         width = self.window + self.reach - 1
+        padded = np.frombuffer(data + bytes(width), np.uint8)
         is_inside = np.arange(width) < places["n_windows"][:, None] + (self.window - 1)
         records["bytes"] = sliding_window_view(padded, width)[places["start"]] * is_inside
         return records

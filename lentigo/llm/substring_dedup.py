@@ -1,7 +1,7 @@
 """Removing passages that repeat an earlier document, found in a partitioned suffix array.
 
 Texts are packed into blocks, which are stored once and never shuffled, and the suffix array is
-partitioned into buckets by anchor (see ``segments``). Both have bounded sizes and exchange packed records:
+partitioned into buckets by anchor (see ``segments``). Both have bounded sizes and exchange ``parcels``:
 
 1. Blocks tell the buckets which anchors they hold, and learn which occur more than once. A suffix with
    a unique anchor repeats nothing, so most of the text never travels.
@@ -24,8 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lentigo.llm.batches import list_array, offsets_of, ranges, runs, slices_within, tally, utf8_bytes
+from lentigo.llm.batches import binary_array, list_array, offsets_of, ranges, runs, slices_within, tally, utf8_bytes
 from lentigo.llm.expressions import text_of
+from lentigo.llm.parcels import PARCEL, pack, unpack
 from lentigo.llm.segments import Segmenter
 from lentigo.llm.suffix_sort import equal_suffix_classes
 from lentigo.session import shuffle_partitions
@@ -45,8 +46,6 @@ _MARK = np.dtype([("start", "<i4"), ("n_windows", "<i2"), ("like", "<i4")])
 _REMOVED = -1
 
 _BLOCK = "ids array<long>, lengths array<long>, n_bytes long, data binary"
-_TO_BUCKET = "bucket long, block long, records binary"
-_TO_BLOCK = "block long, records binary"
 _RESULT = "id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
@@ -74,13 +73,13 @@ def remove_repeated_passages(
     n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
 
     def at_blocks(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
-        addresses = blocks.select("block", F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        own, addressed = (side.repartition(n_tasks, "block").groupBy("block") for side in (addresses, answers))
-        return own.cogroup(addressed).applyInArrow(lambda address, received: step(_Block.at(address), received), schema)
+        directory = blocks.selectExpr("block AS address", "_metadata.file_path", "_metadata.row_index")
+        entries, parcels = (side.repartition(n_tasks, "address").groupBy("address") for side in (directory, answers))
+        return entries.cogroup(parcels).applyInArrow(lambda entry, received: step(_Block.at(entry), received), schema)
 
-    counts = blocks.mapInArrow(partial(_count_anchors, segmenter), _TO_BUCKET)
+    counts = blocks.mapInArrow(partial(_count_anchors, segmenter), PARCEL)
     repeated = _at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
-    segments = at_blocks(repeated, partial(_send_segments, segmenter), f"{_TO_BUCKET}, marks binary")
+    segments = at_blocks(repeated, partial(_send_segments, segmenter), f"{PARCEL}, are_marks boolean")
     marks = _at_buckets(segments, partial(_mark_repeats, segmenter))
     return at_blocks(marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
 
@@ -95,10 +94,11 @@ def _store_blocks(texts: DataFrame) -> DataFrame:
     return spark.read.schema(numbered.schema).parquet(folder)
 
 
-def _at_buckets(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Let every bucket answer its messages. The small answers are kept, and the shuffle is freed."""
-    answers = materialize(messages.groupBy("bucket").applyInArrow(lambda received: answer(received), _TO_BLOCK))
-    release_shuffles(messages.sparkSession)
+def _at_buckets(parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """Let every bucket answer its parcels. The small answers are kept, and the shuffle is freed."""
+    buckets = parcels.groupBy("address")
+    answers = materialize(buckets.applyInArrow(lambda key, received: answer(key[0].as_py(), received), PARCEL))
+    release_shuffles(parcels.sparkSession)
     return answers
 
 
@@ -117,9 +117,9 @@ class _Block:
         return cls(rows["block"][i].as_py(), rows["ids"][i].values, rows["lengths"][i].values.to_numpy(), data)
 
     @classmethod
-    def at(cls, address: pa.Table) -> "_Block":
-        file_system, path = file_system_of(unquote(address["file_path"][0].as_py()))
-        row = address["row_index"][0].as_py()
+    def at(cls, entry: pa.Table) -> "_Block":
+        file_system, path = file_system_of(unquote(entry["file_path"][0].as_py()))
+        row = entry["row_index"][0].as_py()
         with pq.ParquetFile(path, filesystem=file_system) as file:
             starts = offsets_of([file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)])
             group = np.searchsorted(starts, row, "right") - 1
@@ -132,35 +132,6 @@ class _Block:
         return np.searchsorted(offsets_of(self.lengths), offsets, "right") - 1
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """Records field by field, compressed."""
-    return zstandard.compress(b"".join(records[name].tobytes() for name in records.dtype.names), 1)
-
-
-def _unpack(messages: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all messages, and the number of each record's message."""
-    packed = messages.to_pylist()
-    sizes = np.array([zstandard.frame_content_size(message) // dtype.itemsize for message in packed], np.int64)
-    records = np.empty(sizes.sum(), dtype)
-    for message, start, size in zip(packed, offsets_of(sizes), sizes):
-        data = zstandard.decompress(message)
-        for name, (field, offset) in dtype.fields.items():
-            records[name][start : start + size] = np.frombuffer(data, field, size, offset * size)
-    return records, np.repeat(np.arange(len(packed), dtype=np.int32), sizes)
-
-
-def _split(records: np.ndarray, addresses: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(addresses, kind="stable")
-    starts, _ = runs(addresses[order])
-    return dict(zip(addresses[order[starts]].tolist(), np.split(records[order], starts[1:])))
-
-
-def _to_blocks(records: np.ndarray, blocks: np.ndarray) -> pa.Table:
-    parts = _split(records, blocks)
-    packed = pa.array(map(_pack, parts.values()), pa.binary())
-    return pa.table({"block": pa.array(parts, pa.int64()), "records": packed})
-
-
 def _records(dtype: np.dtype, first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     records = np.empty(len(first), dtype)
     for name, values in zip(dtype.names, (first, *others), strict=True):
@@ -182,26 +153,23 @@ def _count_anchors(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> I
         for i in range(len(batch)):
             block = _Block.of(batch, i)
             keys, counts = tally(block.places(segmenter)["key"])
-            if parts := _split(_records(_COUNT, keys, np.minimum(counts, 0xFFFF)), keys >> 32):
-                records = list(map(_pack, parts.values()))
-                yield pa.record_batch({"bucket": list(parts), "block": [block.number] * len(parts), "records": records})
+            yield from pack(_records(_COUNT, keys, np.minimum(counts, 0xFFFF)), keys >> 32, block.number).to_batches()
 
 
-def _find_repeated(hot_count: int, messages: pa.Table) -> pa.Table:
+def _find_repeated(hot_count: int, bucket: int, parcels: pa.Table) -> pa.Table:
     """Tell each block which of its anchors in this bucket occur more than once, and which are hot."""
-    counts, sender = _unpack(messages["records"], _COUNT)
+    counts, senders = unpack(parcels, _COUNT)
     order = np.argsort(counts["hash"])
     starts, sizes = runs(counts["hash"][order])
     totals = np.repeat(np.add.reduceat(counts["n"][order], starts, dtype=np.int64), sizes)
     repeated = order[totals > 1]
-    keys = messages["bucket"][0].as_py() << 32 | counts["hash"][repeated].astype(np.int64)
-    replies = _records(_REPEATED, keys, totals[totals > 1] >= hot_count)
-    return _to_blocks(replies, messages["block"].to_numpy()[sender[repeated]])
+    keys = bucket << 32 | counts["hash"][repeated].astype(np.int64)
+    return pack(_records(_REPEATED, keys, totals[totals > 1] >= hot_count), senders[repeated], bucket)
 
 
-def _send_segments(segmenter: Segmenter, block: _Block, replies: pa.Table) -> pa.Table:
-    """A block's distinct segments with repeated anchors, by bucket. The marks for its own copies ride along."""
-    repeated, _ = _unpack(replies["records"], _REPEATED)
+def _send_segments(segmenter: Segmenter, block: _Block, answers: pa.Table) -> pa.Table:
+    """A block's distinct segments with repeated anchors, by bucket. The marks for its own copies go along."""
+    repeated, _ = unpack(answers, _REPEATED)
     places = block.places(segmenter)
 
     def with_anchor_in(chosen: np.ndarray) -> np.ndarray:
@@ -210,40 +178,40 @@ def _send_segments(segmenter: Segmenter, block: _Block, replies: pa.Table) -> pa
     dealt_singly = segmenter.single_windows(block.data, with_anchor_in(repeated["is_hot"]))
     places = np.concatenate([with_anchor_in(~repeated["is_hot"]), dealt_singly])
     places = places[np.argsort(places["key"])]
-    padded, ids = np.frombuffer(block.data + bytes(segmenter.reach), np.uint8), block.ids.fill_null(0).to_numpy()
-    messages = []
+    documents, first = block.ids.fill_null(0).to_numpy()[block.text_at(places["start"])], np.arange(len(places))
     for start in range(0, len(places), _SEGMENTS_AT_ONCE):
-        part = places[start : start + _SEGMENTS_AT_ONCE]
-        segments = segmenter.records(padded, part, ids[block.text_at(part["start"])])
-        first = _first_equal_segments(segments)
-        is_copy = first != np.arange(len(first))
-        like = np.where(segments["document"] > segments["document"][first], _REMOVED, part["start"][first])
-        marks = _records(_MARK, part["start"], part["n_windows"], like)
-        for bucket, members in _split(np.arange(len(part)), part["key"] >> 32).items():
-            sent, settled = segments[members[~is_copy[members]]], marks[members[is_copy[members]]]
-            messages.append({"bucket": bucket, "block": block.number, "records": _pack(sent), "marks": _pack(settled)})
-    schema = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "records": pa.binary(), "marks": pa.binary()})
-    return pa.Table.from_pylist(messages, schema)
-
-
-def _mark_repeats(segmenter: Segmenter, messages: pa.Table) -> pa.Table:
+        part = slice(start, start + _SEGMENTS_AT_ONCE)
+        first[part] = start + _first_equal_segments(segmenter.records(block.data, places[part], documents[part]))
+    is_copy = first != np.arange(len(places))
+    segments = segmenter.records(block.data, places[~is_copy], documents[~is_copy])
+    like = np.where(documents > documents[first], _REMOVED, places["start"][first])
+    marks = _records(_MARK, places["start"], places["n_windows"], like)[is_copy]
+
+    def parcels(records: np.ndarray, are_marks: bool) -> pa.Table:
+        packed = pack(records, places["key"][is_copy == are_marks] >> 32, block.number)
+        return packed.append_column("are_marks", pa.repeat(are_marks, len(packed)))
+
+    return pa.concat_tables([parcels(segments, False), parcels(marks, True)])
+
+
+def _mark_repeats(segmenter: Segmenter, bucket: int, parcels: pa.Table) -> pa.Table:
     """Sort one bucket's suffixes, a few anchors at a time, and mark those that repeat an earlier document."""
-    segments, sender = _unpack(messages["records"], segmenter.record)
-    found = [_unpack(messages["marks"], _MARK)]
+    segments, senders = unpack(parcels.filter(~pc.field("are_marks")), segmenter.record)
+    found = [unpack(parcels.filter(pc.field("are_marks")), _MARK)]
     by_key = np.argsort(segments["key"])
     _, sizes = runs(segments["key"][by_key])
     borders = offsets_of(sizes)
     for anchors in slices_within(sizes, _SEGMENTS_AT_ONCE):
         members = by_key[borders[anchors.start] : borders[anchors.stop]]
-        part = segments[members]
+        part = segments.take(members)
         is_copy = part["document"] > part["document"][_first_equal_segments(part)]
         copies, rest = part[is_copy], part[~is_copy]
-        found.append((_records(_MARK, copies["start"], copies["n_windows"], _REMOVED), sender[members[is_copy]]))
+        found.append((_records(_MARK, copies["start"], copies["n_windows"], _REMOVED), senders[members[is_copy]]))
         segment, shift, n_windows = _repeated_windows(rest, segmenter)
         marks = _records(_MARK, rest["start"][segment] + shift, n_windows, _REMOVED)
-        found.append((marks, sender[members[~is_copy][segment]]))
-    marks, senders = map(np.concatenate, zip(*found))
-    return _to_blocks(marks, messages["block"].to_numpy()[senders])
+        found.append((marks, senders[members[~is_copy][segment]]))
+    marks, blocks = map(np.concatenate, zip(*found))
+    return pack(marks, blocks, bucket)
 
 
 def _first_of_classes(order: np.ndarray, classes: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -284,9 +252,9 @@ def _repeated_windows(segments: np.ndarray, segmenter: Segmenter) -> tuple[np.nd
     return rivals[row[removed[starts]]], shift[removed[starts]], lengths
 
 
-def _cut(window: int, block: _Block, messages: pa.Table) -> pa.Table:
+def _cut(window: int, block: _Block, answers: pa.Table) -> pa.Table:
     """Apply a block's marks and unpack it into one row per text."""
-    marks, _ = _unpack(messages["records"], _MARK)
+    marks, _ = unpack(answers, _MARK)
     removals, echoes = marks[marks["like"] == _REMOVED], marks[marks["like"] != _REMOVED]
     opens_repeat = np.zeros(len(block.data), bool)
     opens_repeat[ranges(removals["start"], removals["n_windows"])] = True
@@ -303,13 +271,12 @@ def _cut(window: int, block: _Block, messages: pa.Table) -> pa.Table:
     n_removed = np.bincount(text, stops - starts, n_texts).astype(np.int64)
     spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
     kept = b"".join(block.data[a:b] for a, b in zip([0, *stops.tolist()], [*starts.tolist(), len(block.data)]))
-    kept_offsets = offsets_of(block.lengths - n_removed).astype(np.int32)
     return pa.table(
         {
             "id": block.ids,
             "n_bytes": block.lengths,
             "n_removed": n_removed,
             "spans": list_array(spans, np.bincount(text, minlength=n_texts)),
-            "kept": pa.Array.from_buffers(pa.binary(), n_texts, [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]),
+            "kept": binary_array(kept, block.lengths - n_removed),
         }
     )
