@@ -2,7 +2,8 @@
 
 Lists are logs of dated entries. An entry holds from its date until the next entry for the same list
 and pattern, or until it expires. A capture is expanded into the patterns that could cover its URL and
-joined with the intervals that contain its fetch time. Only built-in functions are used.
+joined with the intervals that contain its fetch time. A pattern's history is cut into periods for that,
+so a capture meets a few intervals however often its host was listed. Only built-in functions are used.
 
 A pattern is a host with an optional path and query. ``example.org`` covers that host and all its
 subdomains, ``example.org/ads`` covers ``/ads`` and everything below it on those hosts, and
@@ -20,7 +21,8 @@ BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 # The intervals are measured, and broadcast up to this size. Beyond it they are shuffled, and the
 # hosts with the most captures are salted.
 MAX_BROADCAST_BYTES = 64 << 20
-_ROW_BYTES = 96
+_ROW_BYTES = 128
+_INTERVALS_PER_PERIOD = 4
 
 # Optional scheme and user, the host, an optional port, the path, and an optional query.
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)[^/?#]*([^?#]*)(\?[^#]+)?"
@@ -72,24 +74,24 @@ def judge_captures(
     A URL that is null or has no host matches nothing. A capture without a time is judged by the entries
     that never end. Every row is returned, repeated rows alike, and no intervals block nothing.
     """
-    intervals = materialize(intervals.withColumn("parts", _parts(F.col("pattern"))))
-    n_labels, n_steps = F.size("parts.labels"), F.size("parts.steps")
-    row_bytes = F.octet_length(F.concat_ws("", "pattern", "pattern", "list_name")) + _ROW_BYTES
-    measured = intervals.agg(F.max(n_labels), F.max(n_steps), F.sum(row_bytes)).first()
+    calendars, timeline = _by_period(materialize(intervals))
+    row_bytes = F.octet_length(F.concat_ws("", "slot.pattern", "entry.pattern", "entry.list_name")) + _ROW_BYTES
+    measured = timeline.agg(F.max("entry.n_labels"), F.max("entry.n_steps"), F.sum(row_bytes)).first()
     most_labels, most_steps, n_bytes = (n or 0 for n in measured)
-    entry = F.struct(n_labels, n_steps, "action", "list_name", "pattern", "valid_from")
-    timeline = intervals.select("pattern", "valid_from", "valid_to", entry.alias("entry"))
+
+    def look_up(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), on)
+        rows = materialize(rows)
+        return join_salted(rows, table, on, rows.groupBy(on).count(), "capture")
 
     url, fetched = F.col(url_col).cast("string"), F.col(time_col).cast("timestamp")
     key = F.struct(F.col(id_col).alias("id"), url.alias("url"), fetched.alias("fetched_at"))
     patterns = let(_parts(url), lambda parts: _covering_patterns(parts, most_labels, most_steps))
-    lookups = captures.select(key.alias("capture"), patterns.alias("patterns"))
-    lookups = lookups.select("capture", F.explode("patterns").alias("pattern"))
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        listed = lookups.join(F.broadcast(timeline), "pattern")
-    else:
-        listed = join_salted(lookups, timeline, "pattern", materialize(lookups.groupBy("pattern").count()), "capture")
+    lookups = look_up(captures.select(key.alias("capture"), F.explode(patterns).alias("pattern")), calendars, "pattern")
     instant = _instant("capture.fetched_at", _LATEST - 1)
+    slots = lookups.select("capture", F.struct("pattern", _period(instant).alias("period")).alias("slot"))
+    listed = look_up(slots, timeline, "slot")
     active = listed.where((_instant("valid_from", -_LATEST) <= instant) & (instant < _instant("valid_to", _LATEST)))
 
     judged, deciding = attach(captures, key, active.groupBy("capture").agg(F.max("entry")))
@@ -97,6 +99,28 @@ def judge_captures(
     return judged.withColumns({"blocked": reasons["action"].eqNullSafe(BLOCK), **reasons}).drop(deciding)
 
 
+def _by_period(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each pattern's calendar of equal periods, and a row for every ``slot``, or period, that an interval touches.
+
+    ``entry`` sorts the entries by precedence.
+    """
+    first, last = (F.coalesce(extreme(F.unix_micros("valid_from")), F.lit(0)) for extreme in (F.min, F.max))
+    width = F.floor((last - first) / F.ceil(F.count("*") / _INTERVALS_PER_PERIOD)) + 1
+    calendars = intervals.groupBy("pattern").agg(first.alias("first"), last.alias("last"), width.alias("width"))
+    dated = join_salted(intervals, calendars, "pattern", intervals.groupBy("pattern").count(), "valid_from")
+    periods = F.sequence(_period(_instant("valid_from", -_LATEST)), _period(_instant("valid_to", _LATEST)))
+    touching = dated.withColumn("parts", _parts(F.col("pattern"))).withColumn("period", F.explode(periods))
+    specificity = [F.size("parts.labels").alias("n_labels"), F.size("parts.steps").alias("n_steps")]
+    entry = F.struct(*specificity, "action", "list_name", "pattern", "valid_from").alias("entry")
+    timeline = touching.select(F.struct("pattern", "period").alias("slot"), "valid_from", "valid_to", entry)
+    return calendars, materialize(timeline)
+
+
+def _period(instant: Column) -> Column:
+    """The period of the row's calendar that holds an instant; the first and the last are open-ended."""
+    return F.floor((F.least(F.greatest(instant, "first"), "last") - F.col("first")) / F.col("width"))
+
+
 def _instant(column: str, if_null: int) -> Column:
     return F.coalesce(F.unix_micros(column), F.lit(if_null))
 

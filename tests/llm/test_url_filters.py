@@ -55,7 +55,7 @@ def test_matches_replaying_the_log(spark, salted, broadcast_bytes):
     visited = chance.choices(hosts, [9, 3, 3, 3, 3, 1], k=600)
     places = [(host, chance.choice(paths), chance.choice(days)) for host in visited]
     captures = [(i, f"https://{host}{path}", when) for i, (host, path, when) in enumerate(places)]
-    with patch("lentigo.llm.url_filters.MAX_BROADCAST_BYTES", broadcast_bytes):
+    with patch.multiple("lentigo.llm.url_filters", MAX_BROADCAST_BYTES=broadcast_bytes, _INTERVALS_PER_PERIOD=1):
         found = judged(spark, captures, entries + entries[:20]).select("page_id", "blocked", "list_name", "pattern")
     expected = [(i, *replayed(entries, *place)) for i, place in enumerate(places)]
     assert 100 < sum(row[1] for row in expected) < 500
@@ -86,6 +86,13 @@ def test_an_interval_ends_at_the_next_entry_or_its_expiry(spark):
     assert {(i["list_name"], i["action"], i["valid_from"], i["valid_to"]) for i in intervals} == set(expected)
 
 
+def test_a_hot_host_with_a_long_history_is_not_joined_pairwise(spark):
+    seconds = spark.range(200_000).selectExpr("id AS page_id", "'a.test' AS url", "timestamp_seconds(id) AS fetched_at")
+    action = "IF(page_id % 3 = 0, 'block', 'remove') AS action"
+    log = seconds.selectExpr("'p' AS list_name", "url AS pattern", action, "fetched_at AS effective_at")
+    assert judge_captures(seconds, validity_intervals(log)).where("blocked = (page_id % 3 = 0)").count() == 200_000
+
+
 def test_empty_tables(spark):
     assert judged(spark, [], [("p", "a.test", "block", 1, None)]).collect() == []
     assert [row.blocked for row in judged(spark, [(1, "http://a.test", 1)], []).collect()] == [False]
