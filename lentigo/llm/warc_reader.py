@@ -60,7 +60,10 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None,
         entries = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes)
         entered = materialize(splits.join(entries, ["file", "start"]))
     read = partial(_read_records, arrow_schema(_RECORD), strict)
-    return entered.repartition(n_tasks, "file", "start").mapInArrow(read, _RECORD)
+    # Spark would take the records to be as small as this list of splits, and might broadcast them in a
+    # later join. Coming from an RDD, their size counts as unknown until it is measured.
+    unsized = spark.createDataFrame(entered.coalesce(n_tasks).rdd, entered.schema)
+    return unsized.repartition(n_tasks, "file", "start").mapInArrow(read, _RECORD)
 
 
 def resolve_revisits(records: DataFrame, value: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lentigo.llm.warc_reader import read_warc
 from lentigo.llm.warc_writer import write_warc
 from lentigo.operators.frames import small_frame
 from tests.llm.corpora import ODD_TEXTS, prose, sorted_tuples, with_clashes
+from tests.support import physical_plan
 
 PAGE = "page_id long, url string, html string"
 
@@ -85,6 +86,12 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
         read_warc(spark, str(tmp_path), 200).collect()
 
 
+def test_records_are_never_broadcast_on_a_guess(spark, tmp_path):
+    (tmp_path / "one.warc").write_bytes(record(b"only"))
+    joined = spark.range(10**9).toDF("offset").join(read_warc(spark, str(tmp_path)), "offset")
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_empty_table_and_occupied_folder(spark, tmp_path):
     assert write_warc(small_frame(spark, [], PAGE), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
