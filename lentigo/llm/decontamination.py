@@ -7,27 +7,15 @@ window would start, length and position bounds discard what cannot fit, and the
 are compared word by word. Only built-in functions are used.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lentigo.llm.expressions import (
-    ascii_lower,
-    document_key,
-    indices,
-    let,
-    shingle_hashes,
-    spare_name,
-    text_of,
-    with_derived,
-    words_of,
-)
+from lentigo.llm.expressions import ascii_lower, document_key, indices, let, spare_name, text_of, with_derived, words_of
 from lentigo.llm.joins import attach
 from lentigo.workspace import materialize, scratch_tables
 
-# Digits, lower-case letters and everything beyond ASCII.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, digits and everything beyond ASCII.
+ALPHANUMERIC_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 SHINGLE_WORDS = 3
 # A side of the benchmark is measured, and broadcast up to this size. Beyond it both sides are
 # shuffled, and adaptive execution splits the partitions of frequent shingles.
@@ -95,9 +83,12 @@ def _with_candidates(
     key = document_key(id_col, text_col)
     with scratch_tables(docs.sparkSession, "decontamination") as store:
         windows = store(_windows(items, window_words))
-        shingles = store(_window_shingles(windows))
-        widths = sorted(width for (width,) in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
-        tokens = _document_shingles(docs.select(key.alias("document"), _words(text_col).alias("words")), widths)
+        # A window that is shorter than a shingle is its own.
+        width = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+        shingles = store(_shingles(windows.drop("items").withColumn("width", width)))
+        widths = sorted(n for (n,) in shingles.select("width").distinct().collect()) or [SHINGLE_WORDS]
+        tokenised = docs.select(key.alias("document"), _words(text_col).alias("words"))
+        tokens = _shingles(tokenised.withColumn("width", F.explode(F.lit(widths))))
 
         wanted = _by_size(store(shingles.select("shingle").distinct()))
         frequencies = tokens.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
@@ -132,32 +123,25 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
     return distinct.withColumn("window", F.monotonically_increasing_id())
 
 
-def _window_shingles(windows: DataFrame) -> DataFrame:
-    """Every shingle of every window. A window that is shorter than a shingle is its own."""
-    words = F.col("words")
-    width = F.least(F.size(words), F.lit(SHINGLE_WORDS))
-    hashes = F.coalesce(*(F.when(width == n, shingle_hashes(words, n)) for n in range(1, SHINGLE_WORDS + 1)))
-    shingles = F.posexplode(hashes).alias("offset", "shingle")
-    return windows.select("window", F.size(words).alias("length"), width.alias("width"), shingles)
-
-
-def _document_shingles(tokenised: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """(document, n_words, position, shingle) for every width that some window needs."""
+def _shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``n_words`` and a row per run of ``width`` words, with its ``position`` and ``shingle``.
 
-    def per_width(words: Column) -> Column:
-        n_words = F.size(words).alias("n_words")
-        return F.array(*(F.struct(n_words, shingle_hashes(words, width).alias("hashes")) for width in widths))
-
-    hashed = tokenised.select("document", F.inline(let(F.col("words"), per_width)))
-    return hashed.select("document", "n_words", F.posexplode("hashes").alias("position", "shingle"))
+    The words are zipped with themselves, shifted. A narrow shingle is padded with nulls, which hashing skips.
+    """
+    n_shingles = F.greatest(F.size("words") - F.col("width") + 1, F.lit(0))
+    lengths = (F.when(F.col("width") > shift, n_shingles).otherwise(0) for shift in range(SHINGLE_WORDS))
+    shifted = (F.slice("words", start, length) for start, length in enumerate(lengths, 1))
+    runs = F.posexplode(F.arrays_zip(*shifted)).alias("position", "run")
+    exploded = rows.withColumn("n_words", F.size("words")).select("*", runs)
+    return exploded.withColumn("shingle", F.xxhash64("run")).drop("words", "run")
 
 
 def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each window's prefix token: (window, length, shingle, offset)."""
     counted = shingles.join(frequencies, "shingle", "left")
-    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
-    rarest = counted.groupBy("window", "length").agg(F.min(rarity).alias("rarest"))
-    return rarest.select("window", "length", "rarest.shingle", "rarest.offset")
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "position")
+    rarest = counted.groupBy("window", "n_words").agg(F.min(rarity).alias("rarest"))
+    return rarest.selectExpr("window", "n_words AS length", "rarest.shingle", "rarest.position AS offset")
 
 
 def _occurring(words: Column, candidates: Column) -> Column:
