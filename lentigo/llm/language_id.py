@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.functions.draws import random_bits, random_fraction
@@ -184,9 +184,11 @@ def _draw_sample(labelled: DataFrame, training: Training) -> tuple[tuple[str, ..
     shares = F.lit([2 * training.texts_per_language / max(size, 1) for size in sizes.values()])
     numbered = drawn.withColumn("language", F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1)
     contenders = numbered.where(F.col("draw") <= shares[F.col("language")]).dropDuplicates(["language", "draw"])
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    ranked = contenders.select("language", "text", rank.alias("rank"))
-    return tuple(sizes), materialize(ranked.where(F.col("rank") <= training.texts_per_language))
+    contenders = materialize(contenders)
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, training.texts_per_language)
+    ranks = contenders.groupBy("language").agg(F.posexplode(lowest).alias("rank", "draw"))
+    sample = contenders.join(F.broadcast(ranks), ["language", "draw"])
+    return tuple(sizes), sample.select("language", "text", (F.col("rank") + 1).alias("rank"))
 
 
 def _fit_weights(sample: DataFrame, blank: LanguageModel, training: Training) -> np.ndarray:
