@@ -1,5 +1,6 @@
 """The jobs on the sample corpus, and on a copy with nulls, odd texts and repeated pages."""
 
+import runpy
 import zlib
 from pathlib import Path
 
@@ -57,6 +58,21 @@ def test_job_matches_its_sql(results, corpus_dir, job):
     assert_same_table(results[job].result().select(range(expected.num_columns)), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.line_dedup, jobs.substring_dedup], ids=lambda job: job.__name__)
+def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(spark, tiny_dir, salted, job):
+    result = job(spark, tiny_dir)
+    before = sorted(result.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "quality_rules", f"--data-dir={tiny_dir}", f"--output-dir={tmp_path}"])
+    runpy.run_module("lentigo.llm", run_name="__main__")
+    assert {path.name for path in tmp_path.iterdir()} == {"ledger", "ablations", "result"}
+
+
 def test_held_out_languages_are_identified_with_honest_scores(results, corpus_dir):
     docs = by_key(read_rows(corpus_dir, "documents"), "doc_id")
     rows = results[jobs.language_id].result().to_pylist()
