@@ -58,7 +58,7 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None,
         candidates = store(splits.repartition(n_tasks, "file", "start").mapInArrow(find, _CANDIDATE))
         entries = _reachable(files, candidates, math.ceil(longest / split_bytes), store)
         entries = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes)
-        entered = materialize(splits.join(entries, ["file", "start"]))
+        entered = materialize(splits.join(entries.hint("merge"), ["file", "start"]))
     read = partial(_read_records, arrow_schema(_RECORD), strict)
     # Spark would take the records to be as small as this list of splits, and might broadcast them in a
     # later join. Coming from an RDD, their size counts as unknown until it is measured.
@@ -92,15 +92,21 @@ def _find_candidates(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _reachable(files: DataFrame, candidates: DataFrame, most_splits: int, store: Store) -> DataFrame:
-    """The (file, offset) that jumps lead to from offset 0. Each step doubles every jump, and so the reach."""
+    """The (file, offset) that jumps lead to from offset 0. Each step doubles every jump, and so the reach.
+
+    Stored offsets repeat their file's name and compress a hundredfold, which would lead Spark to broadcast
+    them. They grow with the archives, so every join here merges.
+    """
     origins = files.select("file", F.lit(0).cast("long").alias("offset"))
     targets = candidates.select("file", F.col("jump").alias("offset")).dropna().union(origins).distinct()
-    nodes = targets.join(candidates, ["file", "offset"], "left").withColumn("reached", F.col("offset") == 0)
+    nodes = targets.join(candidates.hint("merge"), ["file", "offset"], "left")
+    nodes = nodes.withColumn("reached", F.col("offset") == 0)
     for _ in range((max(most_splits, 1) - 1).bit_length()):
         nodes = store(nodes)
         onward = nodes.select("file", F.col("offset").alias("jump"), F.col("jump").alias("further"))
         arrivals = nodes.where("reached").select("file", F.col("jump").alias("offset"), F.lit(True).alias("arrived"))
-        joined = nodes.join(onward, ["file", "jump"], "left").join(arrivals, ["file", "offset"], "left")
+        joined = nodes.join(onward.hint("merge"), ["file", "jump"], "left")
+        joined = joined.join(arrivals.hint("merge"), ["file", "offset"], "left")
         reached = F.coalesce("arrived", "reached")
         nodes = joined.select("file", "offset", F.col("further").alias("jump"), reached.alias("reached"))
     return nodes.where("reached").select("file", "offset")

@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import random
+from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from lentigo.llm.warc_reader import read_warc
 from lentigo.llm.warc_writer import write_warc
 from lentigo.operators.frames import small_frame
+from lentigo.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, prose, sorted_tuples, with_clashes
 from tests.support import physical_plan
 
@@ -92,6 +95,20 @@ def test_records_are_never_broadcast_on_a_guess(spark, tmp_path):
     assert "Broadcast" not in physical_plan(joined)
 
 
+def test_offsets_are_never_broadcast(spark, tmp_path):
+    plans = []
+
+    def store(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    (tmp_path / "one.warc").write_bytes(record(b"x" * 100) * 8)
+    with patch.multiple("lentigo.llm.warc_reader", scratch_tables=lambda *_: nullcontext(store), materialize=store):
+        assert read_warc(spark, str(tmp_path), 400).count() == 8
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_empty_table_and_occupied_folder(spark, tmp_path):
     assert write_warc(small_frame(spark, [], PAGE), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).collect() == []
