@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.llm.expressions import ascii_lower, document_key, indices, let, spare_name, text_of, with_derived, words_of
-from lentigo.llm.joins import attach
+from lentigo.llm.joins import attach, join_salted
 from lentigo.workspace import materialize, scratch_tables
 
 # Lower-case letters, digits and everything beyond ASCII.
 ALPHANUMERIC_WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 SHINGLE_WORDS = 3
 # A side of the benchmark is measured, and broadcast up to this size. Beyond it both sides are
-# shuffled, and adaptive execution splits the partitions of frequent shingles.
+# shuffled, and the shingles and windows that are frequent in the corpus are salted.
 MAX_BROADCAST_BYTES = 128 << 20
 _ROW_BYTES = 64
 
@@ -90,25 +90,38 @@ def _with_candidates(
         tokenised = docs.select(key.alias("document"), _words(text_col).alias("words"))
         tokens = _shingles(tokenised.withColumn("width", F.explode(F.lit(widths))))
 
-        wanted = _by_size(store(shingles.select("shingle").distinct()))
-        frequencies = tokens.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
-        prefixes = _by_size(store(_rarest(shingles, frequencies)))
+        prefixes = store(_rarest(shingles, _frequencies(tokens, store(shingles.select("shingle").distinct()))))
+
+        def join_benchmark(rows: DataFrame, table: DataFrame, on: str, strings: Column | None = None) -> DataFrame:
+            if _is_small(table, strings):
+                return rows.join(F.broadcast(table), on)
+            return join_salted(rows, table, on, prefixes.select(on, "count").distinct(), "document")
 
         start = F.col("position") - F.col("offset")
-        fitting = tokens.join(prefixes, "shingle").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+        matched = join_benchmark(tokens, prefixes.drop("count"), "shingle")
+        fitting = matched.where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         places = fitting.groupBy("document", "window").agg(F.collect_set(start).alias("starts"))
-        described = places.join(_by_size(windows, F.concat("words", "items")), "window")
+        described = join_benchmark(places, windows, "window", F.concat("words", "items"))
         candidates = described.groupBy("document").agg(F.collect_list(F.struct("words", "items", "starts")))
         return attach(docs, key, materialize(candidates))
 
 
-def _by_size(table: DataFrame, strings: Column | None = None) -> DataFrame:
-    """Mark a stored join side for broadcast if its rows, with their list of ``strings``, are within the bound."""
+def _is_small(table: DataFrame, strings: Column | None = None) -> bool:
+    """Whether the rows of a stored join side, with their list of ``strings``, are within the broadcast bound."""
     row_bytes = F.lit(_ROW_BYTES).cast("long")
     if strings is not None:
         row_bytes = F.aggregate(strings, row_bytes, lambda total, value: total + 16 + F.octet_length(value))
     (n_bytes,) = table.agg(F.sum(row_bytes)).first()
-    return table.hint("broadcast" if (n_bytes or 0) <= MAX_BROADCAST_BYTES else "merge")
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _frequencies(tokens: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How often the ``wanted`` shingles occur. Where they are too many to filter by, all shingles are counted.
+
+    Either way tasks add up their own counts first, so a frequent shingle is no hot key.
+    """
+    counted = tokens.join(F.broadcast(wanted), "shingle", "left_semi") if _is_small(wanted) else tokens
+    return counted.groupBy("shingle").count()
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -137,11 +150,11 @@ def _shingles(rows: DataFrame) -> DataFrame:
 
 
 def _rarest(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each window's prefix token: (window, length, shingle, offset)."""
+    """Each window's prefix token: (window, length, shingle, offset), and its ``count`` in the corpus."""
     counted = shingles.join(frequencies, "shingle", "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "position")
     rarest = counted.groupBy("window", "n_words").agg(F.min(rarity).alias("rarest"))
-    return rarest.selectExpr("window", "n_words AS length", "rarest.shingle", "rarest.position AS offset")
+    return rarest.select("window", "n_words", "rarest.*").toDF("window", "length", "count", "shingle", "offset")
 
 
 def _occurring(words: Column, candidates: Column) -> Column:
