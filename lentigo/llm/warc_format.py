@@ -18,6 +18,7 @@ _VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAX_HEADER_BYTES = 16 << 20
 _READ_BYTES = 8 << 10
+_MAX_READ_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
@@ -54,21 +55,34 @@ class ArchiveRange:
         return self.file.read_at(length, offset)
 
     def _gzip_record(self, offset: int) -> Record | None:
-        inflater, parts = zlib.decompressobj(GZIP_WINDOW), []
-        while not inflater.eof:
-            compressed = self._read(offset, _READ_BYTES << min(len(parts), 7))
-            if not compressed:
-                return None
-            try:
-                parts.append(inflater.decompress(compressed))
-            except zlib.error:
-                return None
-            offset += len(compressed)
-        member = b"".join(parts)
-        record = _parse(lambda start, length: member[start : start + length], 0, True)
-        if record is None or record.successor != len(member):
+        member = _Member(self._read, offset)
+        try:
+            record = _parse(member.read, 0, True)
+            is_whole = record is not None and not member.read(record.successor, 1) and member.inflater.eof
+        except zlib.error:
             return None
-        return record._replace(successor=offset - len(inflater.unused_data))
+        return record._replace(successor=member.offset - len(member.inflater.unused_data)) if is_whole else None
+
+
+class _Member:
+    """A gzip member that is inflated only as far as it is read.
+
+    So a member that is no record, or that goes on after its record, is rejected without being inflated whole.
+    """
+
+    def __init__(self, read_compressed: Callable[[int, int], bytes], offset: int):
+        self.read_compressed, self.offset = read_compressed, offset
+        self.inflater, self.content = zlib.decompressobj(GZIP_WINDOW), bytearray()
+
+    def read(self, start: int, length: int) -> bytes:
+        while len(self.content) < start + length and not self.inflater.eof:
+            compressed = self.read_compressed(self.offset, max(_READ_BYTES, min(len(self.content), _MAX_READ_BYTES)))
+            if not compressed:
+                break
+            wanted = max(start + length - len(self.content), _MAX_READ_BYTES)
+            self.content += self.inflater.decompress(compressed, wanted)
+            self.offset += len(compressed) - (0 if self.inflater.eof else len(self.inflater.unconsumed_tail))
+        return bytes(self.content[start : start + length])
 
 
 @contextmanager
@@ -87,10 +101,12 @@ def payload_of(record: Record) -> bytes:
 
 def _parse(read: Callable[[int, int], bytes], offset: int, with_block: bool) -> Record | None:
     wanted = 1 << 10
+    if not _VERSION_LINE.match(read(offset, wanted)):
+        return None
     while END_OF_HEADERS not in (head := read(offset, wanted)) and len(head) == wanted < _MAX_HEADER_BYTES:
         wanted *= 4
     head, complete, _ = head.partition(END_OF_HEADERS)
-    if not complete or not _VERSION_LINE.match(head):
+    if not complete:
         return None
     lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
     headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}

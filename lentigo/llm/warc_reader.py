@@ -38,8 +38,8 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None,
     A row has the record's ``file``, ``offset`` and stored ``length``, its ``headers`` by lower-case name,
     and its ``payload``, which for an HTTP message is the body as it was sent. By default, splits are
     sized to give every task a few. Where a chain breaks, as in a cut or damaged file, the job fails,
-    or without ``strict`` returns that file's records up to there. A folder without archives, or none
-    at all, gives no rows.
+    or without ``strict`` returns that file's records up to there. A gzip member that holds several
+    records counts as such a break. A folder without archives, or none at all, gives no rows.
     """
     ship_package(spark)
     if not exists(spark, folder):

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+import tracemalloc
 from contextlib import nullcontext
 from pathlib import Path
 from unittest.mock import patch
@@ -10,6 +11,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from lentigo.llm.warc_format import open_range
 from lentigo.llm.warc_reader import read_warc
 from lentigo.llm.warc_writer import write_warc
 from lentigo.operators.frames import small_frame
@@ -89,6 +91,32 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
         read_warc(spark, str(tmp_path), 200).collect()
 
 
+@pytest.mark.parametrize("opening", [b"not a record", record(b"the first of many")])
+def test_a_large_member_is_rejected_without_inflating_it(tmp_path, opening):
+    path = tmp_path / "stream.warc.gz"
+    path.write_bytes(gzip.compress(opening + bytes(64 << 20), compresslevel=1))
+    with open_range(str(path), 0, 100) as archive:
+        tracemalloc.start()
+        found, (_, peak) = archive.record_at(0, with_block=False), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert found is None
+    assert peak < 8 << 20
+
+
+@pytest.mark.parametrize("n_bytes", [0, 5000, (1 << 20) - 62, 1 << 20, 5 << 20])
+def test_members_of_any_size_end_where_the_next_begins(tmp_path, n_bytes):
+    blocks = [bytes(n_bytes), random.Random(3).randbytes(n_bytes)]
+    members = [gzip.compress(record(block), compresslevel=1) for block in blocks]
+    path, offset = tmp_path / "sizes.warc.gz", 0
+    path.write_bytes(b"".join(members) + members[1][:-3])
+    with open_range(str(path), 0, 100) as archive:
+        for block, member in zip(blocks, members, strict=True):
+            found = archive.record_at(offset, with_block=True)
+            offset += len(member)
+            assert (found.block, found.successor) == (block, offset)
+        assert archive.record_at(offset, with_block=True) is None
+
+
 def test_records_are_never_broadcast_on_a_guess(spark, tmp_path):
     (tmp_path / "one.warc").write_bytes(record(b"only"))
     joined = spark.range(10**9).toDF("offset").join(read_warc(spark, str(tmp_path)), "offset")
