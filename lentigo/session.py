@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing its cores between independent pieces of work."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -18,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Python tasks start sooner over Unix sockets, which iterative fits feel at every step. The path of a socket
+# must be short, and a cluster's container folders often are not, so only local sessions use them.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
+
 _JOB_DEFAULTS = {
     # The JVM only interprets methods of more than 8,000 bytes, and whole-stage code for a hundred features
     # is longer. With this limit Spark splits such a stage into small methods, which run three times as fast.
@@ -32,7 +37,8 @@ _JOB_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("lentigo").config(map=SETTINGS | (settings or {}))
+    local = _LOCAL_SETTINGS if os.name == "posix" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("lentigo").config(map=SETTINGS | local | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
