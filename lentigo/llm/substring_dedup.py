@@ -36,6 +36,7 @@ BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
 HOT_ANCHOR_COUNT = 20_000
 _BLOCKS_PER_TASK = 4
+_BUCKETS_PER_TASK = 4
 _SEGMENTS_AT_ONCE = 1 << 14
 _TEXT_OVERHEAD = 16
 
@@ -71,6 +72,7 @@ def remove_repeated_passages(
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     segmenter = Segmenter(min_bytes, max(shuffle_partitions(spark), n_bytes // BUCKET_BYTES))
     n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
+    at_buckets = partial(_at_buckets, segmenter.n_buckets)
 
     def at_blocks(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         directory = blocks.selectExpr("block AS address", "_metadata.file_path", "_metadata.row_index")
@@ -78,9 +80,9 @@ def remove_repeated_passages(
         return entries.cogroup(parcels).applyInArrow(lambda entry, received: step(_Block.at(entry), received), schema)
 
     counts = blocks.mapInArrow(partial(_count_anchors, segmenter), PARCEL)
-    repeated = _at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
+    repeated = at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
     segments = at_blocks(repeated, partial(_send_segments, segmenter), f"{PARCEL}, are_marks boolean")
-    marks = _at_buckets(segments, partial(_mark_repeats, segmenter))
+    marks = at_buckets(segments, partial(_mark_repeats, segmenter))
     return at_blocks(marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
 
 
@@ -94,9 +96,15 @@ def _store_blocks(texts: DataFrame) -> DataFrame:
     return spark.read.schema(numbered.schema).parquet(folder)
 
 
-def _at_buckets(parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """Let every bucket answer its parcels. The small answers are kept, and the shuffle is freed."""
-    buckets = parcels.groupBy("address")
+def _at_buckets(n_buckets: int, parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """Let every bucket answer its parcels. The small answers are kept, and the shuffle is freed.
+
+    Buckets are dealt to the tasks in turn, since hashing so few keys would give some tasks several times
+    their share. The number of tasks follows the buckets, so that share does not grow with the corpus.
+    """
+    n_tasks = max(shuffle_partitions(parcels.sparkSession), n_buckets // _BUCKETS_PER_TASK)
+    numbered = parcels.withColumn("address", F.col("address").cast("int"))
+    buckets = numbered.repartitionById(n_tasks, "address").groupBy("address")
     answers = materialize(buckets.applyInArrow(lambda key, received: answer(key[0].as_py(), received), PARCEL))
     release_shuffles(parcels.sparkSession)
     return answers
