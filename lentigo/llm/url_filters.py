@@ -28,6 +28,7 @@ _INTERVALS_PER_PERIOD = 4
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)[^/?#]*([^?#]*)(\?[^#]+)?"
 _ADDRESS = r"^(\[.*\]|\d+\.\d+\.\d+\.\d+)$"
 _LATEST = 2**63 - 1
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -39,22 +40,24 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     remove, and then the one that lasts longest wins; so repeated entries count once. Entries without
     a host or with another action are ignored, and a null list name is a list like any other.
     """
-    expires = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
+    expiry = _instant("expires_at", _LATEST) if "expires_at" in entries.columns else F.lit(_LATEST)
     dated = entries.select(
         F.col("list_name").cast("string"),
         let(_parts(F.col("pattern")), _pattern).alias("pattern"),
         F.lower(F.trim("action")).alias("action"),
-        F.col("effective_at").cast("timestamp").alias("valid_from"),
-        expires.cast("timestamp").alias("expires_at"),
+        _instant("effective_at", -_LATEST).alias("start"),
+        expiry.alias("expiry"),
     )
-    usable = dated.where(F.col("pattern").isNotNull() & F.col("action").isin(BLOCK, ALLOW, REMOVE)).distinct()
+    usable = dated.where(F.col("pattern").isNotNull() & F.col("action").isin(BLOCK, ALLOW, REMOVE))
     strength = F.array_position(F.lit([REMOVE, ALLOW, BLOCK]), F.col("action"))
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from", strength, F.asc_nulls_last("expires_at"))
-    superseded = F.lead(_instant("valid_from", -_LATEST), 1, _LATEST).over(history)
-    ended = usable.withColumn("end", F.least(superseded, _instant("expires_at", _LATEST)))
-    lasting = ended.where((F.col("action") != REMOVE) & (_instant("valid_from", -_LATEST) < F.col("end")))
-    valid_to = F.timestamp_micros(F.nullif("end", F.lit(_LATEST)))
-    return lasting.select("list_name", "pattern", "action", "valid_from", valid_to.alias("valid_to"))
+    winner = F.max(F.struct(strength, "expiry", "action"))
+    by_date = usable.groupBy("list_name", "pattern", "start")
+    history = by_date.agg(winner["action"].alias("action"), winner["expiry"].alias("expiry"))
+    ended = _with_next_start(history).withColumn("end", F.least("next_start", "expiry"))
+    lasting = ended.where((F.col("action") != REMOVE) & (F.col("start") < F.col("end")))
+    valid_from = F.timestamp_micros(F.nullif("start", F.lit(-_LATEST))).alias("valid_from")
+    valid_to = F.timestamp_micros(F.nullif("end", F.lit(_LATEST))).alias("valid_to")
+    return lasting.select("list_name", "pattern", "action", valid_from, valid_to)
 
 
 def judge_captures(
@@ -99,6 +102,20 @@ def judge_captures(
     return judged.withColumns({"blocked": reasons["action"].eqNullSafe(BLOCK), **reasons}).drop(deciding)
 
 
+def _with_next_start(history: DataFrame) -> DataFrame:
+    """Add the ``next_start`` of the same list and pattern, without sorting a pattern's whole history in one task.
+
+    Entries are sorted hour by hour. Each hour is closed by a marker with the first start of the next that has one.
+    """
+    hourly = history.withColumn("hour", F.floor(F.col("start") / _MICROS_PER_HOUR))
+    openings = hourly.groupBy("list_name", "pattern", "hour").agg(F.min("start").alias("start"))
+    hour_before = F.lag("hour").over(Window.partitionBy("list_name", "pattern").orderBy("hour"))
+    markers = openings.withColumn("hour", hour_before).dropna(subset="hour")
+    closed = hourly.unionByName(markers, allowMissingColumns=True)
+    within_hour = Window.partitionBy("list_name", "pattern", "hour").orderBy("start")
+    return closed.withColumn("next_start", F.lead("start", 1, _LATEST).over(within_hour)).dropna(subset="action")
+
+
 def _by_period(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each pattern's calendar of equal periods, and a row for every ``slot``, or period, that an interval touches.
 
@@ -122,7 +139,7 @@ def _period(instant: Column) -> Column:
 
 
 def _instant(column: str, if_null: int) -> Column:
-    return F.coalesce(F.unix_micros(column), F.lit(if_null))
+    return F.coalesce(F.unix_micros(F.col(column).cast("timestamp")), F.lit(if_null))
 
 
 def _parts(url: Column) -> Column:

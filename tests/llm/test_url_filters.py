@@ -1,7 +1,8 @@
 """All URLs and list entries here are made up."""
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
@@ -86,6 +87,17 @@ def test_an_interval_ends_at_the_next_entry_or_its_expiry(spark):
     assert {(i["list_name"], i["action"], i["valid_from"], i["valid_to"]) for i in intervals} == set(expected)
 
 
+def test_intervals_join_up_within_and_across_hours(spark):
+    chance, epoch = random.Random(21), datetime(1970, 1, 1, tzinfo=UTC)
+    seconds = {-3601, -3600, -1, 0, 3599, 3600, 10**9, *chance.sample(range(-50_000, 50_000), 60)}
+    dates = [None, *(epoch + timedelta(seconds=second) for second in sorted(seconds))]
+    log = [(name, "a.test", "block", date, None) for name in ("p", None) for date in dates]
+    intervals = validity_intervals(small_frame(spark, log * 2, ENTRY)).toArrow().to_pylist()
+    assert len(intervals) == len(log)
+    expected = {(name, *ends) for name in ("p", None) for ends in pairwise([*dates, None])}
+    assert {(i["list_name"], i["valid_from"], i["valid_to"]) for i in intervals} == expected
+
+
 def test_a_hot_host_with_a_long_history_is_not_joined_pairwise(spark):
     seconds = spark.range(200_000).selectExpr("id AS page_id", "'a.test' AS url", "timestamp_seconds(id) AS fetched_at")
     action = "IF(page_id % 3 = 0, 'block', 'remove') AS action"
