@@ -1,15 +1,18 @@
-"""Each corpus operator applied to the whole ``documents`` or ``pages`` table of a data folder."""
+"""Each corpus operator applied to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lentigo.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from lentigo.llm.decontamination import find_contamination
+from lentigo.llm.embedding_dedup import embedding_duplicate_groups
 from lentigo.llm.expressions import text_of
 from lentigo.llm.language_id import fit_language_model, identify_languages
 from lentigo.llm.line_dedup import drop_shared_lines
 from lentigo.llm.lm_scoring import score_documents
 from lentigo.llm.mixing import Margin, plan_mixture, with_tokens_and_topic
 from lentigo.llm.near_dedup import near_duplicate_groups
+from lentigo.llm.periodic_runs import find_periodic_runs, summarize_runs
 from lentigo.llm.quality_rules import BASE_POLICY, ablate_rules, apply_policy, rule_ledger
 from lentigo.llm.substring_dedup import remove_repeated_passages
 from lentigo.llm.warc_format import PAGE_ID_HEADER
@@ -106,5 +109,23 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def conversation_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ``conversations`` with their roles and faults repaired, and report each one's faults and edits."""
+    folder = OutputFolder.for_job(spark, output_dir, "conversation_repair")
+    pages = materialize(repair_conversations(read_table(spark, data_dir, "conversations")))
+    folder.write("conversations", repaired_turns(pages))
+    return repair_report(pages)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document loops, its longest loop, and a digest of the text with every loop said once."""
+    return summarize_runs(find_periodic_runs(read_documents(spark, data_dir)))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``embeddings``' number of near duplicates, their group, and whether it is the one that stays."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

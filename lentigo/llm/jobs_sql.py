@@ -106,3 +106,49 @@ SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, '')
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM parsed LEFT JOIN (SELECT doc_id, count(DISTINCT place) AS n_covered FROM repeats GROUP BY doc_id) USING (doc_id)
 """
+
+PERIODIC_RUNS = f"""
+WITH worded AS (SELECT doc_id, regexp_extract_all({_TEXT}, '[^{_SPACE}]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded),
+grams AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER six AS gram FROM placed
+    WINDOW six AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+    QUALIFY count(*) OVER six = 6
+),
+matches AS (
+    SELECT doc_id, a.place, b.place - a.place AS lag,
+        a.place - row_number() OVER (PARTITION BY doc_id, b.place - a.place ORDER BY a.place) AS island
+    FROM grams a JOIN grams b USING (doc_id, gram) WHERE a.place < b.place
+),
+stretches AS (SELECT doc_id, lag, min(place) AS start, count(*) + 5 + lag AS n FROM matches GROUP BY doc_id, lag, island),
+runs AS (SELECT doc_id, start, n, min(lag) AS period FROM stretches WHERE n >= greatest(12, 2 * lag) GROUP BY ALL),
+summary AS (
+    SELECT doc_id, count(*) AS n_runs, first([start, n, period] ORDER BY n DESC, start, period) AS longest,
+        string_agg(start || ',' || n || ',' || period || chr(10), '' ORDER BY start, period) AS listed
+    FROM runs GROUP BY doc_id
+),
+kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
+    FROM placed ANTI JOIN (SELECT doc_id, unnest(range(start + period, start + n)) AS place FROM runs) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, coalesce(summary.n_runs, 0) AS n_runs, longest[1] AS start, longest[2] AS length, longest[3] AS period,
+    1000 * longest[2] // longest[3] AS exponent_milli, sha256(coalesce(listed, '')) AS runs_sha256,
+    sha256(coalesce(collapsed, '')) AS collapsed_sha256
+FROM documents LEFT JOIN summary USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""
+
+EMBEDDING_DEDUP = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+),
+links AS MATERIALIZED (
+    SELECT a.vec_id AS a, b.vec_id AS b FROM usable a, usable b
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+),
+reach AS (SELECT vec_id, vec_id AS other FROM embeddings UNION SELECT vec_id, b FROM reach JOIN links ON a = other)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(other) AS component_id FROM reach GROUP BY vec_id)
+"""

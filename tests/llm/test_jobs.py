@@ -12,7 +12,7 @@ from lentigo.llm import jobs, jobs_sql
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_same_table, by_key, grouped, read_rows, run_all, run_sql
 
-TABLES = ("documents", "pages", "benchmark")
+TABLES = ("documents", "pages", "benchmark", "embeddings")
 RESTATED = {
     jobs.line_dedup: jobs_sql.LINE_DEDUP,
     jobs.near_dedup: jobs_sql.NEAR_DEDUP,
@@ -20,6 +20,8 @@ RESTATED = {
     jobs.warc_round_trip: jobs_sql.WARC_ROUND_TRIP,
     jobs.quality_rules: jobs_sql.QUALITY_MEASUREMENTS,
     jobs.decontamination: jobs_sql.DECONTAMINATION,
+    jobs.periodic_runs: jobs_sql.PERIODIC_RUNS,
+    jobs.embedding_dedup: jobs_sql.EMBEDDING_DEDUP,
 }
 
 
@@ -32,10 +34,13 @@ def corpus_dir(data_dir, tmp_path_factory) -> str:
     """The sample tables with some more rows, which are made up for the test."""
     folder = tmp_path_factory.mktemp("corpus")
     pages = read_rows(data_dir, "pages")
+    vectors = [row["embedding"] for row in read_rows(data_dir, "embeddings")[:20]]
+    near_copies = [None, [0.0] * 64, *([0.0] * n + vector[n:] for vector in vectors for n in (0, 4, 8))]
     added = {
         "documents": [{"doc_id": -1 - i, "text": text} for i, text in enumerate(ODD_TEXTS)],
         "pages": [{"page_id": 10_000 + i, "html": html} for i, html in enumerate([pages[3]["html"], *ODD_TEXTS] * 2)],
         "benchmark": [{"item_id": 1000 + i, "text": text} for i, text in enumerate([None, "?", "Of, THE the"])],
+        "embeddings": [{"vec_id": 1000 + i, "embedding": vector} for i, vector in enumerate(near_copies)],
     }
     for name in TABLES:
         table = pq.read_table(Path(data_dir, f"{name}.parquet"))
