@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lentigo.workspace import ship_package
+from lentigo.workspace import settle_worker, ship_package
 
 # How many partial arrays one task, or the caller, adds up at most.
 FAN_IN = 32
@@ -32,6 +32,7 @@ def append_columns(
     kept_names, names = [field.name for field in kept], result.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for batch in batches:
             for start in range(0, batch.num_rows, max_rows):
                 rows = batch.slice(start, max_rows)
@@ -106,6 +107,7 @@ def sum_over_rows(df: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]
     ship_package(df.sparkSession)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         sums = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape))
         yield pa.record_batch({"part": [TaskContext.get().partitionId()], "sums": [sums.tobytes()]})
 

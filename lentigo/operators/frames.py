@@ -2,15 +2,24 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lentigo.functions.sql import quoted
 from lentigo.workspace import materialize
 
 
+class Fingerprint(NamedTuple):
+    """What tells one table's content from another's, whatever the order and partitioning of their rows."""
+
+    n_rows: int
+    hash_sum: int
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows, passed through Arrow so that Spark knows its size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -39,6 +48,13 @@ def fail_on_any(offenders: DataFrame, problem: str) -> None:
         raise ValueError(f"{problem}, for example {example.asDict()}")
 
 
+def fingerprint(df: DataFrame) -> Fingerprint:
+    """Hash every row in one scan. Spark's hash skips nulls, so where they are is hashed too."""
+    cells = ", ".join(f"{name}, isnull({name})" for name in map(quoted, df.columns))
+    n_rows, hash_sum = df.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(38)))").first()
+    return Fingerprint(n_rows, int(hash_sum or 0))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -53,11 +69,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df if 2 * df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a table that has just been opened."""
+    return scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread_scan(scan: DataFrame, key: str) -> DataFrame:
     """Deal a table that is smaller than one file split over all cores; a larger one is left as it lies."""
     spark = scan.sparkSession
-    n_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if n_bytes >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+    if scan_bytes(scan) >= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
         return scan
     return scan.repartition(spark.sparkContext.defaultParallelism, key)
 
@@ -65,11 +85,27 @@ def spread_scan(scan: DataFrame, key: str) -> DataFrame:
 def join_spread(scanned: DataFrame, other: DataFrame, key: str, max_broadcast_rows: int = 500_000) -> DataFrame:
     """An inner join of a heavy table with narrow rows, which is followed by costly work per row.
 
-    ``other`` is counted and, if small, goes to where ``scanned`` lies. Otherwise both are shuffled into as
-    many partitions as ``scanned`` had, because sizing them by bytes would leave the work to a few tasks.
+    A table without buckets is spared a shuffle if ``other`` is counted and found small enough to broadcast.
     """
-    other = materialize(other)
-    if other.count() <= max_broadcast_rows:
-        return spread(scanned).join(other.hint("broadcast"), key)
+    if not _bucket_count(scanned):
+        other = materialize(other)
+        if other.count() <= max_broadcast_rows:
+            return spread(scanned).join(other.hint("broadcast"), key)
+    return join_in_buckets(scanned, other, key)
+
+
+def join_in_buckets(scanned: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a heavy table with about one narrow row per ``key``. If it is bucketed by that, only ``other`` moves.
+
+    Otherwise both are shuffled into as many partitions as ``scanned`` had, because sizing them by bytes would leave
+    the work that follows to a few tasks.
+    """
+    if n := _bucket_count(scanned):
+        return scanned.join(other.repartition(n, key).hint("shuffle_hash"), key, how)
     n = max(scanned.sparkSession.sparkContext.defaultParallelism, scanned.rdd.getNumPartitions())
-    return scanned.repartition(n, key).join(other.repartition(n, key), key)
+    return scanned.repartition(n, key).join(other.repartition(n, key).hint("merge"), key, how)
+
+
+def _bucket_count(scanned: DataFrame) -> int:
+    layout = scanned._jdf.queryExecution().sparkPlan().outputPartitioning()
+    return layout.numPartitions() if layout.getClass().getSimpleName() == "HashPartitioning" else 0

@@ -4,9 +4,10 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lentigo.functions.sql import quoted
 from lentigo.operators.frames import small_frame
 from lentigo.schema import LESION_KEYS, Keys
 from lentigo.session import shuffle_partitions
@@ -19,6 +20,11 @@ MAX_HOT_GROUPS = 10_000
 _SLICES_PER_PARTITION = 8
 
 
+def group_key(column: str) -> Column:
+    """A column's value as a text that is never null, so that its nulls can be joined and salted like any group."""
+    return F.expr(f"coalesce('=' || string({quoted(column)}), '')")
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The groups that are too large for one task, each with the number of slices to cut it into."""
@@ -39,7 +45,7 @@ class HotGroups:
         largest = large.orderBy(F.desc(size)).take(MAX_HOT_GROUPS)
         return cls({group: min(math.ceil(n / ROWS_PER_SLICE), most_slices) for group, n in largest}, keys)
 
-    def join(self, rows: DataFrame, groups: DataFrame, may_broadcast: bool = True) -> DataFrame:
+    def join(self, rows: DataFrame, groups: DataFrame, may_broadcast: bool = True, how: str = "inner") -> DataFrame:
         """Attach each group's single row of ``groups`` to its ``rows``.
 
         The rows of a hot group are salted over its slices, and its row of ``groups`` is repeated
@@ -53,7 +59,7 @@ class HotGroups:
             rows = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.hash(self.keys.row), n_slices))
             groups = groups.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
             on = [*on, "_salt"]
-        return rows.join(groups if may_broadcast else groups.hint("merge"), on).drop("_slices", "_salt")
+        return rows.join(groups if may_broadcast else groups.hint("merge"), on, how).drop("_slices", "_salt")
 
     def summarize(self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply an aggregation by group whose partial results are much wider than the rows.

@@ -1,7 +1,7 @@
 """The folder in which a job keeps its tables, CSV files and reports."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +52,29 @@ class OutputFolder:
         """Whether an output was written to the end."""
         return exists(self.spark, self._marker(name))
 
+    def claim(self, settings: Mapping[str, object]) -> None:
+        """Record the settings and inputs of the work in this folder, or make sure that it was begun with the same."""
+        wanted = {name: repr(value) for name, value in settings.items()}
+        if not self.has("settings"):
+            self.write_rows("settings", wanted.items(), "name string, value string")
+        elif (found := dict(self.read("settings").collect())) != wanted:
+            then, now = (dict(a.items() - b.items()) for a, b in ((found, wanted), (wanted, found)))
+            raise ValueError(f"{self.path} was started with {then}; it cannot be resumed with {now}")
+
     def write(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), replace: bool = True, dictionary: bool = True
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        replace: bool = True,
+        dictionary: bool = True,
+        options: Mapping[str, object] | None = None,
     ) -> None:
         """Write a Parquet table. Without ``replace``, fail if there is one of that name.
 
         Values that hardly repeat take the same space without a ``dictionary``, and half the time.
         """
-        writer = df.write.option("parquet.enable.dictionary", dictionary)
+        writer = df.write.option("parquet.enable.dictionary", dictionary).options(**options or {})
         writer.parquet(self.location(name), "overwrite" if replace else "error", list(partition_by))
         touch(self.spark, self._marker(name))
 

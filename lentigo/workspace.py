@@ -7,7 +7,9 @@ import atexit
 import gc
 import io
 import itertools
+import re
 import shutil
+import sys
 import tempfile
 import threading
 import uuid
@@ -15,6 +17,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -22,7 +25,7 @@ from urllib.parse import quote
 
 from py4j.protocol import Py4JError
 from pyarrow import fs
-from pyspark import SparkFiles
+from pyspark import RDD, SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 Store = Callable[[DataFrame], DataFrame]
@@ -60,6 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def discard(checkpointed: RDD | None) -> None:
+    """Remove the files of a checkpoint that this run made and has moved beyond."""
+    if checkpointed is not None:
+        file_system, path = _hadoop_path(checkpointed.context, checkpointed.getCheckpointFile())
+        file_system.delete(path, True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared workspace that nothing else uses."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -136,6 +146,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def names_starting_with(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """``list_names`` for those with a prefix, picked inside the JVM."""
+    file_system, pattern = _hadoop_path(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{prefix}") + "*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its absolute path."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[str, str, str]:
+    """The scheme, authority and path at which an existing location really lies, behind any mount table."""
+    file_system, path = _hadoop_path(spark, location)
+    uri = file_system.resolvePath(path).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context = spark.sparkContext
@@ -157,6 +186,19 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(context)
 
 
+def settle_worker() -> None:
+    """For use inside tasks: keep what this Python worker has imported out of its garbage collections.
+
+    A worker collects after every task, and takes up to a tenth of a second to walk pandas and PyArrow.
+    """
+    _freeze_objects(len(sys.modules))
+
+
+@cache
+def _freeze_objects(n_modules: int) -> None:
+    gc.freeze()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -169,7 +211,7 @@ def _add_sources(bundle: zipfile.ZipFile, folder: Traversable, prefix: str) -> N
             bundle.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
-def _hadoop_path(spark: SparkSession, location: str) -> tuple:
+def _hadoop_path(spark: SparkSession | SparkContext, location: str) -> tuple:
     """The JVM's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

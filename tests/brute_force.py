@@ -108,6 +108,10 @@ def mean_image_probability(models, inputs):
 
 
 def tree_probability(model, features):
+    return (1 + math.tanh(tree_margin(model, features) / 2)) / 2
+
+
+def tree_margin(model, features):
     nodes = {(node["tree"], node["node"]): node for node in model["nodes"]}
     margin = model["base_margin"]
     for tree in {tree for tree, _ in nodes}:
@@ -117,4 +121,4 @@ def tree_probability(model, features):
             goes_left = node["missing_left"] if value is None or math.isnan(value) else value < node["threshold"]
             node = nodes[tree, 2 * node["node"] + (not goes_left)]
         margin += node["leaf"]
-    return (1 + math.tanh(margin / 2)) / 2
+    return margin

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from lentigo.session import build_session
+from lentigo.workspace import shared_root
 from tests.odd_data import write_odd_tables
 from tests.support import changed_settings, paths_of_large_tables, success_markers_off
 
@@ -62,3 +63,13 @@ def no_success_markers(spark):
 def as_if_large(spark):
     with paths_of_large_tables(spark):
         yield
+
+
+@pytest.fixture
+def mounted_workspace(spark, tmp_path_factory):
+    """Put the shared folder behind a Hadoop mount table, which Arrow cannot open. Gives the real folder."""
+    folder, original = tmp_path_factory.mktemp("mount"), shared_root(spark)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{folder.name}.link./shared", folder.as_uri())
+    spark.sparkContext.setCheckpointDir(f"viewfs://{folder.name}/shared")
+    yield folder
+    spark.sparkContext.setCheckpointDir(original)

@@ -27,6 +27,8 @@ TABLES = (
     "model_files",
     "image_models",
     "tree_models",
+    "events",
+    "orders",
 )
 
 
