@@ -51,6 +51,7 @@ class TwoStageModel:
     vocabulary: Vocabulary
     image_ensembles: dict[str, ImageEnsemble]
     trees: TreeEnsemble
+    tree_models: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, model_dir: str) -> "TwoStageModel":
@@ -62,25 +63,27 @@ class TwoStageModel:
     @classmethod
     def deployed(cls, spark: SparkSession, data_dir: str, model_dir: str) -> "TwoStageModel":
         """The models that the catalog lists, with the vocabulary of the training table in ``data_dir``."""
+        trees = deployed_trees(spark, model_dir)
         parts = concurrently(
             spark,
             lambda: fit_vocabulary(read_table(spark, data_dir, "train_metadata")),
             lambda: load_image_ensembles(deployed_image_models(spark, model_dir)),
-            lambda: load_tree_ensemble(deployed_trees(spark, model_dir)),
+            lambda: load_tree_ensemble(trees),
         )
-        return cls(*parts)
+        return cls(*parts, trees)
 
     @classmethod
     def trained(cls, root: OutputFolder) -> "TwoStageModel":
         """The trees and last-epoch image models of all finished training runs below ``root``."""
         runs = finished_runs(root)
+        trees = union_all(run.tree_models() for run in runs)
         parts = concurrently(
             root.spark,
             lambda: load_vocabulary(root),
             lambda: load_image_ensembles(union_all(run.image_models() for run in runs)),
-            lambda: load_tree_ensemble(union_all(run.tree_models() for run in runs)),
+            lambda: load_tree_ensemble(trees),
         )
-        return cls(*parts)
+        return cls(*parts, trees)
 
     def with_image_models(self, own_models: Mapping[int, ImageEnsemble] | None) -> "TwoStageModel":
         """The same model with some patterns' first stage replaced."""

@@ -2,20 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import cache
+from functools import cache, partial
+from itertools import groupby, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lentigo.features import CLINIC_PREFIX, FeatureTable
+from lentigo.features import CLINIC_PREFIX, FeatureTable, load_vocabulary
 from lentigo.functions import sql
 from lentigo.models.catalog import checkpoint_path, deployed_image_models, deployed_trees
+from lentigo.models.explanations import explain
 from lentigo.models.image_scoring import ImageEnsemble, load_linear_ensembles, score_images
+from lentigo.models.store import TreeStore
 from lentigo.models.tree_scoring import TreeEnsemble
 from lentigo.models.two_stage import TwoStageModel, load_image_ensembles, load_tree_ensemble, name_by_pattern
 from lentigo.operators.blending import PATTERN_SCORES, blend_members, member_name
 from lentigo.operators.folds import with_dealt_folds
-from lentigo.operators.frames import spread
+from lentigo.operators.frames import collect_bounded, small_frame, spread
 from lentigo.operators.metrics import compare_scores
 from lentigo.operators.vectors import Vectors
 from lentigo.plans.features import read_features
@@ -26,6 +29,12 @@ from lentigo.sources.submission import write_submission
 from lentigo.sources.tables import read_images, read_labels, read_lesions, read_table
 from lentigo.workspace import materialize
 
+_MAX_TESTED_FEATURES = 1_000_000
+_EXPLANATION_FIELDS = (
+    "image_id string, pattern int, family string, n_models int, "
+    "baseline double, margin double, contributions array<double>"
+)
+
 
 def oof_score(spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: int = 1) -> DataFrame:
     """Score every training image with the stored last and best model of its own fold; report their ``pauc``.
@@ -67,9 +76,12 @@ def stage1_ensemble_score(
     return lesions.join(scores, "image_id", "left").selectExpr("image_id", f"inline({per_pattern})")
 
 
-def gbt_ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test lesion's mean probability per deployed pattern and family, from its metadata alone."""
-    vectors, trees = _test_vectors_and_trees(spark, data_dir)
+def gbt_ensemble_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each test lesion's mean probability per deployed pattern and family, from its metadata alone.
+
+    ``model_dir`` may name the output folder of a ``resumable_tree_training`` instead.
+    """
+    vectors, trees = _test_vectors_and_trees(spark, data_dir, model_dir)
     members = {member_name(pattern, family): (pattern, family) for pattern in PATTERNS for family in FAMILIES}
     per_member = sql.array(
         f"({pattern} AS pattern, '{family}' AS family, {trees.n_models(name)} AS n_models, `{name}` AS score)"
@@ -124,9 +136,44 @@ def two_stage_predict(
     return scores
 
 
-def _test_vectors_and_trees(spark: SparkSession, data_dir: str) -> tuple[Vectors, TreeEnsemble]:
+def score_explanations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write ``explanations``: how much each feature moves each tree family's mean margin for each test lesion.
+
+    The contributions are exact Shapley values against a lesion of which nothing is known, for the models and inputs
+    of ``two_stage_predict``. They follow ``feature_names``: all that a family tests, in code-point order.
+    """
+    out = OutputFolder.for_job(spark, output_dir, "score_explanations")
+    model = TwoStageModel.load(spark, data_dir, model_dir or data_dir)
+    tests = model.tree_models.selectExpr("pattern", "family", "explode(nodes.feature) AS feature").dropna().distinct()
+    tested = sorted(collect_bounded(tests, _MAX_TESTED_FEATURES, "features in the trees"))
+    names = {member: [row.feature for row in own] for member, own in groupby(tested, key=lambda row: row[:2])}
+    listed = [(*member, place, name) for member, own in names.items() for place, name in enumerate(own)]
+    out.write_rows("feature_names", listed, "pattern int, family string, position int, feature string")
+
+    inputs, rows = {}, []
+    for pattern, family in product(PATTERNS, FAMILIES):
+        if n_models := model.trees.n_models(member := member_name(pattern, family)):
+            own = names.get((pattern, family), [])
+            inputs[member] = [f"pattern_{pattern}" if name == IMAGE_SCORE else name for name in own]
+            rows.append(f"({pattern} AS pattern, '{family}' AS family, {n_models} AS n_models, `{member}` AS found)")
+    if not inputs:
+        return out.store("explanations", small_frame(spark, [], _EXPLANATION_FIELDS))
+    features = FeatureTable.for_scoring(read_lesions(spark, data_dir, "test"), lambda: model.vocabulary)
+    image_scores = model.first_stage(read_images(spark, data_dir, "test"))
+    vectors = features.vectors(["image_id"], image_scores, more=PATTERN_SCORES).materialized()
+    stacked = explain(model.trees, vectors, inputs).selectExpr("image_id", f"inline({sql.array(rows)})")
+    return out.store("explanations", stacked.select("*", "found.*").drop("found"), dictionary=False)
+
+
+def _test_vectors_and_trees(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[Vectors, TreeEnsemble]:
+    trained = OutputFolder(spark, str(model_dir)) if model_dir else None
+    vocabulary = partial(load_vocabulary, trained) if trained else None
     return concurrently(
         spark,
-        lambda: read_features(spark, data_dir, "test").vectors(["image_id"]),
-        lambda: load_tree_ensemble(deployed_trees(spark, data_dir)),
+        lambda: read_features(spark, data_dir, "test", vocabulary).vectors(["image_id"]),
+        lambda: load_tree_ensemble(TreeStore(trained).load() if trained else deployed_trees(spark, data_dir)),
     )
