@@ -2,14 +2,16 @@
 
 In a pass every task sums the loss, gradient and curvature of its rows, and Spark adds those sums up.
 Newton's method needs about ten such passes where a quasi-Newton solver needs hundreds, because
-neighbouring image cells are almost collinear.
+neighbouring image cells are almost collinear. Its sums grow with the square of the width, so it serves the 192
+cell means, and ``lentigo.models.wide_linear`` serves stored vectors.
 
 Training rows have ``inputs`` (packed float32), ``target``, ``weight`` and ``folds``, in which bit k is
 set if fold k's model learns from the row. A model is its weights followed by its bias.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,15 @@ class Objective:
     curvature: np.ndarray
 
 
+class FoldTerms(NamedTuple):
+    """What some rows add to one fold's objective. Their curvature is ``curvature_root.T @ curvature_root``."""
+
+    weight: float
+    loss: float
+    gradient: np.ndarray
+    curvature_root: np.ndarray
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """Per fold: the model, whether it saw both classes, and whether it reached the minimum."""
@@ -57,7 +68,7 @@ def margins_of(inputs: np.ndarray, models: np.ndarray) -> np.ndarray:
 
 def fit_to_convergence(rows: DataFrame, n_inputs: int, n_folds: int, decay: float = WEIGHT_DECAY) -> LinearFit:
     """Minimise the weighted mean cross-entropy plus ``decay / 2`` times the squared weights."""
-    models, has_both_classes = _start(rows, n_inputs, n_folds)
+    models, has_both_classes = starting_models(rows, n_inputs, n_folds)
     steps, lowest = np.zeros_like(models), np.full(n_folds, np.inf)
     converged = np.zeros(n_folds, bool)
     n_passes = 0
@@ -81,7 +92,7 @@ def fit_by_epochs(epochs: Sequence[DataFrame], n_inputs: int, n_folds: int) -> n
 
     Curvature accumulates over the epochs, so later steps are shorter and average over their draws.
     """
-    models, has_both_classes = _start(epochs[0], n_inputs, n_folds)
+    models, has_both_classes = starting_models(epochs[0], n_inputs, n_folds)
     curvature, history = 0, []
     for rows in epochs:
         objective = _evaluate(rows, models, WEIGHT_DECAY)
@@ -97,7 +108,7 @@ def stored_form(model: np.ndarray) -> tuple:
     return [0.0] * (len(model) - 1), model[:-1].tolist(), 0.0, float(model[-1])
 
 
-def _start(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:
+def starting_models(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np.ndarray]:
     """Models that predict each fold's share of positives, and which folds have both classes."""
     totals = np.zeros((n_folds, 2))
     for folds, target, weight in sorted(rows.groupBy("folds", "target").sum("weight").collect()):
@@ -107,6 +118,20 @@ def _start(rows: DataFrame, n_inputs: int, n_folds: int) -> tuple[np.ndarray, np
     return models, totals.all(axis=1)
 
 
+def fold_terms(batch: pa.RecordBatch, models: Mapping[int, np.ndarray]) -> Iterator[FoldTerms]:
+    """For each fold's model in turn, the terms of the rows of a batch that it learns from."""
+    inputs = np.column_stack([unpack_rows(batch["inputs"], np.float32), np.ones(batch.num_rows)])
+    targets, weights, folds = (to_numpy(batch[name]) for name in ("target", "weight", "folds"))
+    for fold, model in models.items():
+        members = np.flatnonzero(folds >> fold & 1)
+        x, y, w = inputs[members], targets[members], weights[members]
+        margin = x @ model
+        probability = logistic(margin)
+        scaled = x * np.sqrt(w * probability * (1 - probability))[:, None]
+        loss = w @ np.logaddexp(0, np.where(y == 1, -margin, margin))
+        yield FoldTerms(w.sum(), loss, (w * (probability - y)) @ x, scaled)
+
+
 def _evaluate(rows: DataFrame, models: np.ndarray, decay: float) -> Objective:
     """One pass over the rows."""
     n_folds, width = models.shape
@@ -125,15 +150,5 @@ def _evaluate(rows: DataFrame, models: np.ndarray, decay: float) -> Objective:
 
 def _batch_sums(batch: pa.RecordBatch, models: np.ndarray) -> np.ndarray:
     """Per fold, side by side: the rows' total weight, loss, gradient and flattened curvature."""
-    inputs = np.column_stack([unpack_rows(batch["inputs"], np.float32), np.ones(batch.num_rows)])
-    targets, weights, folds = (to_numpy(batch[name]) for name in ("target", "weight", "folds"))
-    sums = []
-    for fold, model in enumerate(models):
-        members = np.flatnonzero(folds >> fold & 1)
-        x, y, w = inputs[members], targets[members], weights[members]
-        margin = x @ model
-        probability = logistic(margin)
-        scaled = x * np.sqrt(w * probability * (1 - probability))[:, None]
-        loss = w @ np.logaddexp(0, np.where(y == 1, -margin, margin))
-        sums.append(np.concatenate([[w.sum(), loss], (w * (probability - y)) @ x, (scaled.T @ scaled).ravel()]))
-    return np.array(sums)
+    terms = fold_terms(batch, dict(enumerate(models)))
+    return np.array([np.hstack([weight, loss, slope, (root.T @ root).ravel()]) for weight, loss, slope, root in terms])
