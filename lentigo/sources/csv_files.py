@@ -1,10 +1,12 @@
 """CSV as it is exchanged here: RFC 4180 quoting, nothing trimmed, and "" distinct from null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lentigo.functions.sql import with_expressions
+from lentigo.functions.sql import quoted, with_expressions
 from lentigo.operators.alignment import align_types
 from lentigo.operators.frames import fail_on_any
 from lentigo.schema import AGE, LESION_SCHEMA, MISSING_TEXT, NUMBER_COLUMNS
@@ -14,6 +16,8 @@ WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrail
 READ_OPTIONS = WRITE_OPTIONS | {"nullValue": "\uffff"}
 
 STATUSES = ("ok", "bad_shape", "missing_key", "bad_target", "bad_number")
+# From the narrowest to the widest.
+INFERRED_TYPES = ("bigint", "double", "string")
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line_text string, sent_at timestamp"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -24,14 +28,51 @@ _BYTE_ORDER_MARK = "\ufeff"
 def read_metadata_csv(spark: SparkSession, path: str, id_column: str = "image_id") -> DataFrame:
     """Read whole metadata files whose header may have any columns, in any order and case.
 
-    Known columns get their lesion types, and a value that does not fit fails the read. The age and
-    unknown columns stay text. Names are put in lower case, and ``id_column`` becomes ``image_id``.
+    Known columns get their lesion types, and a value that does not fit fails the read; the age stays text. An
+    unknown column gets the narrowest type that holds all its values in all files, which takes one more pass.
+    Names are put in lower case, and ``id_column`` becomes ``image_id``.
     """
     text = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **READ_OPTIONS).csv(path)
     named = text.toDF(*("image_id" if name == id_column else name.lower() for name in text.columns))
     numbers = [name for name in named.columns if name in (*NUMBER_COLUMNS, "target") and name != AGE]
     filled = with_expressions(named, {name: f"nullif({name}, '')" for name in numbers})
-    return align_types(filled, StructType([LESION_SCHEMA[name] for name in numbers]))
+    inferred = infer_types(filled, [name for name in named.columns if name not in LESION_SCHEMA.names])
+    return align_types(inferred, StructType([LESION_SCHEMA[name] for name in numbers]))
+
+
+def infer_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast each of some text columns to the narrowest type that holds all its values. Empty ones stay text."""
+    if not columns:
+        return df
+    ranks = df.selectExpr(*(f"coalesce(max({type_rank(quoted(name))}), -1)" for name in columns)).first()
+    casts = {name: typed_value(quoted(name), INFERRED_TYPES[rank]) for name, rank in zip(columns, ranks, strict=True)}
+    return with_expressions(df, casts)
+
+
+def type_rank(text: str) -> str:
+    """SQL for the place in ``INFERRED_TYPES`` of the narrowest type that holds a field; null if that is empty."""
+    return rf"""CASE
+        WHEN coalesce({text}, '') = '' THEN NULL
+        WHEN {text} NOT RLIKE r'{_NUMBER}' THEN 2
+        WHEN {text} RLIKE r'\A[+-]?[0-9]++\z' AND try_cast({text} AS BIGINT) IS NOT NULL THEN 0
+        ELSE 1 END"""
+
+
+def typed_value(text: str, kind: str) -> str:
+    """SQL for a field in one of ``INFERRED_TYPES``. A quoted empty field is a value only as text."""
+    return text if kind == "string" else f"CAST(nullif({text}, '') AS {kind})"
+
+
+def split_fields(line: str) -> Column:
+    """The fields of a column of lines, however many; null for an empty line and for broken quoting."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(field != "", field)
+
+    is_well_formed = F.col(line).rlike(rf"\A(?!\z){_FIELD}(?:,{_FIELD})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(is_well_formed, F.transform(fields, unquoted))
 
 
 def check_headers(lines: DataFrame) -> None:
