@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lentigo.imaging.preprocess import probe_images
-from lentigo.operators.frames import fail_on_any, spread
+from lentigo.operators.frames import fail_on_any, join_in_buckets, scan_bytes
 from lentigo.operators.ordering import first_rows
 from lentigo.schema import DEBUG_ROWS, LESION_SCHEMA, UNLABELLED
 from lentigo.session import concurrently
 from lentigo.sources.batch_table import UpsertTable
+from lentigo.sources.buckets import fitting_bucket_count, write_bucketed
 from lentigo.sources.csv_files import accepted_rows, check_headers, parse_lines, read_metadata_csv, rejected_lines
-from lentigo.sources.image_files import read_image_files, read_transcoded_files
+from lentigo.sources.csv_inference import InferredCsv, read_csv_lines
+from lentigo.sources.image_files import pack_image_files, pack_transcoded_files
 from lentigo.sources.lesion_store import LesionStore
 from lentigo.sources.outputs import OutputFolder
-from lentigo.sources.tables import for_both_datasets, read_images, read_lesions, read_table
+from lentigo.sources.tables import for_both_datasets, read_images, read_lesions, read_table, table_path
 from lentigo.workspace import materialize
 
+_BYTES_PER_BUCKET = 128 << 20
+
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Type the delivered CSV lines: one row per distinct data line, with its status.
@@ -35,6 +39,25 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None,
     return parsed.selectExpr("line_id", "file_name", "line_no", "status", *LESION_SCHEMA.names)
 
 
+def csv_infer_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Load the deliveries, or the files at ``csv_path``, without a schema; one row per file and header column.
+
+    A column is bigint, double or string: the narrowest that holds all its values, in the file and over all files.
+    Writes the well-formed lines as ``rows`` in the merged types, and the others as ``quarantine``.
+    """
+    out = OutputFolder.for_job(spark, output_dir, "csv_infer_types")
+    lines = read_csv_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "metadata_csv").distinct()
+    inferred = InferredCsv.of_lines(lines)
+    concurrently(
+        spark,
+        lambda: out.write("rows", inferred.typed_rows()),
+        lambda: out.write("quarantine", inferred.malformed_lines()),
+    )
+    return inferred.columns
+
+
 def metadata_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered corrections and new lesions into the stored training table, and return it.
 
@@ -72,12 +95,14 @@ def image_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     def checked(dataset: str) -> DataFrame:
         label = F.col("target") if dataset == "train" else F.lit(UNLABELLED)
-        lesions = read_table(spark, data_dir, f"{dataset}_metadata")
-        return lesions.join(probe_images(spread(read_images(spark, data_dir, dataset))), "image_id", "left").select(
+        lesions = read_table(spark, data_dir, f"{dataset}_metadata").withColumn("target", label)
+        images = read_images(spark, data_dir, dataset).withColumn("found", F.lit(True))
+        fetched = join_in_buckets(images, lesions.select("image_id", "patient_id", "target"), "image_id", "right")
+        return probe_images(fetched).select(
             "image_id",
             "patient_id",
-            label.alias("target"),
-            F.expr("CASE readable WHEN true THEN 'ok' WHEN false THEN 'unreadable' ELSE 'missing' END AS status"),
+            "target",
+            F.expr("CASE WHEN readable THEN 'ok' WHEN found THEN 'unreadable' ELSE 'missing' END AS status"),
             F.expr("CAST(length(content) AS BIGINT) AS n_bytes"),
             *(F.expr(f"IF(readable, {name}, NULL) AS {name}") for name in ("height", "width", "content")),
         )
@@ -90,15 +115,29 @@ def image_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return loaded.drop("content", "part")
 
 
+def image_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite both image tables bucketed by id; return each lesion's size and SHA-256 as fetched from there.
+
+    This is the last shuffle of the images. With the new tables in a data folder, every job that fetches images by
+    id sends its plan to the buckets, however large the plan is.
+    """
+    out = OutputFolder.for_job(spark, output_dir, "image_store")
+
+    def stored(dataset: str) -> DataFrame:
+        images, location = read_table(spark, data_dir, f"{dataset}_images"), table_path(out.path, f"{dataset}_images")
+        n_buckets = fitting_bucket_count(spark, scan_bytes(images), _BYTES_PER_BUCKET)
+        write_bucketed(images.repartition(n_buckets, "image_id"), location, "image_id", n_buckets)
+        lesions = read_table(spark, data_dir, f"{dataset}_metadata").select("image_id", "patient_id")
+        return _digests(join_in_buckets(read_images(spark, out.path, dataset), lesions, "image_id", "right"))
+
+    return for_both_datasets(spark, stored)
+
+
 def ingest_image_folder(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Pack a folder of PNG files into the table ``images``; return each file's ids, size and SHA-256."""
     out = OutputFolder.for_job(spark, output_dir, "ingest_image_folder")
-    return out.store("images", read_image_files(spark, folder)).select(
-        "image_id",
-        "patient_id",
-        F.length("content").cast("long").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    pack_image_files(folder, out, "images")
+    return _digests(out.read("images"))
 
 
 def import_dataset(
@@ -112,9 +151,14 @@ def import_dataset(
 ) -> None:
     """Make the ``train`` or ``test`` tables of ``data_dir`` from metadata CSV and a folder of images."""
     tables = OutputFolder.for_job(spark, data_dir, "import_dataset")
-    read_files = read_image_files if extension == "png" else read_transcoded_files
+    pack_files = pack_image_files if extension == "png" else pack_transcoded_files
     tables.write(f"{dataset}_metadata.parquet", read_metadata_csv(spark, metadata_csv, id_column), replace=False)
-    tables.write(f"{dataset}_images.parquet", read_files(spark, image_folder, extension), replace=False)
+    pack_files(image_folder, tables, f"{dataset}_images.parquet", extension, replace=False)
+
+
+def _digests(images: DataFrame) -> DataFrame:
+    size, digest = F.length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
+    return images.select("image_id", "patient_id", size, digest)
 
 
 def _parse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

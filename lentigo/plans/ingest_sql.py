@@ -33,6 +33,40 @@ CSV_SCAN = f"""
     SELECT line_id, file_name, line_no, status, {_TYPED_FIELDS} FROM checked
 """
 
+CSV_INFER_TYPES = f"""
+    WITH split AS (
+        SELECT file_name, line_no, [
+            IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+            FOR field IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)
+        ] AS fields
+        FROM (SELECT DISTINCT * FROM metadata_csv)
+        WHERE line_text <> '' AND regexp_full_match(line_text || ',', '({_FIELD})+')
+    ), cells AS (
+        SELECT file_name, line_no, len(fields) AS width, unnest(fields) AS text,
+            (generate_subscripts(fields, 1) - 1)::INT AS position
+        FROM split
+    ), typed AS (
+        SELECT file_name, width, position, TRY_CAST(text AS DOUBLE) AS number, CASE
+            WHEN text = '' THEN NULL
+            WHEN regexp_full_match(text, '[+-]?[0-9]+') AND TRY_CAST(text AS BIGINT) IS NOT NULL THEN 'bigint'
+            WHEN regexp_full_match(text, '{_NUMBER}') THEN 'double'
+            ELSE 'string' END AS kind
+        FROM cells WHERE line_no <> 1
+    )
+    SELECT file_name, position, text AS column_name, count(typed.width) AS n_rows, count(kind) AS n_values,
+        max(kind) AS file_type, coalesce(max(max(kind)) OVER (PARTITION BY text), 'string') AS merged_type,
+        {each("IF(max(kind) = 'string', NULL, @(number) FILTER (isfinite(number))) AS @_value", ["min", "max"])}
+    FROM (FROM cells WHERE line_no = 1) LEFT JOIN typed USING (file_name, width, position)
+    GROUP BY file_name, position, text
+"""
+
+IMAGE_STORE = each(
+    """SELECT '@' AS dataset, image_id, lesion.patient_id, octet_length(content) AS n_bytes, sha256(content) AS sha256
+    FROM @_metadata lesion LEFT JOIN @_images USING (image_id)""",
+    ["train", "test"],
+    " UNION ALL ",
+)
+
 METADATA_UPSERT = f"""
     WITH winners AS (
         SELECT * FROM ({CSV_SCAN}) JOIN (SELECT DISTINCT line_id, sent_at FROM metadata_csv) USING (line_id)

@@ -10,17 +10,44 @@ from pyspark.sql import functions as F
 
 from lentigo.imaging import png
 from lentigo.operators.arrow import append_columns
+from lentigo.sources.buckets import fitting_bucket_count, write_bucketed
+from lentigo.sources.file_listing import list_files, read_files
+from lentigo.sources.outputs import OutputFolder
+from lentigo.sources.storage import Storage
+from lentigo.workspace import scratch_tables
+
+# With tiles of a few kilobytes, a bucket is a file of about 100 MB.
+IMAGES_PER_BUCKET = 25_000
 
 _PARTITIONS_PER_TASK = 200
 
 
-def read_image_files(spark: SparkSession, folder: str, extension: str = "png") -> DataFrame:
-    """``image_id``, ``patient_id`` and the unchanged ``content`` of every non-empty file."""
-    return _scan(spark, folder, "binaryFile", extension).select(*_ids(F.col("path")), "content")
+def pack_image_files(folder: str, out: OutputFolder, name: str, extension: str = "png", replace: bool = True) -> None:
+    """Write ``image_id``, ``patient_id`` and the unchanged ``content`` of every non-empty file, bucketed by id.
+
+    Tasks list the folder into the table ``<name>_manifest``. Its paths are dealt to their buckets before any file
+    is opened, so a large patient's folder is read by all tasks, and no image is shuffled.
+    """
+    storage = Storage.of(out.spark, folder)
+    with scratch_tables(out.spark, "listing") as store:
+        files = list_files(out.spark, storage, store).where(F.col("path").endswith(f".{extension}"))
+        out.write(f"{name}_manifest", files.select(*_ids(F.col("path")), "path"), replace=replace)
+    manifest = out.read(f"{name}_manifest")
+    n_buckets = fitting_bucket_count(out.spark, manifest.count(), IMAGES_PER_BUCKET)
+    images = read_files(manifest.repartition(n_buckets, "image_id"), storage).where("length(content) > 0")
+    write_bucketed(images, out.location(name), "image_id", n_buckets, replace)
+
+
+def pack_transcoded_files(folder: str, out: OutputFolder, name: str, extension: str, replace: bool = True) -> None:
+    """``pack_image_files`` for ``read_transcoded_files``. Only Spark's image source decodes, so it also lists."""
+    n_files = _scan(out.spark, folder, "binaryFile", extension).count()
+    n_buckets = fitting_bucket_count(out.spark, n_files, IMAGES_PER_BUCKET)
+    images = read_transcoded_files(out.spark, folder, extension).repartition(n_buckets, "image_id")
+    write_bucketed(images, out.location(name), "image_id", n_buckets, replace)
 
 
 def read_transcoded_files(spark: SparkSession, folder: str, extension: str = "jpg") -> DataFrame:
-    """Like ``read_image_files`` for JPEG and whatever else the JVM decodes, with the content as PNG.
+    """The ids of JPEG files, and of whatever else the JVM decodes, with their ``content`` as PNG.
 
     The content of a file that cannot be decoded is null.
     """

@@ -10,6 +10,7 @@ from lentigo.operators.frames import union_all
 from lentigo.operators.records import current_scores
 from lentigo.schema import NUMBER_COLUMNS
 from lentigo.session import apply_job_defaults, concurrently
+from lentigo.sources.buckets import read_bucketed
 
 DATASETS = ("train", "test")
 
@@ -38,8 +39,9 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_images(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """The id and encoded ``content`` of the ``train`` or ``test`` images."""
-    return read_table(spark, data_dir, f"{dataset}_images").select("image_id", "content")
+    """The id and encoded ``content`` of the ``train`` or ``test`` images, with any buckets that they lie in."""
+    apply_job_defaults(spark)
+    return read_bucketed(spark, table_path(data_dir, f"{dataset}_images")).select("image_id", "content")
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
