@@ -7,7 +7,7 @@ become null. In a table to be scored, infinities finally become the feature's me
 Every table uses its own medians and patient statistics, so it must hold whole patients.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from lentigo.functions import ieee, sql
 from lentigo.functions.formulas import FORMULAS, PATTERN_1_ONLY
 from lentigo.operators.cleaning import Fills, fill_cells, infinity_medians, is_nan, nan_medians
 from lentigo.operators.encoding import Vocabulary, cross_category
-from lentigo.operators.group_stats import count_names, with_group_features, zscore_names
+from lentigo.operators.group_stats import Scopes, count_names, with_group_features, zscore_names
 from lentigo.operators.skew import HotGroups
 from lentigo.operators.vectors import Vectors
 from lentigo.schema import (
@@ -32,8 +32,55 @@ from lentigo.schema import (
 from lentigo.session import concurrently
 from lentigo.sources.outputs import OutputFolder
 
-ROW_FEATURES = (*MEASUREMENTS, *FORMULAS)
-NUMERIC_FEATURES = (*ROW_FEATURES, *zscore_names(MEASUREMENTS, ALL_SCOPES), *count_names(ALL_SCOPES))
+
+@dataclass(frozen=True)
+class FeatureSpec:
+    """The numeric features of a table of grouped rows.
+
+    They are its ``measurements``, the ``formulas`` over those and any ``further_inputs``, and for each of the
+    ``scopes`` the measurements' z-scores and the number of rows.
+    """
+
+    measurements: tuple[str, ...]
+    formulas: Mapping[str, str]
+    scopes: Scopes
+    further_inputs: tuple[str, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The numbers that are read."""
+        return *self.measurements, *self.further_inputs
+
+    @property
+    def row_features(self) -> tuple[str, ...]:
+        """The features that do not depend on the group."""
+        return *self.measurements, *self.formulas
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All features, in model order."""
+        return *self.row_features, *zscore_names(self.measurements, self.scopes), *count_names(self.scopes)
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """Add the formulas' results, with null for NaN."""
+        results = {name: ieee.nan_as_null(f"double({text})") for name, text in self.formulas.items()}
+        return sql.with_expressions(rows, results)
+
+    def apply(self, rows: DataFrame, repairs: "Repairs", hot: HotGroups, extras: DataFrame | None = None) -> DataFrame:
+        """Repair the numbers and add all features.
+
+        ``extras`` are further columns by row id. They are joined first, so that rows are widened only after
+        their last shuffle.
+        """
+        clean = fill_cells(rows, is_nan, repairs.nan)
+        extended = clean if extras is None else clean.join(extras, hot.keys.row, "left")
+        compared = with_group_features(extended, self.measurements, self.scopes, hot, measured_on=clean)
+        return fill_cells(self.derive(compared), ieee.is_infinite, repairs.infinity)
+
+
+LESION_SPEC = FeatureSpec(MEASUREMENTS, FORMULAS, ALL_SCOPES, FORMULA_INPUTS[len(MEASUREMENTS) :])
+ROW_FEATURES = LESION_SPEC.row_features
+NUMERIC_FEATURES = LESION_SPEC.names
 CLINIC_PREFIX = f"{CLINIC}_"
 
 
@@ -45,15 +92,15 @@ class Repairs:
     infinity: Fills = field(default_factory=dict)
 
     @classmethod
-    def for_training(cls, lesions: DataFrame) -> "Repairs":
+    def for_training(cls, rows: DataFrame, spec: FeatureSpec = LESION_SPEC) -> "Repairs":
         """Trees can learn from infinities, so a training table keeps them."""
-        return cls(nan_medians(lesions, FORMULA_INPUTS))
+        return cls(nan_medians(rows, spec.inputs))
 
     @classmethod
-    def for_scoring(cls, lesions: DataFrame) -> "Repairs":
+    def for_scoring(cls, rows: DataFrame, spec: FeatureSpec = LESION_SPEC) -> "Repairs":
         """Only row features can be infinite: a group with an infinity has null z-scores."""
-        nan = nan_medians(lesions, FORMULA_INPUTS)
-        return cls(nan, infinity_medians(with_derived_features(fill_cells(lesions, is_nan, nan)), ROW_FEATURES))
+        nan = nan_medians(rows, spec.inputs)
+        return cls(nan, infinity_medians(spec.derive(fill_cells(rows, is_nan, nan)), spec.row_features))
 
     def moved_since(self, earlier: "Repairs") -> tuple[list[str], list[str]]:
         """The measurements whose NaN, and the features whose infinity, is now replaced by something else."""
@@ -96,18 +143,10 @@ class FeatureTable:
         return {name: name for name in NUMERIC_FEATURES if name not in left_out} | self.vocabulary.inputs
 
     def columns(self, extras: DataFrame | None = None) -> DataFrame:
-        """The ids, any label, and a column per feature.
-
-        ``extras`` are further columns by ``image_id``. They are joined first, so that rows are widened
-        only after their last shuffle.
-        """
+        """The ids, any label, a column per feature, and the columns of ``extras``, which are matched by id."""
         keys = [name for name in ("image_id", "patient_id", "target") if name in self.lesions.columns]
         narrow = sql.select_names(with_combined_site(self.lesions), [*keys, *FORMULA_INPUTS, *CATEGORY_COLUMNS])
-        clean = fill_cells(narrow, is_nan, self.repairs.nan)
-        extended = clean if extras is None else clean.join(extras, "image_id", "left")
-        compared = with_group_features(extended, MEASUREMENTS, ALL_SCOPES, self.hot, measured_on=clean)
-        repaired = fill_cells(with_derived_features(compared), ieee.is_infinite, self.repairs.infinity)
-        return self.vocabulary.encode(repaired)
+        return self.vocabulary.encode(LESION_SPEC.apply(narrow, self.repairs, self.hot, extras))
 
     def vectors(self, keep: Sequence[str], extras: DataFrame | None = None, more: Sequence[str] = ()) -> Vectors:
         """Vectors of all features, followed by ``more`` from among the ``extras``."""
@@ -148,4 +187,4 @@ def active_indicators(vocabulary: Vocabulary, bits: str) -> Column:
 
 def with_derived_features(lesions: DataFrame) -> DataFrame:
     """Add all derived features, with null where the formula gives NaN."""
-    return sql.with_expressions(lesions, {name: ieee.nan_as_null(text) for name, text in FORMULAS.items()})
+    return LESION_SPEC.derive(lesions)

@@ -18,7 +18,7 @@ from lentigo.operators.frames import collect_bounded
 from lentigo.operators.ordering import with_position
 
 # Every category becomes a column, so a vocabulary beyond this cannot be one-hot encoded.
-# ``with_codes`` has no such limit.
+# ``with_codes`` and ``lentigo.operators.sparse`` have no such limit.
 MAX_INDICATORS = 10_000
 _MAX_BROADCAST_CODES = 500_000
 
