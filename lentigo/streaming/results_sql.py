@@ -2,8 +2,8 @@
 
 from lentigo.plans.blending_sql import PATTERN_BLEND
 from lentigo.plans.ingest_sql import CSV_SCAN
-from lentigo.plans.shared_sql import CURRENT_SCORES, each
-from lentigo.schema import MEASUREMENTS
+from lentigo.plans.shared_sql import CURRENT_SCORES, each, median, without_nan
+from lentigo.schema import MEASUREMENTS, NUMBER_COLUMNS
 from lentigo.sources.csv_files import STATUSES
 
 DELIVERY_TALLIES = f"""
@@ -22,6 +22,16 @@ PATIENT_STATISTICS = f"""
     ) GROUP BY ALL
 """
 
+RUNNING_MEDIANS = f"""
+    SELECT day, column_name, count(*) AS n_lesions, count({without_nan("value")}) AS n_values,
+        {median("value")} AS median
+    FROM (SELECT DISTINCT received_at::DATE AS day FROM test_metadata) JOIN (
+        SELECT received_at::DATE AS since, unnest([{each("'@'", NUMBER_COLUMNS)}]) AS column_name,
+            unnest([{each("@::DOUBLE", NUMBER_COLUMNS)}]) AS value
+        FROM test_metadata
+    ) ON since <= day GROUP BY ALL
+"""
+
 ATTACHED_IMAGES = """
     SELECT image_id, coalesce(lesion.patient_id, image.patient_id) AS patient_id,
         CASE WHEN image.received_at IS NULL THEN 'awaiting_image'
