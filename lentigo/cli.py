@@ -20,6 +20,7 @@ from lentigo.plans import (
     first_stage,
     images,
     ingest,
+    own_tables,
     registry,
     sampling,
     scoring,
@@ -30,12 +31,13 @@ from lentigo.schema import N_EPOCHS, N_FOLDS, N_SETS, PATTERNS, SEED, SPLIT_SEED
 from lentigo.session import build_session
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import DATASETS
-from lentigo.streaming import intake, live_scoring, monitoring
+from lentigo.streaming import intake, live_scoring, medians, monitoring
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
 _DATA_MODULES = (ingest, cleaning, categories, features, sampling, images, epochs, blending, evaluation, registry)
-_JOB_MODULES = (*_DATA_MODULES, first_stage, second_stage, training, scoring, intake, monitoring, live_scoring)
+_STREAM_MODULES = (intake, medians, monitoring, live_scoring)
+_JOB_MODULES = (*_DATA_MODULES, own_tables, first_stage, second_stage, training, scoring, *_STREAM_MODULES)
 
 
 def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> Jobs:
