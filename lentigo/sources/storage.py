@@ -5,12 +5,12 @@ mapped to one of Arrow's file systems, and access is tried before any task start
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from lentigo.workspace import exists, resolve
+from lentigo.workspace import exists, qualified, resolve
 
 # Arrow's names for the S3 options that Hadoop has under fs.s3a, or for one bucket under fs.s3a.bucket.<name>.
 _S3_OPTIONS = {
@@ -24,10 +24,11 @@ _S3_OPTIONS = {
 
 @dataclass(frozen=True)
 class Storage:
-    """An existing file or folder as Arrow reaches it. It can be sent to tasks."""
+    """An existing file or folder as Arrow reaches it, and its ``location`` as Hadoop spells it. Tasks can use it."""
 
     file_system: fs.FileSystem
     path: str
+    location: str = ""
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> "Storage":
@@ -37,7 +38,11 @@ class Storage:
         storage = cls.of_uri(*resolve(spark, location), spark._jsparkSession.sessionState().newHadoopConf().get)
         if storage.file_system.get_file_info(storage.path).type == fs.FileType.NotFound:
             raise OSError(f"Spark reaches {location}, but Arrow does not find it as {storage.path}")
-        return storage
+        return replace(storage, location=qualified(spark, location))
+
+    def path_of(self, location: str) -> str:
+        """Arrow's path for a file that Spark has listed in this folder."""
+        return self.path + location.removeprefix(self.location)
 
     @classmethod
     def of_uri(cls, scheme: str, authority: str, path: str, setting: Callable[[str], str | None]) -> "Storage":

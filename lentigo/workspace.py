@@ -75,6 +75,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def application_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared workspace for what a lazy result still reads. It goes when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared workspace that is removed when the block ends."""
@@ -138,6 +147,12 @@ def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless there is one."""
+    file_system, path = _hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _hadoop_path(spark, folder)
