@@ -3,8 +3,7 @@
 The curvature matrix is never formed. A pass sums the loss and gradient, the curvature's diagonal, and its product
 with a few directions, so all that leaves a task is linear in the width. Those products turn towards the directions
 of greatest curvature from pass to pass, and precondition L-BFGS (Frangella, Tropp and Udell, "Randomized Nystrom
-Preconditioning"). Unscaled embeddings, whose values share a few dominant directions, then need dozens of passes
-instead of hundreds.
+Preconditioning"), which makes up for unscaled values and for a few directions that dominate all others.
 """
 
 from collections import deque

@@ -28,7 +28,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def counts_in(pages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The content of some pages in the form of ``value_counts``."""
-    return pages.selectExpr(*by, "position", "inline(entries)")
+    return pages.selectExpr(*by, "position", "inline(entries)").select(*by, "position", "value", "n")
 
 
 def build_pages(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
