@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 
-from lentigo.workspace import file_system_of
+from lentigo.sources.storage import Storage
 
 END_OF_HEADERS = END_OF_RECORD = b"\r\n\r\n"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -19,6 +20,7 @@ _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAX_HEADER_BYTES = 16 << 20
 _READ_BYTES = 8 << 10
 _MAX_READ_BYTES = 1 << 20
+_MOUNTED = Storage(fs.LocalFileSystem(), "")
 
 
 class Record(NamedTuple):
@@ -86,10 +88,9 @@ class _Member:
 
 
 @contextmanager
-def open_range(location: str, start: int, stop: int) -> Iterator[ArchiveRange]:
+def open_range(location: str, start: int, stop: int, storage: Storage = _MOUNTED) -> Iterator[ArchiveRange]:
     """The bytes of an archive from ``start`` up to ``stop``."""
-    file_system, path = file_system_of(location)
-    with file_system.open_input_file(path) as file:
+    with storage.file_system.open_input_file(storage.path_of(location)) as file:
         yield ArchiveRange(file, start, stop)
 
 

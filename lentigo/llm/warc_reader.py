@@ -21,6 +21,7 @@ from lentigo.llm.joins import join_salted
 from lentigo.llm.warc_format import open_range, payload_of
 from lentigo.operators.arrow import arrow_schema
 from lentigo.session import shuffle_partitions
+from lentigo.sources.storage import Storage
 from lentigo.workspace import Store, exists, materialize, scratch_tables, ship_package
 
 MIN_SPLIT_BYTES = 16 << 10
@@ -29,7 +30,7 @@ _SPLITS_PER_TASK = 4
 _BATCH_BYTES = 8 << 20
 
 _CANDIDATE = "file string, offset long, jump long"
-_RECORD = "file string, offset long, length long, headers map<string, string>, payload binary"
+_RECORD = "file string, offset long, length long, headers map<string, string>, payload binary, is_break boolean"
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None, strict: bool = True) -> DataFrame:
@@ -37,13 +38,15 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None,
 
     A row has the record's ``file``, ``offset`` and stored ``length``, its ``headers`` by lower-case name,
     and its ``payload``, which for an HTTP message is the body as it was sent. By default, splits are
-    sized to give every task a few. Where a chain breaks, as in a cut or damaged file, the job fails,
-    or without ``strict`` returns that file's records up to there. A gzip member that holds several
-    records counts as such a break. A folder without archives, or none at all, gives no rows.
+    sized to give every task a few. Where a chain breaks, as in a cut or damaged file, the job fails.
+    Without ``strict``, that file's records end there with a row marked ``is_break``, whose ``length`` counts
+    the unread bytes and which has no headers or payload. A gzip member that holds several records, or headers
+    of over 16 MB, count as such a break. A folder without archives, or none at all, gives no rows.
     """
     ship_package(spark)
     if not exists(spark, folder):
         return spark.createDataFrame([], _RECORD)
+    storage = Storage.of(spark, folder)
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     with scratch_tables(spark, "warc") as store:
         files = store(listing.select(F.col("path").alias("file"), "length").where(F.col("length") > 0))
@@ -54,12 +57,12 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None,
 
         starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
         splits = starts.select("file", "start", F.least(F.col("start") + split_bytes, "length").alias("stop"))
-        find = partial(_find_candidates, arrow_schema(_CANDIDATE))
+        find = partial(_find_candidates, storage, arrow_schema(_CANDIDATE))
         candidates = store(splits.repartition(n_tasks, "file", "start").mapInArrow(find, _CANDIDATE))
         entries = _reachable(files, candidates, math.ceil(longest / split_bytes), store)
         entries = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes)
         entered = materialize(splits.join(entries.hint("merge"), ["file", "start"]))
-    read = partial(_read_records, arrow_schema(_RECORD), strict)
+    read = partial(_read_records, storage, arrow_schema(_RECORD), strict)
     # Spark would take the records to be as small as this list of splits, and might broadcast them in a
     # later join. Coming from an RDD, their size counts as unknown until it is measured.
     unsized = spark.createDataFrame(entered.coalesce(n_tasks).rdd, entered.schema)
@@ -79,11 +82,13 @@ def resolve_revisits(records: DataFrame, value: str) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
-def _find_candidates(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_candidates(
+    storage: Storage, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each candidate with its ``jump``: the first offset past the split that its chain of successors reaches."""
     for split in (row for batch in batches for row in batch.to_pylist()):
         jumps = {}
-        with open_range(split["file"], split["start"], split["stop"]) as archive:
+        with open_range(split["file"], split["start"], split["stop"], storage) as archive:
             for offset in reversed(archive.magic_offsets()):
                 if record := archive.record_at(offset, with_block=False):
                     successor = record.successor
@@ -112,23 +117,27 @@ def _reachable(files: DataFrame, candidates: DataFrame, most_splits: int, store:
     return nodes.where("reached").select("file", "offset")
 
 
-def _read_records(schema: pa.Schema, strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_records(
+    storage: Storage, schema: pa.Schema, strict: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for split in (row for batch in batches for row in batch.to_pylist()):
-        for row in _records_of(split, strict):
+        for row in _records_of(storage, split, strict):
             rows.append(row)
-            if (n_bytes := n_bytes + len(row["payload"]) + 1024) > _BATCH_BYTES:
+            if (n_bytes := n_bytes + len(row.get("payload", b"")) + 1024) > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records_of(split: dict, strict: bool) -> Iterator[dict]:
+def _records_of(storage: Storage, split: dict, strict: bool) -> Iterator[dict]:
     file, offset = split["file"], split["offset"]
-    with open_range(file, split["start"], split["stop"]) as archive:
+    with open_range(file, split["start"], split["stop"], storage) as archive:
         while offset < split["stop"] and (record := archive.record_at(offset, with_block=True)):
-            place = {"file": file, "offset": offset, "length": record.successor - offset}
+            place = {"file": file, "offset": offset, "length": record.successor - offset, "is_break": False}
             yield place | {"headers": record.headers, "payload": payload_of(record)}
             offset = record.successor
-    if strict and offset < split["stop"]:
-        raise ValueError(f"{file} has no valid WARC record at offset {offset}")
+    if offset < split["stop"]:
+        if strict:
+            raise ValueError(f"{file} has no valid WARC record at offset {offset}")
+        yield {"file": file, "offset": offset, "length": archive.size - offset, "is_break": True}

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lentigo.llm.expressions import document_key, text_of
 from lentigo.llm.joins import join_salted
 from lentigo.llm.warc_format import END_OF_HEADERS, END_OF_RECORD, GZIP_WINDOW, PAGE_ID_HEADER
-from lentigo.workspace import file_system_of, list_names, scratch_tables, ship_package
+from lentigo.sources.storage import Storage
+from lentigo.workspace import list_names, make_folder, scratch_tables, ship_package
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -37,11 +38,14 @@ def write_warc(
 
     Null HTML is an empty payload, a null URL ``about:blank``, and a missing ``fetched_at`` the Unix
     epoch. Line breaks in a URL are percent-encoded. Repeated rows give repeated records. A page without
-    an id is always a response. Other columns are ignored, and no rows give no files.
+    an id is always a response. Other columns are ignored, and no rows give no files. A folder
+    that tasks could not reach is refused before any work.
     """
     spark = pages.sparkSession
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+    storage = Storage.of(spark, folder)
     ship_package(spark)
     instant = F.lit(None) if fetched_at is None else F.unix_seconds(fetched_at)
     captures = pages.select(
@@ -58,7 +62,7 @@ def write_warc(
         copies = join_salted(digests, repeated.drop("size"), "digest", repeated.drop("original"), "page")
         revisits = store(copies.where(F.col("page.id") != F.col("original")).select("page", "original").distinct())
         records = captures.join(revisits, "page", "left").select(_record().alias("record"))
-        return records.mapInArrow(partial(_write_archive, folder, gzip_level), "n_records long").count()
+        return records.mapInArrow(partial(_write_archive, storage, gzip_level), "n_records long").count()
 
 
 def _record() -> Column:
@@ -99,14 +103,15 @@ def _record_id(page_id: Column) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def _write_archive(folder: str, gzip_level: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_archive(
+    storage: Storage, gzip_level: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write a task's records under a hidden name and rename them when complete, so that a retry replaces them."""
     records = (record.as_buffer() for batch in batches for record in batch["record"])
     first = next(records, None)
     if first is None:
         return
-    file_system, path = file_system_of(folder)
-    file_system.create_dir(path)
+    file_system, path = storage.file_system, storage.path
     name = f"part-{TaskContext.get().partitionId():05}.warc{'' if gzip_level is None else '.gz'}"
     unfinished, n_records = f"{path}/.{name}.{uuid.uuid4().hex}", 0
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as archive:

@@ -83,12 +83,26 @@ def test_records_inside_payloads_are_not_reachable(spark, tmp_path, split_bytes)
     assert sorted((Path(own.file).name, own.offset, bytes(own.payload)) for own in found) == sorted(expected)
 
 
-def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
+def test_a_broken_chain_fails_or_is_reported(spark, tmp_path):
     whole = [record(b"%d" % i * 100) for i in range(4)]
     (tmp_path / "damaged.warc").write_bytes(whole[0] + whole[1] + whole[2][:-30] + whole[3])
-    assert read_warc(spark, str(tmp_path), 200, strict=False).count() == 2
     with pytest.raises(Exception, match=f"no valid WARC record at offset {2 * len(whole[0])}"):
         read_warc(spark, str(tmp_path), 200).collect()
+    (tmp_path / "stray.warc").write_bytes(whole[0] + b"\r\n" + whole[1])
+    (tmp_path / "stream.warc.gz").write_bytes(stream := gzip.compress(b"".join(whole)))
+    rows, size = read_warc(spark, str(tmp_path), 200, strict=False).collect(), len(whole[0])
+    assert sorted(Path(row.file).name for row in rows if not row.is_break) == ["damaged.warc"] * 2 + ["stray.warc"]
+    assert {(Path(row.file).name, row.offset, row.length) for row in rows if row.is_break} == {
+        ("damaged.warc", 2 * size, 2 * size - 30),
+        ("stray.warc", size, size + 2),
+        ("stream.warc.gz", 0, len(stream)),
+    }
+
+
+def test_archives_are_written_and_read_behind_a_mount_table(spark, mounted_workspace):
+    folder = f"viewfs://{mounted_workspace.name}/shared/archives"
+    assert write_warc(small_frame(spark, [(1, "http://a.test", "<p>")], PAGE), folder) == 1
+    assert [row.payload for row in read_warc(spark, folder).collect()] == [b"<p>"]
 
 
 @pytest.mark.parametrize("opening", [b"not a record", record(b"the first of many")])
