@@ -14,7 +14,6 @@ partitioned into buckets by anchor (see ``segments``). Both have bounded sizes a
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,8 @@ from lentigo.llm.parcels import PARCEL, pack, unpack
 from lentigo.llm.segments import Segmenter
 from lentigo.llm.suffix_sort import equal_suffix_classes
 from lentigo.session import shuffle_partitions
-from lentigo.workspace import file_system_of, materialize, new_folder, release_shuffles, ship_package
+from lentigo.sources.storage import Storage
+from lentigo.workspace import application_folder, materialize, release_shuffles, ship_package
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
@@ -61,23 +61,26 @@ def remove_repeated_passages(
     across documents, and are compared byte by byte before anything is removed.
 
     A null text is empty. Repeats within a document, or between rows of one id, remove nothing. A row
-    without an id takes no part and stays whole. Other columns are ignored; no rows give no rows.
+    without an id takes no part and stays whole. A text is held whole, so it may have some
+    tens of megabytes. Other columns are ignored; no rows give no rows.
     """
     if not 8 <= min_bytes <= 500:
         raise ValueError("min_bytes must lie between 8 and 500")
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    blocks = _store_blocks(texts)
+    folder = application_folder(spark, "text-blocks")
+    storage, blocks = Storage.of(spark, folder), _store_blocks(texts, folder)
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     segmenter = Segmenter(min_bytes, max(shuffle_partitions(spark), n_bytes // BUCKET_BYTES))
     n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
     at_buckets = partial(_at_buckets, segmenter.n_buckets)
 
     def at_blocks(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
-        directory = blocks.selectExpr("block AS address", "_metadata.file_path", "_metadata.row_index")
+        directory = blocks.selectExpr("block AS address", "_metadata.file_name", "_metadata.row_index")
         entries, parcels = (side.repartition(n_tasks, "address").groupBy("address") for side in (directory, answers))
-        return entries.cogroup(parcels).applyInArrow(lambda entry, received: step(_Block.at(entry), received), schema)
+        paired = entries.cogroup(parcels)
+        return paired.applyInArrow(lambda entry, received: step(_Block.at(storage, entry), received), schema)
 
     counts = blocks.mapInArrow(partial(_count_anchors, segmenter), PARCEL)
     repeated = at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
@@ -86,13 +89,13 @@ def remove_repeated_passages(
     return at_blocks(marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
 
 
-def _store_blocks(texts: DataFrame) -> DataFrame:
+def _store_blocks(texts: DataFrame, folder: str) -> DataFrame:
     """Write the compressed blocks to the shared workspace, each as a row group that a task can fetch alone."""
     spark = texts.sparkSession
     packed = texts.mapInArrow(partial(_pack_blocks, BLOCK_BYTES), _BLOCK)
-    numbered, folder = packed.withColumn("block", F.monotonically_increasing_id()), new_folder(spark, "text-blocks")
+    numbered = packed.withColumn("block", F.monotonically_increasing_id())
     layout = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False, "compression": "none"}
-    numbered.write.options(**layout).parquet(folder)
+    numbered.write.options(**layout).parquet(folder, "append")
     return spark.read.schema(numbered.schema).parquet(folder)
 
 
@@ -125,10 +128,9 @@ class _Block:
         return cls(rows["block"][i].as_py(), rows["ids"][i].values, rows["lengths"][i].values.to_numpy(), data)
 
     @classmethod
-    def at(cls, entry: pa.Table) -> "_Block":
-        file_system, path = file_system_of(unquote(entry["file_path"][0].as_py()))
-        row = entry["row_index"][0].as_py()
-        with pq.ParquetFile(path, filesystem=file_system) as file:
+    def at(cls, storage: Storage, entry: pa.Table) -> "_Block":
+        name, row = entry["file_name"][0].as_py(), entry["row_index"][0].as_py()
+        with pq.ParquetFile(f"{storage.path}/{name}", filesystem=storage.file_system) as file:
             starts = offsets_of([file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)])
             group = np.searchsorted(starts, row, "right") - 1
             return cls.of(file.read_row_group(group, use_threads=False), row - starts[group])
