@@ -21,10 +21,8 @@ from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
-from urllib.parse import quote
 
 from py4j.protocol import Py4JError
-from pyarrow import fs
 from pyspark import RDD, SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,11 +140,6 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def file_system_of(location: str) -> tuple[fs.FileSystem, str]:
-    """For use inside tasks: Arrow's file system and path for a location as Hadoop spells it, without escapes."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe="/:@"))
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless there is one."""
     file_system, path = _hadoop_path(spark, location)
