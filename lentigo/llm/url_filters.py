@@ -2,8 +2,9 @@
 
 Lists are logs of dated entries. An entry holds from its date until the next entry for the same list
 and pattern, or until it expires. A capture is expanded into the patterns that could cover its URL and
-joined with the intervals that contain its fetch time. A pattern's history is cut into periods for that,
-so a capture meets a few intervals however often its host was listed. Only built-in functions are used.
+joined with the intervals that contain its fetch time. A pattern's history is cut into periods of a few
+entries each, so a capture meets few intervals however often, and in whatever bursts, its host was listed.
+Only built-in functions are used.
 
 A pattern is a host with an optional path and query. ``example.org`` covers that host and all its
 subdomains, ``example.org/ads`` covers ``/ads`` and everything below it on those hosts, and
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lentigo.llm.expressions import WHITESPACE, indices, let
 from lentigo.llm.joins import attach, join_salted
+from lentigo.operators.ordering import with_running_totals
 from lentigo.workspace import materialize
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
@@ -27,6 +29,9 @@ _INTERVALS_PER_PERIOD = 4
 # Optional scheme and user, the host, an optional port, the path, and an optional query.
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:]*)[^/?#]*([^?#]*)(\?[^#]+)?"
 _ADDRESS = r"^(\[.*\]|\d+\.\d+\.\d+\.\d+)$"
+_UNRESERVED_ESCAPE = r"(?i)\A%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+# An escape, a run of characters beyond ASCII, a stray percent sign, or a run of anything else.
+_PIECE = r"%[0-9A-Fa-f]{2}|\P{ASCII}+|%|[\p{ASCII}&&[^%]]+"
 _LATEST = 2**63 - 1
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -71,31 +76,22 @@ def judge_captures(
 
     Of the entries that cover a URL at its fetch time, the one with the longest host decides, then that
     with the longest path; on a tie block beats allow. Without any, the capture is not blocked and the
-    other columns are null. Scheme, user, port, fragment, repeated slashes and the host's case and
-    final dot make no difference.
+    other columns are null. Scheme, user, port, fragment, repeated slashes, ``.`` and ``..`` segments, needless
+    percent escapes and the host's case and final dot make no difference. An international host is not converted
+    to or from punycode, so list it in both spellings.
 
     A URL that is null or has no host matches nothing. A capture without a time is judged by the entries
     that never end. Every row is returned, repeated rows alike, and no intervals block nothing.
     """
-    calendars, timeline = _by_period(materialize(intervals))
-    row_bytes = F.octet_length(F.concat_ws("", "slot.pattern", "entry.pattern", "entry.list_name")) + _ROW_BYTES
-    measured = timeline.agg(F.max("entry.n_labels"), F.max("entry.n_steps"), F.sum(row_bytes)).first()
-    most_labels, most_steps, n_bytes = (n or 0 for n in measured)
-
-    def look_up(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        if n_bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), on)
-        rows = materialize(rows)
-        return join_salted(rows, table, on, rows.groupBy(on).count(), "capture")
-
+    entries = materialize(_entries(intervals))
+    most_labels, most_steps = (n or 0 for n in entries.agg(F.max("entry.n_labels"), F.max("entry.n_steps")).first())
     url, fetched = F.col(url_col).cast("string"), F.col(time_col).cast("timestamp")
     key = F.struct(F.col(id_col).alias("id"), url.alias("url"), fetched.alias("fetched_at"))
     patterns = let(_parts(url), lambda parts: _covering_patterns(parts, most_labels, most_steps))
-    lookups = look_up(captures.select(key.alias("capture"), F.explode(patterns).alias("pattern")), calendars, "pattern")
+    covered = captures.select(key.alias("capture"), F.explode(patterns).alias("pattern"))
     instant = _instant("capture.fetched_at", _LATEST - 1)
-    slots = lookups.select("capture", F.struct("pattern", _period(instant).alias("period")).alias("slot"))
-    listed = look_up(slots, timeline, "slot")
-    active = listed.where((_instant("valid_from", -_LATEST) <= instant) & (instant < _instant("valid_to", _LATEST)))
+    lookups = _look_up(covered, entries.select("entry.pattern").distinct(), "pattern").withColumn("instant", instant)
+    active = _look_up(*_by_period(lookups, entries), "slot").where((_start() <= instant) & (instant < _end()))
 
     judged, deciding = attach(captures, key, active.groupBy("capture").agg(F.max("entry")))
     reasons = {name: F.col(deciding)[name] for name in ("list_name", "pattern", "action", "valid_from")}
@@ -116,26 +112,45 @@ def _with_next_start(history: DataFrame) -> DataFrame:
     return closed.withColumn("next_start", F.lead("start", 1, _LATEST).over(within_hour)).dropna(subset="action")
 
 
-def _by_period(intervals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each pattern's calendar of equal periods, and a row for every ``slot``, or period, that an interval touches.
+def _entries(intervals: DataFrame) -> DataFrame:
+    """Each interval as an ``entry`` that sorts by precedence."""
+    specificity = [F.size("parts.labels").alias("n_labels"), F.size("parts.steps").alias("n_steps")]
+    entry = F.struct(*specificity, "action", "list_name", "pattern", "valid_from", "valid_to")
+    return intervals.withColumn("parts", _parts(F.col("pattern"))).select(entry.alias("entry"))
+
+
+def _look_up(captures: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    table = materialize(table)
+    (n_bytes,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_BYTES)).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return captures.join(F.broadcast(table), on)
+    captures = materialize(captures)
+    return join_salted(captures, table, on, captures.groupBy(on).count(), "capture")
 
-    ``entry`` sorts the entries by precedence.
+
+def _by_period(lookups: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every capture with its ``slot``, a pattern and a period, and every entry with each slot that it touches.
+
+    Captures and the two ends of all intervals are sorted together by time, over many tasks. A period is
+    the number of the pattern's intervals that have started before, in steps of ``_INTERVALS_PER_PERIOD``.
     """
-    first, last = (F.coalesce(extreme(F.unix_micros("valid_from")), F.lit(0)) for extreme in (F.min, F.max))
-    width = F.floor((last - first) / F.ceil(F.count("*") / _INTERVALS_PER_PERIOD)) + 1
-    calendars = intervals.groupBy("pattern").agg(first.alias("first"), last.alias("last"), width.alias("width"))
-    dated = join_salted(intervals, calendars, "pattern", intervals.groupBy("pattern").count(), "valid_from")
-    periods = F.sequence(_period(_instant("valid_from", -_LATEST)), _period(_instant("valid_to", _LATEST)))
-    touching = dated.withColumn("parts", _parts(F.col("pattern"))).withColumn("period", F.explode(periods))
-    specificity = [F.size("parts.labels").alias("n_labels"), F.size("parts.steps").alias("n_steps")]
-    entry = F.struct(*specificity, "action", "list_name", "pattern", "valid_from").alias("entry")
-    timeline = touching.select(F.struct("pattern", "period").alias("slot"), "valid_from", "valid_to", entry)
-    return calendars, materialize(timeline)
+    ends = entries.select("entry.pattern", "entry", F.posexplode(F.array(_end(), _start())).alias("opens", "instant"))
+    events = ends.unionByName(lookups.withColumn("opens", F.lit(0)), allowMissingColumns=True)
+    order = ["instant", F.desc("opens"), F.xxhash64("capture", "entry")]
+    slot = F.expr(f"struct(pattern, opens_before DIV {_INTERVALS_PER_PERIOD} AS period)")
+    placed = with_running_totals(materialize(events), ["pattern"], order, ["opens"]).withColumn("slot", slot)
+    periods = F.sequence(F.min("slot.period"), F.max("slot.period"))
+    touching = placed.dropna(subset="entry").groupBy("entry").agg(F.explode(periods).alias("period"))
+    timeline = touching.select(F.struct("entry.pattern", "period").alias("slot"), "entry")
+    return placed.dropna(subset="capture").select("capture", "slot"), timeline
+
 
+def _start() -> Column:
+    return _instant("entry.valid_from", -_LATEST)
 
-def _period(instant: Column) -> Column:
-    """The period of the row's calendar that holds an instant; the first and the last are open-ended."""
-    return F.floor((F.least(F.greatest(instant, "first"), "last") - F.col("first")) / F.col("width"))
+
+def _end() -> Column:
+    return _instant("entry.valid_to", _LATEST)
 
 
 def _instant(column: str, if_null: int) -> Column:
@@ -145,13 +160,39 @@ def _instant(column: str, if_null: int) -> Column:
 def _parts(url: Column) -> Column:
     """The host's ``labels``, of which an IP address has one, and the ``steps``: path segments, then the query."""
 
-    def split(stripped: Column) -> Column:
+    def cut(stripped: Column) -> Column:
         host, path, query = (F.regexp_extract(stripped, _URL, group) for group in (1, 2, 3))
-        labels = F.when(host.rlike(_ADDRESS), F.array(F.lower(host))).otherwise(F.split(F.lower(host), r"\."))
-        steps = F.array_append(F.regexp_extract_all(path, F.lit("/[^/]+"), 0), query)
+        return F.array(F.lower(F.coalesce(F.try_url_decode(host), host)), let(path, _spelling), let(query, _spelling))
+
+    def split(pieces: Column) -> Column:
+        host, path, query = pieces[0], pieces[1], pieces[2]
+        labels = F.when(host.rlike(_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
+        steps = F.array_append(let(F.regexp_extract_all(path, F.lit("/[^/]+"), 0), _without_dot_segments), query)
         return F.struct(F.array_remove(labels, "").alias("labels"), F.array_remove(steps, "").alias("steps"))
 
-    return let(F.btrim(url.cast("string"), F.lit(WHITESPACE)), split)
+    return let(let(F.btrim(url.cast("string"), F.lit(WHITESPACE)), cut), split)
+
+
+def _spelling(text: Column) -> Column:
+    """The one form of a path or query: unreserved characters plain, others beyond ASCII and all escapes as ``%XX``."""
+
+    def respelt(piece: Column) -> Column:
+        escape = F.when(piece.rlike(_UNRESERVED_ESCAPE), F.try_url_decode(piece)).otherwise(F.upper(piece))
+        is_ascii = F.octet_length(piece) == F.length(piece)
+        return F.when(piece.startswith("%"), escape).when(is_ascii, piece).otherwise(F.url_encode(piece))
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), respelt)
+    return F.when(text.rlike(r"%|\P{ASCII}"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _without_dot_segments(segments: Column) -> Column:
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "/..", parent).otherwise(F.array_append(path, segment))
+
+    plain = F.array_remove(segments, "/.")
+    resolved = F.aggregate(plain, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(segments, "/.."), resolved).otherwise(plain)
 
 
 def _pattern(parts: Column) -> Column:

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from lentigo.llm import url_filters
 from lentigo.llm.url_filters import judge_captures, validity_intervals
 from lentigo.operators.frames import small_frame
 from tests.llm.corpora import sorted_tuples, with_clashes
@@ -79,6 +80,27 @@ def test_spellings_of_a_url_and_odd_rows(spark):
     assert sorted_tuples(found) == sorted_tuples((url, url in blocked, "extra") for _, url, _ in captures)
 
 
+def test_equivalent_urls_and_patterns_are_judged_alike(spark):
+    patterns = ["a.test/ads", "b%61d.test", "c.test/x/../%7eb%c3%bcro", "c.test/a%2fb", "bücher.test"]
+    blocked = [
+        *("a.test/%61ds", "a.test/./ads", "a.test/x/../ads", "a.test/../../ads/.", "a.test/x/%2E%2e/ads/100%"),
+        *("bad.test", "B%41D%2Etest", "c.test/~büro", "c.test/a%2Fb", "b%C3%BCcher.test"),
+    ]
+    passed = ["a.test/ads/../news", "a.test/ads%2Fx", "a.test/%2561ds", "a.test/.../ads", "c.test/a/b", "%.test"]
+    found = judged(spark, [(1, url, 5) for url in blocked + passed], [("p", own, "block", 1, None) for own in patterns])
+    assert dict(found.select("url", "blocked").collect()) == {url: url in blocked for url in blocked + passed}
+
+
+def test_a_burst_of_entries_after_one_old_one_still_gives_small_periods(spark):
+    minutes = spark.range(2001).selectExpr("id AS page_id", "timestamp_seconds(IF(id = 0, -3e8, 60 * id)) AS fetched_at")
+    log = minutes.selectExpr("'p' AS list_name", "'a.test' AS pattern", "'block' AS action", "fetched_at AS effective_at")
+    with patch.object(url_filters, "_look_up", wraps=url_filters._look_up) as look_up:
+        found = judge_captures(minutes.selectExpr("*", "'a.test' AS url"), validity_intervals(log))
+    assert found.where("valid_from = fetched_at").count() == 2001
+    _, timeline, _ = look_up.call_args.args
+    assert max(n for _, n in timeline.groupBy("slot").count().collect()) <= 6
+
+
 def test_an_interval_ends_at_the_next_entry_or_its_expiry(spark):
     log = [("p", "a.test", "block", day(2), day(9)), ("p", "a.test", "remove", day(4), None)]
     log += [("p", "a.test", "block", day(6), day(8)), ("q", "a.test", "allow", None, None)]
