@@ -1,8 +1,11 @@
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from lentigo.llm import language_id
 from lentigo.llm.language_id import Training, fit_language_model, identify_languages, keep_identified
 from lentigo.operators.frames import small_frame
 from tests.llm.corpora import documents, with_clashes
@@ -58,6 +61,57 @@ def test_fit_ignores_partitioning_and_unusable_rows(labelled, model):
     assert again.temperature == model.temperature != 1
 
 
+def hashed_ngrams(text: str) -> Counter:
+    framed, found = f" {text.lower()} ", Counter()
+    for start in range(len(framed)):
+        state = 1
+        for character in framed[start : start + 4]:
+            state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            found[state >> 14] += 1
+    return found
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_idf_weights_and_temperature_match_a_plain_dense_fit(spark):
+    chance = random.Random(11)
+    rows = [(sentence(chance, language, 6), language) for language in SYLLABLES for _ in range(10)]
+    # A step takes all 24 texts that are not set aside, so the order of visits makes no difference.
+    training = Training(epochs=4, batch_size=24, l1=0.02, l2=0.5)
+    table = small_frame(spark, rows, "text string, label string")
+    fitted = fit_language_model(table, training, label_col="label")
+    sample = language_id._draw_sample(table, training)[1].collect()
+
+    grams = [hashed_ngrams(row.text) for row in sample]
+    features = sorted(set().union(*grams))
+    counts = np.array([[own[feature] for feature in features] for own in grams])
+    x = (1 + np.log(np.maximum(counts, 1))) * (counts > 0) * (1 + np.log(31 / (1 + (counts > 0).sum(axis=0))))
+    x, y = x / np.linalg.norm(x, axis=1, keepdims=True), np.eye(3)[[row.language for row in sample]]
+    learnt = np.array([row.rank % 5 > 0 for row in sample])
+    weights, pull, squares = np.zeros((3, 3, len(features)))
+    for _ in range(training.epochs):
+        gradient = (softmax(x @ weights.T) - y)[learnt].T @ x[learnt]
+        pull = pull + gradient - (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / training.alpha * weights
+        squares = squares + gradient**2
+        damping = (training.beta + np.sqrt(squares)) / training.alpha + training.l2
+        weights = (pull.clip(-training.l1, training.l1) - pull) / damping
+    np.testing.assert_allclose(fitted.weights[:, features], weights, atol=1e-5)
+
+    logits, smoothed = x @ weights.T, y[~learnt] * 7 / 8 + 1 / 24
+    best = min(np.geomspace(0.1, 10, 2000), key=lambda own: -(smoothed * np.log(softmax(logits[~learnt] / own))).sum())
+    assert fitted.temperature == pytest.approx(best, rel=0.02) != 1
+    scores = dict(identify_languages(table, fitted).select("text", "score").collect())
+    assert [scores[row.text] for row in sample] == pytest.approx(softmax(logits / fitted.temperature).max(axis=1), 1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    tied = replace(model, weights=np.ones_like(model.weights) * np.float32([[-9], [1], [1]]))
+    found = identify_languages(documents(spark, [(1, "да мы")]), tied).first()
+    assert (found.lang_pred, found.score) == ("bb", pytest.approx(0.5))
+
+
 def test_l1_penalty_makes_the_model_sparse(labelled, model):
     sparse = fit_language_model(labelled, Training(texts_per_language=100, l1=1.0))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
