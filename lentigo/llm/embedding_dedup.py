@@ -33,6 +33,7 @@ MISS_CHANCE = 0.001
 SAMPLE_ROWS = 4096
 MAX_CLIQUES = 256
 BLOCK_ROWS = 1024
+MAX_BROADCAST_CELLS = 200_000
 # The codes of this many tables are shuffled at a time, which bounds the disk that they take.
 TABLES_AT_ONCE = 12
 
@@ -112,7 +113,10 @@ def _seats(encoded: DataFrame, tables: Sequence[int], store: Store) -> DataFrame
     parts = entries.groupBy("bucket", "clique").count().groupBy("bucket")
     sizes = parts.agg(F.sum("count").alias("size"), F.max(in_clique).alias("core"))
     crowded = store(sizes.where(F.col("size") > BLOCK_ROWS))
-    placed = join_salted(entries, crowded, "bucket", crowded.select("bucket", "size"), "row", "left")
+    if crowded.count() <= MAX_BROADCAST_CELLS:
+        placed = entries.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        placed = join_salted(entries, crowded, "bucket", crowded.select("bucket", "size"), "row", "left")
 
     n_members = F.coalesce("core.count", F.lit(0))
     n_loose = F.coalesce(F.ceil((F.col("size") - n_members) / BLOCK_ROWS), F.lit(1))
