@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lentigo.workspace import settle_worker, ship_package
+from lentigo.workers import settle_worker
+from lentigo.workspace import ship_package
 
 # How many partial arrays one task, or the caller, adds up at most.
 FAN_IN = 32

@@ -9,7 +9,6 @@ import io
 import itertools
 import re
 import shutil
-import sys
 import tempfile
 import threading
 import uuid
@@ -17,7 +16,6 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -194,19 +192,6 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(context)
 
 
-def settle_worker() -> None:
-    """For use inside tasks: keep what this Python worker has imported out of its garbage collections.
-
-    A worker collects after every task, and takes up to a tenth of a second to walk pandas and PyArrow.
-    """
-    _freeze_objects(len(sys.modules))
-
-
-@cache
-def _freeze_objects(n_modules: int) -> None:
-    gc.freeze()
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
