@@ -120,7 +120,9 @@ matches AS (
         a.place - row_number() OVER (PARTITION BY doc_id, b.place - a.place ORDER BY a.place) AS island
     FROM grams a JOIN grams b USING (doc_id, gram) WHERE a.place < b.place
 ),
-stretches AS (SELECT doc_id, lag, min(place) AS start, count(*) + 5 + lag AS n FROM matches GROUP BY doc_id, lag, island),
+stretches AS (
+    SELECT doc_id, lag, min(place) AS start, count(*) + 5 + lag AS n FROM matches GROUP BY doc_id, lag, island
+),
 runs AS (SELECT doc_id, start, n, min(lag) AS period FROM stretches WHERE n >= greatest(12, 2 * lag) GROUP BY ALL),
 summary AS (
     SELECT doc_id, count(*) AS n_runs, first([start, n, period] ORDER BY n DESC, start, period) AS longest,
@@ -129,7 +131,8 @@ summary AS (
 ),
 kept AS (
     SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS collapsed
-    FROM placed ANTI JOIN (SELECT doc_id, unnest(range(start + period, start + n)) AS place FROM runs) USING (doc_id, place)
+    FROM placed
+    ANTI JOIN (SELECT doc_id, unnest(range(start + period, start + n)) AS place FROM runs) USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, coalesce(summary.n_runs, 0) AS n_runs, longest[1] AS start, longest[2] AS length, longest[3] AS period,

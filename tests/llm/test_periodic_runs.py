@@ -65,6 +65,7 @@ def test_texts_are_collapsed_each_on_its_own(spark):
 def test_a_very_long_text_is_scanned_whole_and_the_first_longest_run_is_reported(spark):
     opening, chorus = prose(random.Random(1), 100_000), prose(random.Random(2), 70_000)
     texts = {1: f"{opening} {chorus} {chorus} {chorus}", 2: "a b c d e " * 3 + "x " + "f g h " * 5, 3: "no loop"}
-    summary = {row.doc_id: row[1:6] for row in summarize_runs(find_periodic_runs(documents(spark, texts.items()))).collect()}
+    found = find_periodic_runs(documents(spark, texts.items()))
+    summary = {row.doc_id: row[1:6] for row in summarize_runs(found).collect()}
     assert summary == {1: (1, 100_000, 210_000, 70_000, 3000), 2: (2, 0, 15, 5, 3000), 3: (0, None, None, None, None)}
     assert summarize_runs(find_periodic_runs(documents(spark, []))).collect() == []

@@ -92,10 +92,11 @@ def test_equivalent_urls_and_patterns_are_judged_alike(spark):
 
 
 def test_a_burst_of_entries_after_one_old_one_still_gives_small_periods(spark):
-    minutes = spark.range(2001).selectExpr("id AS page_id", "timestamp_seconds(IF(id = 0, -3e8, 60 * id)) AS fetched_at")
-    log = minutes.selectExpr("'p' AS list_name", "'a.test' AS pattern", "'block' AS action", "fetched_at AS effective_at")
+    times = "timestamp_seconds(IF(id = 0, -3e8, 60 * id)) AS fetched_at"
+    captures = spark.range(2001).selectExpr("id AS page_id", "'a.test' AS url", times)
+    log = captures.selectExpr("'p' AS list_name", "url AS pattern", "'block' AS action", "fetched_at AS effective_at")
     with patch.object(url_filters, "_look_up", wraps=url_filters._look_up) as look_up:
-        found = judge_captures(minutes.selectExpr("*", "'a.test' AS url"), validity_intervals(log))
+        found = judge_captures(captures, validity_intervals(log))
     assert found.where("valid_from = fetched_at").count() == 2001
     _, timeline, _ = look_up.call_args.args
     assert max(n for _, n in timeline.groupBy("slot").count().collect()) <= 6
