@@ -67,7 +67,8 @@ def _middle_ranges(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     group = f"PARTITION BY {', '.join(key)}, side"
     ends = pages.selectExpr(*key, "n", "posexplode(array(low, high)) AS (side, value)").repartition(*key)
-    ranked = ends.selectExpr("*", f"sum(n) OVER ({group}) AS n_values", f"sum(n) OVER ({group} ORDER BY value) AS reached")
+    counts = f"sum(n) OVER ({group}) AS n_values", f"sum(n) OVER ({group} ORDER BY value) AS reached"
+    ranked = ends.selectExpr("*", *counts)
     return ranked.groupBy(*key, "n_values").agg(
         F.expr("min(value) FILTER (WHERE side = 0 AND reached > (n_values - 1) DIV 2) AS lowest"),
         F.expr("min(value) FILTER (WHERE side = 1 AND reached > n_values DIV 2) AS highest"),

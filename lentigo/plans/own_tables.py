@@ -33,9 +33,10 @@ def fitted_feature_spec(
     train_where: str = "ts < '2024-01-21T00:00:00Z'",
     params: Mapping[str, Any] = EVENT_PARAMS,
 ) -> DataFrame:
-    """Fit a ``FeaturePreparation`` with ``params`` on the training rows, save it as ``pipeline``, and apply it as reloaded.
+    """Fit a ``FeaturePreparation`` with ``params`` on the training rows, save it, and apply it as reloaded.
 
-    All other rows are the test set. Each set has its own medians and groups, and train keeps its infinities.
+    All other rows are the test set. Each set has its own medians and groups, and train keeps its infinities. The
+    saved ``pipeline`` is a ``PipelineModel``; one that is there already is not replaced, and the job fails.
     """
     out = OutputFolder.for_job(spark, output_dir, "fitted_feature_spec")
     rows = _with_dataset(read_table(spark, data_dir, table), train_where)

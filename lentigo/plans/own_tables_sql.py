@@ -22,7 +22,8 @@ FITTED_FEATURE_SPEC = f"""
     )
     SELECT dataset, event_id, user_id, {each(_REPAIRED, ["value", "log_value"])},
         {each(_ZSCORE, ["user", "user_type"])}, {each("count(*) OVER per_@ AS count_per_@", ["user", "user_type"])},
-        (SELECT {each("count(DISTINCT @)", _CATEGORIES, " + ")} FROM split WHERE dataset = 'train')::INT AS n_indicators,
+        (SELECT {each("count(DISTINCT @)", _CATEGORIES, " + ")} FROM split WHERE dataset = 'train')::INT
+            AS n_indicators,
         list_filter([{each(_INDICATOR, _CATEGORIES)}], lambda name: name IS NOT NULL) AS indicators
     FROM derived
     WINDOW per_user AS (PARTITION BY dataset, user_id), per_user_type AS (PARTITION BY dataset, user_id, event_type)

@@ -53,8 +53,8 @@ class InferredCsv:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "InferredCsv":
         """Split and profile distinct lines in the form of ``read_csv_lines``."""
-        first_lines = lines.where("line_no = 1").groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("text"))
-        headers = materialize(first_lines.select("file_name", split_fields("text").alias("names")))
+        firsts = lines.where("line_no = 1").groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("text"))
+        headers = materialize(firsts.select("file_name", split_fields("text").alias("names")))
         large_files = HotGroups.of_rows(lines, _LINE_KEYS)
         widths = headers.select("file_name", F.array_size("names").alias("width"))
         data = large_files.join(lines.where("line_no != 1"), widths, how="left")

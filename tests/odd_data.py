@@ -91,5 +91,6 @@ def write_bare_tables(source: str, target: Path) -> str:
         return [{name: value for name, value in rows[0].items() if name in required}]
 
     edits = dict.fromkeys(["epoch_logits", "model_scores", "tree_models", "image_models"], lambda rows: rows[:1])
-    edits |= dict.fromkeys(["train_metadata", "test_metadata", "train_images", "test_images", "events", "orders"], emptied)
+    edits |= dict.fromkeys(["train_metadata", "test_metadata", "train_images", "test_images"], emptied)
+    edits |= dict.fromkeys(["events", "orders"], emptied)
     return copy_tables(source, target, metadata_csv=lambda rows: [row for row in rows if row["line_no"] == 1], **edits)

@@ -67,7 +67,8 @@ def test_a_small_vocabulary_sets_the_bits_of_one_hot(spark, odd_dir):
 
 def test_a_hundred_thousand_categories_are_joined_with_the_hot_ones_salted(spark, monkeypatch):
     monkeypatch.setattr("lentigo.operators.sparse.MAX_BROADCAST_BYTES", 1000)
-    rows = spark.range(160_000).selectExpr("id", "CASE id DIV 20000 WHEN 5 THEN 7 WHEN 6 THEN NULL ELSE id END AS `a.b`")
+    category = "CASE id DIV 20000 WHEN 5 THEN 7 WHEN 6 THEN NULL ELSE id END AS `a.b`"
+    rows = spark.range(160_000).selectExpr("id", category)
     fitted = SparseEncoding.fit(rows.where("id < 140000"), [], ["a.b"])
     encoding = replace(fitted, vocabulary=materialize(fitted.vocabulary))
     encoded = encoding.encode(rows, "id").select("id", "indices")
@@ -79,7 +80,9 @@ def test_a_hundred_thousand_categories_are_joined_with_the_hot_ones_salted(spark
 
 
 def test_numbers_alone_keep_all_digits_and_mark_what_is_missing(spark):
-    rows = small_frame(spark, [(0, -0.0, None), (1, math.inf, 1 / 3), (2, math.nan, 5e-324)], "id int, x double, y double")
+    numbers = [(0, -0.0, None), (1, math.inf, 1 / 3), (2, math.nan, 5e-324)]
+    rows = small_frame(spark, numbers, "id int, x double, y double")
     encoding = SparseEncoding.fit(rows, ["x", "y"], [])
     vectors = dict(encoding.encode(rows, "id").select("id", encoding.vector(missing=-9.0)).collect())
-    assert vectors == dict(enumerate(SparseVector(2, own) for own in [{1: -9}, {0: math.inf, 1: 1 / 3}, {0: -9, 1: 5e-324}]))
+    expected = [{1: -9}, {0: math.inf, 1: 1 / 3}, {0: -9, 1: 5e-324}]
+    assert vectors == {key: SparseVector(2, entries) for key, entries in enumerate(expected)}
