@@ -178,7 +178,11 @@ def _find_repeated(hot_count: int, bucket: int, parcels: pa.Table) -> pa.Table:
 
 
 def _send_segments(segmenter: Segmenter, block: _Block, answers: pa.Table) -> pa.Table:
-    """A block's distinct segments with repeated anchors, by bucket. The marks for its own copies go along."""
+    """A block's distinct segments with repeated anchors, by bucket.
+
+    The marks for its own copies go along. Any bucket can hand those back, so they are spread by position: by key,
+    the marks of one window that occurs millions of times would all meet in one bucket.
+    """
     repeated, _ = unpack(answers, _REPEATED)
     places = block.places(segmenter)
 
@@ -197,11 +201,12 @@ def _send_segments(segmenter: Segmenter, block: _Block, answers: pa.Table) -> pa
     like = np.where(documents > documents[first], _REMOVED, places["start"][first])
     marks = _records(_MARK, places["start"], places["n_windows"], like)[is_copy]
 
-    def parcels(records: np.ndarray, are_marks: bool) -> pa.Table:
-        packed = pack(records, places["key"][is_copy == are_marks] >> 32, block.number)
+    def parcels(records: np.ndarray, buckets: np.ndarray, are_marks: bool) -> pa.Table:
+        packed = pack(records, buckets.astype(np.int64), block.number)
         return packed.append_column("are_marks", pa.repeat(are_marks, len(packed)))
 
-    return pa.concat_tables([parcels(segments, False), parcels(marks, True)])
+    own_buckets, any_buckets = places["key"][~is_copy] >> 32, marks["start"] % segmenter.n_buckets
+    return pa.concat_tables([parcels(segments, own_buckets, False), parcels(marks, any_buckets, True)])
 
 
 def _mark_repeats(segmenter: Segmenter, bucket: int, parcels: pa.Table) -> pa.Table:

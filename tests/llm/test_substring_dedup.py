@@ -59,7 +59,7 @@ def test_matches_brute_force(spark, window, block_bytes, hot_count):
     assert sorted_tuples(found) == sorted_tuples(brute_force(rows, window))
 
 
-def test_job_matches_brute_force_on_the_sample_corpus(spark, tiny_dir):
+def test_job_matches_brute_force_on_the_sample_corpus(spark, tiny_dir, mounted_workspace):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny_dir, "documents")]
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in brute_force(rows, 50)]
     assert any(row[2] for row in expected)
