@@ -28,11 +28,11 @@ def pack_image_files(folder: str, out: OutputFolder, name: str, extension: str =
     Tasks list the folder into the table ``<name>_manifest``. Its paths are dealt to their buckets before any file
     is opened, so a large patient's folder is read by all tasks, and no image is shuffled.
     """
-    storage = Storage.of(out.spark, folder)
+    storage, manifest_name = Storage.of(out.spark, folder), f"{name.removesuffix('.parquet')}_manifest"
     with scratch_tables(out.spark, "listing") as store:
         files = list_files(out.spark, storage, store).where(F.col("path").endswith(f".{extension}"))
-        out.write(f"{name}_manifest", files.select(*_ids(F.col("path")), "path"), replace=replace)
-    manifest = out.read(f"{name}_manifest")
+        out.write(manifest_name, files.select(*_ids(F.col("path")), "path"), replace=replace)
+    manifest = out.read(manifest_name)
     n_buckets = fitting_bucket_count(out.spark, manifest.count(), IMAGES_PER_BUCKET)
     images = read_files(manifest.repartition(n_buckets, "image_id"), storage).where("length(content) > 0")
     write_bucketed(images, out.location(name), "image_id", n_buckets, replace)
