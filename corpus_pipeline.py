@@ -2,6 +2,9 @@
 
 Each stage takes the session, all that the stage before it kept, and the data folder. Its result is
 written as Parquet and read again, so no stage is ever computed twice.
+
+Every stage leaves out further columns, whatever their names, and turns an empty table into an empty one. It reads
+each text whole, so a text may have some tens of megabytes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ from lentigo.llm.language_id import fit_language_model, keep_identified
 from lentigo.llm.line_dedup import drop_shared_lines
 from lentigo.llm.mixing import plan_mixture, with_tokens_and_topic
 from lentigo.llm.near_dedup import drop_near_duplicates
+from lentigo.operators.frames import fingerprint
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_table
 
@@ -70,9 +74,13 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
     """Apply all stages to ``documents``, leaving out any further columns, and return the mixture.
 
     Each stage's table is written under its name. Started again with the same ``output_dir``, the run
-    carries on after the last stage that it finished. An empty corpus gives an empty mixture.
+    carries on after the last stage that it finished, and refuses other inputs, stages or targets. An empty
+    corpus gives an empty mixture.
     """
     folder = OutputFolder.for_job(spark, output_dir, "corpus_pipeline")
+    if output_dir:
+        inputs = {name: fingerprint(read_table(spark, data_dir, name)) for name in ("documents", "benchmark")}
+        folder.claim(inputs | {"stages": [name for name, _ in STAGES], "margins": TEMPERED_MARGINS})
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = folder.read(name) if folder.has(name) else folder.store(name, stage(spark, docs, data_dir))
