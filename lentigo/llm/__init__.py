@@ -1,4 +1,4 @@
-"""Operators that turn raw text and web captures into training data for language models.
+"""Operators that turn raw text, web captures and conversations into training data for language models.
 
 They take DataFrames and column names. ``jobs`` applies each of them to the tables of a data folder.
 Nothing else in the library depends on this subpackage.
