@@ -56,7 +56,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw half of the tokens at tempered shares of source, language and topic. Wordless texts are never drawn."""
+    """Draw half of the tokens at tempered shares of source, language and the topics found within each language.
+
+    Null is a level of its own in all three. Wordless texts are never drawn.
+    """
     planned = plan_mixture(with_tokens_and_topic(docs.select(DOCUMENT_COLUMNS)), TEMPERED_MARGINS)
     return planned.where("sampled").drop("sampled")
 

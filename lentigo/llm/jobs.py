@@ -24,7 +24,11 @@ from lentigo.sources.tables import read_table
 from lentigo.workspace import materialize
 
 # Large sources are damped most; languages and topics keep more of their natural proportions.
-TEMPERED_MARGINS = (Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin("topic", exponent=0.7))
+TEMPERED_MARGINS = (
+    Margin("source", exponent=0.5),
+    Margin("lang", exponent=0.7),
+    Margin("topic", exponent=0.7, within="lang"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lentigo.functions.draws import random_fraction
-from lentigo.llm.expressions import let, spare_name, text_of, with_derived, words_of
+from lentigo.llm.expressions import spare_name, text_of, with_derived, words_of
 from lentigo.llm.joins import join_salted
+from lentigo.llm.topics import Clustering, attach_topics, find_topics
 from lentigo.workspace import Store, materialize, scratch_tables
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,6 @@ MAX_COMPACT_CELLS = 200_000
 _SWEEPS_PER_CHECK = 4
 # Keeps the weight of a level finite when its target exceeds all that it holds.
 _MAX_WEIGHT = 1e9
-_CONTENT_WORD_BYTES = 10
 
 
 @dataclass(frozen=True)
@@ -36,11 +36,15 @@ class Margin:
     With ``shares``, levels get tokens in those proportions and unnamed levels get none; ``None`` names
     the null level. Otherwise a level's share follows its tokens to the power ``exponent``: 1 keeps the
     corpus's proportions and 0 makes all levels equal.
+
+    ``within`` names the column of an earlier margin that this one subdivides, as topics do a language. Each level
+    of that margin then shares its own target among the levels inside it, so the two never contradict each other.
     """
 
     column: str
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
+    within: str | None = None
 
     def __post_init__(self):
         if self.shares is not None and (not self.shares or min(self.shares.values()) < 0):
@@ -59,20 +63,17 @@ class Margin:
         return F.coalesce(F.try_element_at(shares, level), F.lit(0.0))
 
 
-def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8, text_col: str = "text") -> DataFrame:
-    """Add or replace ``n_tokens``, the number of words, and ``topic``, for corpora that have no topic labels.
-
-    The topic is the MinHash of a text's long words modulo ``n_topics``, so texts are the likelier to
-    share it the more vocabulary they share. It is null for a text without a long word.
-    """
-
-    def profile(words: Column) -> Column:
-        hashes = F.transform(words, lambda word: F.when(F.octet_length(word) >= _CONTENT_WORD_BYTES, F.xxhash64(word)))
-        topic = F.pmod(F.array_min(hashes), F.lit(n_topics)).cast("int")
-        return F.struct(F.size(words).cast("long").alias("n_tokens"), topic.alias("topic"))
-
-    profiled = let(words_of(text_of(text_col)), profile)
-    return with_derived(docs, profiled, lambda found: {"n_tokens": found["n_tokens"], "topic": found["topic"]})
+def with_tokens_and_topic(
+    docs: DataFrame,
+    clustering: Clustering = Clustering(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str | None = "lang",
+) -> DataFrame:
+    """Add or replace ``n_tokens``, the number of words, and the ``topic`` that ``find_topics`` gives the text."""
+    n_words = F.size(words_of(text_of(text_col))).cast("long")
+    counted = with_derived(docs, n_words, lambda n_tokens: {"n_tokens": n_tokens})
+    return attach_topics(counted, find_topics(docs, clustering, id_col, text_col, lang_col), id_col, text_col, lang_col)
 
 
 def plan_mixture(
@@ -97,6 +98,8 @@ def plan_mixture(
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError("name at least one margin, and a token_share above 0 and at most 1")
+    if any(margin.within not in (None, *(outer.column for outer in margins[:i])) for i, margin in enumerate(margins)):
+        raise ValueError("a margin can lie only within an earlier one")
     tokens = F.coalesce(F.col(tokens_col).cast("long"), F.lit(0))
     cell = F.struct(*(margin.level().alias(f"level_{i}") for i, margin in enumerate(margins)))
     with scratch_tables(docs.sparkSession, "mixing") as store:
@@ -130,6 +133,10 @@ def _with_targets(cells: DataFrame, margins: Sequence[Margin], token_share: floa
     """Add ``level_<i>`` and its ``target_<i>`` in tokens for each margin, and the starting ``weight``."""
     cells = targeted = cells.select("*", "cell.*", F.lit(float(token_share)).alias("weight"))
     for i, margin in enumerate(margins):
+        if margin.within:
+            outer = [other.column for other in margins].index(margin.within)
+            targeted = _with_inner_target(store(targeted), margin, i, outer, store)
+            continue
         name = f"level_{i}"
         levels = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n_cells"))
         claim = margin.claim(F.col(name), F.col("tokens"))
@@ -139,6 +146,19 @@ def _with_targets(cells: DataFrame, margins: Sequence[Margin], token_share: floa
     return store(targeted)
 
 
+def _with_inner_target(cells: DataFrame, margin: Margin, i: int, outer: int, store: Store) -> DataFrame:
+    """Share out the targets of margin ``outer``. ``level_<i>`` becomes the pair of the outer level and its own."""
+    name, pair = f"level_{i}", F.struct(F.col(f"level_{outer}").alias("outer"), F.col(f"level_{i}").alias("inner"))
+    cells = cells.withColumn(name, pair)
+    sums = [F.sum("tokens").alias("tokens"), F.count("*").alias("n_cells"), F.max(f"target_{outer}").alias("whole")]
+    claim = margin.claim(F.col(name)["inner"], F.col("tokens"))
+    levels = store(cells.groupBy(name).agg(*sums).select("*", f"{name}.outer", claim.alias("claim")))
+    claims = levels.groupBy("outer").agg(F.sum("claim").alias("all_claims"), F.count("*").alias("n_levels"))
+    shared = join_salted(levels, claims.drop("n_levels"), "outer", claims.drop("all_claims"), name)
+    target = F.coalesce(F.col("whole") * F.try_divide("claim", "all_claims"), F.lit(0.0)).alias(f"target_{i}")
+    return join_salted(cells, shared.select(name, target), name, levels.select(name, "n_cells"), "cell")
+
+
 def _with_expected(cells: DataFrame, i: int, compact: bool) -> DataFrame:
     """Add ``expected_<i>``, the tokens that the cell's level of margin ``i`` yields at the present weights."""
     name, expected = f"level_{i}", F.sum(F.col("tokens") * _probability())

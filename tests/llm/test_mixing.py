@@ -5,9 +5,9 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from lentigo.llm.mixing import Margin, plan_mixture, with_tokens_and_topic
+from lentigo.llm.mixing import Margin, plan_mixture
 from lentigo.operators.frames import small_frame
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import with_clashes
 
 SCHEMA = "doc_id long, source string, lang string, topic int, n_tokens long"
 SHARES = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 3, "de": 2}, "topic": {0: 1, 1: 1}}
@@ -69,13 +69,14 @@ def test_odd_rows_and_repartitioning(spark):
     assert max(first.values()) == 9
 
 
-def test_tokens_and_topics(spark):
-    text = " ".join(word * 3 for word in prose(random.Random(13), 50_000).split())
-    rows = [(1, None), (2, " \n"), (3, "a b\tc"), (4, text), (5, f"{text} and so on")]
-    found = {row.doc_id: (row.n_tokens, row.topic) for row in with_tokens_and_topic(documents(spark, rows)).collect()}
-    topic = found[4][1]
-    assert topic in range(8)
-    assert found == {1: (0, None), 2: (0, None), 3: (3, None), 4: (50_000, topic), 5: (50_003, topic)}
+def test_a_margin_within_another_shares_out_its_targets(spark):
+    rows = [(i, "web", lang, topic, 100) for i, (lang, topic) in enumerate([("en", 0), ("en", 1), (None, 0)])]
+    margins = [Margin("lang", {"en": 4, None: 1}), Margin("topic", {0: 3, 1: 1}, within="lang")]
+    docs = small_frame(spark, rows, SCHEMA)
+    planned = plan_mixture(docs, margins, 1 / 3).select("doc_id", "probability")
+    assert dict(planned.collect()) == pytest.approx({0: 0.6, 1: 0.2, 2: 0.2})
+    with pytest.raises(ValueError, match="earlier"):
+        plan_mixture(docs, margins[::-1])
 
 
 def test_empty_table(spark):
