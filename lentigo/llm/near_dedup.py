@@ -5,8 +5,10 @@
    members. That is linear work, and it connects a group of near copies of any size.
 3. Crowded buckets that still span several components, such as those of a common template, lose the
    members with too many shingles of their own to be linked with anything there. That bound is exact.
-4. The remaining members outside a bucket's largest component are compared with its others. So every
-   pair that shares a bucket is connected already, ruled out by the bound, or examined.
+4. Buckets that are crowded even then, such as those of pages made of shared snippets, are split by their
+   members' rarest passages (``lentigo.llm.prefix_split``), which is exact too.
+5. The remaining members outside a part's largest component are compared with its others. So every
+   pair that shares a bucket is connected already, ruled out by a bound, or examined.
 
 Buckets are cut into tiles of bounded size. A tile first sees only sketches. Texts then travel just
 for members with a likely partner, links are confirmed on their full sets, and only links that join
@@ -27,6 +29,7 @@ from lentigo.llm.components import connected_components
 from lentigo.llm.expressions import document_key, spare_name, text_of
 from lentigo.llm.joins import join_salted
 from lentigo.llm.odd_sketch import SIGNATURE, Similarity
+from lentigo.llm.prefix_split import FEW_PROBES, split_buckets
 from lentigo.workspace import Store, materialize, release_shuffles, scratch_tables
 
 # A member's load is its number of shingles plus a fixed share, so that one side of a tile holds
@@ -84,15 +87,18 @@ def _links(signed: DataFrame, texts: DataFrame, similarity: Similarity, store: S
     release_shuffles(signed.sparkSession)
 
     around_pivots = members.withColumns({"component": F.col("id"), "probes": F.col("is_pivot"), "probe_load": F.lit(1)})
-    first_links = _confirmed_links(around_pivots, contenders, similarity, store)
+    first_links = _confirmed_links(_unsplit(around_pivots), contenders, similarity, store)
     components = connected_components(first_links, store)
     release_shuffles(signed.sparkSession)
 
     others = members.where(~F.col("is_pivot")).join(components.withColumnRenamed("node", "id"), "id", "left")
     unsettled, crowded = _unsettled(others.withColumn("component", F.coalesce("component", "id")), store)
     if not crowded.isEmpty():
-        unsettled, _ = _unsettled(_within_reach(unsettled, contenders, similarity), store)
-    other_links = _confirmed_links(unsettled, contenders, similarity, store)
+        unsettled, crowded = _unsettled(_within_reach(unsettled, contenders, similarity), store)
+    parts = _unsplit(unsettled.where(~F.col("is_crowded")))
+    if not crowded.isEmpty():
+        parts = parts.unionByName(_split(unsettled.where("is_crowded"), contenders, similarity, store))
+    other_links = _confirmed_links(parts, contenders, similarity, store)
 
     repeated = sets.where(F.col("n_copies") > 1)
     copies = join_salted(
@@ -127,7 +133,8 @@ def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
 def _unsettled(members: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The members of the buckets that span several components, and those of these buckets that are crowded.
 
-    The members outside a bucket's largest component probe. A bucket is crowded if that takes more than a tile.
+    The members outside a bucket's largest component probe. A bucket is crowded if they are many, or if that
+    takes more than a tile.
     """
     labelled = store(members.select("bucket", "id", "load", "component"))
     parts = labelled.groupBy("bucket", "component").agg(
@@ -139,8 +146,10 @@ def _unsettled(members: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         (F.sum("load") - F.max("load")).alias("probe_load"),
         F.min("least_load").alias("least_load"),
         F.sum("size").alias("size"),
+        (F.sum("size") - F.max("size")).alias("n_probes"),
     )
-    is_crowded = F.col("probe_load") / TILE_LOAD * F.col("member_load") > TILE_LOAD
+    exceeds_tile = F.col("probe_load") / TILE_LOAD * F.col("member_load") > TILE_LOAD
+    is_crowded = exceeds_tile | (F.col("n_probes") > FEW_PROBES)
     mixed = store(buckets.where(F.col("probe_load") > 0).withColumn("is_crowded", is_crowded))
     joined = join_salted(labelled, mixed.drop("size"), "bucket", mixed.select("bucket", "size"), "id")
     return joined.withColumn("probes", F.col("component") != F.col("largest")), mixed.where("is_crowded")
@@ -152,9 +161,7 @@ def _within_reach(members: DataFrame, contenders: DataFrame, similarity: Similar
     A link needs ``100 * common >= min_percent * (size + other_size - common)``, and a document has no more in
     common with any other than the shingles that occur again in the crowded buckets at all.
     """
-    suspects = contenders.join(members.where("is_crowded"), "id", "left_semi")
-    shingles_of = text_udf(members.sparkSession, similarity.shingle_lists, "array<long>")
-    shingles = suspects.select("id", F.explode(shingles_of("text")).alias("shingle"))
+    shingles = _shingles(members.where("is_crowded"), contenders, similarity).select("document.id", "shingle")
     holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     own = holders.where(F.col("id") == F.col("last_id")).groupBy("id").agg(F.count("*").alias("n_own"))
     # The shingles of an id with several texts cannot be told apart here, so it is not bounded.
@@ -166,8 +173,25 @@ def _within_reach(members: DataFrame, contenders: DataFrame, similarity: Similar
     return bounded.where(~F.col("is_crowded") | may_link)
 
 
+def _shingles(members: DataFrame, contenders: DataFrame, similarity: Similarity) -> DataFrame:
+    shingles_of = text_udf(members.sparkSession, similarity.shingle_lists, "array<long>")
+    suspects = contenders.join(members, "id", "left_semi")
+    return suspects.select("document", F.explode(shingles_of("text")).alias("shingle"))
+
+
+def _unsplit(members: DataFrame) -> DataFrame:
+    """Make each bucket one part."""
+    return members.selectExpr("bucket", "bucket AS part", "id", "component", "probes", "probe_load", "member_load")
+
+
+def _split(members: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    sets = contenders.select("id", "document", "n_shingles", (F.col("n_shingles") + _MEMBER_LOAD).alias("load"))
+    shingles = _shingles(members, contenders, similarity)
+    return split_buckets(members.join(sets, ["id", "load"]), shingles, similarity.min_percent, store)
+
+
 def _confirmed_links(members: DataFrame, contenders: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Links between the components of probing members and of the other members of their buckets."""
+    """Links between the components of probing members and of the other members of their parts."""
     sketched = contenders.select("id", "n_shingles", "bands", "sketch")
     likely = _tiles(_seats(members), sketched).mapInArrow(partial(_likely_seats, similarity), _SEAT)
     tiles = _tiles(store(likely), contenders.select(*sketched.columns, "text"))
@@ -175,12 +199,13 @@ def _confirmed_links(members: DataFrame, contenders: DataFrame, similarity: Simi
 
 
 def _seats(members: DataFrame) -> DataFrame:
-    """Seat every member in one column of its bucket's grid of tiles, and every probe in one row as well."""
+    """Seat every member in one column of its part's grid of tiles, and every probe in one row as well."""
     n_rows, n_columns = (F.ceil(F.col(load) / TILE_LOAD) for load in ("probe_load", "member_load"))
     row, column = (F.pmod(F.xxhash64("id"), n) for n in (n_rows, n_columns))
 
     def seats(tiles: Column, as_probe: bool) -> Column:
-        return F.transform(tiles, lambda tile: F.struct(tile.alias("tile"), F.lit(as_probe).alias("as_probe")))
+        role = F.lit(as_probe).alias("as_probe")
+        return F.transform(tiles, lambda tile: F.struct(F.xxhash64("part", tile).alias("tile"), role))
 
     down = seats(F.sequence(column, n_rows * n_columns - 1, n_columns), False)
     across = seats(F.sequence(row * n_columns, (row + 1) * n_columns - 1), True)

@@ -5,11 +5,13 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lentigo.llm import near_dedup
 from lentigo.llm.components import connected_components
 from lentigo.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from lentigo.llm.odd_sketch import Similarity
+from lentigo.llm.prefix_split import split_buckets
 from lentigo.operators.frames import small_frame
 from lentigo.workspace import scratch_tables
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, random_words, sorted_tuples, words
@@ -82,6 +84,61 @@ def test_pages_of_one_template_are_settled_without_comparing_them_pairwise(spark
     assert sum(n_probes) < len(rows)
 
 
+def listing_pages(n_pages: int) -> list[tuple]:
+    """Pages of one template and 5 of 48 snippets, which have hardly a shingle of their own."""
+    chance = random.Random(23)
+    template, snippets = prose(chance, 260), [prose(chance, 20) for _ in range(48)]
+    return [(i, " ".join([template, *chance.sample(snippets, 5)])) for i in range(n_pages)]
+
+
+def components_by_matrix(rows: list[tuple]) -> dict:
+    sets, numbers = [shingles(text) for _, text in rows], {}
+    held = [[numbers.setdefault(shingle, len(numbers)) for shingle in own] for own in sets]
+    matrix = np.zeros((len(rows), len(numbers)), np.float32)
+    for row, own in zip(matrix, held, strict=True):
+        row[own] = 1
+    sizes = matrix.sum(axis=1)
+    links = np.argwhere(7 * (matrix @ matrix.T) >= 3 * (sizes + sizes[:, None]))
+    return smallest_reachable(range(len(rows)), links.tolist())
+
+
+def test_pages_of_shared_snippets_take_fewer_than_square_comparisons(spark):
+    counts, seats = [], near_dedup._seats
+
+    def counting_comparisons(members):
+        sides = F.count_if("as_probe") * F.count_if(~F.col("as_probe"))
+        counts[-1] += seats(members).groupBy("bucket", "tile").agg(sides.alias("n")).agg(F.sum("n")).first()[0] or 0
+        return seats(members)
+
+    for rows in (listing_pages(1000), listing_pages(3000)):
+        counts.append(0)
+        with patch.object(near_dedup, "_seats", counting_comparisons):
+            found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+        assert dict(found.collect()) == components_by_matrix(rows)
+    assert counts[1] < 4.5 * counts[0]
+
+
+@pytest.mark.parametrize("growth", [1.25, 1000])
+def test_splitting_buckets_parts_no_similar_sets(spark, salted, growth):
+    chance = random.Random(29)
+    passages = [{(i, j) for j in range(chance.randint(1, 9))} for i in range(14)]
+    sets = [set().union(*chance.sample(passages, chance.randint(1, 5)), [(-1, i)] * (i % 2)) for i in range(250)]
+    members = [(7, i, i, len(own), len(own), i) for i, own in enumerate(sets)]
+    schema = "bucket long, id long, document long, n_shingles long, load long, component long"
+    held = small_frame(spark, [(i, hash(x)) for i, own in enumerate(sets) for x in own], "document long, shingle long")
+    eager = {"FEW_PROBES": 2, "_MOVE_COST": 1, "_MAX_SPLITS": 3, "_TOLERATED_GROWTH": growth}
+    with patch.multiple("lentigo.llm.prefix_split", **eager), scratch_tables(spark, "test") as store:
+        parts = split_buckets(small_frame(spark, members, schema), held, 75, store).collect()
+
+    def connected_by(pairs) -> dict:
+        links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+        return smallest_reachable(range(len(sets)), links)
+
+    compared = [(a.id, b.id) for a in parts if a.probes for b in parts if a.part == b.part]
+    assert connected_by(compared) == connected_by(combinations(range(len(sets)), 2))
+    assert len(compared) < len(sets) ** 2 / 8
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(2), 100)
     docs = documents(spark, [(3, text), (3, text), (5, text + " more"), (4, None), (6, None), (None, text)])
