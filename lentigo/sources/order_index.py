@@ -5,53 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lentigo.operators.frames import small_frame
 from lentigo.operators.order_statistics import PAGE_FIELDS, build_pages, counts_in, value_counts
 from lentigo.sources.outputs import OutputFolder
-
-RUNS_PER_MERGE = 8
+from lentigo.sources.tiered_runs import TieredRuns
 
 # A lookup reads whole row groups, so they are kept about as small as a page of a large run.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 18, "parquet.page.size.row.check.min": 1}
 
 
 class OrderIndex:
-    """Runs of pages (see ``lentigo.operators.order_statistics``), for some ``columns`` and per value of ``by``.
-
-    Each batch writes one run. Every ``RUNS_PER_MERGE`` runs of one size are merged as they are written, so a value
-    is rewritten, and a lookup opens runs, only logarithmically often. Which runs count after a batch follows from
-    its number alone, so a batch can be repeated without harm, and superseded runs may be archived.
-    """
+    """``TieredRuns`` of pages (see ``lentigo.operators.order_statistics``), for some ``columns`` and per ``by``."""
 
     def __init__(self, folder: OutputFolder, columns: Sequence[str], by: str | None = None):
         """``by`` is the schema of any further key columns, such as ``"day date"``."""
-        self._folder, self._columns = folder, columns
-        self._by = StructType.fromDDL(by).names if by else []
-        self._fields = f"{by}, {PAGE_FIELDS}" if by else PAGE_FIELDS
+        self._runs = TieredRuns(folder, f"{by}, {PAGE_FIELDS}" if by else PAGE_FIELDS)
+        self._columns, self._by = columns, StructType.fromDDL(by).names if by else []
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Take in a batch unless it is there already. Batches count up from 0."""
-        if self._folder.has(f"run-{batch}"):
+        if self._runs.has(batch):
             return
-        absorbed = self._read(_runs_after(batch - 1) - _runs_after(batch))
+        absorbed = self._runs.absorbed_by(batch)
         pages = build_pages(value_counts(rows, self._columns, self._by).union(counts_in(absorbed, self._by)), self._by)
-        self._folder.write(f"run-{batch}", pages.sortWithinPartitions("position", "low"), options=_SMALL_ROW_GROUPS)
+        self._runs.write(pages.sortWithinPartitions("position", "low"), batch, _SMALL_ROW_GROUPS)
 
     def pages(self, batch: int) -> DataFrame:
         """The pages of all values up to and including a batch."""
-        return self._read(_runs_after(batch))
-
-    def _read(self, runs: set[int]) -> DataFrame:
-        spark, paths = self._folder.spark, [self._folder.location(f"run-{run}") for run in sorted(runs)]
-        return spark.read.schema(self._fields).parquet(*paths) if paths else small_frame(spark, [], self._fields)
-
-
-def _runs_after(batch: int) -> set[int]:
-    """The runs that cover the batches so far, each named after the last batch in it."""
-    runs, n_left, span = set(), batch + 1, 1
-    while n_left:
-        while n_left % (span * RUNS_PER_MERGE) == 0:
-            span *= RUNS_PER_MERGE
-        runs.add(n_left - 1)
-        n_left -= span
-    return runs
+        return self._runs.read(batch)

@@ -16,6 +16,7 @@ from lentigo.session import concurrently
 from lentigo.sources.batch_table import AppendTable, UpsertTable
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_images
+from lentigo.sources.tiered_runs import GroupLog
 from lentigo.streaming.medians import RunningRepairs
 from lentigo.streaming.runner import for_each_batch, read_stream, work_off
 from lentigo.workspace import materialize
@@ -45,9 +46,9 @@ def stream_two_stage_predict(
     """Keep ``scores`` equal to what ``two_stage_predict`` gives for all test lesions so far.
 
     A batch changes the z-scores and counts of its patients, and may move the medians that stand in for
-    NaN and infinity. Only the scores that can have changed are computed again: see ``_stale_lesions``. The
-    medians are exact and come from an index, not from all lesions so far. The images are fixed and are
-    scored once.
+    NaN and infinity. Only the scores that can have changed are computed again: see ``_changes``. The medians
+    are exact and come from an index, and of the lesions so far only those around the affected patients are
+    read. The images are fixed and are scored once.
     """
     out = OutputFolder.for_job(spark, output_dir, "stream_two_stage_predict")
     model = TwoStageModel.load(spark, data_dir, model_dir or data_dir)
@@ -55,18 +56,19 @@ def stream_two_stage_predict(
         out.write("image_scores", model.first_stage(read_images(spark, data_dir, "test")))
     image_scores = out.read("image_scores")
     arrivals = read_stream(spark, data_dir, "test_metadata", files_per_batch)
-    log = AppendTable(out.subfolder("lesions"), arrivals.schema)
+    log = GroupLog(out.subfolder("lesions"), arrivals.schema)
     scores = UpsertTable(out.subfolder("scores"), StructType.fromDDL(_SCORE_FIELDS), ["image_id"])
     medians = AppendTable(out.subfolder("repairs"), StructType.fromDDL(_REPAIR_FIELDS))
     running = RunningRepairs(out.subfolder("medians"))
 
     def rescore(batch: DataFrame, number: int) -> None:
-        log.append(batch, number)
-        lesions = log.read_batches(range(number + 1))
-        repairs, hot = concurrently(spark, lambda: running.update(batch, number), lambda: HotGroups.of_rows(lesions))
+        repairs, _ = concurrently(spark, lambda: running.update(batch, number), lambda: log.add(batch, number))
         medians.append(small_frame(spark, [(repairs.nan, repairs.infinity)], medians.schema), number)
         earlier = Repairs(*medians.read_batches([number - 1]).drop("batch_no").first()) if number else repairs
-        stale = materialize(_stale_lesions(lesions, batch, running.irregular(number), repairs, earlier, hot))
+        patients, singles = _changes(batch, running.irregular(number), repairs, earlier)
+        lesions = log.around(patients.union(singles.select("patient_id")), number)
+        hot = HotGroups.of_rows(lesions)
+        stale = materialize(hot.join(lesions.select(singles.columns), patients).unionByName(singles).distinct())
         their_patients = hot.join(lesions, stale.select("patient_id").distinct())
         features = FeatureTable(their_patients, model.vocabulary, repairs, hot)
         wanted = stale.select("image_id", F.lit(True).alias("is_stale")).join(image_scores, "image_id", "left")
@@ -76,19 +78,15 @@ def stream_two_stage_predict(
     return scores.read()
 
 
-def _stale_lesions(
-    lesions: DataFrame, batch: DataFrame, irregular: DataFrame, repairs: Repairs, earlier: Repairs, hot: HotGroups
-) -> DataFrame:
-    """The ids of the lesions whose features a batch has changed.
+def _changes(batch: DataFrame, irregular: DataFrame, repairs: Repairs, earlier: Repairs) -> tuple[DataFrame, DataFrame]:
+    """The ids of the patients, and of the single lesions, whose features a batch has changed.
 
     A new lesion, or a new stand-in for a NaN, enters its patient's statistics and so changes all that
     patient's lesions. A new stand-in for an infinity changes only the lesion that has it.
     """
     nan_moved, infinity_moved = repairs.moved_since(earlier)
     refilled = irregular.where(" OR ".join(map(is_nan, nan_moved)) or "false")
-    ids = ["image_id", "patient_id"]
-    stale = hot.join(lesions.select(ids), batch.select("patient_id").union(refilled.select("patient_id")).distinct())
-    if not infinity_moved:
-        return stale
-    derived = with_derived_features(fill_cells(irregular, is_nan, repairs.nan))
-    return stale.unionByName(derived.where(" OR ".join(map(is_infinite, infinity_moved))).select(ids)).distinct()
+    patients = batch.select("patient_id").union(refilled.select("patient_id")).distinct()
+    derived = with_derived_features(fill_cells(irregular, is_nan, repairs.nan)) if infinity_moved else irregular
+    singles = derived.where(" OR ".join(map(is_infinite, infinity_moved)) or "false")
+    return patients, singles.select("image_id", "patient_id")

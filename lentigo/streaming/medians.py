@@ -15,9 +15,10 @@ from lentigo.operators.frames import collect_bounded
 from lentigo.operators.order_statistics import build_pages, medians_of, value_counts
 from lentigo.schema import FORMULA_INPUTS, NUMBER_COLUMNS
 from lentigo.session import concurrently
-from lentigo.sources.batch_table import AppendTable, UpsertTable
+from lentigo.sources.batch_table import UpsertTable
 from lentigo.sources.order_index import OrderIndex
 from lentigo.sources.outputs import OutputFolder
+from lentigo.sources.tiered_runs import GroupLog
 from lentigo.streaming.runner import for_each_batch, read_stream
 
 MAX_DAYS = 100_000
@@ -62,7 +63,7 @@ class RunningRepairs:
     def __init__(self, folder: OutputFolder):
         fields = ", ".join(["image_id string, patient_id string", *(f"{name} double" for name in FORMULA_INPUTS)])
         self._index = OrderIndex(folder.subfolder("index"), _REPAIRED)
-        self._irregular = AppendTable(folder.subfolder("irregular"), StructType.fromDDL(fields))
+        self._irregular = GroupLog(folder.subfolder("irregular"), StructType.fromDDL(fields))
 
     def update(self, batch: DataFrame, number: int) -> Repairs:
         """Take in a batch of lesions and return the repairs of all up to it."""
@@ -70,7 +71,7 @@ class RunningRepairs:
         concurrently(
             batch.sparkSession,
             lambda: self._index.add(derived.where(f"NOT {has_nan}"), number),
-            lambda: self._irregular.append(derived.where(f"{has_nan} OR {_any(is_infinite, ROW_FEATURES)}"), number),
+            lambda: self._irregular.add(derived.where(f"{has_nan} OR {_any(is_infinite, ROW_FEATURES)}"), number),
         )
         irregular = self.irregular(number).withColumn("is_provisional", F.expr(has_nan))
         nan = self._medians(irregular, is_nan, FORMULA_INPUTS, number)
@@ -79,7 +80,7 @@ class RunningRepairs:
 
     def irregular(self, number: int) -> DataFrame:
         """The ids and numbers of the lesions up to a batch that any repair can touch."""
-        return self._irregular.read_batches(range(number + 1))
+        return self._irregular.read(number)
 
     def _medians(self, irregular: DataFrame, picks: Callable[[str], str], names: Sequence[str], number: int) -> Fills:
         """The median of each of the columns ``names`` in which ``picks`` chooses a cell."""

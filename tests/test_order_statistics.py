@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 from lentigo.features import Repairs
 from lentigo.operators.frames import small_frame
 from lentigo.operators.order_statistics import build_pages, medians_of, value_counts
-from lentigo.sources.order_index import OrderIndex, _runs_after
+from lentigo.sources.order_index import OrderIndex
 from lentigo.sources.outputs import OutputFolder
 from lentigo.sources.tables import read_table
+from lentigo.sources.tiered_runs import _runs_after
 from lentigo.streaming.medians import RunningRepairs
 from lentigo.workspace import materialize
 from tests.support import physical_plan
@@ -55,7 +56,7 @@ def test_runs_are_few_and_a_value_is_rewritten_only_logarithmically_often():
 
 def test_a_stored_index_is_merged_and_a_lookup_needs_only_the_middle_pages(spark, tmp_path, monkeypatch, sql_settings):
     sql_settings({"spark.sql.maxMetadataStringLength": "1000"})
-    monkeypatch.setattr("lentigo.sources.order_index.RUNS_PER_MERGE", 2)
+    monkeypatch.setattr("lentigo.sources.tiered_runs.RUNS_PER_MERGE", 2)
     batches, index = np.random.default_rng(0).random((3, 10_001)), OrderIndex(OutputFolder(spark, str(tmp_path)), ["x"])
     for number in (0, 1, 1, 2):
         index.add(spark.createDataFrame(pa.table({"x": batches[number]})), number)
