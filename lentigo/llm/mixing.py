@@ -39,6 +39,7 @@ class Margin:
 
     ``within`` names the column of an earlier margin that this one subdivides, as topics do a language. Each level
     of that margin then shares its own target among the levels inside it, so the two never contradict each other.
+    Without ``shares``, what an inner level is too small to supply goes to the others, in proportion to their room.
     """
 
     column: str
@@ -152,11 +153,22 @@ def _with_inner_target(cells: DataFrame, margin: Margin, i: int, outer: int, sto
     cells = cells.withColumn(name, pair)
     sums = [F.sum("tokens").alias("tokens"), F.count("*").alias("n_cells"), F.max(f"target_{outer}").alias("whole")]
     claim = margin.claim(F.col(name)["inner"], F.col("tokens"))
-    levels = store(cells.groupBy(name).agg(*sums).select("*", f"{name}.outer", claim.alias("claim")))
-    claims = levels.groupBy("outer").agg(F.sum("claim").alias("all_claims"), F.count("*").alias("n_levels"))
-    shared = join_salted(levels, claims.drop("n_levels"), "outer", claims.drop("all_claims"), name)
-    target = F.coalesce(F.col("whole") * F.try_divide("claim", "all_claims"), F.lit(0.0)).alias(f"target_{i}")
-    return join_salted(cells, shared.select(name, target), name, levels.select(name, "n_cells"), "cell")
+    levels = store(cells.groupBy(name).agg(*sums).select("*", f"{name}.*", claim.alias("claim")))
+    share = F.coalesce(F.try_divide("claim", "all_claims"), F.lit(0.0))
+    shared = _with_outer_sums(levels, all_claims=F.col("claim")).withColumn("target", F.col("whole") * share)
+    if margin.shares is None:
+        supplied = F.least("target", "tokens")
+        room = F.col("tokens") - supplied
+        shared = _with_outer_sums(store(shared), excess=F.col("target") - supplied, all_room=room)
+        shared = shared.withColumn("target", supplied + room * F.least(F.try_divide("excess", "all_room"), F.lit(1.0)))
+    targets = shared.select(name, F.col("target").alias(f"target_{i}"))
+    return join_salted(cells, targets, name, levels.select(name, "n_cells"), "cell")
+
+
+def _with_outer_sums(levels: DataFrame, **values: Column) -> DataFrame:
+    sums = [F.sum(value).alias(name) for name, value in values.items()]
+    totals = levels.groupBy("outer").agg(*sums, F.count("*").alias("n_levels"))
+    return join_salted(levels, totals.drop("n_levels"), "outer", totals.select("outer", "n_levels"), "inner")
 
 
 def _with_expected(cells: DataFrame, i: int, compact: bool) -> DataFrame:

@@ -79,5 +79,12 @@ def test_a_margin_within_another_shares_out_its_targets(spark):
         plan_mixture(docs, margins[::-1])
 
 
+def test_a_tempered_level_within_another_is_asked_for_no_more_than_it_holds(spark, caplog):
+    docs = small_frame(spark, [(i, "web", "en", i, n) for i, n in enumerate([2, 99, 99])], SCHEMA)
+    planned = plan_mixture(docs, [Margin("lang"), Margin("topic", exponent=0, within="lang")])
+    assert dict(planned.select("doc_id", "probability").collect()) == pytest.approx({0: 1, 1: 49 / 99, 2: 49 / 99})
+    assert "misses a target" not in caplog.text
+
+
 def test_empty_table(spark):
     assert plan_mixture(small_frame(spark, [], SCHEMA), MARGINS).collect() == []
