@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lentigo.functions.draws import random_fraction
-from lentigo.llm.expressions import spare_name, text_of, with_derived, words_of
+from lentigo.llm.expressions import spare_name
 from lentigo.llm.joins import join_salted
 from lentigo.llm.topics import Clustering, attach_topics, find_topics
 from lentigo.workspace import Store, materialize, scratch_tables
@@ -72,9 +72,7 @@ def with_tokens_and_topic(
     lang_col: str | None = "lang",
 ) -> DataFrame:
     """Add or replace ``n_tokens``, the number of words, and the ``topic`` that ``find_topics`` gives the text."""
-    n_words = F.size(words_of(text_of(text_col))).cast("long")
-    counted = with_derived(docs, n_words, lambda n_tokens: {"n_tokens": n_tokens})
-    return attach_topics(counted, find_topics(docs, clustering, id_col, text_col, lang_col), id_col, text_col, lang_col)
+    return attach_topics(docs, find_topics(docs, clustering, id_col, text_col, lang_col), id_col, text_col, lang_col)
 
 
 def plan_mixture(

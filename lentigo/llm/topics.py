@@ -4,6 +4,9 @@ Languages share hardly any words, so clustering them together would only find th
 clustered on its own, and all in the same jobs: a word is hashed together with its language into a fixed number of
 terms. The model therefore has ``n_terms * n_topics`` numbers however large the corpus is. Texts are read once,
 every round covers all documents, and only built-in functions are used.
+
+A term and its weight are packed into one integer, an *entry*, because Spark sorts and copies arrays of integers much
+faster than arrays of structs. It interprets the lambdas of array functions, so those do as little as they can.
 """
 
 from dataclasses import dataclass
@@ -11,17 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lentigo.llm.expressions import document_key, indices, let, spare_name, text_of, words_of
+from lentigo.llm.expressions import document_key, indices, let, spare_name, text_of
 from lentigo.workspace import Store, materialize, scratch_tables
 
 # Bounds the centres, which every task receives: 16 MB.
 MAX_MODEL_SIZE = 1 << 22
 
-_CONTENT_WORD = r"[\p{L}\p{M}]{3,}"
+# Matches every word, and captures it from its first letter to its last if those span three characters or more.
+_WORD_WITH_CORE = r"(?=\S)[^\s\p{L}]*+(\S{2,}[\p{L}\p{M}])?\S*"
 # Every text counts once under this term, which gives its language's number of texts.
 _ANY_TERM = -1
 # A term that fewer than this share of a language's texts have counts for little.
 _RARE_SHARE = 0.001
+# An entry has its term in the low bits, and above them its weight in steps of 1 / _WEIGHT_STEPS.
+_TERM_BITS = (MAX_MODEL_SIZE - 1).bit_length()
+_WEIGHT_STEPS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -47,59 +54,76 @@ def find_topics(
     text_col: str = "text",
     lang_col: str | None = "lang",
 ) -> DataFrame:
-    """Each text's ``key`` and ``topic``, a number from 0 that has a meaning only within its language.
+    """Each text's ``key``, its words as ``n_tokens``, and its ``topic``, which has a meaning only in its language.
 
-    Null is a language of its own, and without ``lang_col`` all rows are of one. A text has no topic if it lacks
-    a keyword: a word of three letters or more that some other texts of its language have, but not all. Ties go to
+    Null is a language of its own, and without ``lang_col`` all rows are of one. The topic is null without a
+    keyword: a word of three characters or more that some other texts of the language have, but not all. Ties go to
     the smaller number, and repeated rows share their topic. A text is read whole and may have some tens of
     megabytes. Other columns are ignored, and no rows give no rows.
     """
     key, n_topics = _key(id_col, text_col, lang_col), clustering.n_topics
     with scratch_tables(docs.sparkSession, "topics") as store:
         keyed = docs.select(key.alias("key"), key["lang"].alias("lang"), text_of(text_col).alias("text"))
-        counted = store(keyed.select("key", _term_counts(clustering.n_terms).alias("terms")))
-        counted = counted.withColumn("idf", _as_array(_inverse_frequencies(counted), clustering.n_terms, store))
-        described = store(counted.select("key", _keywords(clustering.n_keywords).alias("keywords")))
-        described = described.where(F.size("keywords") > 0)
+        counted = store(_count_terms(keyed, clustering.n_terms))
+        weighed = counted.withColumn("idf", _as_array(_inverse_frequencies(counted), clustering.n_terms, store))
+        heaviest = weighed.select("key", "n_tokens", _heaviest(clustering.n_keywords).alias("keywords"))
+        described = store(heaviest.withColumn("keywords", _normalised(F.col("keywords"))))
         # Texts with the same first keyword start together, so the first centres already differ in content.
-        assigned = described.withColumn("topic", F.pmod(F.hash(F.col("keywords")[0]["term"]), F.lit(n_topics)))
+        assigned = described.withColumn("topic", F.pmod(F.hash(_term(F.get("keywords", 0))), F.lit(n_topics)))
         for _ in range(clustering.rounds):
             centres = _as_array(_centres(assigned, n_topics), clustering.n_terms * n_topics, store)
-            assigned = described.withColumn("centres", centres).select("key", "keywords", _nearest(n_topics))
-        return materialize(assigned.select("key", "topic").distinct())
+            assigned = _assign(described, centres, n_topics)
+        return materialize(assigned.select("key", "n_tokens", "topic"))
 
 
 def attach_topics(
     docs: DataFrame, topics: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang"
 ) -> DataFrame:
-    """Add or replace ``topic`` from the result of ``find_topics``. It is null for a text that has none."""
+    """Add or replace ``n_tokens`` and ``topic`` from the result of ``find_topics``."""
     key, found = spare_name(docs, "_key"), spare_name(docs, "_found")
     keyed = docs.withColumn(key, _key(id_col, text_col, lang_col))
-    joined = keyed.join(topics.toDF(key, found).hint("merge"), key, "left")
-    return joined.withColumn("topic", F.col(found)).drop(key, found)
+    table = topics.select("key", F.struct("n_tokens", "topic")).toDF(key, found)
+    joined = keyed.join(table.hint("merge"), key, "left")
+    return joined.withColumns({name: F.col(found)[name] for name in ("n_tokens", "topic")}).drop(key, found)
 
 
 def _key(id_col: str, text_col: str, lang_col: str | None) -> Column:
     return document_key(id_col, text_col).withField("lang", F.xxhash64(F.col(lang_col) if lang_col else F.lit(0)))
 
 
-def _term_counts(n_terms: int) -> Column:
-    """The distinct terms of ``text`` in ``lang``, each with its ``count``."""
+def _entry(term: Column, steps: Column) -> Column:
+    """Never null, which lets Spark sort entries as plain integers."""
+    return F.coalesce(F.shiftleft(F.floor(steps), _TERM_BITS).bitwiseOR(term), F.lit(0))
+
+
+def _term(entry: Column) -> Column:
+    return entry.bitwiseAND((1 << _TERM_BITS) - 1).cast("int")
 
-    def counts(terms: Column) -> Column:
-        def run(ends: Column, end: Column, i: Column) -> Column:
-            return F.struct(terms[end].alias("term"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("count"))
 
-        run_ends = F.filter(indices(F.size(terms)), lambda i: ~terms[i].eqNullSafe(F.get(terms, i + 1)))
-        return let(run_ends, lambda ends: F.transform(ends, lambda end, i: run(ends, end, i)))
+def _steps(entry: Column) -> Column:
+    return F.shiftright(entry, _TERM_BITS)
 
-    words = words_of(F.lower("text"), _CONTENT_WORD)
-    return let(F.sort_array(F.transform(words, lambda word: F.pmod(F.hash("lang", word), F.lit(n_terms)))), counts)
+
+def _count_terms(texts: DataFrame, n_terms: int) -> DataFrame:
+    """Per ``key``, the ``n_tokens`` of ``text``, its distinct ``terms`` in ``lang``, and their ``counts``.
+
+    Each step is a projection of its own, because whatever is nested in an array function is interpreted with it.
+    """
+    terms, ends = F.col("terms"), F.col("ends")
+    cores = texts.withColumn("cores", F.regexp_extract_all(F.lower("text"), F.lit(_WORD_WITH_CORE), 1))
+    n_tokens = F.size("cores").cast("long").alias("n_tokens")
+    words = cores.select("key", "lang", n_tokens, F.array_remove("cores", "").alias("words"))
+    hashed = F.transform("words", lambda word: F.coalesce(F.pmod(F.hash("lang", word), F.lit(n_terms)), F.lit(0)))
+    ordered = words.select("key", "n_tokens", F.sort_array(hashed).alias("terms"))
+    run_ends = F.filter("places", lambda i: ~terms[i].eqNullSafe(F.get(terms, i + 1)))
+    runs = ordered.withColumn("places", F.explode(F.array(indices(F.size(terms))))).withColumn("ends", run_ends)
+    counts = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(-1)))
+    return runs.select("key", "n_tokens", F.array_distinct(terms).alias("terms"), counts.alias("counts"))
 
 
 def _inverse_frequencies(counted: DataFrame) -> DataFrame:
     """The IDF of each term that several texts have, damped for terms that are too rare to tie a topic together."""
-    terms = counted.select("key.lang", F.explode(F.array_append("terms.term", _ANY_TERM)).alias("term"))
+    terms = counted.select("key.lang", F.explode(F.array_append("terms", _ANY_TERM)).alias("term"))
     holders = terms.groupBy("lang", "term").agg(F.count("*").alias("n_holders"))
     # A language has at most one row per term here.
     share = F.col("n_holders") / F.max("n_holders").over(Window.partitionBy("lang"))
@@ -108,44 +132,49 @@ def _inverse_frequencies(counted: DataFrame) -> DataFrame:
     return shared.groupBy("term").agg(F.sum(idf * F.col("n_holders")) / F.sum("n_holders"))
 
 
-def _keywords(n_keywords: int) -> Column:
-    """The heaviest of ``terms`` under ``idf``, heaviest first, as a vector of length 1."""
+def _heaviest(n_keywords: int) -> Column:
+    """Entries for the ``terms`` that weigh most under their ``counts`` and ``idf``, heaviest first."""
 
-    def weighted(found: Column) -> Column:
-        weight = (1 + F.log(found["count"])) * F.col("idf")[found["term"]]
-        return F.struct(weight.alias("weight"), found["term"].alias("term"))
+    def weighted(term: Column, count: Column) -> Column:
+        return _entry(term, F.when(count > 1, (1 + F.log(count)) * whole).otherwise(whole) * F.col("idf")[term])
 
-    def normalised(keywords: Column) -> Column:
-        def scaled(keyword: Column, length: Column) -> Column:
-            return keyword.withField("weight", (keyword["weight"] / length).cast("float"))
+    whole = float(_WEIGHT_STEPS)
+    return F.slice(F.reverse(F.sort_array(F.zip_with("terms", "counts", weighted))), 1, n_keywords)
 
-        squares = F.aggregate(keywords["weight"], F.lit(0.0), lambda total, weight: total + weight * weight)
-        return let(F.sqrt(squares), lambda length: F.transform(keywords, lambda keyword: scaled(keyword, length)))
 
-    heaviest = F.slice(F.sort_array(F.transform("terms", weighted), asc=False), 1, n_keywords)
-    return let(F.filter(heaviest, lambda keyword: keyword["weight"] > 0), normalised)
+def _normalised(keywords: Column) -> Column:
+    """The ``keywords`` that have a weight, as a vector of length 1."""
+
+    def scaled(length: Column) -> Column:
+        weighty = F.filter(keywords, lambda entry: _steps(entry) > 0)
+        return F.transform(weighty, lambda entry: _entry(_term(entry), _steps(entry) / length * _WEIGHT_STEPS))
+
+    return let(F.sqrt(F.aggregate(keywords, F.lit(0.0), lambda total, entry: total + _steps(entry) ** 2)), scaled)
 
 
 def _centres(assigned: DataFrame, n_topics: int) -> DataFrame:
     """The direction of every language's topics, as values at the places ``term * n_topics + topic``."""
-    keywords = assigned.select("key.lang", "topic", F.inline("keywords"))
-    sums = keywords.groupBy("lang", "topic", "term").agg(F.sum("weight").alias("weight"))
+    entry = F.col("entry")
+    entries = assigned.select("key.lang", "topic", F.explode("keywords").alias("entry"))
+    weight = F.sum(_steps(entry) / _WEIGHT_STEPS)
+    sums = entries.groupBy("lang", "topic", _term(entry).alias("term")).agg(weight.alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("lang", "topic")))
     scaled = sums.withColumn("weight", F.col("weight") / length)
     return scaled.groupBy(F.col("term") * n_topics + F.col("topic")).agg(F.sum("weight"))
 
 
-def _nearest(n_topics: int) -> Column:
-    """The ``topic`` whose part of ``centres`` has the greatest cosine with ``keywords``."""
-
-    def cosine(topic: Column) -> Column:
-        def add(total: Column, keyword: Column) -> Column:
-            return total + keyword["weight"] * F.col("centres")[keyword["term"] * n_topics + topic]
+def _assign(described: DataFrame, centres: Column, n_topics: int) -> DataFrame:
+    """The distinct rows, each with the ``topic`` whose centre has the greatest cosine with its ``keywords``.
 
-        return F.aggregate("keywords", F.lit(0).cast("float"), add)
-
-    cosines = F.transform(indices(F.lit(n_topics)), cosine)
-    return let(cosines, lambda found: F.array_position(found, F.array_max(found)).cast("int") - 1).alias("topic")
+    The cosines are sums over one row per keyword. They are complete before the shuffle, which moves one row per text.
+    """
+    entry = F.col("entry")
+    entries = described.withColumn("entry", F.explode_outer("keywords")).withColumn("centres", centres)
+    entries = entries.withColumn("centres", F.slice("centres", _term(entry) * n_topics + 1, n_topics))
+    cosines = F.array(*(F.sum(_steps(entry) * F.col("centres")[topic]) for topic in range(n_topics)))
+    compared = entries.groupBy(described.columns).agg(cosines.alias("cosines"))
+    nearest = F.array_position("cosines", F.array_max("cosines")).cast("int") - 1
+    return compared.select(*described.columns, nearest.alias("topic"))
 
 
 def _as_array(values: DataFrame, size: int, store: Store) -> Column:
