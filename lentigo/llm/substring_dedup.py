@@ -1,7 +1,8 @@
 """Removing passages that repeat an earlier document, found in a partitioned suffix array.
 
 Texts are packed into blocks, which are stored once and never shuffled, and the suffix array is
-partitioned into buckets by anchor (see ``segments``). Both have bounded sizes and exchange ``parcels``:
+partitioned into buckets by anchor (see ``segments``). Both have bounded sizes and exchange ``parcels``,
+through ``relays`` where they are too many for each to reach all others:
 
 1. Blocks tell the buckets which anchors they hold, and learn which occur more than once. A suffix with
    a unique anchor repeats nothing, so most of the text never travels.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from lentigo.llm.batches import binary_array, list_array, offsets_of, ranges, runs, slices_within, tally, utf8_bytes
 from lentigo.llm.expressions import text_of
 from lentigo.llm.parcels import PARCEL, pack, unpack
+from lentigo.llm.relays import FAN_OUT, Route
 from lentigo.llm.segments import Segmenter
 from lentigo.llm.suffix_sort import equal_suffix_classes
 from lentigo.session import shuffle_partitions
@@ -74,17 +76,19 @@ def remove_repeated_passages(
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     segmenter = Segmenter(min_bytes, max(shuffle_partitions(spark), n_bytes // BUCKET_BYTES))
     n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
-    at_buckets = partial(_at_buckets, segmenter.n_buckets)
+    route = Route(max(n_blocks, segmenter.n_buckets), FAN_OUT)
+    at_buckets = partial(_at_buckets, segmenter.n_buckets, route)
 
     def at_blocks(answers: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         directory = blocks.selectExpr("block AS address", "_metadata.file_name", "_metadata.row_index")
-        entries, parcels = (side.repartition(n_tasks, "address").groupBy("address") for side in (directory, answers))
+        sides = directory, route.deliver(answers, n_tasks)
+        entries, parcels = (side.repartition(n_tasks, "address").groupBy("address") for side in sides)
         paired = entries.cogroup(parcels)
-        return paired.applyInArrow(lambda entry, received: step(_Block.at(storage, entry), received), schema)
+        return paired.applyInArrow(lambda entry, rows: step(_Block.at(storage, entry), route.open(rows)), schema)
 
-    counts = blocks.mapInArrow(partial(_count_anchors, segmenter), PARCEL)
+    counts = blocks.mapInArrow(partial(_count_anchors, segmenter, route), PARCEL)
     repeated = at_buckets(counts, partial(_find_repeated, HOT_ANCHOR_COUNT))
-    segments = at_blocks(repeated, partial(_send_segments, segmenter), f"{PARCEL}, are_marks boolean")
+    segments = at_blocks(repeated, partial(_send_segments, segmenter, route), f"{PARCEL}, are_marks boolean")
     marks = at_buckets(segments, partial(_mark_repeats, segmenter))
     return at_blocks(marks, partial(_cut, min_bytes), _RESULT).withColumnRenamed("id", id_col)
 
@@ -99,16 +103,22 @@ def _store_blocks(texts: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(numbered.schema).parquet(folder)
 
 
-def _at_buckets(n_buckets: int, parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+def _at_buckets(
+    n_buckets: int, route: Route, parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]
+) -> DataFrame:
     """Let every bucket answer its parcels. The small answers are kept, and the shuffle is freed.
 
     Buckets are dealt to the tasks in turn, since hashing so few keys would give some tasks several times
     their share. The number of tasks follows the buckets, so that share does not grow with the corpus.
     """
+
+    def reply(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        return route.send(answer(key[0].as_py(), route.open(rows)))
+
     n_tasks = max(shuffle_partitions(parcels.sparkSession), n_buckets // _BUCKETS_PER_TASK)
-    numbered = parcels.withColumn("address", F.col("address").cast("int"))
+    numbered = route.deliver(parcels, n_tasks).withColumn("address", F.col("address").cast("int"))
     buckets = numbered.repartitionById(n_tasks, "address").groupBy("address")
-    answers = materialize(buckets.applyInArrow(lambda key, received: answer(key[0].as_py(), received), PARCEL))
+    answers = materialize(buckets.applyInArrow(reply, PARCEL))
     release_shuffles(parcels.sparkSession)
     return answers
 
@@ -158,12 +168,13 @@ def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch(listed | {"n_bytes": [len(data)], "data": [zstandard.compress(data, 2)]})
 
 
-def _count_anchors(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_anchors(segmenter: Segmenter, route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             block = _Block.of(batch, i)
             keys, counts = tally(block.places(segmenter)["key"])
-            yield from pack(_records(_COUNT, keys, np.minimum(counts, 0xFFFF)), keys >> 32, block.number).to_batches()
+            parcels = pack(_records(_COUNT, keys, np.minimum(counts, 0xFFFF)), keys >> 32, block.number)
+            yield from route.send(parcels).to_batches()
 
 
 def _find_repeated(hot_count: int, bucket: int, parcels: pa.Table) -> pa.Table:
@@ -177,7 +188,7 @@ def _find_repeated(hot_count: int, bucket: int, parcels: pa.Table) -> pa.Table:
     return pack(_records(_REPEATED, keys, totals[totals > 1] >= hot_count), senders[repeated], bucket)
 
 
-def _send_segments(segmenter: Segmenter, block: _Block, answers: pa.Table) -> pa.Table:
+def _send_segments(segmenter: Segmenter, route: Route, block: _Block, answers: pa.Table) -> pa.Table:
     """A block's distinct segments with repeated anchors, by bucket.
 
     The marks for its own copies go along. Any bucket can hand those back, so they are spread by position: by key,
@@ -206,7 +217,7 @@ def _send_segments(segmenter: Segmenter, block: _Block, answers: pa.Table) -> pa
         return packed.append_column("are_marks", pa.repeat(are_marks, len(packed)))
 
     own_buckets, any_buckets = places["key"][~is_copy] >> 32, marks["start"] % segmenter.n_buckets
-    return pa.concat_tables([parcels(segments, own_buckets, False), parcels(marks, any_buckets, True)])
+    return route.send(pa.concat_tables([parcels(segments, own_buckets, False), parcels(marks, any_buckets, True)]))
 
 
 def _mark_repeats(segmenter: Segmenter, bucket: int, parcels: pa.Table) -> pa.Table:

@@ -50,10 +50,13 @@ def hard_corpus() -> list[tuple]:
     return [*rows, rows[0], (None, source), (rows[1][0], source[:300])]
 
 
-@pytest.mark.parametrize(("window", "block_bytes", "hot_count"), [(50, 4 << 20, 20_000), (50, 2000, 5), (12, 5000, 50)])
-def test_matches_brute_force(spark, window, block_bytes, hot_count):
-    rows = hard_corpus()
-    with patch.multiple("lentigo.llm.substring_dedup", BLOCK_BYTES=block_bytes, HOT_ANCHOR_COUNT=hot_count):
+@pytest.mark.parametrize(
+    ("window", "block_bytes", "hot_count", "fan_out"),
+    [(50, 4 << 20, 20_000, 1024), (50, 2000, 5, 1024), (12, 5000, 50, 1024), (50, 2000, 5, 4)],
+)
+def test_matches_brute_force(spark, window, block_bytes, hot_count, fan_out):
+    rows, limits = hard_corpus(), {"BLOCK_BYTES": block_bytes, "HOT_ANCHOR_COUNT": hot_count, "FAN_OUT": fan_out}
+    with patch.multiple("lentigo.llm.substring_dedup", **limits):
         result = remove_repeated_passages(documents(spark, rows), window).collect()
     found = [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
     assert sorted_tuples(found) == sorted_tuples(brute_force(rows, window))
