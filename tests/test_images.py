@@ -165,6 +165,12 @@ def test_recipe_1_augments_what_the_epochs_draw_as_planned(spark, odd_dir):
             assert np.isclose(tensor, black, atol=1e-4).all(axis=0).sum() >= 24 * 24
 
 
+def test_recipe_1_returns_every_cell_mean_in_the_precision_that_it_works_in(spark, tiny_dir):
+    augmented = jobs.image_augment_recipe1(spark, tiny_dir, n_epochs=2)
+    assert dict(augmented.dtypes)["cell_means"] == "array<float>"
+    assert_same_rows(augmented, jobs.image_augment_recipe1(spark, tiny_dir, n_epochs=2, views=[CELL_MEANS]), 1e-7)
+
+
 def plain_recipe_1(image, applied, draw):
     """One image through the steps that it drew, which are spelled out here once more in their order."""
     steps = {
