@@ -2,6 +2,7 @@
 
 import colorsys
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -289,3 +290,15 @@ def test_augmentation_does_not_depend_on_batching(spark, sql_settings, recipe):
     together = rows_of(augment_images(samples.coalesce(1), recipe, views=[CELL_MEANS]))
     sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     assert_same_rows(augment_images(samples.repartition(4), recipe, views=[CELL_MEANS]), together, tolerance=1e-5)
+
+
+def test_equalising_small_images_builds_one_table_of_levels():
+    images = random_stack(12, 12, n=100)
+    one_table = len(images) * 64 * 256 * images.itemsize
+    tracemalloc.start()
+    try:
+        effects.equalize_locally(images, np.full(len(images), 2.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * one_table
