@@ -28,13 +28,15 @@ def with_margin(logits: DataFrame) -> DataFrame:
     return logits.withColumn("margin", F.expr("CAST(logit_1 AS DOUBLE) - CAST(logit_0 AS DOUBLE)"))
 
 
-def current_scores(log: DataFrame) -> DataFrame:
+def current_scores(log: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Per lesion and tree model, the latest record whose score is a probability, as a double.
 
-    The log is shuffled by lesion alone, so that blends and joins by lesion need no further shuffle.
+    The log is shuffled by lesion alone, so that blends and joins by lesion need no further shuffle. A task
+    holds all keys of its partition, so a large log needs ``n_partitions`` to match.
     """
     usable = log.where("score BETWEEN 0 AND 1").withColumn("score", F.col("score").cast("double"))
-    return _latest_records(usable.repartition("image_id"), ["image_id", *MODEL_KEY], ["score", "logged_at"])
+    by_lesion = usable.repartition(n_partitions, "image_id") if n_partitions else usable.repartition("image_id")
+    return _latest_records(by_lesion, ["image_id", *MODEL_KEY], ["score", "logged_at"])
 
 
 def _latest_records(log: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

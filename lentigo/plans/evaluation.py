@@ -14,7 +14,7 @@ from lentigo.operators.encoding import category_cells
 from lentigo.operators.frames import small_frame
 from lentigo.operators.records import MODEL_KEY
 from lentigo.schema import CLINIC, FAMILIES, N_SETS, PATTERNS, SEED
-from lentigo.sources.tables import read_labels, read_scores, read_table
+from lentigo.sources.tables import read_labels, read_scores, read_table, score_partitions
 from lentigo.workspace import materialize
 
 _AUDITED_CATEGORIES = (CLINIC, "tbp_tile_type", "tbp_lv_location_simple")
@@ -22,7 +22,8 @@ _AUDITED_CATEGORIES = (CLINIC, "tbp_tile_type", "tbp_lv_location_simple")
 
 def partial_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact partial ROC area of every logged tree model."""
-    return metrics.partial_auc(_labelled(read_scores(spark, data_dir), data_dir), MODEL_KEY)
+    scored = _labelled(read_scores(spark, data_dir), data_dir)
+    return metrics.partial_auc(scored, MODEL_KEY, n_partitions=score_partitions(spark, data_dir))
 
 
 def approx_partial_auc(spark: SparkSession, data_dir: str, max_error: float = 0.001) -> DataFrame:
