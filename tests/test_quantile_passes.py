@@ -22,3 +22,12 @@ def test_all_folds_get_their_exact_training_medians_from_the_same_passes(spark,
         own = [values[entry] for fold, values in rows if fold != held_out and values[entry] not in unusable]
         assert found[held_out][entry] == (median(own) if own else None)
     assert len(passes) <= 2
+
+
+def test_finer_cuts_read_only_the_crowded_entries_again(spark, monkeypatch):
+    read, cells_at = [], quantiles._cells_at
+    monkeypatch.setattr(quantiles, "_cells_at", lambda *arguments: read.append(arguments[2]) or cells_at(*arguments))
+    rows = spark.range(1_000).selectExpr("array(double(id % 2), 1e9D + id, 5D) AS values")
+    few, crowded, constant = quantiles.quantile_cuts(rows, "values", 3, 10)
+    assert read == [[1]] and (few, constant) == ([1.0], [])
+    assert np.diff([1e9, *crowded, 1e9 + 1_000]).max() <= 150
