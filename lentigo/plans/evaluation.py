@@ -48,7 +48,7 @@ def blend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     blends = [f"({' + '.join(map(sql.quoted, members))}) / {len(members)}" for members in choices.values()]
     complete = member_means(read_scores(spark, data_dir), ["image_id"]).dropna()
-    return _compare_blends(_labelled(complete, data_dir), blends, list(choices), "families string, patterns string")
+    return _compare_blends(complete, data_dir, blends, list(choices), "families string, patterns string")
 
 
 def bagging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def bagging_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = per_pattern.agg(F.expr(sql.array(map(blend, sizes))).alias("curve"))
     points = [(pattern, n_sets) for pattern in PATTERNS for n_sets in sizes]
     blends = [f"IF(pattern = {pattern}, curve[{n_sets - 1}], NULL)" for pattern, n_sets in points]
-    return _compare_blends(_labelled(curves, data_dir), blends, points, "pattern int, n_sets int")
+    return _compare_blends(curves, data_dir, blends, points, "pattern int, n_sets int")
 
 
 def pauc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +112,14 @@ def _non_empty_subsets(items: tuple) -> list[tuple]:
     return [subset for size in range(1, len(items) + 1) for subset in combinations(items, size)]
 
 
-def _compare_blends(lesions: DataFrame, blends: list[str], labels: list[tuple], label_fields: str) -> DataFrame:
+def _compare_blends(
+    scores: DataFrame, data_dir: str, blends: list[str], labels: list[tuple], label_fields: str
+) -> DataFrame:
     """The area of each SQL blend under its label; a blend that scores no lesion still gets its row."""
+    lesions = _labelled(scores, data_dir)
     stacked = lesions.selectExpr("target", f"posexplode({sql.array(blends)}) AS (blend, score)")
     numbered = [(blend, *label) for blend, label in enumerate(labels)]
     named = small_frame(lesions.sparkSession, numbered, f"blend int, {label_fields}")
-    areas = named.join(metrics.partial_auc(stacked, ["blend"]), "blend", "left").drop("blend")
+    measured = metrics.partial_auc(stacked, ["blend"], n_partitions=score_partitions(lesions.sparkSession, data_dir))
+    areas = named.join(measured, "blend", "left").drop("blend")
     return areas.fillna(0, ["n_rows", "n_positives"]).withColumnRenamed("n_rows", "n_lesions")

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, rows_of
 JOBS = [
     evaluation.partial_auc,
     evaluation.approx_partial_auc,
+    evaluation.bagging_curve,
 ]
 
 
