@@ -20,7 +20,7 @@ from lentigo.operators.arrow import append_columns, from_matrix
 from lentigo.operators.vectors import Vectors
 
 _EXPLANATION = "struct<baseline: double, margin: double, contributions: array<double>>"
-_TESTS_AT_ONCE = 1 << 20
+_TESTS_AT_ONCE = 1 << 21
 _ROWS_PER_BATCH = 2_000
 # Node numbers are 32-bit integers, so every path tests fewer features than this.
 _BLOCKED = 32
@@ -47,20 +47,40 @@ def shapley_sums(forest: Forest, values: np.ndarray) -> np.ndarray:
     leaf, feature, low, high, is_needed = _conditions(forest)
     leaves, first_of_leaf, leaf = np.unique(leaf, return_index=True, return_inverse=True)
     worth, n_needed = forest.leaf[leaves, None], np.add.reduceat(is_needed.astype(int), first_of_leaf)
-    by_feature = np.argsort(feature, kind="stable")
-    first_of_feature = np.searchsorted(feature[by_feature], range(len(forest.features)))
-    failure_weight = np.where(is_needed, _BLOCKED, 1).astype(np.int16)
-
-    sums = []
-    for rows in np.array_split(values, min(len(values), 1 + len(values) * len(leaf) // _TESTS_AT_ONCE)):
-        tested = np.ascontiguousarray(rows.T).take(feature, axis=0)
-        fails = (tested < low) | (tested >= high) | (np.isnan(tested) & is_needed)
-        n_against = np.minimum(np.add.reduceat(fails * failure_weight, first_of_leaf, dtype=np.int16), _BLOCKED)
-        gain = worth * _SHARES[n_needed - 1, n_against]
-        loss = -worth * _SHARES[n_needed, n_against - 1] * (n_against < _BLOCKED)
-        shares = np.vstack([loss, gain]).take(leaf + len(leaves) * is_needed[:, 0], axis=0) * (fails != is_needed)
-        sums.append(np.add.reduceat(shares.take(by_feature, axis=0), first_of_feature).T)
-    return np.vstack(sums)
+    # By leaf and number of features against it, the share of each needed one and of each of those. A leaf whose
+    # needed feature fails counts as having ``blocked`` against it, and gives nothing.
+    place = np.arange(len(leaf)) - first_of_leaf[leaf]
+    blocked = int(place.max()) + 2
+    counts = np.arange(blocked + 1)
+    gains = worth * _SHARES[n_needed - 1, counts] * (counts < blocked)
+    losses = -worth * _SHARES[n_needed, counts - 1] * (counts < blocked)
+    # Many leaves share a test, which is made once. The last row of results pads the shorter paths and never fails.
+    bounds = np.hstack([low, high]).view(np.int64)
+    _, first, test = np.unique(np.column_stack([feature, is_needed, bounds]), True, True, axis=0)
+    paths = np.full((blocked - 1, len(leaves)), len(first))
+    paths[place, leaf] = test
+    kind = 2 * feature + is_needed[:, 0]
+    by_kind = np.argsort(kind, kind="stable")
+    groups = np.split(by_kind, 1 + np.flatnonzero(np.diff(kind[by_kind])))
+    groups = [(*divmod(int(kind[own[0]]), 2), leaf[own], test[own]) for own in groups]
+    feature, low, high, is_needed = feature[first], low[first], high[first], is_needed[first]
+    failure_weight = np.where(is_needed, blocked, 1).astype(np.int16)
+
+    def sums_of(rows: np.ndarray) -> np.ndarray:
+        tested, fails = np.ascontiguousarray(rows.T).take(feature, axis=0), np.zeros((len(first) + 1, len(rows)), "i2")
+        fails[:-1] = ((tested < low) | (tested >= high) | (np.isnan(tested) & is_needed)) * failure_weight
+        n_against = np.minimum(sum(fails.take(step, axis=0) for step in paths), blocked)
+        entries = n_against + np.arange(len(leaves))[:, None] * len(counts)
+        gain, loss, sums = gains.take(entries), losses.take(entries), np.zeros(rows.shape[::-1])
+        for column, needed, own_leaves, own_tests in groups:
+            if needed:
+                sums[column] += gain.take(own_leaves, axis=0).sum(axis=0)
+            else:
+                sums[column] += (loss.take(own_leaves, axis=0) * fails.take(own_tests, axis=0)).sum(axis=0)
+        return sums.T
+
+    n_parts = min(len(values), 1 + len(values) * len(leaf) // _TESTS_AT_ONCE)
+    return np.vstack([sums_of(rows) for rows in np.array_split(values, n_parts)])
 
 
 def _conditions(forest: Forest) -> tuple[np.ndarray, ...]:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from itertools import permutations
 
 import numpy as np
@@ -70,3 +71,20 @@ def test_every_lesion_and_family_is_explained_under_its_feature_names(spark, odd
         assert all(share == 0 for name, share in shares.items() if values.get(name) is None)
         image_shares.append(shares.get("y_pred_img"))
     assert any(image_shares)
+
+
+def test_paths_share_their_tests_instead_of_copying_the_rows():
+    splits = [{"node": n, "feature": "abcdef"[n.bit_length() - 1], "threshold": 0.0} for n in range(1, 64)]
+    leaves = [{"node": n, "leaf": n / 64} for n in range(64, 128)]
+    model = {"base_margin": 0.0, "nodes": [node | {"tree": 0} for node in splits + leaves]}
+    forest = Forest(pa.Table.from_pylist([model], arrow_schema(TREE_FIELDS)))
+    rows = np.random.default_rng(0).normal(size=(2_000, 6))
+    tracemalloc.start()
+    try:
+        sums = explanations.shapley_sums(forest, rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * 8 * len(rows) * len(leaves) * 6
+    changes = forest.margins(rows) - forest.margins(np.full((1, 6), np.nan))
+    np.testing.assert_allclose(sums.sum(axis=1), changes[:, 0], atol=1e-12)
