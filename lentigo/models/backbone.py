@@ -10,7 +10,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lentigo.imaging.preprocess import PNG_READER, Reader, render_batch
+from lentigo.imaging.preprocess import PNG_READER, Reader
 from lentigo.imaging.views import SIZE, tensor_view
 from lentigo.operators.arrow import append_columns, from_matrix
 
@@ -28,7 +28,10 @@ class Layer(NamedTuple):
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
         """The output for one input; both are by channel, row and column."""
-        padded = np.pad(inputs, [(0, 0), (self.padding,) * 2, (self.padding,) * 2]) if self.padding else inputs
+        padded = inputs
+        if rim := self.padding:
+            padded = np.zeros(np.add(inputs.shape, (0, 2 * rim, 2 * rim)), inputs.dtype)
+            padded[:, rim:-rim, rim:-rim] = inputs
         patches = sliding_window_view(padded, self.weights.shape[2:], axis=(1, 2))[:, :: self.stride, :: self.stride]
         sums = np.tensordot(self.weights, patches, axes=[(1, 2, 3), (0, 3, 4)]) + self.biases[:, None, None]
         return sums * (1 + np.tanh(sums / 2)) / 2
@@ -53,18 +56,20 @@ def embed_images(
 ) -> DataFrame:
     """Replace ``content`` by ``readable`` and ``embedding``, the mean of each channel of the last layer.
 
-    Images are resized to ``size`` pixels square and pass through the layers one at a time, where they lie.
+    Images are resized to ``size`` pixels square and pass through the layers one at a time, where they lie. Only one
+    tensor exists at a time, so a whole batch of files can be decoded together.
     """
     shared, view = images.sparkSession.sparkContext.broadcast(layers), tensor_view(size)
 
     def embed(batch: pa.RecordBatch) -> list[pa.Array]:
-        shapes, (tensors,) = render_batch(batch, [view], reader=reader)
-        readable, vectors = shapes[:, 0] > 0, np.zeros((len(batch), len(shared.value[-1].biases)))
-        for row in np.flatnonzero(readable):
-            values = tensors[row].reshape(3, size, size)
-            for layer in shared.value:
-                values = layer.apply(values)
-            vectors[row] = values.mean(axis=(1, 2), dtype=np.float64)
+        readable, vectors = np.zeros(len(batch), bool), np.zeros((len(batch), len(shared.value[-1].biases)))
+        for stack in reader.stacks(batch["content"].to_pylist()):
+            readable[stack.rows] = stack.shape.height > 0
+            for row, image in zip(stack.rows, stack.pixels, strict=True):
+                values = view.render(image[None]).astype(view.dtype).reshape(3, size, size)
+                for layer in shared.value:
+                    values = layer.apply(values)
+                vectors[row] = values.mean(axis=(1, 2), dtype=np.float64)
         return [pa.array(readable), from_matrix(vectors, readable)]
 
-    return append_columns(images, embed, "readable boolean, embedding array<double>", ["content"], view.max_rows)
+    return append_columns(images, embed, "readable boolean, embedding array<double>", ["content"])
