@@ -14,6 +14,7 @@ JOBS = [
     evaluation.partial_auc,
     evaluation.approx_partial_auc,
     evaluation.bagging_curve,
+    evaluation.blend_comparison,
 ]
 
 
