@@ -6,7 +6,7 @@ import pytest
 
 from lentigo.operators import metrics
 from lentigo.operators.frames import small_frame
-from lentigo.plans import evaluation
+from lentigo.plans import blending, evaluation
 from lentigo.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
 
@@ -15,6 +15,7 @@ JOBS = [
     evaluation.approx_partial_auc,
     evaluation.bagging_curve,
     evaluation.blend_comparison,
+    blending.model_mean,
 ]
 
 
