@@ -59,24 +59,22 @@ def shapley_sums(forest: Forest, values: np.ndarray) -> np.ndarray:
     _, first, test = np.unique(np.column_stack([feature, is_needed, bounds]), True, True, axis=0)
     paths = np.full((blocked - 1, len(leaves)), len(first))
     paths[place, leaf] = test
-    kind = 2 * feature + is_needed[:, 0]
-    by_kind = np.argsort(kind, kind="stable")
-    groups = np.split(by_kind, 1 + np.flatnonzero(np.diff(kind[by_kind])))
-    groups = [(*divmod(int(kind[own[0]]), 2), leaf[own], test[own]) for own in groups]
+    by_feature, source = np.argsort(feature, kind="stable"), leaf + len(leaves) * is_needed[:, 0]
+    groups = [(source[own], test[own]) for own in np.split(by_feature, np.cumsum(np.bincount(feature))[:-1])]
     feature, low, high, is_needed = feature[first], low[first], high[first], is_needed[first]
     failure_weight = np.where(is_needed, blocked, 1).astype(np.int16)
 
     def sums_of(rows: np.ndarray) -> np.ndarray:
-        tested, fails = np.ascontiguousarray(rows.T).take(feature, axis=0), np.zeros((len(first) + 1, len(rows)), "i2")
-        fails[:-1] = ((tested < low) | (tested >= high) | (np.isnan(tested) & is_needed)) * failure_weight
-        n_against = np.minimum(sum(fails.take(step, axis=0) for step in paths), blocked)
+        tested = np.ascontiguousarray(rows.T).take(feature, axis=0)
+        fails = (tested < low) | (tested >= high) | (np.isnan(tested) & is_needed)
+        weights, has_share = np.pad(fails * failure_weight, [(0, 1), (0, 0)]), fails != is_needed
+        n_against = np.minimum(sum(weights.take(step, axis=0) for step in paths), blocked)
         entries = n_against + np.arange(len(leaves))[:, None] * len(counts)
-        gain, loss, sums = gains.take(entries), losses.take(entries), np.zeros(rows.shape[::-1])
-        for column, needed, own_leaves, own_tests in groups:
-            if needed:
-                sums[column] += gain.take(own_leaves, axis=0).sum(axis=0)
-            else:
-                sums[column] += (loss.take(own_leaves, axis=0) * fails.take(own_tests, axis=0)).sum(axis=0)
+        shares, sums = np.empty((2 * len(leaves), len(rows))), np.empty(rows.shape[::-1])
+        losses.take(entries, out=shares[: len(leaves)], mode="clip")
+        gains.take(entries, out=shares[len(leaves) :], mode="clip")
+        for column, (sources, tests) in enumerate(groups):
+            (sums[column],) = np.add.reduceat(shares.take(sources, axis=0) * has_share.take(tests, axis=0), [0])
         return sums.T
 
     n_parts = min(len(values), 1 + len(values) * len(leaf) // _TESTS_AT_ONCE)

@@ -73,7 +73,7 @@ def test_every_lesion_and_family_is_explained_under_its_feature_names(spark, odd
     assert any(image_shares)
 
 
-def test_paths_share_their_tests_instead_of_copying_the_rows():
+def test_paths_share_their_tests_instead_of_copying_the_rows(spark):
     splits = [{"node": n, "feature": "abcdef"[n.bit_length() - 1], "threshold": 0.0} for n in range(1, 64)]
     leaves = [{"node": n, "leaf": n / 64} for n in range(64, 128)]
     model = {"base_margin": 0.0, "nodes": [node | {"tree": 0} for node in splits + leaves]}
