@@ -1,12 +1,18 @@
 """Jobs on the log of scores take more tasks as it grows, not larger ones."""
 
 import math
+from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lentigo.operators import metrics
 from lentigo.operators.frames import small_frame
 from lentigo.plans import blending, evaluation
+from lentigo.schema import FAMILIES, PATTERNS
+from lentigo.sources import tables
 from lentigo.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
 
@@ -37,3 +43,29 @@ def test_a_long_log_is_dealt_to_more_tasks_with_the_same_result(spark, tiny_dir,
 def test_both_zeros_still_tie_in_many_partitions(spark):
     scored = small_frame(spark, [(-0.0, 0), (0.0, 1)] * 5, "score double, target int")
     assert metrics.partial_auc(scored, [], n_partitions=7).first().pauc == pytest.approx(0.02)
+
+
+@pytest.fixture
+def log_of_one_file(tmp_path):
+    """Made-up scores of 100 lesions by 60 models, in row groups of 100 rows."""
+    keys = product(range(100), PATTERNS, FAMILIES, range(10))
+    rows = [(n, str(lesion), *model, 0, n * 37 % 101 / 100, n) for n, (lesion, *model) in enumerate(keys)]
+    names = ["record_id", "image_id", "pattern", "family", "set_no", "fold", "score", "logged_at"]
+    log = pa.table([*map(list, zip(*rows, strict=True))], names)
+    pq.write_table(log, tmp_path / "model_scores.parquet", row_group_size=100)
+    lesions = [{"image_id": str(n), "patient_id": str(n // 5), "target": int(n % 4 == 0)} for n in range(100)]
+    pq.write_table(pa.Table.from_pylist(lesions), tmp_path / "train_metadata.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", [evaluation.approx_partial_auc])
+def test_no_task_scans_much_of_a_long_log_however_small_its_file(spark, log_of_one_file, monkeypatch, job):
+    expected, settings = rows_of(job(spark, log_of_one_file)), spark.conf.getAll
+    scans, current_scores = [], tables.current_scores
+    monkeypatch.setattr(tables, "current_scores", lambda log, n: scans.append(log) or current_scores(log, n))
+    monkeypatch.setattr(tables, "partitions_for", lambda *_: 12)
+    result = job(spark, log_of_one_file)
+    assert_same_rows(result, expected)
+    sizes = [n for _, n in scans[0].select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 6_000 and max(sizes) <= 1_000
+    assert result.sparkSession is spark and spark.conf.getAll == settings
