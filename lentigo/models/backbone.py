@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lentigo.imaging.preprocess import PNG_READER, Reader
-from lentigo.imaging.views import SIZE, tensor_view
+from lentigo.imaging.views import SIZE, to_tensors
 from lentigo.operators.arrow import append_columns, from_matrix
 
 # The weights are counted before they are collected and broadcast; this many take 200 MB.
 MAX_WEIGHTS = 50_000_000
+# Tensors of so many pixels in all stay in the processor's cache from one layer to the next.
+_PIXELS_AT_ONCE = 4 * SIZE**2
 
 
 class Layer(NamedTuple):
@@ -27,14 +29,20 @@ class Layer(NamedTuple):
     padding: int
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
-        """The output for one input; both are by channel, row and column."""
+        """The outputs for a stack of inputs; both are by image, channel, row and column.
+
+        Every image is a matrix product of its own, so it rounds alike in any stack.
+        """
         padded = inputs
         if rim := self.padding:
-            padded = np.zeros(np.add(inputs.shape, (0, 2 * rim, 2 * rim)), inputs.dtype)
-            padded[:, rim:-rim, rim:-rim] = inputs
-        patches = sliding_window_view(padded, self.weights.shape[2:], axis=(1, 2))[:, :: self.stride, :: self.stride]
-        sums = np.tensordot(self.weights, patches, axes=[(1, 2, 3), (0, 3, 4)]) + self.biases[:, None, None]
-        return sums * (1 + np.tanh(sums / 2)) / 2
+            padded = np.zeros(np.add(inputs.shape, (0, 0, 2 * rim, 2 * rim)), inputs.dtype)
+            padded[..., rim:-rim, rim:-rim] = inputs
+        windows = sliding_window_view(padded, self.weights.shape[2:], axis=(2, 3))
+        patches = windows[:, :, :: self.stride, :: self.stride].transpose(0, 1, 4, 5, 2, 3)
+        n, *_, height, width = patches.shape
+        sums = self.weights.reshape(len(self.weights), -1) @ patches.reshape(n, -1, height * width)
+        halves = (sums + self.biases[:, None]) * 0.5
+        return (halves * (1 + np.tanh(halves))).reshape(n, -1, height, width)
 
 
 def load_backbone(filters: DataFrame) -> list[Layer]:
@@ -56,20 +64,20 @@ def embed_images(
 ) -> DataFrame:
     """Replace ``content`` by ``readable`` and ``embedding``, the mean of each channel of the last layer.
 
-    Images are resized to ``size`` pixels square and pass through the layers one at a time, where they lie. Only one
-    tensor exists at a time, so a whole batch of files can be decoded together.
+    Images are resized to ``size`` pixels square and pass through the layers a few at a time, where they lie. Only
+    their tensors exist at a time, so a whole batch of files can be decoded together.
     """
-    shared, view = images.sparkSession.sparkContext.broadcast(layers), tensor_view(size)
+    shared, at_once = images.sparkSession.sparkContext.broadcast(layers), max(1, _PIXELS_AT_ONCE // size**2)
 
     def embed(batch: pa.RecordBatch) -> list[pa.Array]:
         readable, vectors = np.zeros(len(batch), bool), np.zeros((len(batch), len(shared.value[-1].biases)))
         for stack in reader.stacks(batch["content"].to_pylist()):
             readable[stack.rows] = stack.shape.height > 0
-            for row, image in zip(stack.rows, stack.pixels, strict=True):
-                values = view.render(image[None]).astype(view.dtype).reshape(3, size, size)
+            for first in range(0, len(stack.rows), at_once):
+                values = to_tensors(stack.pixels[first : first + at_once], size)
                 for layer in shared.value:
                     values = layer.apply(values)
-                vectors[row] = values.mean(axis=(1, 2), dtype=np.float64)
+                vectors[stack.rows[first : first + at_once]] = values.mean(axis=(2, 3), dtype=np.float64)
         return [pa.array(readable), from_matrix(vectors, readable)]
 
     return append_columns(images, embed, "readable boolean, embedding array<double>", ["content"])
