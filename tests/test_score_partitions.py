@@ -58,7 +58,7 @@ def log_of_one_file(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [evaluation.approx_partial_auc, evaluation.blend_comparison])
+@pytest.mark.parametrize("job", [evaluation.approx_partial_auc, evaluation.blend_comparison, blending.model_mean])
 def test_no_task_scans_much_of_a_long_log_however_small_its_file(spark, log_of_one_file, monkeypatch, job):
     expected, settings = rows_of(job(spark, log_of_one_file)), spark.conf.getAll
     scans, current_scores = [], tables.current_scores
