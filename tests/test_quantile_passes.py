@@ -5,6 +5,7 @@ from statistics import median
 
 import numpy as np
 
+from lentigo.functions.ieee import is_finite
 from lentigo.operators import quantiles
 from lentigo.operators.frames import small_frame
 
@@ -31,3 +32,13 @@ def test_finer_cuts_read_only_the_crowded_entries_again(spark, monkeypatch):
     few, crowded, constant = quantiles.quantile_cuts(rows, "values", 3, 10)
     assert read == [[1]] and (few, constant) == ([1.0], [])
     assert np.diff([1e9, *crowded, 1e9 + 1_000]).max() <= 150
+
+
+def test_counting_batches_first_gives_the_bins_of_grouping_every_cell(spark):
+    chance, odd = np.random.default_rng(0), [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-324, 1e308, -1e295]
+    rows = [([chance.normal(), odd[i % 9], chance.lognormal(0, 30), i / 256, None][: i % 7],) for i in range(3_000)]
+    vectors = small_frame(spark, [*rows, (None,)], "values array<double>")
+    cells = quantiles._cells(vectors, "values").where(is_finite("value"))
+    expected = quantiles._histogram(cells, quantiles._coarse_bin("value", quantiles._SIGNIFICANT_BITS_OF_CUTS))
+    assert sorted(quantiles._coarse_histogram(vectors, "values").collect()) == sorted(expected.collect())
+    assert quantiles.quantile_cuts(vectors.where("values IS NULL"), "values", 2, 10) == [[], []]
