@@ -11,7 +11,7 @@ from lentigo.operators import metrics
 from lentigo.operators.blending import PATTERN_SCORES, blend_families, blend_members, member_means, member_name
 from lentigo.operators.bootstrap import resampled_partial_auc
 from lentigo.operators.encoding import category_cells
-from lentigo.operators.frames import small_frame
+from lentigo.operators.frames import shuffled_if_long, small_frame
 from lentigo.operators.records import MODEL_KEY
 from lentigo.schema import CLINIC, FAMILIES, N_SETS, PATTERNS, SEED
 from lentigo.sources.tables import read_labels, read_scores, read_table, score_partitions
@@ -70,7 +70,7 @@ def pauc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area of the final blend within each clinic, lighting and body area."""
     final = blend_members(member_means(read_scores(spark, data_dir), ["image_id"]))
     scores = final.selectExpr("image_id", "target AS score").where("score IS NOT NULL")
-    lesions = read_table(spark, data_dir, "train_metadata").join(scores, "image_id")
+    lesions = shuffled_if_long(read_table(spark, data_dir, "train_metadata")).join(scores, "image_id")
     scored = materialize(lesions.select("patient_id", "target", "score", *_AUDITED_CATEGORIES))
     cells = category_cells(scored, _AUDITED_CATEGORIES, keep=["patient_id", "target", "score"])
     key = ["column_name", "category"]
@@ -105,7 +105,7 @@ def pauc_confidence(
 
 
 def _labelled(scores: DataFrame, data_dir: str) -> DataFrame:
-    return scores.join(read_labels(scores.sparkSession, data_dir), "image_id")
+    return scores.join(shuffled_if_long(read_labels(scores.sparkSession, data_dir)), "image_id")
 
 
 def _non_empty_subsets(items: tuple) -> list[tuple]:
