@@ -69,3 +69,16 @@ def test_no_task_scans_much_of_a_long_log_however_small_its_file(spark, log_of_o
     sizes = [n for _, n in scans[0].select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(sizes) == 6_000 and max(sizes) <= 1_000
     assert result.sparkSession is spark and spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("group_rows", "n_partitions"), [(6_000, 200), (25, 240)])
+def test_long_row_groups_feed_a_shuffle_that_needs_no_sort(
+    spark, log_of_one_file, monkeypatch, group_rows, n_partitions
+):
+    path = tables.table_path(log_of_one_file, "model_scores")
+    pq.write_table(pq.read_table(path), path, row_group_size=group_rows)
+    expected = rows_of(blending.model_mean(spark, log_of_one_file))
+    monkeypatch.setattr(tables, "partitions_for", lambda *_: 240)
+    result = blending.model_mean(spark, log_of_one_file)
+    assert result.rdd.getNumPartitions() == n_partitions
+    assert_same_rows(result, expected)
